@@ -65,7 +65,9 @@ def named(**expressions: str) -> list[Column]:
 
 def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace one column per keyword."""
-    return rows.withColumns({name: F.expr(value) for name, value in expressions.items()})
+    if expressions.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *(f"{sql} AS {quoted(n)}" for n, sql in expressions.items()))
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
 def with_costly_column(rows: DataFrame, name: str, expression: str) -> DataFrame:

@@ -68,7 +68,7 @@ def all_metrics(
     errors = steps.select(
         *keys, "y_true", "y_pred", *named(_miss=f"abs({_ERROR})", _same_direction=same_direction)
     )
-    ranked = with_ranks(errors, keys, "_miss", may_be_hot, costly=True)
+    ranked = with_ranks(Sequences.of(errors, keys, ["_miss"], may_be_hot, costly=True))
     metrics = named(n_pairs="count(*)", **REGRESSION_METRICS, **ERROR_METRICS)
     return ranked.groupBy(*keys).agg(*metrics)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -133,10 +134,22 @@ class FeatureSpec:
             f"target_direction_{self.horizon}h": "IF(_price_ahead > price, 1, 0)",
         }
 
+    def has_all_features(self, measures: Iterable[str] = MEASURES) -> str:
+        """True if no feature is null, which is cheaper to tell from operands and divisors."""
+        conditions = [all_present(["ts", *measures])]
+        conditions += [f"_price_back_{k} != 0" for k in (*self.lags, *self._momentum_spans)]
+        conditions += [f"_volume_back_{k} IS NOT NULL" for k in self.lags]
+        for n in self.windows:
+            mean, low, high = (rolling_name("price", s, n) for s in ("mean", "min", "max"))
+            conditions += [f"{mean} != 0", f"{low} < {high}"]
+            conditions += [all_present(rolling_name(m, "mean", n) for m in measures)]
+            if self.min_periods is not None:
+                conditions += [all_present([rolling_name("volume", "std", n)])]
+        conditions += [f"{rolling_name('volume', 'mean', max(self.windows))} != 0"]
+        return " AND ".join(conditions)
+
     def with_window_columns(self, bars: DataFrame, window: str, known: str) -> DataFrame:
         """Add what the expressions above need from other rows; ``known`` is the filled price."""
-        statistics = {m: kept for m, kept in ROLLING_STATISTICS.items() if m in bars.columns}
-        bars = with_rolling_statistics(bars, window, statistics, self.windows, self.min_periods)
         columns = {
             "_known": known,
             "_price_ahead": f"lead(price, {self.horizon}) OVER ({window})",
@@ -146,7 +159,9 @@ class FeatureSpec:
             columns[f"_price_back_{k}"] = f"lag(price, {k}) OVER ({window})"
             columns[f"_volume_back_{k}"] = f"lag(volume, {k}) OVER ({window})"
             columns[f"_known_back_{k}"] = f"lag({known}, {k}) OVER ({window})"
-        return with_columns(bars, **columns)
+        statistics = {m: kept for m, kept in ROLLING_STATISTICS.items() if m in bars.columns}
+        lagged = with_columns(bars, **columns)
+        return with_rolling_statistics(lagged, window, statistics, self.windows, self.min_periods)
 
     @property
     def _momentum_spans(self) -> list[int]:
@@ -180,6 +195,18 @@ def calendar_columns(ts: str = "ts") -> dict[str, str]:
 DEFAULT_SPEC = FeatureSpec()
 
 
+class Keep(Enum):
+    """Which rows of a feature table are wanted.
+
+    Features are missing during the warm-up, on flat windows and near missing values; labels are
+    missing at the end of a series. ``PREDICTABLE`` rows have all features and come without labels.
+    """
+
+    ALL = auto()
+    PREDICTABLE = auto()
+    COMPLETE = auto()
+
+
 def clean_bars(bars: DataFrame) -> DataFrame:
     """Make the measures doubles, with NaN and infinities as null."""
     measures = [name for name in MEASURES if name in bars.columns]
@@ -190,16 +217,15 @@ def build_features(
     bars: DataFrame,
     spec: FeatureSpec = DEFAULT_SPEC,
     keys: Sequence[str] = SERIES,
-    drop_incomplete: bool = True,
+    keep: Keep = Keep.COMPLETE,
     may_be_hot: bool = True,
 ) -> DataFrame:
     """Number each series' bars as ``row_no`` and add every feature and label.
 
-    ``drop_incomplete`` removes rows with any null: the warm-up, the unlabelled end, flat windows
-    and the neighbourhood of missing values. The others keep their numbers.
+    By default only rows with all features and labels are kept, under their original numbers.
     """
     series = _ordered(bars, keys, may_be_hot)
-    return _add_features(series, bars.columns, spec, drop_incomplete, POSITION)
+    return _add_features(series, bars.columns, spec, keep, POSITION)
 
 
 def refresh_features(
@@ -219,7 +245,7 @@ def refresh_features(
     # The history rows ahead of refresh_from are incomplete within the tail and so drop out.
     columns = [name for name in bars.columns if name != is_new]
     series = Sequences.of(tail, keys, ["_row_no"], hot)
-    return _add_features(series, columns, spec, True, "_row_no"), starts
+    return _add_features(series, columns, spec, Keep.COMPLETE, "_row_no"), starts
 
 
 def _ordered(bars: DataFrame, keys: Sequence[str], may_be_hot: bool) -> Sequences:
@@ -228,26 +254,25 @@ def _ordered(bars: DataFrame, keys: Sequence[str], may_be_hot: bool) -> Sequence
 
 
 def _add_features(
-    series: Sequences, columns: Sequence[str], spec: FeatureSpec, drop_incomplete: bool, row_no: str
+    series: Sequences, columns: Sequence[str], spec: FeatureSpec, keep: Keep, row_no: str
 ) -> DataFrame:
     measures = [name for name in MEASURES if name in columns]
     known = "price"
-    # A complete row has its own price and every lagged one, so filling could not change it.
-    if spec.fill_prices and not drop_incomplete:
+    # A row with all features has its own price and every lagged one, so filling changes none.
+    if spec.fill_prices and keep is Keep.ALL:
         series, known = series.with_last_known(_filled="price"), "_filled"
     step = partial(spec.with_window_columns, known=known)
-    series = series.with_neighbours(step, before=spec.history, after=spec.horizon)
-    added = {**spec.engineered_columns(measures), **spec.target_columns()}
-    table = series.rows(POSITION).select(
-        *series.keys,
-        *named(row_no=row_no),
-        *[name for name in columns if name not in series.keys],
-        *named(**added),
+    rows = series.with_neighbours(step, before=spec.history, after=spec.horizon).rows(POSITION)
+    if keep is not Keep.ALL:
+        rows = rows.where(spec.has_all_features(measures))
+    labels = {} if keep is Keep.PREDICTABLE else spec.target_columns()
+    table = rows.selectExpr(
+        *map(quoted, series.keys),
+        f"{row_no} AS row_no",
+        *(quoted(name) for name in columns if name not in series.keys),
+        *(f"{sql} AS {name}" for name, sql in (spec.engineered_columns(measures) | labels).items()),
     )
-    if not drop_incomplete:
-        return table
-    from_measures = [name for name in added if name not in calendar_columns()]
-    return table.where(all_present(["ts", *measures, *from_measures]))
+    return table.where(all_present(labels)) if keep is Keep.COMPLETE else table
 
 
 def as_vector(names: Iterable[str]) -> str:

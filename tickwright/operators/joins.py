@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickwright.functions.sql import quoted
 
 
 def look_up(
@@ -12,9 +15,12 @@ def look_up(
 ) -> DataFrame:
     """Join each row to the row of its key without sending a hot key to a single task.
 
-    ``per_key`` grows with the data, so it is never broadcast by hint. Adaptive execution
-    broadcasts it if its measured size is small, and otherwise splits the hot partitions of
-    ``rows``. It only splits when both sides come straight from a shuffle, which an aggregate by
-    the same keys would not; the rebalance gives that side a shuffle of its own.
+    ``per_key`` grows with the data, so it is never broadcast by hint. Spark broadcasts it if its
+    size is small, and otherwise adaptive execution splits the hot partitions of ``rows``. It
+    declines to split when the join shares its partitioning with an aggregate before or after it.
+    A null-safe join partitions by derived expressions, and so never shares it.
     """
-    return rows.join(per_key.hint("rebalance"), list(keys), how)
+    aliases = {key: f"_key_{i}" for i, key in enumerate(keys)}
+    same_key = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
+    joined = rows.join(per_key.withColumnsRenamed(aliases), F.expr(same_key), how)
+    return joined.drop(*aliases.values())

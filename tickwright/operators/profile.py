@@ -6,13 +6,13 @@ lets a single map-side aggregate serve any number of columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from tickwright.functions.numbers import is_finite, nan_to_null, sample_std
-from tickwright.functions.sql import array, double, named, quoted, struct, text, with_columns
+from tickwright.functions.sql import array, double, named, quoted, struct, text
 from tickwright.operators.features import as_vector
 from tickwright.operators.histograms import left_closed_bins, summarise_bins
 from tickwright.operators.quantiles import (
@@ -23,7 +23,7 @@ from tickwright.operators.quantiles import (
     with_ranks,
 )
 from tickwright.operators.ranking import top_rows
-from tickwright.operators.sequences import has_hot_key
+from tickwright.operators.sequences import Sequences, has_hot_key
 from tickwright.sources.schemas import MEASURES, SERIES
 from tickwright.sources.tables import local_rows
 
@@ -38,7 +38,7 @@ CATEGORY_WORDS = {
 }
 BASE_COLUMNS = ("ts", "price", "market_cap")
 
-_MEASURE_KEY = (*SERIES, "column_name")
+_MEASURE_KEY = (*SERIES, "column_no")
 _MOMENTS = {
     "n_values": "count(cell_value)",
     "mean_value": "avg(cell_value)",
@@ -145,24 +145,24 @@ def sketched_distinct(table: DataFrame, key: str, relative_error: float = 0.0125
 def series_statistics(bars: DataFrame) -> DataFrame:
     """Per series and measure: the time range, moments and exact quartiles of finite values."""
     extent = {"n_rows": "count(*)", "first_ts": "min(ts)", "last_ts": "max(ts)"}
-    extents = bars.groupBy(*SERIES).agg(*named(**extent))
-    extents = with_columns(extents, column_name=f"explode({array(map(text, MEASURES))})")
     quartiles = {name: exact_quantile("cell_value", share) for name, share in QUARTILES.items()}
-    described = _ranked_measures(bars).groupBy(*_MEASURE_KEY).agg(*named(**_MOMENTS, **quartiles))
-    joined = extents.join(described, list(_MEASURE_KEY), "left").fillna(0, ["n_values"])
-    return joined.select(*_MEASURE_KEY, *extent, *_SUMMARY)
+    ranked = with_ranks(_measures_by_value(bars))
+    described = ranked.groupBy(*_MEASURE_KEY).agg(*named(**_MOMENTS, **quartiles))
+    joined = _per_measure(bars, extent).join(described, list(_MEASURE_KEY), "left")
+    return _with_measure_names(joined.fillna(0, ["n_values"]), *extent, *_SUMMARY)
 
 
 def series_distributions(bars: DataFrame) -> DataFrame:
     """Per series and measure: special values, tails, and bias-corrected skewness and kurtosis."""
-    usable = is_finite("cell_value")
+    unusable = {
+        "n_missing": f"count_if({nan_to_null('{0}')} IS NULL)",
+        "n_infinite": "count_if(abs({0}) = double('inf'))",
+    }
     counts = {
-        "n_missing": f"count_if({nan_to_null('cell_value')} IS NULL)",
-        "n_infinite": "count_if(abs(cell_value) = double('inf'))",
-        "n_values": f"count_if({usable})",
-        "n_distinct": f"count(DISTINCT IF({usable}, cell_value + 0D, NULL))",
+        "n_values": "count(*)",
+        "n_distinct": "count_if(NOT cell_value <=> next_lower)",
         "n_zero": "count_if(cell_value = 0)",
-        "n_negative": f"count_if({usable} AND cell_value < 0)",
+        "n_negative": "count_if(cell_value < 0)",
     }
     n, flat = "double(count(*))", "min(cell_value) = max(cell_value)"
     skewness = f"sqrt({n} * ({n} - 1)) / ({n} - 2) * skewness(cell_value)"
@@ -173,26 +173,27 @@ def series_distributions(bars: DataFrame) -> DataFrame:
         "skewness": f"CASE WHEN {n} < 3 THEN NULL WHEN {flat} THEN 0D ELSE {skewness} END",
         "kurtosis": f"CASE WHEN {n} < 4 THEN NULL WHEN {flat} THEN 0D ELSE {kurtosis} END",
     }
-    counted = _measure_cells(bars).groupBy(*_MEASURE_KEY).agg(*named(**counts))
-    shaped = _ranked_measures(bars).groupBy(*_MEASURE_KEY).agg(*named(**shape))
-    return counted.join(shaped, list(_MEASURE_KEY), "left")
+    ranked = with_ranks(_measures_by_value(bars).with_previous(next_lower="cell_value"))
+    shaped = ranked.groupBy(*_MEASURE_KEY).agg(*named(**counts, **shape))
+    joined = _per_measure(bars, unusable).join(shaped, list(_MEASURE_KEY), "left")
+    return _with_measure_names(joined.fillna(0, list(counts)), *unusable, *counts, *shape)
 
 
 def most_frequent_values(bars: DataFrame, limit: int) -> DataFrame:
     """Per series and measure, the commonest finite values with their share; lower ones first."""
-    values = _finite_measures(bars)
-    counts = values.groupBy(*_MEASURE_KEY, "cell_value").agg(*named(frequency="count(*)"))
+    values = _finite_measures(bars).groupBy(*_MEASURE_KEY, "cell_value")
+    counts = values.agg(*named(frequency="count(*)"))
     top = top_rows(counts, _MEASURE_KEY, "frequency DESC, cell_value", limit, "value_rank")
-    totals = values.groupBy(*_MEASURE_KEY).agg(*named(n_values="count(*)"))
-    return top.join(totals, list(_MEASURE_KEY)).selectExpr(
-        *_MEASURE_KEY, "value_rank", "cell_value", "frequency", "frequency / n_values AS share"
-    )
+    totals = _per_measure(bars, {"n_values": f"count_if({is_finite('{0}')})"})
+    shown = ("value_rank", "cell_value", "frequency", "frequency / n_values AS share")
+    return _with_measure_names(top.join(totals, list(_MEASURE_KEY)), *shown)
 
 
 def series_histograms(bars: DataFrame, n_bins: int) -> DataFrame:
     """Per series and measure, the non-empty bins of an equal-width histogram."""
     binned = left_closed_bins(_finite_measures(bars), _MEASURE_KEY, "cell_value", n_bins)
-    return summarise_bins(binned, _MEASURE_KEY, n_bins, keep_empty=False, n_values="count(*)")
+    bins = summarise_bins(binned, _MEASURE_KEY, n_bins, keep_empty=False, n_values="count(*)")
+    return _with_measure_names(bins, "bin_no", "bin_low", "bin_width", "n_values")
 
 
 def _cells(table: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -203,13 +204,24 @@ def _column_name(columns: Sequence[str]) -> str:
     return f"{array(map(text, columns))}[column_no] AS column_name"
 
 
-def _measure_cells(bars: DataFrame) -> DataFrame:
-    return _cells(bars, MEASURES, SERIES).selectExpr(*SERIES, _column_name(MEASURES), "cell_value")
+def _with_measure_names(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.selectExpr(*SERIES, _column_name(MEASURES), *columns)
+
+
+def _per_measure(bars: DataFrame, templates: Mapping[str, str]) -> DataFrame:
+    """Aggregates in which ``{0}`` stands for the measure, computed without unpivoting the bars."""
+    measures = array(
+        struct(column_no=str(i), **{name: sql.format(measure) for name, sql in templates.items()})
+        for i, measure in enumerate(MEASURES)
+    )
+    per_series = bars.groupBy(*SERIES).agg(*named(measures=measures))
+    return per_series.selectExpr(*SERIES, "inline(measures)")
 
 
 def _finite_measures(bars: DataFrame) -> DataFrame:
-    return _measure_cells(bars).where(is_finite("cell_value"))
+    return _cells(bars, MEASURES, SERIES).where(is_finite("cell_value"))
 
 
-def _ranked_measures(bars: DataFrame) -> DataFrame:
-    return with_ranks(_finite_measures(bars), _MEASURE_KEY, "cell_value", has_hot_key(bars, SERIES))
+def _measures_by_value(bars: DataFrame) -> Sequences:
+    hot = has_hot_key(bars, SERIES)
+    return Sequences.of(_finite_measures(bars), _MEASURE_KEY, ["cell_value"], hot)

@@ -13,19 +13,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tickwright.functions.sql import with_columns
+from tickwright.functions.sql import quoted, with_columns
 
 _FRAME_AGGREGATES = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
 
 
 class _Summary(NamedTuple):
-    """SQL for the statistics of ``size`` adjacent values; ``squares`` are about their mean."""
+    """SQL, by statistic, for ``size`` adjacent values. ``std`` is a sum of squared deviations."""
 
     size: int
-    mean: str
-    squares: str
-    low: str
-    high: str
+    values: Mapping[str, str]
 
 
 def rolling_name(measure: str, statistic: str, n: int) -> str:
@@ -62,20 +59,18 @@ def _from_panes(
     rows: DataFrame, window: str, statistics: Mapping[str, Sequence[str]], lengths: Sequence[int]
 ) -> DataFrame:
     pane = _cheapest_pane(lengths)
+    needed = {measure: dict.fromkeys(["mean", *wanted]) for measure, wanted in statistics.items()}
 
     def back(column: str, k: int) -> str:
         return f"lag({column}, {k}) OVER ({window})" if k else column
 
     def value_at(measure: str, k: int) -> _Summary:
-        value = back(measure, k)
-        return _Summary(1, value, "0D", value, value)
+        return _Summary(1, {s: "0D" if s == "std" else back(measure, k) for s in needed[measure]})
 
     def pane_at(measure: str, k: int) -> _Summary:
-        return _Summary(pane, *(back(f"_{measure}_pane_{f}", k) for f in _Summary._fields[1:]))
+        return _Summary(pane, {s: back(f"_{measure}_pane_{s}", k) for s in needed[measure]})
 
-    rows = _with_merged(
-        rows, {f"_{m}_pane": [value_at(m, k) for k in range(pane)] for m in statistics}
-    )
+    panes = {f"_{m}_pane": [value_at(m, k) for k in range(pane)] for m in statistics}
     windows, results = {}, {}
     for measure, wanted in statistics.items():
         for n in lengths:
@@ -85,36 +80,42 @@ def _from_panes(
             # A missing value makes the mean null, but least and greatest would skip it.
             formulas = {
                 "mean": f"{name}_mean",
-                "std": f"sqrt(try_divide({name}_squares, {n - 1}))",
-                "min": f"nvl2({name}_mean, {name}_low, NULL)",
-                "max": f"nvl2({name}_mean, {name}_high, NULL)",
+                "std": f"sqrt(try_divide({name}_std, {n - 1}))",
+                "min": f"nvl2({name}_mean, {name}_min, NULL)",
+                "max": f"nvl2({name}_mean, {name}_max, NULL)",
             }
-            results |= {rolling_name(measure, kind, n): formulas[kind] for kind in wanted}
-    return with_columns(_with_merged(rows, windows), **results)
+            results |= {rolling_name(measure, s, n): formulas[s] for s in wanted}
+    merged = _with_merged(_with_merged(rows, panes, "_value"), windows, "_pane")
+    return with_columns(merged, **results).selectExpr(*map(quoted, [*rows.columns, *results]))
 
 
-def _with_merged(rows: DataFrame, groups: Mapping[str, Sequence[_Summary]]) -> DataFrame:
-    """Merge each group of summaries into the columns ``<group>_<field>``."""
-    prefix = next(iter(groups))
-    inputs = dict.fromkeys(sql for parts in groups.values() for part in parts for sql in part[1:])
-    column_of = {sql: f"{prefix}_input_{number}" for number, sql in enumerate(inputs)}
+def _with_merged(rows: DataFrame, groups: Mapping[str, Sequence[_Summary]], stem: str) -> DataFrame:
+    """Merge each group of summaries into the columns ``<group>_<statistic>``."""
+    inputs = (sql for parts in groups.values() for part in parts for sql in part.values.values())
+    column_of = {sql: f"{stem}_{number}" for number, sql in enumerate(dict.fromkeys(inputs))}
     means, others = {}, {}
-    for name, summaries in groups.items():
-        parts = [_Summary(part.size, *(column_of[sql] for sql in part[1:])) for part in summaries]
-        # Working from the first mean keeps the mean of equal values exact, and their spread 0.
-        anchor, size = parts[0].mean, sum(part.size for part in parts)
-        shift = " + ".join(f"{p.size} * ({p.mean} - {anchor})" for p in parts[1:]) or "0D"
-        means[f"{name}_mean"] = f"{anchor} + ({shift}) / {size}"
-        others[f"{name}_squares"] = " + ".join(
-            f"{p.squares} + {p.size} * ({p.mean} - {name}_mean) * ({p.mean} - {name}_mean)"
-            for p in parts
-        )
-        others[f"{name}_low"] = f"least(NULL, {', '.join(p.low for p in parts)})"
-        others[f"{name}_high"] = f"greatest(NULL, {', '.join(p.high for p in parts)})"
+    for name, parts in groups.items():
+        sizes = [part.size for part in parts]
+        columns = {s: [column_of[part.values[s]] for part in parts] for s in parts[0].values}
+        means[f"{name}_mean"] = _merged_mean(sizes, columns["mean"])
+        if "std" in columns:
+            others[f"{name}_std"] = " + ".join(
+                f"{squares} + {size} * pow({mean} - {name}_mean, 2)"
+                for size, mean, squares in zip(sizes, columns["mean"], columns["std"])
+            )
+        for statistic, extreme in (("min", "least"), ("max", "greatest")):
+            if statistic in columns:
+                others[f"{name}_{statistic}"] = f"{extreme}(NULL, {', '.join(columns[statistic])})"
     rows = with_columns(rows, **{column: sql for sql, column in column_of.items()})
     return with_columns(with_columns(rows, **means), **others)
 
 
+def _merged_mean(sizes: Sequence[int], means: Sequence[str]) -> str:
+    """Working from the first mean keeps the mean of equal values exact, and their spread 0."""
+    shifts = [f"{size} * ({mean} - {means[0]})" for size, mean in zip(sizes[1:], means[1:])]
+    return f"{means[0]} + ({' + '.join(shifts)}) / {sum(sizes)}" if shifts else means[0]
+
+
 def _cheapest_pane(lengths: Sequence[int]) -> int:
     """The pane length with which the fewest summaries have to be merged per row."""
     return min(

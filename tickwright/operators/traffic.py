@@ -166,11 +166,22 @@ def prediction_buckets(counts: DataFrame) -> DataFrame:
     )
 
 
-def window_counts(lines: DataFrame, **counts: str) -> DataFrame:
-    """Counts per model and non-empty sliding window, named by its end. Works on streams."""
-    window = named(span=f"window(ts, '{WINDOW_SECONDS} seconds', '{TICK_SECONDS} seconds')")
-    windows = lines.groupBy("model_name", *window).agg(*named(**counts))
-    return windows.selectExpr("model_name", "span.end AS window_end", *counts)
+def slot_counts(lines: DataFrame, **counts: str) -> DataFrame:
+    """Counts per model and half minute, named by its ``slot_end``. Works on streams."""
+    slots = lines.groupBy("model_name", *named(slot=f"window(ts, '{TICK_SECONDS} seconds')"))
+    return slots.agg(*named(**counts)).selectExpr("model_name", "slot.end AS slot_end", *counts)
+
+
+def sliding_windows(slots: DataFrame) -> DataFrame:
+    """Add ``slot_counts`` up to the five-minute windows that end every half minute.
+
+    Each slot is copied into its ten windows, where a sliding ``window`` would copy every line.
+    """
+    counts = [name for name in slots.columns if name not in ("model_name", "slot_end")]
+    first = slot_of("slot_end", TICK_SECONDS)
+    copies = with_columns(slots, tick=f"explode(sequence({first}, {first} + {_WINDOW_TICKS - 1}))")
+    windows = copies.groupBy("model_name", "tick").agg(*named(**{n: f"sum({n})" for n in counts}))
+    return with_columns(windows, window_end=slot_start("tick", TICK_SECONDS))
 
 
 def request_rates(windows: DataFrame) -> DataFrame:
@@ -187,11 +198,10 @@ def latency_quantiles(windows: DataFrame) -> DataFrame:
 
 def api_readings(windows: DataFrame) -> DataFrame:
     """What latency and error rules judge, from windows of both kinds of counts."""
-    tick = slot_of("window_end", TICK_SECONDS)
     readings = named(
-        first_tick=tick,
-        last_tick=tick,
-        final_tick=f"max({tick}) OVER (PARTITION BY model_name) - {_WINDOW_TICKS}",
+        first_tick="tick",
+        last_tick="tick",
+        final_tick=f"max(tick) OVER (PARTITION BY model_name) - {_WINDOW_TICKS}",
         error_ratio=_ERROR_RATIO,
         **_RATES,
         **_BUCKET_QUANTILES,
@@ -202,24 +212,25 @@ def api_readings(windows: DataFrame) -> DataFrame:
 def panel_values(lines: DataFrame, n_ticks: int) -> DataFrame:
     """The value of each dashboard panel at each of a model's last ``n_ticks`` half minutes."""
     counts = {**REQUEST_COUNTS, **LATENCY_COUNTS}
-    slots = lines.groupBy("model_name", *named(slot=mark_after("ts", TICK_SECONDS)))
+    slots = lines.groupBy("model_name", *named(tick=mark_after("ts", TICK_SECONDS)))
     slots = slots.agg(*named(**counts, prediction=LAST_PREDICTION))
-    in_order = "PARTITION BY model_name ORDER BY slot"
-    slots = with_columns(
-        slots,
-        newest="max(slot) OVER (PARTITION BY model_name)",
-        quiet_until=f"coalesce(lead(slot) OVER ({in_order}) - 1, slot)",
-        last_prediction=f"last(prediction, true) OVER ({in_order} ROWS UNBOUNDED PRECEDING)",
-    )
-    # Each slot also stands in for the empty ones after it, as far back as a shown window reaches.
-    earliest = f"newest - {n_ticks + _WINDOW_TICKS}"
-    ticks = with_columns(
-        slots.where(f"quiet_until >= {earliest}"),
-        tick=f"explode(sequence(greatest(slot, {earliest}), quiet_until))",
+    newest = with_columns(slots, newest="max(tick) OVER (PARTITION BY model_name)")
+    # The newest slot also yields a blank row for every shown tick, so that idle ones appear.
+    blanks = f"IF(tick = newest, sequence(newest - {n_ticks - 1}, newest), array())"
+    rows = with_columns(newest, blank=f"explode(array_append({blanks}, bigint(NULL)))").selectExpr(
+        "model_name",
+        "coalesce(blank, tick) AS tick",
+        "blank IS NOT NULL AS is_shown",
+        "IF(blank IS NULL, prediction, NULL) AS prediction",
+        *(f"IF(blank IS NULL, {name}, 0) AS {name}" for name in counts),
     )
-    window = f"PARTITION BY model_name ORDER BY tick ROWS {_WINDOW_TICKS - 1} PRECEDING"
-    sums = {name: f"sum(IF(tick = slot, {name}, 0)) OVER ({window})" for name in counts}
-    shown = with_columns(ticks, **sums).where(f"tick > newest - {n_ticks}")
+    in_order = "PARTITION BY model_name ORDER BY tick"
+    window = f"{in_order} RANGE {_WINDOW_TICKS - 1} PRECEDING"
+    shown = with_columns(
+        rows,
+        **{name: f"sum({name}) OVER ({window})" for name in counts},
+        last_prediction=f"last(prediction, true) OVER ({in_order} RANGE UNBOUNDED PRECEDING)",
+    ).where("is_shown")
     panels = {f"latency_{name}": value for name, value in _BUCKET_QUANTILES.items()}
     panels |= {**_RATES, "last_prediction": "last_prediction"}
     points = array(struct(panel=text(name), value=value) for name, value in panels.items())

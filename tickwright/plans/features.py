@@ -13,6 +13,7 @@ from tickwright.operators.bars import flag_newest_snapshot
 from tickwright.operators.features import (
     DEFAULT_SPEC,
     FeatureSpec,
+    Keep,
     build_features,
     calendar_columns,
     pack_engineered,
@@ -176,5 +177,5 @@ def compound_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def _of_every_bar(
     spark: SparkSession, data_dir: str, spec: FeatureSpec, columns: Iterable[str]
 ) -> DataFrame:
-    table = build_features(read_table(spark, data_dir, "market_bars"), spec, drop_incomplete=False)
+    table = build_features(read_table(spark, data_dir, "market_bars"), spec, keep=Keep.ALL)
     return table.select(*ROW_KEY, "ts", *columns)

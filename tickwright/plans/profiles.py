@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import profile
-from tickwright.operators.features import DEFAULT_SPEC, FeatureSpec, build_features
+from tickwright.operators.features import DEFAULT_SPEC, FeatureSpec, Keep, build_features
 from tickwright.session import checkpoint
 from tickwright.sources.schemas import SERIES
 from tickwright.sources.tables import read_table
@@ -42,7 +42,7 @@ def column_profile(
     spark: SparkSession, data_dir: str, spec: FeatureSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Type, category and missing values of each feature column, before any row is dropped."""
-    table = build_features(read_table(spark, data_dir, "market_bars"), spec, drop_incomplete=False)
+    table = build_features(read_table(spark, data_dir, "market_bars"), spec, keep=Keep.ALL)
     return profile.missing_values(table.drop("row_no"))
 
 

@@ -17,7 +17,7 @@ from tickwright.models.moments import moments_by
 from tickwright.models.scaling import Scaler
 from tickwright.models.validation import DEFAULT_FOLDS, ExpandingFolds, fold_summary
 from tickwright.operators import splits
-from tickwright.operators.features import DEFAULT_SPEC, FeatureSpec, build_features
+from tickwright.operators.features import DEFAULT_SPEC, FeatureSpec, Keep, build_features
 from tickwright.operators.scoring import score_matrix
 from tickwright.operators.sequences import has_hot_key
 from tickwright.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE
@@ -43,7 +43,7 @@ def training_matrix(
 
     Names in ``features`` that are no column are skipped; ``feature_names`` records the others.
     """
-    table = build_features(read_table(spark, data_dir, "market_bars"), spec, drop_incomplete=False)
+    table = build_features(read_table(spark, data_dir, "market_bars"), spec, keep=Keep.ALL)
     names = [name for name in features or spec.model_features if name in table.columns]
     if not names:
         raise ValueError("none of the requested features exists")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickwright.session import apply_speed_settings
 from tickwright.sources.schemas import TABLE_SCHEMAS
 
 FILES_PER_TRIGGER_SETTING = "spark.tickwright.stream.filesPerTrigger"
@@ -23,16 +24,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
+    apply_speed_settings(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns that its files have, so that a missing one shows."""
+    apply_speed_settings(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as a stream, a bounded number of new files per micro-batch."""
+    apply_speed_settings(spark)
     files = spark.conf.get(FILES_PER_TRIGGER_SETTING, str(DEFAULT_FILES_PER_TRIGGER))
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files)
     # The file source refuses the plain path of a single file, but takes a pattern for either form.

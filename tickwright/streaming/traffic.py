@@ -17,7 +17,7 @@ from tickwright.streaming.runner import (
     without_repeats,
 )
 
-_WINDOW_KEY = ("model_name", "window_end")
+_SLOT_KEY = ("model_name", "slot_end")
 
 
 def prediction_histogram_stream(
@@ -32,20 +32,20 @@ def prediction_histogram_stream(
 def request_rate_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each model's request rates and error ratio per window, from ``request_windows``."""
-    windows = traffic.window_counts(_lines(spark, data_dir), **traffic.REQUEST_COUNTS)
-    path = f"{output_folder(spark, output_dir)}/request_windows"
-    return traffic.request_rates(upsert_stream(windows, path, _WINDOW_KEY))
+    """Each model's request rates and error ratio per window, from ``request_slots``."""
+    slots = traffic.slot_counts(_lines(spark, data_dir), **traffic.REQUEST_COUNTS)
+    path = f"{output_folder(spark, output_dir)}/request_slots"
+    return traffic.request_rates(traffic.sliding_windows(upsert_stream(slots, path, _SLOT_KEY)))
 
 
 def latency_quantiles_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each model's p50, p95 and p99 prediction latency per window, from ``latency_windows``."""
+    """Each model's p50, p95 and p99 prediction latency per window, from ``latency_slots``."""
     lines = _lines(spark, data_dir, traffic.IS_TIMED_PREDICT)
-    windows = traffic.window_counts(lines, **traffic.LATENCY_COUNTS)
-    path = f"{output_folder(spark, output_dir)}/latency_windows"
-    return traffic.latency_quantiles(upsert_stream(windows, path, _WINDOW_KEY))
+    slots = traffic.slot_counts(lines, **traffic.LATENCY_COUNTS)
+    path = f"{output_folder(spark, output_dir)}/latency_slots"
+    return traffic.latency_quantiles(traffic.sliding_windows(upsert_stream(slots, path, _SLOT_KEY)))
 
 
 def api_alerts_stream(
@@ -58,13 +58,14 @@ def api_alerts_stream(
     folder = output_folder(spark, output_dir)
     counts = {**traffic.REQUEST_COUNTS, **traffic.LATENCY_COUNTS}
 
-    def alerts(windows: DataFrame) -> DataFrame:
-        return alert_episodes(traffic.api_readings(windows), alert_rules, traffic.TICK_SECONDS)
+    def alerts(slots: DataFrame) -> DataFrame:
+        readings = traffic.api_readings(traffic.sliding_windows(slots))
+        return alert_episodes(readings, alert_rules, traffic.TICK_SECONDS)
 
     return upsert_and_derive(
-        traffic.window_counts(_lines(spark, data_dir), **counts),
-        f"{folder}/api_windows",
-        _WINDOW_KEY,
+        traffic.slot_counts(_lines(spark, data_dir), **counts),
+        f"{folder}/api_slots",
+        _SLOT_KEY,
         alerts,
         f"{folder}/api_alerts",
         ["model_name", "rule_name", "pending_at"],

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+import random
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -33,6 +35,23 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+def random_walk(n: int, coin: str = "coin", seed: int = 0) -> list[dict]:
+    """Clean hourly bars of one series, all from one extraction."""
+    dice, price, bars = random.Random(seed), 45_000.0, []
+    for hour in range(n):
+        price += dice.gauss(0, 100)
+        sizes = dict(market_cap=dice.uniform(8e11, 9e11), volume=dice.uniform(1e9, 2e9))
+        times = dict(ts=at(hours=hour), extraction_time=at(days=4))
+        bars.append(dict(coin_id=coin, vs_currency="usd", price=price, **sizes, **times))
+    return bars
+
+
+def heartbeats(*seconds: int) -> list[dict]:
+    """Successful metric scrapes of one model, so many seconds after the start."""
+    line = dict(model_name="m", endpoint="/metrics", http_method="GET", status_code=200)
+    return [dict(line, line_id=second, ts=at(seconds=second)) for second in seconds]
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Records with an input table's schema; absent fields are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
@@ -55,7 +74,9 @@ def land(data_dir: Path, name: str, rows: list[dict] | pa.Table) -> str:
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """A small result as dictionaries with UTC times, sorted by the given columns."""
     table = rows.toArrow()
-    return table.sort_by([(name, "ascending") for name in order]).to_pylist() if order else table.to_pylist()
+    if order:
+        table = table.sort_by([(name, "ascending") for name in order])
+    return table.to_pylist()
 
 
 def column(rows: DataFrame, name: str, *order: str) -> list:
@@ -63,6 +84,13 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [record[name] for record in records(rows, *order)]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
@@ -105,8 +133,8 @@ def assert_as_stated(query, spark: SparkSession, data_dir, *arguments) -> pa.Tab
 def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Require equal columns, types and rows, in any row order and up to rounding."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
-    assert _layout(actual) == _layout(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _layout(actual) == _layout(expected), f"{_layout(actual)} is not {_layout(expected)}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     exact_first = sorted(
         (field for field in actual.schema if not pa.types.is_nested(field.type)),
         key=lambda field: pa.types.is_floating(field.type),

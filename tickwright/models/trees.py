@@ -24,6 +24,9 @@ _RUN_LENGTH = 1_024
 _MIN_PARTITION_ROWS = 4_000
 _MAX_PARTITION_ROWS = 1_000_000
 
+# Memory per task for node histograms. More of it saves passes, which only large inputs notice.
+_SMALL_HISTOGRAM_MB, _LARGE_HISTOGRAM_MB = 32, 256
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -48,6 +51,7 @@ class BinnedRows:
     scaler: Scaler
     preparation: PipelineModel
     rows: DataFrame
+    n_rows: int
 
     @classmethod
     def of(
@@ -66,11 +70,12 @@ class BinnedRows:
         placed = placed.sortWithinPartitions(*identity).select("features", "label")
         preparation = _preparation(scaler, _bin_edges(placed, moments))
         rows = checkpoint(preparation.transform(placed).select(INPUT_COLUMN, "label"))
-        return cls(scaler, preparation, rows)
+        return cls(scaler, preparation, rows, moments.n)
 
     def fit(self, regressor: Estimator) -> TreeModel:
         """Fit an MLlib tree regressor."""
-        ensemble = regressor.setFeaturesCol(INPUT_COLUMN).fit(self.rows)
+        memory = _LARGE_HISTOGRAM_MB if self.n_rows > _MAX_PARTITION_ROWS else _SMALL_HISTOGRAM_MB
+        ensemble = regressor.setParams(featuresCol=INPUT_COLUMN, maxMemoryInMB=memory).fit(self.rows)
         return TreeModel(self.scaler, PipelineModel([*self.preparation.stages, ensemble]))
 
 

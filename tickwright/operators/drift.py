@@ -115,7 +115,8 @@ def flag_values(
         values = look_up(values, starts, keys, "left")
         start = {name: f"coalesce({name}, {fresh})" for name, fresh in FRESH_START.items()}
 
-    step = f"feature_value - coalesce(_previous, {start['start_mean']}, feature_value)"
+    previous = f"coalesce(_previous, {start['start_mean']})"
+    step = f"coalesce(feature_value - {previous}, 0D)"
     inherited = f"{start['start_variance']} * pow({kept}, {POSITION})"
     too_far = f"try_divide(abs(_surprise), sqrt(prior_variance)) > {double(settings.max_deviations)}"
     series = (
@@ -134,7 +135,7 @@ def flag_values(
         *(*keys, *VALUE_ORDER, "feature_value", "range_ood", "z_ood"),
         *named(
             is_ood="range_ood OR z_ood",
-            prior_mean="feature_value - _surprise",
+            prior_mean=f"{previous} - _earlier_steps",
             prior_variance="prior_variance",
             ew_mean=f"feature_value - {kept} * _surprise",
             ew_std=f"sqrt({kept} * prior_variance + {alpha} * _surprise * _surprise)",

@@ -126,16 +126,17 @@ def sketched_quantiles(table: DataFrame, columns: Sequence[str], pcts: Sequence[
     )
 
 
-def sketched_distinct(table: DataFrame, key: str, relative_error: float = 0.0125) -> DataFrame:
+def sketched_distinct(table: DataFrame, key: str, log2_entries: int = 14) -> DataFrame:
     """Per value of ``key``, the filled cells of each other column and their distinct count.
 
-    HyperLogLog registers only ever take a maximum, so repeats and row order change nothing.
+    A theta sketch keeps the smallest hashes, so repeats and row order change nothing. It is exact
+    up to its number of entries; beyond that, the default size errs by about 0.8%.
     """
     kinds = {name: kind for name, kind in table.dtypes if name != key}
     values = (nan_to_null(quoted(n)) if kind == "double" else quoted(n) for n, kind in kinds.items())
     hashes = array(f"nvl2({value}, xxhash64({value}), NULL)" for value in values)
     cells = table.selectExpr(key, f"posexplode({hashes}) AS (column_no, cell_hash)")
-    estimate = f"approx_count_distinct(cell_hash, {double(relative_error)})"
+    estimate = f"theta_sketch_estimate(theta_sketch_agg(cell_hash, {log2_entries}))"
     counts = cells.groupBy(key, "column_no").agg(
         *named(n_values="count(cell_hash)", distinct_estimate=estimate)
     )

@@ -17,11 +17,11 @@ from tickwright.operators.features import DEFAULT_SPEC, FeatureSpec, build_featu
 from tickwright.operators.joins import look_up
 from tickwright.operators.quality import DEFAULT_RULES, QualityRules
 from tickwright.operators.ranking import top_rows
-from tickwright.plans.ingest import FETCH_KEY, read_responses
+from tickwright.plans.ingest import FETCH_KEY
 from tickwright.session import cached, checkpoint, concurrently, output_folder
 from tickwright.sources.schemas import BAR_COLUMNS, SERIES
 from tickwright.sources.store import AppendTable
-from tickwright.sources.tables import local_rows, read_table
+from tickwright.sources.tables import local_rows, read_responses, read_table
 
 logger = logging.getLogger(__name__)
 

@@ -15,16 +15,11 @@ from tickwright.session import cached, checkpoint, concurrently, output_folder
 from tickwright.sources.formats import SNAPSHOT_FORMATS, require_format
 from tickwright.sources.schemas import BAR_COLUMNS
 from tickwright.sources.store import AppendTable, KeyedTable, Snapshots, time_label
-from tickwright.sources.tables import read_table, spread
+from tickwright.sources.tables import read_responses, read_table, spread
 
 FETCH_KEY = ("response_id",)
 
 
-def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed responses, laid out so that all cores share the parsing."""
-    return spread(read_table(spark, data_dir, "source_responses"), "response_id")
-
-
 def chart_to_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One bar per point of every usable chart. Writes the others to ``unusable_responses``."""
     parsed = checkpoint(charts.parse_charts(read_responses(spark, data_dir)))

@@ -12,38 +12,41 @@ from tickwright.sources.tables import read_table
 
 DASHBOARD_TICKS = 120
 
+_ROUTE = ("http_method", "endpoint")
+
 
 def request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests by model, method, path and outcome, with each model's total."""
-    return traffic.counts_by_route(_lines(spark, data_dir))
+    return traffic.counts_by_route(_lines(spark, data_dir, *_ROUTE, "status_code"))
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative latency buckets by model, method and path."""
-    return traffic.latency_buckets(_lines(spark, data_dir))
+    return traffic.latency_buckets(_lines(spark, data_dir, *_ROUTE, "duration_s"))
 
 
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's successful and failed prediction calls, and how long the successes took."""
-    return traffic.prediction_traffic(_lines(spark, data_dir))
+    return traffic.prediction_traffic(_lines(spark, data_dir, *_ROUTE, "status_code", "duration_s"))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's hourly p50, p95 and p99 prediction latency, finer than the buckets allow."""
-    return traffic.hourly_latency(_lines(spark, data_dir))
+    return traffic.hourly_latency(_lines(spark, data_dir, "ts", "endpoint", "duration_s"))
 
 
 def active_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most requests that each model's server had in flight, minute by minute."""
     hot = traffic.has_hot_minute(read_table(spark, data_dir, "access_log"))
-    return traffic.peak_in_flight(_lines(spark, data_dir), hot)
+    return traffic.peak_in_flight(_lines(spark, data_dir, "ts", "duration_s"), hot)
 
 
 def dashboard_series(
     spark: SparkSession, data_dir: str, n_ticks: int = DASHBOARD_TICKS
 ) -> DataFrame:
     """The points that each model's latency, rate and prediction panels draw for its last hour."""
-    return traffic.panel_values(_lines(spark, data_dir), n_ticks)
+    lines = _lines(spark, data_dir, "ts", "endpoint", "status_code", "duration_s", "prediction")
+    return traffic.panel_values(lines, n_ticks)
 
 
 def dashboard_summary(
@@ -78,5 +81,7 @@ def alert_history(spark: SparkSession, data_dir: str, limit: int = 100) -> DataF
     return webhooks.recent_alerts(webhooks.parse_webhooks(received), limit)
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log").dropDuplicates(["line_id"])
+def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of each line, once. Unlike ``dropDuplicates``, this lets filters through."""
+    log = read_table(spark, data_dir, "access_log")
+    return log.select("line_id", "model_name", *columns).distinct()

@@ -57,7 +57,7 @@ def register_best_model(
     """
     registry.require_stage(stage)
     folder = output_folder(spark, output_dir)
-    log = written_log(spark, data_dir, folder)
+    log = written_log(read_table(spark, data_dir, "registry_events"), folder)
     best = best_runs(read_table(spark, data_dir, "training_runs"), metric, lower_is_better)
     chosen = best.where("score IS NOT NULL").selectExpr("experiment AS model_name", "run_id")
     chosen = checkpoint(chosen)
@@ -84,7 +84,8 @@ def auto_promote(
     min_improvement: float = 0.01,
 ) -> DataFrame:
     """Move each model's best version to Production if it is better by ``min_improvement``."""
-    log = written_log(spark, data_dir, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    log = written_log(read_table(spark, data_dir, "registry_events"), folder)
     decisions = registry.promotion_decisions(
         registry.replay(log.read()),
         read_table(spark, data_dir, "training_runs"),
@@ -109,8 +110,8 @@ def delete_versions(log: AppendTable, versions: DataFrame) -> None:
     log.append(registry.new_events(log.read(), versions, registry.delete_request("version_no")))
 
 
-def written_log(spark: SparkSession, source_dir: str, folder: str) -> AppendTable:
-    """The registry log in ``folder``, which starts as a copy of the one in ``source_dir``."""
-    log = AppendTable(spark, f"{folder}/registry_events")
-    log.append(read_table(spark, source_dir, "registry_events"), "imported")
+def written_log(events: DataFrame, folder: str) -> AppendTable:
+    """The registry log in ``folder``, which starts as a copy of ``events``."""
+    log = AppendTable(events.sparkSession, f"{folder}/registry_events")
+    log.append(events, "imported")
     return log

@@ -10,6 +10,7 @@ SELECT coin_id, vs_currency, row_no, bundle_id, model_type,
          AS prediction
 FROM numbered_bars JOIN newest USING (coin_id, vs_currency)
 LEFT JOIN bundle_terms USING (bundle_id)
-LEFT JOIN (SELECT *, column_name AS feature FROM feature_cells)
+LEFT JOIN (SELECT *, column_name AS feature FROM feature_cells
+           WHERE NOT starts_with(column_name, 'target_'))
   USING (coin_id, vs_currency, row_no, feature)
 GROUP BY coin_id, vs_currency, row_no, bundle_id, model_type, intercept

@@ -28,6 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed responses, laid out so that all cores share the parsing."""
+    return spread(read_table(spark, data_dir, "source_responses"), "response_id")
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns that its files have, so that a missing one shows."""
     apply_speed_settings(spark)

@@ -61,7 +61,7 @@ class DriftTracker:
         displaced = checkpoint(displaced.where(f"{place} > first_new"))
 
         before_displaced = named(
-            start_mean="IF(total_count > 1, prior_mean, NULL)",
+            start_mean="prior_mean",
             start_variance="prior_variance",
             start_count="total_count - 1",
             start_ood_count="ood_count - int(is_ood)",

@@ -11,7 +11,7 @@ from tests.support import assert_same_table, column, land, random_walk, records,
 from tickwright.models.families import FAMILIES, Trainer, family_settings
 from tickwright.models.moments import moments_by
 from tickwright.operators.features import DEFAULT_SPEC
-from tickwright.operators.sequences import BLOCK_ROWS_SETTING
+from tickwright.operators.sequences import BLOCK_ROWS_SETTING, Sequences
 from tickwright.operators.splits import split_at_random, with_segments
 from tickwright.plans import training
 from tickwright.plans.features import ROW_KEY
@@ -122,7 +122,7 @@ def test_validation_folds_match_exact_ridge_fits(spark, data):
 
 def test_the_first_segment_takes_the_remainder(spark):
     rows = spark.range(205).selectExpr("id < 200 AS k", "id AS row_no")
-    sizes = with_segments(rows, 5, ["k"]).groupBy("segment").count()
+    sizes = with_segments(Sequences.of(rows, ["k"], ["row_no"]), 5).groupBy("segment").count()
     assert column(sizes, "count", "segment") == [35, 33, 33, 33, 33, 33]
 
 

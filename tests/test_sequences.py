@@ -57,6 +57,16 @@ def test_every_operator_matches_a_loop(rows, values, block_rows):
     assert_same_table(ordered.rows("i"), pa.Table.from_pylist(expected))
 
 
+@pytest.mark.parametrize("block_rows", BLOCK_ROWS)
+def test_filtering_closes_up_positions_and_lengths(rows, values, block_rows):
+    kept = Sequences.of(rows, ["k"], ["t"], block_rows=block_rows).where("x IS NOT NULL")
+    expected = []
+    for k, xs in values.items():
+        present = [x for x in xs if x is not None]
+        expected += [dict(k=k, x=x, i=i, n=len(present)) for i, x in enumerate(present)]
+    assert_same_table(kept.with_length("n").rows("i").drop("t"), pa.Table.from_pylist(expected))
+
+
 def test_a_mass_of_identical_rows_is_split(spark):
     copies = spark.range(0, 900, numPartitions=3).selectExpr("'k' AS k", "timestamp(NULL) AS t")
     ordered = Sequences.of(copies, ["k"], ["t"], block_rows=100)

@@ -68,6 +68,15 @@ def test_a_restart_with_late_and_repeated_rows_gives_the_batch_answer(spark, odd
     assert_as_stated(stream, spark, data, out)
 
 
+@pytest.mark.parametrize("name", ["alert_groups_stream", "api_alerts_stream", "silence_gaps_stream"])
+def test_episodes_stay_right_when_only_their_surroundings_are_revised(spark, sample, data, name):
+    rows = pq.read_table(f"{sample}/{SOURCES[name]}.parquet").sort_by("ts")
+    size = len(rows) // 6 + 1
+    for part in (0, 1, 3, 2, 4, 5):
+        land(data, SOURCES[name], rows.slice(part * size, size))
+    assert_as_stated(jobs()[name], spark, data)
+
+
 def test_a_batch_that_fails_between_its_writes_is_completed_once(spark, odd, data, monkeypatch):
     for part in thirds(pq.read_table(f"{odd}/scoring_requests.parquet")):
         land(data, "scoring_requests", part)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 
 def is_finite(value: str) -> str:
     """True for an ordinary number, false for NaN and infinities, null for null."""
@@ -19,6 +21,14 @@ def nan_to_null(value: str) -> str:
     return f"nanvl({value}, NULL)"
 
 
+def total(parts: Sequence[str]) -> str:
+    """The sum of many expressions, paired up so that the expression tree stays shallow."""
+    if len(parts) == 1:
+        return parts[0]
+    middle = len(parts) // 2
+    return f"({total(parts[:middle])} + {total(parts[middle:])})"
+
+
 def sample_std(value: str) -> str:
     """Sample standard deviation: null below two values, exactly 0 for equal ones."""
     # Merging partial aggregates can leave rounding noise where the true answer is 0.

@@ -36,6 +36,11 @@ def floor_time(ts: str, seconds: int) -> str:
     return slot_start(slot_of(ts, seconds), seconds)
 
 
+def seconds_before(ts: str, seconds: int) -> str:
+    """The timestamp so many seconds earlier, whatever daylight saving does in between."""
+    return f"timestamp_micros(unix_micros({ts}) - {seconds * MICROS_PER_SECOND}L)"
+
+
 def seconds_between(start: str, end: str) -> str:
     """The unrounded seconds from one timestamp to another."""
     return f"((unix_micros({end}) - unix_micros({start})) / {MICROS_PER_SECOND}D)"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickwright.functions.numbers import total
 from tickwright.functions.sql import double, with_columns
 from tickwright.models.moments import Moments, partial_moments
 from tickwright.models.penalties import Penalty
@@ -34,7 +35,7 @@ class LinearModel:
     def predict(self, matrix: DataFrame) -> DataFrame:
         """Add ``prediction`` to design-matrix rows."""
         parts = [f"{double(w)} * ({x})" for w, x in zip(self.weights, self.scaler.scaled()) if w]
-        return with_columns(matrix, prediction=" + ".join([double(self.intercept), *parts]))
+        return with_columns(matrix, prediction=total([double(self.intercept), *parts]))
 
     def importances(self) -> list[float]:
         """The absolute weights."""

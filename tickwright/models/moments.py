@@ -107,8 +107,7 @@ def partial_moments(matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
         merged = Moments.from_cells(group["moments"].to_pylist()).to_bytes()
         return group.select(keys).slice(0, 1).append_column("moments", pa.array([merged]))
 
-    values = matrix.selectExpr(*keys, "array_append(features, label) AS values")
-    partials = values.mapInArrow(summarise, schema)
+    partials = matrix.select(*keys, "features", "label").mapInArrow(summarise, schema)
     if matrix.rdd.getNumPartitions() <= _MERGE_FAN_IN:
         return partials
     salted = partials.selectExpr("*", f"pmod(xxhash64(moments), {_MERGE_FAN_IN}) AS salt")
@@ -124,7 +123,8 @@ def moments_by(matrix: DataFrame, group: str) -> dict[object, Moments]:
 
 
 def _rows_by_key(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
-    values = batch["values"].flatten().to_numpy().reshape(batch.num_rows, -1)
+    features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
+    values = np.column_stack([features, batch["label"].to_numpy()])
     numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(values))))
     groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
     for key, rows in zip(groups.select(keys).to_pylist(), groups["row_list"]):

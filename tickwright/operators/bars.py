@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tickwright.functions.numbers import nan_to_null
 from tickwright.functions.sql import array, instant, listed, named, quoted, struct, with_columns
-from tickwright.functions.times import DAY, HOUR, floor_time, utc_stamp
+from tickwright.functions.times import DAY, HOUR, floor_time, seconds_before, utc_stamp
 from tickwright.operators.features import clean_bars
 from tickwright.operators.joins import look_up
 from tickwright.operators.ranking import top_rows
@@ -55,7 +55,7 @@ def recent_bars(bars: DataFrame, lookbacks: Sequence[int], as_of: datetime | Non
     end = instant(as_of) if as_of else "timestamp(NULL)"
 
     def since(days: int) -> str:
-        return f"ts >= timestamp_micros(unix_micros({end}) - {days * DAY}L * 1000000)"
+        return f"ts >= {seconds_before(end, days * DAY)}"
 
     def bucket(days: int) -> str:
         grain = HOUR if days <= LONGEST_HOURLY_LOOKBACK_DAYS else DAY

@@ -224,8 +224,20 @@ def build_features(
 
     By default only rows with all features and labels are kept, under their original numbers.
     """
-    series = _ordered(bars, keys, may_be_hot)
-    return _add_features(series, bars.columns, spec, keep, POSITION)
+    return _feature_rows(_ordered(bars, keys, may_be_hot), bars.columns, spec, keep)
+
+
+def complete_sequences(
+    bars: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, keys: Sequence[str] = SERIES
+) -> Sequences:
+    """The complete rows of ``build_features``, still in order, for a split in time.
+
+    They also carry the model inputs as the array ``features``, and the ``label``.
+    """
+    series = _with_window_columns(_ordered(bars, keys, True), spec, Keep.COMPLETE)
+    series = series.with_columns(**spec.engineered_columns(), **spec.target_columns())
+    series = series.with_columns(features=as_vector(spec.model_features), label=spec.label)
+    return series.where(f"{spec.has_all_features()} AND {all_present(spec.target_columns())}")
 
 
 def refresh_features(
@@ -238,37 +250,40 @@ def refresh_features(
     are numbered, but no features are computed for them.
     """
     hot = has_hot_key(bars, keys)
-    numbered = checkpoint(_ordered(bars, keys, hot).rows("_row_no"))
+    numbered = checkpoint(_ordered(bars, keys, hot).rows())
     starts = numbered.where(is_new).groupBy(*keys)
-    starts = starts.agg(*named(refresh_from=f"min(_row_no) - {spec.horizon}"))
-    tail = look_up(numbered, starts, keys).where(f"_row_no >= refresh_from - {spec.history}")
-    # The history rows ahead of refresh_from are incomplete within the tail and so drop out.
-    columns = [name for name in bars.columns if name != is_new]
-    series = Sequences.of(tail, keys, ["_row_no"], hot)
-    return _add_features(series, columns, spec, Keep.COMPLETE, "_row_no"), starts
+    starts = checkpoint(starts.agg(*named(refresh_from=f"min(row_no) - {spec.horizon}")))
+    tail = look_up(numbered, starts, keys).where(f"row_no >= refresh_from - {spec.history}")
+    columns = [name for name in (*bars.columns, "refresh_from") if name != is_new]
+    rows = _feature_rows(Sequences.of(tail, keys, ["row_no"], hot), columns, spec, Keep.COMPLETE)
+    return rows.where("row_no >= refresh_from").drop("refresh_from"), starts
 
 
 def _ordered(bars: DataFrame, keys: Sequence[str], may_be_hot: bool) -> Sequences:
     order = [name for name in BAR_ORDER if name in bars.columns]
-    return Sequences.of(clean_bars(bars), keys, order, may_be_hot)
+    return Sequences.of(clean_bars(bars), keys, order, may_be_hot).with_columns(row_no=POSITION)
 
 
-def _add_features(
-    series: Sequences, columns: Sequence[str], spec: FeatureSpec, keep: Keep, row_no: str
-) -> DataFrame:
-    measures = [name for name in MEASURES if name in columns]
+def _with_window_columns(series: Sequences, spec: FeatureSpec, keep: Keep) -> Sequences:
     known = "price"
     # A row with all features has its own price and every lagged one, so filling changes none.
     if spec.fill_prices and keep is Keep.ALL:
         series, known = series.with_last_known(_filled="price"), "_filled"
     step = partial(spec.with_window_columns, known=known)
-    rows = series.with_neighbours(step, before=spec.history, after=spec.horizon).rows(POSITION)
+    return series.with_neighbours(step, before=spec.history, after=spec.horizon)
+
+
+def _feature_rows(
+    series: Sequences, columns: Sequence[str], spec: FeatureSpec, keep: Keep
+) -> DataFrame:
+    measures = [name for name in MEASURES if name in columns]
+    rows = _with_window_columns(series, spec, keep).rows()
     if keep is not Keep.ALL:
         rows = rows.where(spec.has_all_features(measures))
     labels = {} if keep is Keep.PREDICTABLE else spec.target_columns()
     table = rows.selectExpr(
         *map(quoted, series.keys),
-        f"{row_no} AS row_no",
+        "row_no",
         *(quoted(name) for name in columns if name not in series.keys),
         *(f"{sql} AS {name}" for name, sql in (spec.engineered_columns(measures) | labels).items()),
     )

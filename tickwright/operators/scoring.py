@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickwright.functions.numbers import is_finite
+from tickwright.functions.numbers import is_finite, total
 from tickwright.functions.sql import array, named, text, with_columns
 from tickwright.operators.joins import look_up
 from tickwright.operators.ranking import top_rows
@@ -105,14 +105,27 @@ def score_matrix(
 ) -> DataFrame:
     """Add ``prediction`` to design-matrix rows, from the bundles of their key.
 
-    Feature names are resolved to array positions once per bundle, not once per row.
+    Each bundle is first rewritten as ``base + sum(slopes[i] * (features[i] - pivots[i]))``, so
+    that a row costs plain compiled arithmetic and no search by name.
     """
-    slot = f"int(array_position({array(map(text, features))}, term.feature)) - 1 AS slot"
-    term = f"struct({slot}, term.center AS center, term.spread AS spread, term.weight AS weight)"
-    resolved = with_columns(bundles, terms=f"transform(terms, term -> {term})")
-    prediction = _prediction("get(features, term.slot)")
-    scored = with_columns(look_up(matrix, resolved, keys), prediction=prediction)
-    return scored.drop("intercept", "terms")
+
+    def terms_of(name: str) -> str:
+        return f"filter(terms, term -> term.feature = {name})"
+
+    names = array(map(text, features))
+    slope = "coalesce(term.weight, 0D) / IF(term.spread != 0, term.spread, 1D)"
+    dense = with_columns(
+        bundles,
+        pivots=f"transform({names}, name -> coalesce(get({terms_of('name')}, 0).center, 0D))",
+        slopes=f"""transform(
+            {names}, name -> aggregate({terms_of('name')}, 0D, (total, term) -> total + {slope})
+        )""",
+    )
+    at_pivots = _prediction(f"get(pivots, int(array_position({names}, term.feature)) - 1)")
+    dense = with_columns(dense, base=at_pivots).drop("intercept", "terms")
+    moves = (f"slopes[{i}] * (features[{i}] - pivots[{i}])" for i in range(len(features)))
+    scored = with_columns(look_up(matrix, dense, keys), prediction=total(["base", *moves]))
+    return scored.drop("base", "pivots", "slopes")
 
 
 def _serving_bundles(bundles: DataFrame) -> DataFrame:

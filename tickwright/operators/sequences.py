@@ -3,10 +3,10 @@
 A window partitioned by key puts each key on one task. That is the cheapest plan for ordinary
 keys and hopeless for one that holds a third of the table. So keys are counted first:
 
-* Keys of at most ``spark.tickwright.blockRows`` rows use plain windows: one shuffle, one sort.
-* Larger keys are range-partitioned, numbered from per-partition offsets, and cut into blocks of
-  that many rows. Windows run per block. What a block needs from the others arrives as copies of
-  the adjacent rows, or as one carried value per block.
+* Ordinary keys use plain windows: one shuffle and one sort.
+* Hot keys are range-partitioned, numbered from per-partition offsets, and cut into blocks of
+  ``spark.tickwright.blockRows`` rows. Windows run per block. What a block needs from the others
+  arrives as copies of the adjacent rows, or as one carried value per block.
 
 Both ways give the same result, and an input without large keys pays only for the count.
 """
@@ -22,6 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.functions.sql import double, listed, named, with_columns
+from tickwright.operators.joins import look_up
 from tickwright.session import checkpoint
 
 BLOCK_ROWS_SETTING = "spark.tickwright.blockRows"
@@ -31,6 +32,7 @@ POSITION = "_position"
 _LENGTH = "_length"
 _BLOCK = "_block"
 
+_MAX_UNSPLIT_BLOCKS = 20
 _MAX_SORT_PARTITIONS = 100_000
 _MAX_BROADCAST_ROWS = 200_000
 
@@ -55,9 +57,8 @@ def discountable_rows(decay: float) -> int:
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str], block_rows: int | None = None) -> bool:
-    """Whether some key exceeds one block. Only key columns are read, and tasks pre-aggregate."""
-    block_rows = block_rows or configured_block_rows(rows.sparkSession)
-    return not _hot_keys(rows, keys, block_rows).isEmpty()
+    """Whether some key should be split. Only key columns are read, and tasks pre-aggregate."""
+    return _hot_threshold(rows, keys, block_rows) is not None
 
 
 class _Scan(NamedTuple):
@@ -101,14 +102,15 @@ class Sequences:
 
         Finding and splitting hot keys reads ``rows`` more than once, so ``costly`` rows are
         checkpointed first. A caller who has asked ``has_hot_key`` about the table that the rows
-        derive from passes the answer as ``may_be_hot``; false skips all of that.
+        derive from passes the answer as ``may_be_hot``; false skips all of that. An explicit
+        ``block_rows`` is a hard limit: every longer key is split.
         """
+        rows = checkpoint(rows) if may_be_hot and costly else rows
+        threshold = _hot_threshold(rows, keys, block_rows) if may_be_hot else None
         block_rows = block_rows or configured_block_rows(rows.sparkSession)
         blocked, longest = None, 0
-        if may_be_hot:
-            rows = checkpoint(rows) if costly else rows
-            if has_hot_key(rows, keys, block_rows):
-                rows, blocked, longest = _split_off_hot_keys(rows, keys, order, block_rows)
+        if threshold is not None:
+            rows, blocked, longest = _split_off_hot_keys(rows, keys, order, threshold, block_rows)
         position = f"row_number() OVER ({_window(keys, order)}) - 1L"
         whole = with_columns(rows, **{POSITION: position})
         return cls(tuple(keys), tuple(order), block_rows, longest, whole, blocked)
@@ -124,6 +126,28 @@ class Sequences:
         add = partial(with_columns, **expressions)
         return self._apply(add, add)
 
+    def where(self, condition: str) -> Sequences:
+        """Keep the rows that meet a condition and close up their positions, without a new sort."""
+
+        def whole_keys(whole: DataFrame) -> DataFrame:
+            position = f"row_number() OVER ({self._key_window}) - 1L"
+            return with_columns(whole.where(condition), **{POSITION: position})
+
+        def per_block(blocked: DataFrame) -> DataFrame:
+            counts = blocked.groupBy(*self.keys, _BLOCK).agg(*named(_n=f"count_if({condition})"))
+            counts = checkpoint(counts)
+            offsets = self._of_summaries(counts).with_running_sums(_upto="_n").rows(_BLOCK)
+            lengths = counts.groupBy(*self.keys).agg(*named(_kept="sum(_n)"))
+            position = f"_upto - _n + row_number() OVER ({self._block_window}) - 1"
+            kept = self._with_carried(
+                blocked.where(condition),
+                look_up(offsets, lengths, self.keys),
+                {POSITION: position, _LENGTH: "_kept"},
+            )
+            return with_columns(kept, **{_BLOCK: f"{POSITION} DIV {self.block_rows}"})
+
+        return self._apply(whole_keys, per_block)
+
     def with_length(self, name: str) -> Sequences:
         """Add the number of rows of the row's key."""
         count = f"count(*) OVER (PARTITION BY {listed(self.keys)})"
@@ -270,34 +294,49 @@ def _broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
     return table.hint("broadcast") if n_rows <= _MAX_BROADCAST_ROWS else table
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
-    return rows.groupBy(*keys).agg(*named(_n="count(*)")).where(f"_n > {block_rows}")
+def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*named(_n="count(*)"))
+
+
+def _hot_threshold(rows: DataFrame, keys: Sequence[str], hard_limit: int | None) -> int | None:
+    """The size above which a key is hot, or None if no key is.
+
+    Splitting sorts a key's rows twice. That pays once the key exceeds both a block and one core's
+    share of all rows, and in any case once it is many blocks long.
+    """
+    total, longest = _key_sizes(rows, keys).selectExpr("sum(_n)", "max(_n)").first()
+    if total is None:
+        return None
+    block_rows = configured_block_rows(rows.sparkSession)
+    share = total // rows.sparkSession.sparkContext.defaultParallelism
+    threshold = hard_limit or min(max(block_rows, share), _MAX_UNSPLIT_BLOCKS * block_rows)
+    return threshold if longest > threshold else None
 
 
 def _split_off_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], threshold: int, block_rows: int
 ) -> tuple[DataFrame, DataFrame, int]:
     """Return the rows of ordinary keys, those of hot keys in blocks, and the largest key size."""
-    sizes = checkpoint(_hot_keys(rows, keys, block_rows))
+    sizes = checkpoint(_key_sizes(rows, keys).where(f"_n > {threshold}"))
     n_keys, n_rows, longest = sizes.selectExpr("count(*)", "sum(_n)", "max(_n)").first()
     hot = _broadcast_if_small(sizes.drop("_n"), n_keys)
     ordinary = rows.join(hot, list(keys), "left_anti").select(*rows.columns)
     large = rows.join(hot, list(keys), "left_semi").select(*rows.columns)
     n_slices = min(math.ceil(n_rows / block_rows), _MAX_SORT_PARTITIONS)
-    numbered = _number_by_sorting(large, keys, order, n_slices)
+    numbered = _number_by_sorting(large, keys, order, n_keys, n_slices)
     return ordinary, with_columns(numbered, **{_BLOCK: f"{POSITION} DIV {block_rows}"}), longest
 
 
 def _number_by_sorting(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_slices: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_keys: int, n_slices: int
 ) -> DataFrame:
     """Add each row's position and its key's length, using a distributed sort."""
-    # The serial number lets the range partitioner cut through a mass of identical rows.
-    tagged = with_columns(rows, _serial="monotonically_increasing_id()")
+    # The serial number lets the range partitioner cut through a mass of identical rows. Neither it
+    # nor the sampled range bounds would come out the same again, so each is fixed by a checkpoint.
+    # Rows and offsets then agree even after executors are lost.
+    tagged = checkpoint(with_columns(rows, _serial="monotonically_increasing_id()"))
     sort = [tagged[name].asc_nulls_last() for name in (*keys, *order, "_serial")]
     ranged = tagged.repartitionByRange(n_slices, *sort).sortWithinPartitions(*sort)
-    # Range bounds come from a sample, so a recomputation could cut elsewhere. The checkpoint
-    # makes the offsets and the rows agree even after executors are lost.
     sliced = checkpoint(
         with_columns(ranged, _slice="spark_partition_id()", _serial="monotonically_increasing_id()")
     )
@@ -312,5 +351,6 @@ def _number_by_sorting(
             *named(**{_LENGTH: f"sum(_n) OVER ({per_key})"}),
         )
     )
-    placed = sliced.join(_broadcast_if_small(offsets, offsets.count()), [*keys, "_slice"])
+    # Keys and slices are both contiguous in the sort, which bounds the number of their pairs.
+    placed = sliced.join(_broadcast_if_small(offsets, n_keys + n_slices), [*keys, "_slice"])
     return placed.select(*rows.columns, _LENGTH, *named(**{POSITION: "_serial + _shift"}))

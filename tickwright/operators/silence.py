@@ -29,6 +29,9 @@ SIGNALS = {
     "prediction": Signal(is_finite("prediction"), 10 * MINUTE),
 }
 
+SLOT_SECONDS = min(signal.limit_seconds for signal in SIGNALS.values())
+LONGEST_PAUSE_SECONDS = max(signal.limit_seconds for signal in SIGNALS.values())
+
 HEARTBEAT_TICK_SECONDS = 30
 PREDICTION_TICK_SECONDS = MINUTE
 EXPECTED_PREDICTION = 95_000.0
@@ -52,12 +55,11 @@ def prediction_readings(lines: DataFrame, expected: float = EXPECTED_PREDICTION)
 
 def signal_activity(lines: DataFrame) -> DataFrame:
     """Per model and slot, the last line and each signal's first and last. Works on streams."""
-    slot_seconds = min(signal.limit_seconds for signal in SIGNALS.values())
     times = {"last_line": "max(ts)"}
     for name, signal in SIGNALS.items():
         times[f"first_{name}"] = f"min(IF({signal.condition}, ts, NULL))"
         times[f"last_{name}"] = f"max(IF({signal.condition}, ts, NULL))"
-    slots = lines.groupBy("model_name", *named(slot=f"window(ts, '{slot_seconds} seconds')"))
+    slots = lines.groupBy("model_name", *named(slot=f"window(ts, '{SLOT_SECONDS} seconds')"))
     return slots.agg(*named(**times)).selectExpr("model_name", "slot.start AS slot_start", *times)
 
 

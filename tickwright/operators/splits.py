@@ -7,6 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from tickwright.functions.numbers import total
 from tickwright.functions.sql import array, listed, named, quoted, with_columns
 from tickwright.operators.features import as_vector
 from tickwright.operators.joins import look_up
@@ -31,23 +32,15 @@ def zero_filled_matrix(
     columns = named(
         features=array(f"coalesce(double({quoted(name)}), 0D)" for name in features),
         label=quoted(label),
-        n_filled=" + ".join(f"int({quoted(name)} IS NULL)" for name in features),
+        n_filled=total([f"int({quoted(name)} IS NULL)" for name in features]),
     )
     return table.where(f"{quoted(label)} IS NOT NULL").select(*keep, *columns)
 
 
-def split_in_time(
-    rows: DataFrame,
-    test_share: float = DEFAULT_TEST_SHARE,
-    keys: Sequence[str] = SERIES,
-    order: str = "row_no",
-    may_be_hot: bool = True,
-) -> DataFrame:
+def split_in_time(series: Sequences, test_share: float = DEFAULT_TEST_SHARE) -> DataFrame:
     """Add ``split_pos`` and ``split_name``: each series' earlier rows train, its last ones test."""
-    n_train = f"_n - {_rounded_up(test_share, '_n')}"
-    numbered = _numbered(rows, keys, [order], may_be_hot)
-    name = f"IF(split_pos < {n_train}, 'train', 'test')"
-    return with_columns(numbered, split_name=name).drop("_n")
+    name = f"IF(split_pos < _n - {_rounded_up(test_share, '_n')}, 'train', 'test')"
+    return with_columns(_numbered(series), split_name=name).drop("_n")
 
 
 def last_in_time(
@@ -61,7 +54,8 @@ def last_in_time(
 
     The cut is found from the key and order columns alone, so the wide rows are never sorted.
     """
-    split = split_in_time(rows.select(*keys, order), test_share, keys, order, may_be_hot)
+    narrow = Sequences.of(rows.select(*keys, order), keys, [order], may_be_hot)
+    split = split_in_time(narrow, test_share)
     cuts = split.where("split_name = 'test'").groupBy(*keys).agg(*named(_cut=f"min({order})"))
     return look_up(rows, cuts, keys).where(f"{order} >= _cut").select(*rows.columns)
 
@@ -80,35 +74,26 @@ def split_at_random(
     on file layout or partitioning, and a recomputed task repeats it.
     """
     drawn = with_columns(rows, _draw=f"xxhash64({seed}L, {listed(identity)})", _pool="0")
-    numbered = _numbered(drawn, keys or ["_pool"], ["_draw", *identity], may_be_hot)
+    shuffled = Sequences.of(drawn, keys or ["_pool"], ["_draw", *identity], may_be_hot, costly=True)
     n_test = _rounded_up(test_share, "_n")
     split = named(n_test=n_test, split_name=f"IF(split_pos < {n_test}, 'test', 'train')")
-    return numbered.select(*rows.columns, *split)
+    return _numbered(shuffled).select(*rows.columns, *split)
 
 
-def with_segments(
-    rows: DataFrame,
-    n_folds: int,
-    keys: Sequence[str] = SERIES,
-    order: str = "row_no",
-    may_be_hot: bool = True,
-) -> DataFrame:
+def with_segments(series: Sequences, n_folds: int) -> DataFrame:
     """Cut each series into ``n_folds + 1`` consecutive segments, numbered from 0 in ``segment``.
 
     Fold ``i`` trains on segments up to ``i`` and tests on the next. The first segment takes the
     remainder, and series too short to give each segment a row are left out.
     """
     size = f"(_n DIV {n_folds + 1})"
-    numbered = _numbered(rows, keys, [order], may_be_hot).where(f"{size} > 0")
+    numbered = _numbered(series).where(f"{size} > 0")
     segment = f"int(greatest({n_folds} - (_n - 1 - split_pos) DIV greatest({size}, 1), 0))"
-    return numbered.select(*rows.columns, *named(segment=segment))
+    return with_columns(numbered, segment=segment).drop("_n", "split_pos")
 
 
-def _numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_be_hot: bool
-) -> DataFrame:
-    ordered = Sequences.of(rows, keys, order, may_be_hot, costly=True)
-    return ordered.with_length("_n").rows("split_pos")
+def _numbered(series: Sequences) -> DataFrame:
+    return series.with_length("_n").rows("split_pos")
 
 
 def _rounded_up(share: float, count: str) -> str:

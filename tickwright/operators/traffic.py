@@ -166,6 +166,16 @@ def prediction_buckets(counts: DataFrame) -> DataFrame:
     )
 
 
+def prediction_rates(lines: DataFrame, window_minutes: int) -> DataFrame:
+    """Predictions per second for each model, in the non-empty windows that end every minute."""
+    made = lines.where(is_finite("prediction"))
+    minutes = made.groupBy("model_name", *named(tick=mark_after("ts", MINUTE))).count()
+    copies = with_columns(minutes, tick=f"explode(sequence(tick, tick + {window_minutes - 1}))")
+    windows = copies.groupBy("model_name", *named(window_end=slot_start("tick", MINUTE)))
+    rate = f"sum(count) / {window_minutes * MINUTE}"
+    return windows.agg(*named(n_predictions="sum(count)", predictions_per_second=rate))
+
+
 def slot_counts(lines: DataFrame, **counts: str) -> DataFrame:
     """Counts per model and half minute, named by its ``slot_end``. Works on streams."""
     slots = lines.groupBy("model_name", *named(slot=f"window(ts, '{TICK_SECONDS} seconds')"))
@@ -212,11 +222,16 @@ def api_readings(windows: DataFrame) -> DataFrame:
 def panel_values(lines: DataFrame, n_ticks: int) -> DataFrame:
     """The value of each dashboard panel at each of a model's last ``n_ticks`` half minutes."""
     counts = {**REQUEST_COUNTS, **LATENCY_COUNTS}
-    slots = lines.groupBy("model_name", *named(tick=mark_after("ts", TICK_SECONDS)))
-    slots = slots.agg(*named(**counts, prediction=LAST_PREDICTION))
+    slot = ["model_name", *named(tick=mark_after("ts", TICK_SECONDS))]
+    # Picking the last prediction needs a sort, which the counts should not have to share.
+    predictions = lines.where(is_finite("prediction")).groupBy(*slot)
+    slots = lines.groupBy(*slot).agg(*named(**counts)).unionByName(
+        predictions.agg(*named(prediction=LAST_PREDICTION)), allowMissingColumns=True
+    )
     newest = with_columns(slots, newest="max(tick) OVER (PARTITION BY model_name)")
-    # The newest slot also yields a blank row for every shown tick, so that idle ones appear.
-    blanks = f"IF(tick = newest, sequence(newest - {n_ticks - 1}, newest), array())"
+    # The newest counts also yield a blank row for every shown tick, so that idle ones appear.
+    shown_ticks = f"sequence(newest - {n_ticks - 1}, newest)"
+    blanks = f"IF(tick = newest AND prediction IS NULL, {shown_ticks}, array())"
     rows = with_columns(newest, blank=f"explode(array_append({blanks}, bigint(NULL)))").selectExpr(
         "model_name",
         "coalesce(blank, tick) AS tick",
@@ -254,8 +269,8 @@ def panel_legends(points: DataFrame) -> DataFrame:
 
 def _starts_and_ends(lines: DataFrame) -> DataFrame:
     """Two rows per request. It lasts at least a microsecond, and not beyond any calendar."""
-    micros = f"coalesce(round({finite('duration_s')} * {MICROS_PER_SECOND}), 1)"
-    end = f"unix_micros(ts) + bigint(least(greatest({micros}, 1), 1e18))"
+    micros = f"{finite('duration_s')} * {MICROS_PER_SECOND}"
+    end = f"unix_micros(ts) + floor(least(greatest({micros}, 1), 1e18) + 0.5D)"
     ends = [struct(instant="unix_micros(ts)", change="1"), struct(instant=end, change="-1")]
     changes = lines.selectExpr("model_name", f"inline({array(ends)})")
     return with_columns(changes, minute=slot_of_micros("instant", MINUTE))

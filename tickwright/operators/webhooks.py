@@ -79,12 +79,10 @@ def firing_activity(parsed: DataFrame, gap_seconds: int = QUIET_GAP_SECONDS) ->
     No incident can end inside such a slot, so these rows are all that ``incidents`` needs.
     """
     kind = "struct(a.alert_name AS alert_name, coalesce(a.severity, 'unknown') AS severity)"
-    kinds = f"transform(filter(alerts, a -> a.alert_status = 'firing'), a -> {kind})"
+    kinds = f"sort_array(transform(filter(alerts, a -> a.alert_status = 'firing'), a -> {kind}))"
+    marked = "struct(k.alert_name, k.severity, NOT k <=> get(kinds, i - 1) AS is_first)"
     firing = with_costly_column(parsed.where("rejection IS NULL"), "kinds", kinds)
-    firing = firing.selectExpr("model_name", "ts", "kinds", "posexplode(kinds) AS (position, kind)")
-    firing = firing.selectExpr(
-        "model_name", "ts", "kind.*", "array_position(kinds, kind) = position + 1 AS is_first"
-    )
+    firing = firing.selectExpr("model_name", "ts", f"inline(transform(kinds, (k, i) -> {marked}))")
     totals = {
         "first_at": "min(ts)",
         "last_at": "max(ts)",

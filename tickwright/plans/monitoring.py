@@ -41,6 +41,11 @@ def active_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.peak_in_flight(_lines(spark, data_dir, "ts", "duration_s"), hot)
 
 
+def prediction_rate(spark: SparkSession, data_dir: str, window_minutes: int = 10) -> DataFrame:
+    """How many predictions each model made per second, over sliding windows."""
+    return traffic.prediction_rates(_lines(spark, data_dir, "ts", "prediction"), window_minutes)
+
+
 def dashboard_series(
     spark: SparkSession, data_dir: str, n_ticks: int = DASHBOARD_TICKS
 ) -> DataFrame:

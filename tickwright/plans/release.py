@@ -17,7 +17,7 @@ from tickwright.operators.evaluation import FORECAST_KEY
 from tickwright.operators.joins import look_up
 from tickwright.operators.runs import DEFAULT_LIMITS, GateLimits
 from tickwright.operators.scoring import newest_bundles, score_matrix
-from tickwright.operators.sequences import has_hot_key
+from tickwright.operators.sequences import Sequences
 from tickwright.plans.features import candle_feature_job
 from tickwright.plans.tracking import write_comparison_report
 from tickwright.session import cached, checkpoint, concurrently, output_folder
@@ -86,8 +86,7 @@ def _fit_each_series(table: DataFrame, families: Sequence[str]) -> DataFrame:
     penalties = {family: linear_penalty(family, family_settings(family)) for family in families}
     features = list(CANDLE_FEATURES)
     matrix = splits.design_matrix(table, features, CANDLE_LABEL, [*SERIES, "ts"])
-    hot = has_hot_key(table, SERIES)
-    with cached(splits.split_in_time(matrix, order="ts", may_be_hot=hot)) as split:
+    with cached(splits.split_in_time(Sequences.of(matrix, SERIES, ["ts"]))) as split:
         models = fit_per_key(split.where("split_name = 'train'"), features, SERIES, penalties)
         models = checkpoint(models)
         scored = score_matrix(split.where("split_name = 'test'"), features, models, SERIES)

@@ -17,9 +17,15 @@ from tickwright.models.moments import moments_by
 from tickwright.models.scaling import Scaler
 from tickwright.models.validation import DEFAULT_FOLDS, ExpandingFolds, fold_summary
 from tickwright.operators import splits
-from tickwright.operators.features import DEFAULT_SPEC, FeatureSpec, Keep, build_features
+from tickwright.operators.features import (
+    DEFAULT_SPEC,
+    FeatureSpec,
+    Keep,
+    build_features,
+    complete_sequences,
+)
 from tickwright.operators.scoring import score_matrix
-from tickwright.operators.sequences import has_hot_key
+from tickwright.operators.sequences import Sequences, has_hot_key
 from tickwright.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE
 from tickwright.plans.features import ROW_KEY, feature_snapshots, feature_table, write_names
 from tickwright.session import cached, checkpoint, concurrently, output_folder
@@ -29,6 +35,7 @@ from tickwright.sources.tables import local_rows, read_table
 
 EXPERIMENT = "next-price"
 
+_MATRIX_COLUMNS = (*ROW_KEY, "ts", "features", "label")
 _REPORTED_METRICS = [f"{s}_{m}" for s in ("train", "test") for m in ("rmse", "mae", "r2", "mape")]
 
 
@@ -55,8 +62,8 @@ def time_split(
     spark: SparkSession, data_dir: str, test_share: float = DEFAULT_TEST_SHARE
 ) -> DataFrame:
     """Assign each series' earlier feature rows to training and its last ones to testing."""
-    table, hot = _complete_rows(spark, data_dir, DEFAULT_SPEC)
-    return splits.split_in_time(table.select(*ROW_KEY, "ts"), test_share, may_be_hot=hot)
+    split = splits.split_in_time(_labelled(spark, data_dir, DEFAULT_SPEC), test_share)
+    return split.select(*ROW_KEY, "ts", "split_pos", "split_name")
 
 
 def random_split(
@@ -66,8 +73,9 @@ def random_split(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Assign a seeded random share of each series' feature rows, of exact size, to testing."""
-    table, hot = _complete_rows(spark, data_dir, DEFAULT_SPEC)
-    rows = table.select(*ROW_KEY, "ts")
+    bars = read_table(spark, data_dir, "market_bars")
+    hot = has_hot_key(bars, SERIES)
+    rows = build_features(bars, may_be_hot=hot).select(*ROW_KEY, "ts")
     return splits.split_at_random(rows, ROW_KEY, test_share, seed=seed, may_be_hot=hot)
 
 
@@ -78,7 +86,7 @@ def standard_scale(
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Standardise all rows with the training rows' moments, which are stored as ``scaler``."""
-    matrix = checkpoint(_split_matrix(*_complete_rows(spark, data_dir, spec), spec))
+    matrix = checkpoint(_split_matrix(_labelled(spark, data_dir, spec)))
     moments = moments_by(matrix.where("split_name = 'train'"), "split_name")
     if not moments:
         return matrix.select(*ROW_KEY, "split_name", "features").limit(0)
@@ -161,7 +169,7 @@ def ridge_per_series(
 ) -> DataFrame:
     """Fit and measure one ridge model per series, and store them all as ``series_models``."""
     penalties = {"ridge": linear_penalty("ridge", family_settings("ridge", overrides))}
-    matrix = checkpoint(_split_matrix(*_complete_rows(spark, data_dir, spec), spec))
+    matrix = checkpoint(_split_matrix(_labelled(spark, data_dir, spec)))
     training_rows = matrix.where("split_name = 'train'")
     models = Snapshots(spark, f"{output_folder(spark, output_dir)}/series_models").write(
         fit_per_key(training_rows, spec.model_features, SERIES, penalties)
@@ -188,7 +196,7 @@ def time_series_cv(
 ) -> DataFrame:
     """A family's test error on expanding folds, each scaled by its own training rows."""
     settings = family_settings(family, overrides)
-    with _folds(*_complete_rows(spark, data_dir, spec), spec, n_folds) as expanding:
+    with _folds(_labelled(spark, data_dir, spec), spec, n_folds) as expanding:
         folds = expanding.validate(family, settings)
     schema = "fold_no int, n_train bigint, n_test bigint, rmse double"
     schema += ", cv_rmse_mean double, cv_rmse_std double"
@@ -226,11 +234,12 @@ def train_on_snapshot(
     snapshots = feature_snapshots(spark, folder)
     version = snapshots.newest().label
     table = snapshots.read(version)
-    hot = has_hot_key(table, SERIES)
+    matrix = splits.design_matrix(table, spec.model_features, spec.label, [*ROW_KEY, "ts"])
+    series = Sequences.of(matrix, SERIES, ["row_no"])
     experiment = Experiment(spark, folder, EXPERIMENT)
     with ExitStack() as held:
-        data = held.enter_context(_split(table, hot, spec, version))
-        folds = held.enter_context(_folds(table, hot, spec)) if cross_validate else None
+        data = held.enter_context(_split(series, spec, version))
+        folds = held.enter_context(_folds(series, spec)) if cross_validate else None
         runs = experiment.train_all(data, families, overrides, folds)
     best, *_ = concurrently(
         spark,
@@ -281,35 +290,28 @@ def _held_out_predictions(
         return checkpoint(scored.select(*ROW_KEY, "ts", *pairs))
 
 
-def _complete_rows(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> tuple[DataFrame, bool]:
-    """The feature table, and whether a series of it may be hot."""
-    bars = read_table(spark, data_dir, "market_bars")
-    hot = has_hot_key(bars, SERIES)
-    return build_features(bars, spec, may_be_hot=hot), hot
-
-
-def _matrix(table: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return splits.design_matrix(table, spec.model_features, spec.label, [*ROW_KEY, "ts"])
+def _labelled(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> Sequences:
+    return complete_sequences(read_table(spark, data_dir, "market_bars"), spec)
 
 
-def _split_matrix(table: DataFrame, hot: bool, spec: FeatureSpec) -> DataFrame:
-    return splits.split_in_time(_matrix(table, spec), may_be_hot=hot).drop("split_pos")
+def _split_matrix(series: Sequences) -> DataFrame:
+    return splits.split_in_time(series).select(*_MATRIX_COLUMNS, "split_name")
 
 
 @contextmanager
-def _split(table: DataFrame, hot: bool, spec: FeatureSpec, version: str) -> Iterator[SplitData]:
-    with cached(_split_matrix(table, hot, spec)) as matrix:
+def _split(series: Sequences, spec: FeatureSpec, version: str) -> Iterator[SplitData]:
+    with cached(_split_matrix(series)) as matrix:
         yield SplitData(matrix, spec.model_features, ROW_KEY, version)
 
 
 def _fresh_split(spark: SparkSession, data_dir: str) -> AbstractContextManager[SplitData]:
-    table, hot = _complete_rows(spark, data_dir, DEFAULT_SPEC)
-    return _split(table, hot, DEFAULT_SPEC, time_label("features"))
+    return _split(_labelled(spark, data_dir, DEFAULT_SPEC), DEFAULT_SPEC, time_label("features"))
 
 
 @contextmanager
 def _folds(
-    table: DataFrame, hot: bool, spec: FeatureSpec, n_folds: int = DEFAULT_FOLDS
+    series: Sequences, spec: FeatureSpec, n_folds: int = DEFAULT_FOLDS
 ) -> Iterator[ExpandingFolds]:
-    with cached(splits.with_segments(_matrix(table, spec), n_folds, may_be_hot=hot)) as matrix:
+    segmented = splits.with_segments(series, n_folds).select(*_MATRIX_COLUMNS, "segment")
+    with cached(segmented) as matrix:
         yield ExpandingFolds(matrix, spec.model_features, ROW_KEY)

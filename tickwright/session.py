@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +74,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
     with _FOLDER_LOCK:
-        if context.getCheckpointDir() is None:
+        current = context.getCheckpointDir()
+        if current is None or configured and urlparse(configured).path not in current:
             context.setCheckpointDir(configured or _temporary_folder(context.master))
     return configured or context.getCheckpointDir()
 

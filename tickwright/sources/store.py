@@ -9,7 +9,7 @@ expects one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -52,6 +52,7 @@ class _CommitFolder:
         self.path = str(path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
+        self._as_writer: list[Commit] | None = None
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
@@ -62,6 +63,9 @@ class _CommitFolder:
         return any(commit.label == label for commit in self.commits())
 
     def _attempts(self) -> list[Commit]:
+        # The one writer knows every change, so a long-running stream lists its folder only once.
+        if self._as_writer is not None:
+            return self._as_writer
         hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
         folder = hadoop_path(self.path)
         files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -75,8 +79,8 @@ class _CommitFolder:
                 attempts.append(Commit(int(name[1]), name[2], path, finished))
         return sorted(attempts)
 
-    def _reserve(self, label: str | None) -> Commit:
-        """The finished commit with this label, or else the next free folder."""
+    def _commit(self, label: str | None, rows_of: Callable[[int], DataFrame]) -> Commit:
+        """Write the rows of the next commit number, unless a commit has this label already."""
         attempts = self._attempts()
         for commit in attempts:
             if commit.finished and commit.label == label:
@@ -86,13 +90,14 @@ class _CommitFolder:
         name = f"{number:06d}-{label}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"label {label!r} may only hold letters, digits, '_', '.' and '-'")
-        return Commit(number, label, f"{self.path}/{name}", finished=False)
+        commit = Commit(number, label, f"{self.path}/{name}", finished=True)
+        self._as_writer = None
+        write_files(rows_of(number), commit.path, self.file_format)
+        self._as_writer = [*attempts, commit]
+        return commit
 
     def _write(self, rows: DataFrame, label: str | None) -> DataFrame:
-        commit = self._reserve(label)
-        if not commit.finished:
-            write_files(rows, commit.path, self.file_format)
-        return read_files(self.spark, [commit.path], self.file_format, rows.schema)
+        return self._read([self._commit(label, lambda _: rows)], rows.schema)
 
     def _read(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
         if commits:
@@ -187,10 +192,11 @@ class KeyedTable(_CommitFolder):
         """Rewrite the current rows as one commit, after which older ones are no longer read."""
         self._commit_changes(self.read(), time_label(self._COMPACTED), None)
 
-    def read(self, where: str = "true") -> DataFrame:
-        """The current rows. ``where`` reaches the files, so it must not vary within a key."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` may filter by key before the commits are merged."""
         commits = self._live_commits()
-        changes = self._read(commits, self._change_schema()).where(where)
+        changes = self._read(commits, self._change_schema())
+        changes = narrow(changes) if narrow else changes
         if len(commits) > 1:
             # A key has at most two rows per commit, so no window partition can be large.
             ranking = ", ".join(f"{quoted(name)} DESC" for name in (*self.precedence, "_commit"))
@@ -202,13 +208,11 @@ class KeyedTable(_CommitFolder):
     def _commit_changes(
         self, rows: DataFrame, label: str | None, replacing: DataFrame | None
     ) -> DataFrame:
-        commit = self._reserve(label)
-        if not commit.finished:
-            changes = with_columns(rows, _removed="false")
-            if replacing is not None:
-                removals = with_columns(replacing.select(*self.keys), _removed="true")
-                changes = changes.unionByName(removals, allowMissingColumns=True)
-            write_files(with_columns(changes, _commit=str(commit.number)), commit.path, "parquet")
+        changes = with_columns(rows, _removed="false")
+        if replacing is not None:
+            removals = with_columns(replacing.select(*self.keys), _removed="true")
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        commit = self._commit(label, lambda number: with_columns(changes, _commit=str(number)))
         return self._present(self._read([commit], self._change_schema()))
 
     def _live_commits(self) -> list[Commit]:

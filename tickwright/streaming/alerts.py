@@ -10,7 +10,8 @@ from tickwright.operators import webhooks
 from tickwright.session import concurrently, output_folder
 from tickwright.sources.store import AppendTable
 from tickwright.sources.tables import stream_table
-from tickwright.streaming.runner import append_stream, upsert_and_derive, without_repeats
+from tickwright.streaming.episodes import Episodes
+from tickwright.streaming.runner import append_stream, without_repeats
 
 
 def alert_log_stream(
@@ -43,15 +44,18 @@ def alert_groups_stream(
     gap_seconds: int = webhooks.QUIET_GAP_SECONDS,
 ) -> DataFrame:
     """Keep ``incidents``: firing alerts of one name and severity with no long pause among them."""
-    folder = output_folder(spark, output_dir)
-    return upsert_and_derive(
-        webhooks.firing_activity(_notifications(spark, data_dir), gap_seconds),
-        f"{folder}/firing_activity",
-        [*webhooks.INCIDENT_KEY, "slot_start"],
+    incidents = Episodes(
+        "incidents",
         partial(webhooks.incidents, gap_seconds=gap_seconds),
-        f"{folder}/incidents",
-        [*webhooks.INCIDENT_KEY, "first_at"],
+        slot_keys=webhooks.INCIDENT_KEY,
+        slot_time="slot_start",
+        keys=webhooks.INCIDENT_KEY,
+        start="first_at",
+        end="last_at",
+        reach_seconds=gap_seconds,
     )
+    slots = webhooks.firing_activity(_notifications(spark, data_dir), gap_seconds)
+    return incidents.follow(slots, output_folder(spark, output_dir))
 
 
 def _notifications(spark: SparkSession, data_dir: str) -> DataFrame:

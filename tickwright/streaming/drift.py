@@ -17,7 +17,12 @@ from tickwright.session import checkpoint, concurrently, output_folder
 from tickwright.sources.schemas import TABLE_SCHEMAS
 from tickwright.sources.store import KeyedTable
 from tickwright.sources.tables import local_rows, read_table, stream_table
-from tickwright.streaming.runner import append_stream, upsert_stream, without_repeats
+from tickwright.streaming.runner import (
+    append_stream,
+    not_before_earliest,
+    upsert_stream,
+    without_repeats,
+)
 
 
 class DriftTracker:
@@ -55,11 +60,12 @@ class DriftTracker:
     def _continue_with(self, values: DataFrame) -> DataFrame:
         place = f"struct({listed(drift.VALUE_ORDER)})"
         arrivals = checkpoint(values.groupBy(*self._keys).agg(*named(first_new=f"min({place})")))
-        earliest = arrivals.selectExpr("unix_micros(min(first_new.ts))").first()[0]
-        recent = "false" if earliest is None else f"ts >= timestamp_micros({earliest}L)"
-        displaced = look_up(self.flags.read(recent), arrivals, self._keys)
-        displaced = checkpoint(displaced.where(f"{place} > first_new"))
+        recent = not_before_earliest("ts", arrivals, "first_new.ts")
 
+        def after_an_arrival(flags: DataFrame) -> DataFrame:
+            return look_up(flags.where(recent), arrivals, self._keys).where(f"{place} > first_new")
+
+        displaced = checkpoint(self.flags.read(after_an_arrival))
         before_displaced = named(
             start_mean="prior_mean",
             start_variance="prior_variance",

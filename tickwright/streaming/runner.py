@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tickwright.operators.joins import look_up
 from tickwright.sources.store import AppendTable, KeyedTable
 
 MAX_LATENESS_SETTING = "spark.tickwright.stream.maxLateness"
@@ -62,37 +61,22 @@ def append_stream(rows: DataFrame, path: str, then: BatchStep) -> None:
 def upsert_stream(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Keep the table at ``path`` equal to a streaming aggregate by ``keys``, and return it."""
     table = KeyedTable(rows.sparkSession, path, keys, rows.schema)
-    _run_into(rows, table, table.upsert, "update", None)
+    upsert_into(table, rows)
     return table.read()
 
 
-def upsert_and_derive(
-    rows: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
-    derived_path: str,
-    derived_keys: Sequence[str],
-) -> DataFrame:
-    """Like ``upsert_stream``, and keep a second table equal to ``derive`` of the first.
-
-    This is for results that a late row can split, merge or withdraw, which a streaming operator
-    could not take back. ``derive`` must treat each ``model_name`` on its own, and runs only for
-    the models that a batch changed. Returns the second table.
+def upsert_into(table: KeyedTable, rows: DataFrame, then: BatchStep | None = None) -> None:
+    """Keep a table equal to a streaming aggregate, and hand each batch's changes to ``then``."""
+    _run_into(rows, table, table.upsert, "update", then)
+
+
+def not_before_earliest(column: str, rows: DataFrame, time: str) -> str:
+    """A condition that ``column`` is at or after the earliest ``time`` of ``rows``.
+
+    The bound is a literal, so a scan skips the files and row groups that are older.
     """
-    spark = rows.sparkSession
-    source = KeyedTable(spark, path, keys, rows.schema)
-    derived = KeyedTable(spark, derived_path, derived_keys, derive(source.read()).schema)
-
-    def refresh(changed: DataFrame, label: str) -> None:
-        models = changed.select("model_name").distinct()
-        basis, outdated = (
-            look_up(table.read(), models, ["model_name"], "left_semi") for table in (source, derived)
-        )
-        derived.upsert(derive(basis), label, replacing=outdated)
-
-    _run_into(rows, source, source.upsert, "update", refresh)
-    return derived.read()
+    earliest = rows.selectExpr(f"unix_micros(min({time}))").first()[0]
+    return "false" if earliest is None else f"{column} >= timestamp_micros({earliest}L)"
 
 
 def _run_into(

@@ -10,12 +10,8 @@ from tickwright.operators import silence, traffic
 from tickwright.operators.alerts import API_RULES, AlertRule, alert_episodes
 from tickwright.session import output_folder
 from tickwright.sources.tables import stream_table
-from tickwright.streaming.runner import (
-    upsert_and_derive,
-    upsert_stream,
-    with_lateness_limit,
-    without_repeats,
-)
+from tickwright.streaming.episodes import Episodes
+from tickwright.streaming.runner import upsert_stream, with_lateness_limit, without_repeats
 
 _SLOT_KEY = ("model_name", "slot_end")
 
@@ -55,37 +51,42 @@ def api_alerts_stream(
     alert_rules: Sequence[AlertRule] = API_RULES,
 ) -> DataFrame:
     """Keep ``api_alerts``: when each latency and error rule was pending, firing and resolved."""
-    folder = output_folder(spark, output_dir)
-    counts = {**traffic.REQUEST_COUNTS, **traffic.LATENCY_COUNTS}
 
     def alerts(slots: DataFrame) -> DataFrame:
         readings = traffic.api_readings(traffic.sliding_windows(slots))
         return alert_episodes(readings, alert_rules, traffic.TICK_SECONDS)
 
-    return upsert_and_derive(
-        traffic.slot_counts(_lines(spark, data_dir), **counts),
-        f"{folder}/api_slots",
-        _SLOT_KEY,
+    episodes = Episodes(
+        "api_alerts",
         alerts,
-        f"{folder}/api_alerts",
-        ["model_name", "rule_name", "pending_at"],
+        slot_keys=["model_name"],
+        slot_time="slot_end",
+        keys=["model_name", "rule_name"],
+        start="pending_at",
+        end="resolved_at",
+        reach_seconds=traffic.WINDOW_SECONDS,
     )
+    counts = {**traffic.REQUEST_COUNTS, **traffic.LATENCY_COUNTS}
+    slots = traffic.slot_counts(_lines(spark, data_dir), **counts)
+    return episodes.follow(slots, output_folder(spark, output_dir))
 
 
 def silence_gaps_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``silence_gaps``: spells without heartbeats or predictions, as late lines leave them."""
-    folder = output_folder(spark, output_dir)
-    lines = with_lateness_limit(stream_table(spark, data_dir, "access_log"))
-    return upsert_and_derive(
-        silence.signal_activity(lines),
-        f"{folder}/signal_activity",
-        ["model_name", "slot_start"],
+    """Keep ``silence_gaps``: spells without heartbeats or predictions, revised by late lines."""
+    gaps = Episodes(
+        "silence_gaps",
         silence.silence_gaps,
-        f"{folder}/silence_gaps",
-        ["model_name", "signal_name", "gap_start"],
+        slot_keys=["model_name"],
+        slot_time="slot_start",
+        keys=["model_name", "signal_name"],
+        start="gap_start",
+        end="gap_end",
+        reach_seconds=silence.LONGEST_PAUSE_SECONDS + silence.SLOT_SECONDS,
     )
+    lines = with_lateness_limit(stream_table(spark, data_dir, "access_log"))
+    return gaps.follow(silence.signal_activity(lines), output_folder(spark, output_dir))
 
 
 def _lines(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:

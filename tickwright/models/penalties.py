@@ -8,7 +8,10 @@ import numpy as np
 
 from tickwright.models.moments import Moments
 
-_TOLERANCE = 1e-9
+# A feature only enters a sparse model if its pull exceeds the penalty by this share.
+_ENTRY_MARGIN = 1e-6
+# Some features are exact combinations of others. This keeps their equations solvable.
+_JITTER = 1e-12
 
 
 class Penalty(NamedTuple):
@@ -39,19 +42,29 @@ class Penalty(NamedTuple):
         return weights
 
     def _sparse_solution(self, gram: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Solve a series of ridge problems, each bounding ``|w|`` by a parabola at the last ``w``.
+        """The active-set method of Osborne, Presnell and Turlach.
 
-        Lagged prices correlate almost perfectly, which stalls gradient and coordinate methods
-        but not this one. It only approaches zero, so one coordinate sweep sets the exact zeros.
+        With the signs of the non-zero weights fixed, the problem is linear. Features enter one at
+        a time, and leave when their weight would change sign. Unlike gradient and coordinate
+        steps, this is not slowed down by lagged prices that correlate almost perfectly.
         """
-        weights, damping = target.copy(), self.l1 * np.eye(len(gram))
+        gram = gram + _JITTER * np.eye(len(gram))
+        weights, signs = np.zeros(len(gram)), np.zeros(len(gram))
+        settled = True
         for _ in range(self.max_iter):
-            root = np.sqrt(np.abs(weights) + _TOLERANCE * self.l1)
-            system = gram * np.outer(root, root) + damping
-            previous, weights = weights, root * np.linalg.solve(system, root * target)
-            if np.abs(weights - previous).sum() <= _TOLERANCE * (np.abs(weights).sum() + self.l1):
-                break
-        for j in np.argsort(np.abs(weights)):
-            pull = target[j] - gram[j] @ weights + gram[j, j] * weights[j]
-            weights[j] = np.sign(pull) * max(abs(pull) - self.l1, 0.0) / gram[j, j] + 0.0
+            if settled:
+                pull = np.where(signs == 0, target - gram @ weights, 0.0)
+                if np.all(np.abs(pull) <= self.l1 * (1 + _ENTRY_MARGIN)):
+                    break
+                entering = np.abs(pull).argmax()
+                signs[entering] = np.sign(pull[entering])
+            active = np.flatnonzero(signs)
+            goal = np.linalg.solve(gram[np.ix_(active, active)], (target - self.l1 * signs)[active])
+            current, flips = weights[active], goal * signs[active] < 0
+            room = np.divide(current, current - goal, out=np.ones(len(active)), where=flips)
+            weights[active] = current + room.min() * (goal - current)
+            settled = not flips.any()
+            if not settled:
+                leaving = active[room.argmin()]
+                weights[leaving] = signs[leaving] = 0.0
         return weights

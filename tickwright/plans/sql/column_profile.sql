@@ -10,7 +10,8 @@ WITH layout AS (
         ON COLUMNS(*) INTO NAME column_name VALUE non_null_count)
 )
 SELECT column_name, column_no, data_type, null_count, non_null_count,
-       100 * null_count / (null_count + non_null_count) AS null_pct, null_pct > 5 AS flagged,
+       100 * null_count / nullif(null_count + non_null_count, 0) AS null_pct,
+       coalesce(null_pct > 5, false) AS flagged,
        (sum(null_count) OVER ())::BIGINT AS total_missing,
        coalesce(nullif(concat_ws(',',
          if(contains(column_name, 'lag'), 'lag', NULL),

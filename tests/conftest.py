@@ -6,6 +6,9 @@ from tests.odd_tables import odd_tables
 from tests.support import land, sample_dir
 from tickwright.session import build_session
 
+# Tiny inputs never repay the optimising compiler.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +20,7 @@ def spark(tmp_path_factory):
             # An offset of 5:45 hours exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "4g",
-            # Tiny inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -106,7 +106,9 @@ def _source_responses(dice):
     market = {"current_price": {"usd": 1.5, "eur": "2"}, "market_cap": [], "circulating_supply": 7}
     infos = [
         json.dumps(dict(symbol="ü", name='a "b"\n', description={"en": ""}, market_data=market)),
-        json.dumps(dict(symbol=5, Name="x", description="en", market_cap_rank=3, categories=[None])),
+        json.dumps(
+            dict(symbol=5, Name="x", description="en", market_cap_rank=3, categories=[None])
+        ),
         json.dumps(dict(market_cap_rank="3", categories={}, market_data=None)),
     ]
     broken = [None, "", "null", "[]", "{}", "{'a': 1}", "<html>", '{"a": NaN']
@@ -149,7 +151,9 @@ def _forecast_pairs(dice):
             y = _spoilt(dice, float(dice.randrange(5)), 0.1) if level is None else level
             guess = _spoilt(dice, dice.randrange(20) / 4, 0.1)
             for model, y_pred in dict(a=guess, B=guess, perfect=y, failed=NAN, flat=0.3).items():
-                rows.append(dict(_series(pair), model_type=model, ts=at(hours=i), y_true=y, y_pred=y_pred))
+                rows.append(
+                    dict(_series(pair), model_type=model, ts=at(hours=i), y_true=y, y_pred=y_pred)
+                )
     return _with_copies(dice, rows)
 
 
@@ -159,7 +163,9 @@ def _run_id(dice) -> str:
 
 def _training_runs(dice):
     def metrics():
-        values = dict(rmse=dice.choice([90.0, 100.0, 104.0, 600.0]), r2=dice.choice([0.5, 0.7, 0.9]))
+        values = dict(
+            rmse=dice.choice([90.0, 100.0, 104.0, 600.0]), r2=dice.choice([0.5, 0.7, 0.9])
+        )
         values |= dict(test_rmse=dice.choice([100.0, 100.5, 120.0]), RMSE=1.0)
         return {k: _spoilt(dice, v, 0.15) for k, v in values.items() if dice.random() < 0.85}
 
@@ -265,7 +271,9 @@ def _access_log(dice):
     for i in range(900):
         second = dice.choice([dice.randrange(0, 900, 5), dice.randrange(2700, 3400, 5)])
         second = 9_000 if i == 0 else second
-        endpoint = dice.choice(["/predict"] * 4 + ["/metrics"] * 3 + ["/Predict", "/predict/", "/ü"])
+        endpoint = dice.choice(
+            ["/predict"] * 4 + ["/metrics"] * 3 + ["/Predict", "/predict/", "/ü"]
+        )
         seconds = dice.choice([0.01, 0.03, 0.25, 5.0, 12.0, 200.0] if second < 300 else [0.01, 0.1])
         prediction = dice.choice([95e3, 120e3, 70e3]) + 4e4 * (second > 3000)
         rows.append(
@@ -291,7 +299,9 @@ def _alert_webhooks(dice):
         whole = dict(
             status=dice.choice(["firing", "firing", "firing", "Firing", "resolved", None]),
             labels=_spoilt(dice, labels, 0.1, [None, "text"]),
-            annotations=dice.choice([{}, {"summary": None}, {"summary": 'ü "q"\n'}, {"Summary": "x"}]),
+            annotations=dice.choice(
+                [{}, {"summary": None}, {"summary": 'ü "q"\n'}, {"Summary": "x"}]
+            ),
         )
         return _spoilt(dice, whole, 0.05, [{}])
 

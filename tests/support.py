@@ -6,7 +6,8 @@ import io
 import math
 import os
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -14,6 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -107,6 +109,21 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, parameter: str, check: Callable) -> Iterator[dict]:
+    """Start ``check`` for every value that the module's selected tests give to ``parameter``.
+
+    Jobs on tiny tables mostly wait, so running a few at once saves most of their time. Each test
+    then only asks for the result of its own future.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    given = (test.callspec.params for test in tests if hasattr(test, "callspec"))
+    values = dict.fromkeys(params[parameter] for params in given if parameter in params)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {value: pool.submit(check, value) for value in values}
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables in a folder."""
     with duckdb.connect() as connection:

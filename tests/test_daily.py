@@ -5,7 +5,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_as_stated, assert_same_table, column, land, records, stated
+from tests.support import assert_as_stated, assert_same_table, land, records, stated
 from tickwright.models.experiment import Experiment
 from tickwright.models.families import Trainer
 from tickwright.operators.quality import QualityRules
@@ -61,7 +61,8 @@ def test_retraining_uses_each_series_newest_completed_run_and_resumes(
     newest = runs.merge(times).sort_values(["fetched_at", "response_id"])
     n = newest.groupby(["coin_id", "vs_currency"]).processed_rows.last().sum()
     assert [row["model_type"] for row in rows] == list(daily.DAILY_FAMILIES)
-    assert {(row["n_train"] + row["n_test"], row["n_test"]) for row in rows} == {(n, math.ceil(n / 5))}
+    n_test = math.ceil(n / 5)
+    assert {(row["n_train"], row["n_test"]) for row in rows} == {(n - n_test, n_test)}
     (best,) = (row for row in rows if row["is_best"])
     assert best["rmse"] == min(row["rmse"] for row in rows) and best["r2"] > 0.7
 

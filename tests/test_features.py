@@ -115,7 +115,9 @@ def test_held_back_series_are_reported(spark, tmp_path):
     data = land(tmp_path, "market_bars", random_walk(100) + random_walk(99, coin="short"))
     table = jobs.gated_feature_table(spark, data, str(tmp_path))
     assert set(column(table, "coin_id")) == {"coin"}
-    report = Snapshots(spark, tmp_path / "held_back", "coin_id string, failed_errors string", "json")
+    report = Snapshots(
+        spark, tmp_path / "held_back", "coin_id string, failed_errors string", "json"
+    )
     assert records(report.read()) == [dict(coin_id="short", failed_errors="row_count_check")]
 
 
@@ -129,7 +131,9 @@ def test_a_refresh_brings_the_stored_table_up_to_date_however_often_it_runs(spar
     for _ in range(2):
         replaced = column(jobs.feature_refresh(spark, data, str(tmp_path)), "row_no")
         assert min(replaced) == 61 + 25
-        assert_same_table(KeyedTable(spark, tmp_path / "features", jobs.ROW_KEY).read(), whole)
+        assert_same_table(
+            KeyedTable(spark, tmp_path / "current_features", jobs.ROW_KEY).read(), whole
+        )
 
 
 def test_the_sample_is_exported_with_its_column_names(spark, tmp_path):

@@ -4,7 +4,15 @@ import re
 
 import pytest
 
-from tests.support import assert_as_stated, physical_plan, settings
+from tests.support import (
+    assert_as_stated,
+    at,
+    land,
+    physical_plan,
+    random_walk,
+    settings,
+    side_by_side,
+)
 from tickwright.catalog import jobs
 from tickwright.functions.sql import named
 from tickwright.operators.joins import look_up
@@ -12,27 +20,53 @@ from tickwright.operators.sequences import BLOCK_ROWS_SETTING
 
 JOBS = jobs()
 
-# Block sizes that split some keys of the odd tables and leave others whole.
+# Blocks so small that the odd tables have hot keys on a machine with any number of cores.
 SPLITTING_BLOCK_ROWS = {
-    "active_requests": 20,
-    "candle_feature_job": 45,
-    "compound_returns": 35,
-    "distribution_profile": 100,
-    "drift_flag": 70,
-    "error_stats": 15,
-    "extract_job": 30,
-    "feature_refresh": 100,
-    "lag_features": 65,
-    "model_versions": 42,
-    "numeric_summary": 340,
-    "standard_scale": 100,
+    "candle_feature_job": 7,
+    "compound_returns": 7,
+    "distribution_profile": 9,
+    "drift_flag": 4,
+    "extract_job": 5,
+    "feature_refresh": 9,
+    "lag_features": 9,
+    "model_versions": 2,
+    "numeric_summary": 18,
+    "standard_scale": 9,
 }
 
 
-@pytest.mark.parametrize("name", SPLITTING_BLOCK_ROWS)
-def test_splitting_keys_changes_no_result(spark, odd, name):
-    with settings(spark, {BLOCK_ROWS_SETTING: SPLITTING_BLOCK_ROWS[name]}):
-        assert_as_stated(JOBS[name], spark, odd)
+@pytest.fixture(scope="module")
+def compared(request, spark, odd):
+    def compare(name):
+        session = spark.newSession()
+        session.conf.set(BLOCK_ROWS_SETTING, SPLITTING_BLOCK_ROWS[name])
+        assert_as_stated(JOBS[name], session, odd)
+
+    with side_by_side(request, "splitting", compare) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("splitting", SPLITTING_BLOCK_ROWS)
+def test_splitting_keys_changes_no_result(compared, splitting):
+    compared[splitting].result()
+
+
+def test_a_hot_minute_of_requests_is_split(spark, tmp_path):
+    lines = [
+        dict(line_id=i, model_name="m", ts=at(seconds=i * 7 % 90), duration_s=i % 13 * 1.3)
+        for i in range(200)
+    ]
+    with settings(spark, {BLOCK_ROWS_SETTING: 8}):
+        assert_as_stated(JOBS["active_requests"], spark, land(tmp_path, "access_log", lines))
+
+
+def test_a_hot_group_of_forecasts_is_split(spark, tmp_path):
+    pairs = [
+        dict(bar, model_type="m", y_true=bar["price"], y_pred=round(bar["price"], -2))
+        for bar in random_walk(450) + random_walk(4, coin="short")
+    ]
+    with settings(spark, {BLOCK_ROWS_SETTING: 22}):
+        assert_as_stated(JOBS["error_stats"], spark, land(tmp_path, "forecast_pairs", pairs))
 
 
 def test_a_hot_partition_of_a_look_up_is_split_even_between_aggregates(spark):
@@ -60,7 +94,9 @@ def test_unselected_features_are_not_computed(spark, sample):
 
 
 def test_a_top_few_per_key_is_cut_before_the_shuffle(spark, sample):
-    assert re.search(r"WindowGroupLimit .*Partial", physical_plan(JOBS["performance_gate"](spark, sample)))
+    assert re.search(
+        r"WindowGroupLimit .*Partial", physical_plan(JOBS["performance_gate"](spark, sample))
+    )
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample):

@@ -25,7 +25,9 @@ FEW_TREES = dict(n_trees=4)
 def labelled(data_dir):
     """The feature rows in order, with their inputs as ``x``, label as ``y`` and split."""
     table = stated("feature_table", data_dir).to_pandas()
-    table["x"] = [[*raw, *rest] for raw, rest in zip(table[list(MEASURES)].values, table.engineered)]
+    table["x"] = [
+        [*raw, *rest] for raw, rest in zip(table[list(MEASURES)].values, table.engineered)
+    ]
     split = stated("time_split", data_dir).to_pandas().drop(columns="ts")
     return table.merge(split).sort_values(list(ROW_KEY)).rename(columns={"target_price_1h": "y"})
 
@@ -36,7 +38,11 @@ def exact_ridge(train):
     center, spread = x.mean(0), np.where(np.ptp(x, axis=0) > 0, x.std(0), 1)
     padded = np.vstack([(x - center) / spread, np.eye(x.shape[1])])
     weights = np.linalg.lstsq(padded, np.r_[y - y.mean(), np.zeros(x.shape[1])])[0]
-    return center, spread, weights, lambda rows: y.mean() + (list(rows.x) - center) / spread @ weights
+
+    def predict(rows):
+        return y.mean() + (list(rows.x) - center) / spread @ weights
+
+    return center, spread, weights, predict
 
 
 def rmse(errors):
@@ -101,7 +107,19 @@ def test_each_series_gets_its_own_exact_ridge(spark, data, tmp_path):
     result = training.ridge_per_series(spark, folder, str(tmp_path))
     assert_same_table(result, pa.Table.from_pylist(expected))
     saved = column(Snapshots(spark, tmp_path / "series_models").read(), "terms")
-    assert [[t["feature"] for t in terms] for terms in saved] == [DEFAULT_SPEC.model_features] * len(expected)
+    orders = [[term["feature"] for term in terms] for terms in saved]
+    assert orders == [DEFAULT_SPEC.model_features] * len(expected)
+
+
+def test_each_series_keeps_its_best_linear_family(spark, sample, tmp_path):
+    result = pd.DataFrame(records(training.best_linear_per_series(spark, sample, str(tmp_path))))
+    ridge = result[result.model_type == "ridge"].set_index(list(SERIES)).rmse
+    for key, series in labelled(sample).groupby(list(SERIES)):
+        train, test = (series[series.split_name == name] for name in ("train", "test"))
+        assert ridge[key] == pytest.approx(rmse(test.y - exact_ridge(train)[3](test)))
+    assert len(result) == 3 * len(ridge)
+    kept = column(Snapshots(spark, tmp_path / "series_models").read(), "rmse", *SERIES)
+    assert kept == pytest.approx(list(result.groupby(list(SERIES)).rmse.min()))
 
 
 def test_validation_folds_match_exact_ridge_fits(spark, data):
@@ -212,7 +230,9 @@ def test_importances_are_ranked_per_family(spark, odd, tmp_path):
     forest, ridge = (table[table.model_type == name] for name in ("random_forest", "ridge"))
     rows = labelled(odd)
     weights = exact_ridge(rows[rows.split_name == "train"])[2]
-    np.testing.assert_allclose(ridge.importance[DEFAULT_SPEC.model_features], abs(weights), atol=1e-7)
+    np.testing.assert_allclose(
+        ridge.importance[DEFAULT_SPEC.model_features], abs(weights), atol=1e-7
+    )
     assert forest.importance.sum() == pytest.approx(1)
     assert forest.importance.is_monotonic_decreasing
     assert list(forest.is_top) == [True] * 10 + [False] * 56

@@ -20,7 +20,8 @@ def flags_of(spark, values, **settings):
 
 def test_a_value_is_judged_on_the_state_before_it(spark):
     rows = flags_of(spark, [100, 101, 101, 100, 150])
-    means, spreads = [100, 100.01, 100.0199, 100.019701, 100.519504], [0, 0.1, 0.14036, 0.139671, 4.999962]
+    means = [100, 100.01, 100.0199, 100.019701, 100.519504]
+    spreads = [0, 0.1, 0.14036, 0.139671, 4.999962]
     assert [row["ew_mean"] for row in rows] == pytest.approx(means, abs=1e-6)
     assert [row["ew_std"] for row in rows] == pytest.approx(spreads, abs=1e-6)
     assert [row["is_ood"] for row in rows] == [False, False, True, False, True]

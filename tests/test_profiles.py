@@ -66,7 +66,8 @@ def test_sketched_latencies_are_close_in_rank(spark, tmp_path):
     ]
     data = land(tmp_path, "access_log", lines + lines[:500])
     hours = records(approx_latency_percentiles(spark, data), "hour_start")
-    assert [(row["hour_start"], row["n_requests"]) for row in hours] == [(at(), 19_997), (at(hours=1), 3)]
+    sizes = [(row["hour_start"], row["n_requests"]) for row in hours]
+    assert sizes == [(at(), 19_997), (at(hours=1), 3)]
     for row, values in zip(hours, (seconds[3:], seconds[:3])):
         for name, share in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
             assert within_half_a_percent_in_rank(row[name], values, share)

@@ -33,7 +33,9 @@ def rows(spark, values):
 @pytest.mark.parametrize("block_rows", BLOCK_ROWS)
 def test_every_operator_matches_a_loop(rows, values, block_rows):
     def far(part, window):
-        return with_columns(part, back=f"lag(x, 9) OVER ({window})", on=f"lead(x, 7) OVER ({window})")
+        return with_columns(
+            part, back=f"lag(x, 9) OVER ({window})", on=f"lead(x, 7) OVER ({window})"
+        )
 
     ordered = (
         Sequences.of(rows, ["k"], ["t"], block_rows=block_rows)

@@ -2,21 +2,23 @@
 
 import pytest
 
-from tests.support import assert_as_stated
+from tests.support import assert_as_stated, side_by_side
 from tickwright.catalog import jobs
 from tickwright.statements import has_statement, statement
 
 STATED = [job for name, job in jobs().items() if has_statement(name)]
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_the_sample_tables(spark, sample, query):
-    assert assert_as_stated(query, spark, sample).num_rows > 0
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def compared(request, spark):
+    folder = request.getfixturevalue(request.param)
+    with side_by_side(request, "query", lambda q: assert_as_stated(q, spark, folder)) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_on_odd_rows(spark, odd, query):
-    assert assert_as_stated(query, spark, odd).num_rows > 0
+def test_a_query_returns_what_its_statement_does(compared, query):
+    assert compared[query].result().num_rows > 0
 
 
 def test_an_unknown_statement_is_an_error():

@@ -7,8 +7,8 @@ import pytest
 from tests.support import column, records
 from tickwright.errors import NoDataError, TickwrightError
 from tickwright.session import output_folder, shared_folder
+from tickwright.sources.local import local_rows
 from tickwright.sources.store import AppendTable, KeyedTable, Snapshots
-from tickwright.sources.tables import local_rows
 
 SCHEMA = "k string, v int"
 

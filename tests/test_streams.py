@@ -7,7 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_as_stated, at, column, heartbeats, land, records, settings
+from tests.support import (
+    assert_as_stated,
+    at,
+    column,
+    heartbeats,
+    land,
+    records,
+    settings,
+    side_by_side,
+)
 from tickwright.catalog import jobs
 from tickwright.sources.store import AppendTable, KeyedTable
 from tickwright.sources.tables import FILES_PER_TRIGGER_SETTING
@@ -32,17 +41,21 @@ SOURCES = {
 }
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture(scope="module", autouse=True)
 def one_file_per_batch(spark):
     with settings(spark, {FILES_PER_TRIGGER_SETTING: 1, "spark.sql.shuffle.partitions": 2}):
         yield
 
 
+def with_static_tables(odd, folder):
+    for name in ("model_bundles", "feature_ranges"):
+        land(folder / "tables", name, pq.read_table(f"{odd}/{name}.parquet"))
+    return folder / "tables"
+
+
 @pytest.fixture
 def data(odd, tmp_path):
-    for name in ("model_bundles", "feature_ranges"):
-        land(tmp_path / "tables", name, pq.read_table(f"{odd}/{name}.parquet"))
-    return tmp_path / "tables"
+    return with_static_tables(odd, tmp_path)
 
 
 def thirds(table):
@@ -58,23 +71,45 @@ def test_every_stream_is_listed():
     assert list(SOURCES) == [name for name in jobs() if name.endswith("_stream")]
 
 
-@pytest.mark.parametrize("name", SOURCES)
-def test_a_restart_with_late_and_repeated_rows_gives_the_batch_answer(spark, odd, data, name):
-    stream, source, out = jobs()[name], SOURCES[name], data.parent / "out"
-    first, *later = thirds(pq.read_table(f"{odd}/{source}.parquet"))
-    stream(spark, land(data, source, first), str(out))
-    for part in later:
-        land(data, source, part)
-    assert_as_stated(stream, spark, data, out)
+@pytest.fixture(scope="module")
+def restarts(request, spark, odd, tmp_path_factory):
+    def restart(name):
+        data = with_static_tables(odd, tmp_path_factory.mktemp(name))
+        stream, source, out = jobs()[name], SOURCES[name], data.parent / "out"
+        first, *later = thirds(pq.read_table(f"{odd}/{source}.parquet"))
+        stream(spark, land(data, source, first), str(out))
+        for part in later:
+            land(data, source, part)
+        assert_as_stated(stream, spark, data, out)
+
+    with side_by_side(request, "restarted", restart) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("restarted", SOURCES)
+def test_a_restart_with_late_and_repeated_rows_gives_the_batch_answer(restarts, restarted):
+    restarts[restarted].result()
+
+
+@pytest.fixture(scope="module")
+def revisions(request, spark, sample, tmp_path_factory):
+    def follow(name):
+        data = tmp_path_factory.mktemp(name)
+        rows = pq.read_table(f"{sample}/{SOURCES[name]}.parquet").sort_by("ts")
+        size = len(rows) // 6 + 1
+        for part in (0, 1, 3, 2, 4, 5):
+            land(data, SOURCES[name], rows.slice(part * size, size))
+        assert_as_stated(jobs()[name], spark, data)
+
+    with side_by_side(request, "revised", follow) as futures:
+        yield futures
 
 
-@pytest.mark.parametrize("name", ["alert_groups_stream", "api_alerts_stream", "silence_gaps_stream"])
-def test_episodes_stay_right_when_only_their_surroundings_are_revised(spark, sample, data, name):
-    rows = pq.read_table(f"{sample}/{SOURCES[name]}.parquet").sort_by("ts")
-    size = len(rows) // 6 + 1
-    for part in (0, 1, 3, 2, 4, 5):
-        land(data, SOURCES[name], rows.slice(part * size, size))
-    assert_as_stated(jobs()[name], spark, data)
+@pytest.mark.parametrize(
+    "revised", ["alert_groups_stream", "api_alerts_stream", "silence_gaps_stream"]
+)
+def test_episodes_stay_right_when_only_their_surroundings_are_revised(revisions, revised):
+    revisions[revised].result()
 
 
 def test_a_batch_that_fails_between_its_writes_is_completed_once(spark, odd, data, monkeypatch):
@@ -116,7 +151,9 @@ def test_a_late_line_shortens_and_then_withdraws_a_gap(spark, data):
 def test_a_late_alert_merges_two_incidents(spark, data):
     def sizes_after(*minutes):
         payload = '{"alerts": [{"status": "firing"}]}'
-        rows = [dict(webhook_id=m, model_name="m", ts=at(minutes=m), payload=payload) for m in minutes]
+        rows = [
+            dict(webhook_id=m, model_name="m", ts=at(minutes=m), payload=payload) for m in minutes
+        ]
         incidents = alert_groups_stream(spark, land(data, "alert_webhooks", rows), str(data))
         return column(incidents, "n_alerts")
 

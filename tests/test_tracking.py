@@ -23,7 +23,9 @@ def written_stages(spark, folder):
 def small_registry(folder, *changes):
     """Model ``m`` with three versions whose runs score 1, 2 and 2.01, and then the changes."""
     scores = {"a": 1.0, "b": 2.0, "c": 2.01}
-    runs = [dict(run_id=r, experiment="m", start_time=at(), metrics={"s": s}) for r, s in scores.items()]
+    runs = [
+        dict(run_id=r, experiment="m", start_time=at(), metrics={"s": s}) for r, s in scores.items()
+    ]
     events = [dict(event_kind="register", run_id=run_id) for run_id in scores]
     events += [dict(event_kind=kind, version_no=number, stage=to) for kind, number, to in changes]
     events = [dict(e, event_id=i, model_name="m", event_time=at()) for i, e in enumerate(events)]

@@ -6,15 +6,23 @@ import pytest
 
 from tests.support import assert_same_table, at, column, frame, land, random_walk, records
 from tickwright.errors import NoDataError
+from tickwright.functions.sql import text, with_columns
 from tickwright.models.bundles import load_model
 from tickwright.models.experiment import Experiment
-from tickwright.operators import registry, splits
-from tickwright.operators.features import DEFAULT_SPEC
-from tickwright.plans.evaluation import evaluate_snapshot, evaluation_job, model_leaderboard
-from tickwright.plans.features import ROW_KEY, feature_snapshots
+from tickwright.operators import registry, scoring
+from tickwright.plans.evaluation import (
+    evaluate_model,
+    evaluate_snapshot,
+    evaluation_job,
+    model_leaderboard,
+)
+from tickwright.plans.features import feature_snapshots
+from tickwright.plans.registry import auto_promote
 from tickwright.plans.release import release_cycle_job
+from tickwright.plans.tracking import fetch_best_model
 from tickwright.plans.training import EXPERIMENT, train_on_snapshot, training_job
 from tickwright.sources.store import AppendTable, Snapshots
+from tickwright.sources.tables import read_table
 
 FAMILIES = ("gradient_boosting", "ridge", "no_such_family", "lasso")
 OVERRIDES = {"gradient_boosting": dict(n_trees=2, max_depth=3), "lasso": dict(alpha=-1)}
@@ -45,22 +53,46 @@ def test_every_run_is_recorded_and_every_model_registered(trained):
     assert dict(runs["gradient_boosting"]["params"])["n_trees"] == "2"
     assert dict(runs["ridge"]["metrics"])["test_rmse"] == rows["ridge"]["test_rmse"]
     assert dict(runs["gradient_boosting"]["metrics"])["cv_rmse_mean"] > 0
-    names = column(registry.replay(experiment.registry.read()), "model_name", "model_name")
-    assert names == [f"{EXPERIMENT}-gradient_boosting", f"{EXPERIMENT}-ridge"]
+    versions = column(registry.replay(experiment.registry.read()), "run_id", "version_no")
+    assert versions == [runs[family]["run_id"] for family in ("gradient_boosting", "ridge")]
 
 
 def test_reloaded_models_predict_the_same(spark, trained):
     rows, experiment = trained
-    held_out = splits.last_in_time(feature_snapshots(spark, experiment.folder).read())
-    matrix = splits.design_matrix(held_out, DEFAULT_SPEC.model_features, DEFAULT_SPEC.label, ROW_KEY)
+    table = feature_snapshots(spark, experiment.folder).read()
 
-    def test_rmse(model):
-        return model.predict(matrix).selectExpr("sqrt(avg(pow(label - prediction, 2)))").first()[0]
+    def pooled_rmse(model):
+        return evaluate_model(model, table).selectExpr("sqrt(sum(mse * n_pairs) / sum(n_pairs))")
 
-    for bundle in experiment.bundles.read().collect():
-        assert test_rmse(load_model(bundle)) == pytest.approx(rows[bundle.model_type]["test_rmse"])
-    (best,) = (row for row in rows.values() if row["is_best"])
-    assert test_rmse(experiment.best_model()) == pytest.approx(best["test_rmse"])
+    (best,) = (family for family, row in rows.items() if row["is_best"])
+    saved = [(b.model_type, load_model(b)) for b in experiment.bundles.read().collect()]
+    for family, model in [*saved, (best, experiment.best_model())]:
+        assert pooled_rmse(model).first()[0] == pytest.approx(rows[family]["test_rmse"])
+
+
+def test_trained_models_score_requests(spark, sample, trained):
+    _, experiment = trained
+    requests = scoring.valid_requests(read_table(spark, sample, "scoring_requests"))
+    requests = with_columns(requests, model_name=text(EXPERIMENT))
+
+    def predictions(family):
+        bundle = experiment.bundles.read().where(f"model_type = '{family}'")
+        model = load_model(bundle.first())
+        scored = model.predict(scoring.request_matrix(requests, model.scaler.features))
+        return bundle, scored.select("request_id", "prediction")
+
+    bundle, from_model = predictions("ridge")
+    from_table_row = scoring.score_requests(requests, bundle).select(*from_model.columns)
+    assert_same_table(from_model, from_table_row)
+    assert np.isfinite(column(predictions("gradient_boosting")[1], "prediction")).all()
+
+
+def test_later_jobs_read_what_training_wrote(spark, trained, tmp_path):
+    rows, experiment = trained
+    (fetched,) = records(fetch_best_model(spark, experiment.folder))
+    assert rows[fetched["model_type"]]["is_best"] and fetched["bundle_id"] is not None
+    decisions = auto_promote(spark, experiment.folder, str(tmp_path))
+    assert column(decisions, "best_rmse") == [fetched["rmse"]]
 
 
 def test_training_on_the_same_snapshot_again_adds_no_run_or_version(spark, trained):

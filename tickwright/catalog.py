@@ -19,7 +19,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(info.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_tables and function.__module__ == info.name and not name.startswith("_"):
+                is_own = function.__module__ == info.name and not name.startswith("_")
+                parameters = list(inspect.signature(function).parameters)
+                if is_own and parameters[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return dict(sorted(found.items()))

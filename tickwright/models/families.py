@@ -49,6 +49,8 @@ def family_settings(family: str, overrides: Mapping[str, Any] | None = None) ->
 
 def linear_penalty(family: str, settings: Mapping[str, Any]) -> Penalty:
     """The penalty that a linear family's settings stand for."""
+    if family not in LINEAR_FAMILIES:
+        raise ValueError(f"{family} is not a linear family")
     alpha, l1_ratio = settings["alpha"], settings.get("l1_ratio", 1.0)
     if alpha < 0 or not 0 <= l1_ratio <= 1:
         raise ValueError("alpha must not be negative, and l1_ratio must lie between 0 and 1")
@@ -101,5 +103,7 @@ def _regressor(settings: Mapping[str, Any]) -> RandomForestRegressor | GBTRegres
         maxBins=N_BINS,
     )
     if "learning_rate" in settings:
-        return GBTRegressor(maxIter=settings["n_trees"], stepSize=settings["learning_rate"], **common)
+        return GBTRegressor(
+            maxIter=settings["n_trees"], stepSize=settings["learning_rate"], **common
+        )
     return RandomForestRegressor(numTrees=settings["n_trees"], **common)

@@ -1,21 +1,17 @@
-"""Linear forecasters: one for all series together, or one per series."""
+"""One linear forecaster for all series together."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tickwright.functions.numbers import total
 from tickwright.functions.sql import double, with_columns
-from tickwright.models.moments import Moments, partial_moments
+from tickwright.models.moments import Moments
 from tickwright.models.penalties import Penalty
 from tickwright.models.scaling import Scaler
-from tickwright.sources.schemas import TERMS_TYPE
 
 
 @dataclass(frozen=True)
@@ -40,27 +36,3 @@ class LinearModel:
     def importances(self) -> list[float]:
         """The absolute weights."""
         return [abs(weight) for weight in self.weights]
-
-
-def fit_per_key(
-    matrix: DataFrame, features: Sequence[str], keys: Sequence[str], penalties: Mapping[str, Penalty]
-) -> DataFrame:
-    """One bundle row per key and named penalty, each with the key's own scaler.
-
-    A task receives a key's summaries and never its rows, so a series of any length fits.
-    """
-    keys, features = list(keys), list(features)
-    bundle = StructType.fromDDL(f"model_type string, intercept double, terms {TERMS_TYPE}")
-    schema = StructType([*(matrix.schema[name] for name in keys), *bundle])
-    layout = to_arrow_schema(schema)
-
-    def solve(group: pa.Table) -> pa.Table:
-        key = group.select(keys).slice(0, 1).to_pylist()[0]
-        moments = Moments.from_cells(group["moments"].to_pylist())
-        bundles = []
-        for name, penalty in penalties.items():
-            terms = zip(features, moments.centers, moments.spreads, penalty.weights(moments))
-            bundles.append(key | dict(model_type=name, intercept=moments.mean[-1], terms=[*terms]))
-        return pa.Table.from_pylist(bundles, layout)
-
-    return partial_moments(matrix, keys).groupBy(*keys).applyInArrow(solve, schema)

@@ -20,7 +20,9 @@ class Scaler:
     @classmethod
     def from_moments(cls, features: Sequence[str], moments: Moments) -> Scaler:
         """The scaler of the rows that ``moments`` summarises."""
-        return cls(tuple(features), tuple(moments.centers.tolist()), tuple(moments.spreads.tolist()))
+        return cls(
+            tuple(features), tuple(moments.centers.tolist()), tuple(moments.spreads.tolist())
+        )
 
     def scaled(self) -> list[str]:
         """SQL for each standardised element of the array column ``features``."""

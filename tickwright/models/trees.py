@@ -75,7 +75,7 @@ class BinnedRows:
     def fit(self, regressor: Estimator) -> TreeModel:
         """Fit an MLlib tree regressor."""
         memory = _LARGE_HISTOGRAM_MB if self.n_rows > _MAX_PARTITION_ROWS else _SMALL_HISTOGRAM_MB
-        ensemble = regressor.setParams(featuresCol=INPUT_COLUMN, maxMemoryInMB=memory).fit(self.rows)
+        ensemble = regressor.setFeaturesCol(INPUT_COLUMN).setMaxMemoryInMB(memory).fit(self.rows)
         return TreeModel(self.scaler, PipelineModel([*self.preparation.stages, ensemble]))
 
 

@@ -14,7 +14,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tickwright.functions.sql import array, double, listed, named, quoted, struct, text, with_columns
+from tickwright.functions.sql import (
+    array,
+    double,
+    listed,
+    named,
+    quoted,
+    struct,
+    text,
+    with_columns,
+)
 from tickwright.functions.times import MINUTE, slot_start
 
 

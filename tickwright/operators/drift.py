@@ -118,7 +118,8 @@ def flag_values(
     previous = f"coalesce(_previous, {start['start_mean']})"
     step = f"coalesce(feature_value - {previous}, 0D)"
     inherited = f"{start['start_variance']} * pow({kept}, {POSITION})"
-    too_far = f"try_divide(abs(_surprise), sqrt(prior_variance)) > {double(settings.max_deviations)}"
+    deviations = "try_divide(abs(_surprise), sqrt(prior_variance))"
+    too_far = f"{deviations} > {double(settings.max_deviations)}"
     series = (
         Sequences.of(values, keys, VALUE_ORDER, may_be_hot, True, settings.block_rows(values))
         .with_previous(_previous="feature_value")

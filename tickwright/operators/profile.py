@@ -24,8 +24,8 @@ from tickwright.operators.quantiles import (
 )
 from tickwright.operators.ranking import top_rows
 from tickwright.operators.sequences import Sequences, has_hot_key
+from tickwright.sources.local import local_rows
 from tickwright.sources.schemas import MEASURES, SERIES
-from tickwright.sources.tables import local_rows
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -133,7 +133,9 @@ def sketched_distinct(table: DataFrame, key: str, log2_entries: int = 14) -> Dat
     up to its number of entries; beyond that, the default size errs by about 0.8%.
     """
     kinds = {name: kind for name, kind in table.dtypes if name != key}
-    values = (nan_to_null(quoted(n)) if kind == "double" else quoted(n) for n, kind in kinds.items())
+    values = (
+        nan_to_null(quoted(n)) if kind == "double" else quoted(n) for n, kind in kinds.items()
+    )
     hashes = array(f"nvl2({value}, xxhash64({value}), NULL)" for value in values)
     cells = table.selectExpr(key, f"posexplode({hashes}) AS (column_no, cell_hash)")
     estimate = f"theta_sketch_estimate(theta_sketch_agg(cell_hash, {log2_entries}))"

@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame
 
 from tickwright.errors import QualityGateError
 from tickwright.functions.numbers import nan_to_null
-from tickwright.functions.sql import array, double, listed, named, quoted, struct, text, with_columns
+from tickwright.functions.sql import (
+    array,
+    double,
+    listed,
+    named,
+    quoted,
+    struct,
+    text,
+    with_columns,
+)
 from tickwright.functions.times import HOUR, seconds_between
 from tickwright.operators.joins import look_up
 from tickwright.sources.schemas import SERIES

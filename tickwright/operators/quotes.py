@@ -64,9 +64,8 @@ def parse_quotes(responses: DataFrame) -> DataFrame:
     }
     updated = from_epoch_seconds(as_number("try_element_at(quote, 'last_updated_at')"))
     found = "coalesce(array_size(map_keys(quote)) > 0, false)"
-    return quotes.select(
-        "response_id", *SERIES, "fetched_at", *named(found=found, **figures, last_updated_at=updated)
-    )
+    columns = named(found=found, **figures, last_updated_at=updated)
+    return quotes.select("response_id", *SERIES, "fetched_at", *columns)
 
 
 def newest_asset_info(

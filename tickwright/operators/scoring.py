@@ -62,6 +62,25 @@ def score_requests(requests: DataFrame, bundles: DataFrame) -> DataFrame:
     return judged.select("request_id", "model_name", "ts", "outcome", *scored)
 
 
+def align_with_bundles(requests: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Each request's values in the order of its model's newest bundle, and what does not fit."""
+    unused = "size(array_except(map_keys(features), terms.feature))"
+    inputs = "transform(terms, term -> coalesce(try_element_at(features, term.feature), 0D))"
+    return look_up(requests, _serving_bundles(bundles), ["model_name"]).select(
+        *("request_id", "model_name", "bundle_id"),
+        *named(inputs=inputs, n_missing=_count_missing("features"), n_unused=unused),
+    )
+
+
+def request_matrix(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Requests as design-matrix rows, with 0 for missing inputs, for any model's ``predict``.
+
+    Works on streams. This is how an ensemble, which is no single table row, scores requests.
+    """
+    inputs = (f"coalesce(try_element_at(features, {text(name)}), 0D)" for name in features)
+    return with_columns(requests, features=array(inputs))
+
+
 def admit_batches(requests: DataFrame, bundles: DataFrame) -> DataFrame:
     """Each batch request once, with its bundle and a ``rejection`` that is null if accepted."""
     batches = requests.where(IS_BATCH_REQUEST).select("request_id", "model_name", "ts", "instances")
@@ -79,10 +98,9 @@ def score_batches(admitted: DataFrame) -> DataFrame:
     instances = admitted.where("rejection IS NULL").selectExpr(
         "*", "posexplode(instances) AS (instance_no, body)"
     )
-    lacking = "size(filter(terms, term -> try_element_at(body, term.feature) IS NULL))"
     return instances.select(
         *("request_id", "instance_no", "model_name", "bundle_id"),
-        *named(prediction=_from_map("body"), n_missing=lacking),
+        *named(prediction=_from_map("body"), n_missing=_count_missing("body")),
     )
 
 
@@ -133,6 +151,10 @@ def _serving_bundles(bundles: DataFrame) -> DataFrame:
     return newest.select("model_name", "bundle_id", "intercept", "terms")
 
 
+def _count_missing(body: str) -> str:
+    return f"size(filter(terms, term -> try_element_at({body}, term.feature) IS NULL))"
+
+
 def _from_map(body: str) -> str:
     return _prediction(f"try_element_at({body}, term.feature)")
 

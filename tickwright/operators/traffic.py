@@ -96,7 +96,8 @@ def prediction_traffic(lines: DataFrame) -> DataFrame:
         mean_latency_ms=f"1000 * avg({seconds})",
         max_latency_ms=f"1000 * max({seconds})",
     )
-    return lines.where(f"http_method = 'POST' AND {_IS_PREDICT}").groupBy("model_name").agg(*summary)
+    calls = lines.where(f"http_method = 'POST' AND {_IS_PREDICT}")
+    return calls.groupBy("model_name").agg(*summary)
 
 
 def hourly_latency(lines: DataFrame) -> DataFrame:

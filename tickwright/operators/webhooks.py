@@ -90,7 +90,9 @@ def firing_activity(parsed: DataFrame, gap_seconds: int = QUIET_GAP_SECONDS) ->
         "n_webhooks": "count_if(is_first)",
     }
     slots = firing.groupBy(*INCIDENT_KEY, *named(slot=f"window(ts, '{gap_seconds} seconds')"))
-    return slots.agg(*named(**totals)).selectExpr(*INCIDENT_KEY, "slot.start AS slot_start", *totals)
+    return slots.agg(*named(**totals)).selectExpr(
+        *INCIDENT_KEY, "slot.start AS slot_start", *totals
+    )
 
 
 def incidents(activity: DataFrame, gap_seconds: int = QUIET_GAP_SECONDS) -> DataFrame:

@@ -19,9 +19,10 @@ from tickwright.operators.quality import DEFAULT_RULES, QualityRules
 from tickwright.operators.ranking import top_rows
 from tickwright.plans.ingest import FETCH_KEY
 from tickwright.session import cached, checkpoint, concurrently, output_folder
+from tickwright.sources.local import local_rows
 from tickwright.sources.schemas import BAR_COLUMNS, SERIES
 from tickwright.sources.store import AppendTable
-from tickwright.sources.tables import local_rows, read_responses, read_table
+from tickwright.sources.tables import read_responses, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -83,9 +84,9 @@ def daily_retrain_job(
             data = SplitData(split, spec.model_features, identity, f"{version}-seed-{seed}")
             runs = experiment.train_all(data, families, overrides)
         best = experiment.keep_best(runs)
+        sizes = dict(n_train=data.n_train, n_test=data.n_test)
         records = [
-            dict(model_type=run.family, n_train=data.n_train, n_test=data.n_test, is_best=run is best)
-            | {name.removeprefix("test_"): value for name, value in run.metrics.items()}
+            dict(run.test_metrics, **sizes, model_type=run.family, is_best=run is best)
             for run in runs
         ]
     schema = """model_type string, n_train bigint, n_test bigint, rmse double, mae double,
@@ -94,7 +95,8 @@ def daily_retrain_job(
 
 
 def _newest_completed(runs: DataFrame, folder: str) -> DataFrame:
-    times = AppendTable(runs.sparkSession, f"{folder}/fetches").read().select(*FETCH_KEY, "fetched_at")
+    fetches = AppendTable(runs.sparkSession, f"{folder}/fetches").read()
+    times = fetches.select(*FETCH_KEY, "fetched_at")
     completed = runs.where("outcome = 'completed'").join(times, list(FETCH_KEY))
     return checkpoint(top_rows(completed, SERIES, "fetched_at DESC, response_id DESC"))
 
@@ -107,7 +109,12 @@ class _DailyBatch:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, folder: str, rules: QualityRules, spec: FeatureSpec
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        folder: str,
+        rules: QualityRules,
+        spec: FeatureSpec,
     ):
         self.spark, self.data_dir, self.folder = spark, data_dir, folder
         self.rules, self.spec = rules, spec

@@ -24,9 +24,10 @@ from tickwright.operators.ranking import top_rows
 from tickwright.plans.quality import assess_stored
 from tickwright.session import checkpoint, concurrently, output_folder
 from tickwright.sources.formats import require_format
+from tickwright.sources.local import local_rows
 from tickwright.sources.schemas import SERIES
 from tickwright.sources.store import KeyedTable, Snapshots, time_label
-from tickwright.sources.tables import local_rows, read_table
+from tickwright.sources.tables import read_table
 
 ROW_KEY = (*SERIES, "row_no")
 
@@ -80,12 +81,12 @@ def feature_refresh(
     output_dir: str | None = None,
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Update the table ``features`` for each series' newest snapshot; return the replacements.
+    """Update ``current_features`` for each series' newest snapshot; return the replacements.
 
     If the table does not exist yet, it is first built from all older snapshots.
     """
     bars = flag_newest_snapshot(read_table(spark, data_dir, "market_bars"), "is_new")
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/features", ROW_KEY)
+    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_features", ROW_KEY)
     if not table.commits():
         table.upsert(build_features(bars.where("NOT is_new").drop("is_new"), spec))
     replacements, starts = refresh_features(bars, "is_new", spec)

@@ -95,7 +95,9 @@ def auto_promote(
     )
     decisions = checkpoint(decisions)
     promoted = decisions.where("decision = 'promote'")
-    move_versions(log, promoted.selectExpr("model_name", "best_version AS version_no"), "Production")
+    move_versions(
+        log, promoted.selectExpr("model_name", "best_version AS version_no"), "Production"
+    )
     return decisions
 
 
@@ -113,5 +115,6 @@ def delete_versions(log: AppendTable, versions: DataFrame) -> None:
 def written_log(events: DataFrame, folder: str) -> AppendTable:
     """The registry log in ``folder``, which starts as a copy of ``events``."""
     log = AppendTable(events.sparkSession, f"{folder}/registry_events")
-    log.append(events, "imported")
+    if not log.commits():
+        log.append(events, "imported")
     return log

@@ -8,15 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.functions.sql import named, with_columns
-from tickwright.models.families import LINEAR_FAMILIES, family_settings, linear_penalty
-from tickwright.models.linear import fit_per_key
-from tickwright.operators import evaluation, runs, splits
+from tickwright.models.families import LINEAR_FAMILIES
+from tickwright.models.per_series import compare_on_each_series
+from tickwright.operators import runs, splits
 from tickwright.operators.bars import manifest
 from tickwright.operators.candles import CANDLE_FEATURES, CANDLE_LABEL
-from tickwright.operators.evaluation import FORECAST_KEY
 from tickwright.operators.joins import look_up
 from tickwright.operators.runs import DEFAULT_LIMITS, GateLimits
-from tickwright.operators.scoring import newest_bundles, score_matrix
+from tickwright.operators.scoring import newest_bundles
 from tickwright.operators.sequences import Sequences
 from tickwright.plans.features import candle_feature_job
 from tickwright.plans.tracking import write_comparison_report
@@ -46,7 +45,7 @@ def release_cycle_job(
     folder = output_folder(spark, output_dir)
     history = read_table(spark, data_dir, "training_runs")
     saved = read_table(spark, data_dir, "model_bundles")
-    fitted = _fit_each_series(candle_feature_job(spark, data_dir, folder), families)
+    fitted = _retrain(candle_feature_job(spark, data_dir, folder), families)
     trained = checkpoint(_as_runs(fitted, saved, history))
     candidates = trained.where("model_rank = 1")
 
@@ -73,28 +72,20 @@ def release_cycle_job(
     )
     choice = named(staged_run_id="run_id", staged_bundle_id="bundle_id")
     return verdicts.join(staged.select("experiment", *choice), "experiment", "left").selectExpr(
-        *("experiment", *SERIES, "run_id", "model_type", "n_pairs AS n_test", "rmse", "r2"),
+        *("experiment", *SERIES, "run_id", "model_type", "n_test", "rmse", "r2"),
         *("baseline_run_id", "baseline_rmse", "rmse_change_pct", "recommendation", "gate_passed"),
         *("staged_run_id", "staged_bundle_id", "staged_run_id <=> run_id AS candidate_staged"),
     )
 
 
-def _fit_each_series(table: DataFrame, families: Sequence[str]) -> DataFrame:
+def _retrain(table: DataFrame, families: Sequence[str]) -> DataFrame:
     """Per series and family: the model, its held-out errors and rank, and the data's hash."""
-    if unsuited := [family for family in families if family not in LINEAR_FAMILIES]:
-        raise ValueError(f"only linear families can be fitted per series, not {unsuited}")
-    penalties = {family: linear_penalty(family, family_settings(family)) for family in families}
     features = list(CANDLE_FEATURES)
     matrix = splits.design_matrix(table, features, CANDLE_LABEL, [*SERIES, "ts"])
     with cached(splits.split_in_time(Sequences.of(matrix, SERIES, ["ts"]))) as split:
-        models = fit_per_key(split.where("split_name = 'train'"), features, SERIES, penalties)
-        models = checkpoint(models)
-        scored = score_matrix(split.where("split_name = 'test'"), features, models, SERIES)
-        pairs = scored.select(*FORECAST_KEY, *named(y_true="label", y_pred="prediction"))
-        errors = checkpoint(evaluation.headline_metrics(pairs, FORECAST_KEY))
+        compared = compare_on_each_series(split, features, families)
     versions = manifest(table, SERIES, table.columns).select(*SERIES, "content_hash")
-    ranked = evaluation.rank_models(errors, "rmse")
-    return models.join(ranked, list(FORECAST_KEY)).join(versions, list(SERIES))
+    return compared.join(versions, list(SERIES))
 
 
 def _as_runs(fitted: DataFrame, saved: DataFrame, history: DataFrame) -> DataFrame:

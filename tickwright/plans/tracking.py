@@ -96,8 +96,9 @@ def fetch_best_model(
     folder = output_folder(spark, output_dir)
     bundles = read_table(spark, data_dir, "model_bundles").where("run_id IS NOT NULL")
     saved = newest_bundles(bundles, ["run_id"]).select("run_id", "bundle_id")
-    best = runs.best_runs(read_table(spark, data_dir, "training_runs")).join(saved, "run_id", "left")
-    best = checkpoint(best.select("experiment", "run_id", "model_type", "rmse", "r2", "bundle_id"))
+    best = runs.best_runs(read_table(spark, data_dir, "training_runs"))
+    columns = ("experiment", "run_id", "model_type", "rmse", "r2", "bundle_id")
+    best = checkpoint(best.join(saved, "run_id", "left").select(*columns))
     chosen = bundles.join(best.select("bundle_id", "experiment"), "bundle_id")
     unsaved = Snapshots(spark, f"{folder}/runs_without_model", file_format="json")
     concurrently(

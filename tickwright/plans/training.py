@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.functions.sql import array, named
 from tickwright.models.experiment import Experiment, Run, SplitData
-from tickwright.models.families import FAMILIES, family_settings, linear_penalty
-from tickwright.models.linear import fit_per_key
+from tickwright.models.families import FAMILIES, LINEAR_FAMILIES, family_settings
 from tickwright.models.moments import moments_by
+from tickwright.models.per_series import compare_on_each_series, fit_each_series
 from tickwright.models.scaling import Scaler
 from tickwright.models.validation import DEFAULT_FOLDS, ExpandingFolds, fold_summary
 from tickwright.operators import splits
@@ -29,9 +29,10 @@ from tickwright.operators.sequences import Sequences, has_hot_key
 from tickwright.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE
 from tickwright.plans.features import ROW_KEY, feature_snapshots, feature_table, write_names
 from tickwright.session import cached, checkpoint, concurrently, output_folder
+from tickwright.sources.local import local_rows
 from tickwright.sources.schemas import SERIES
 from tickwright.sources.store import Snapshots, time_label
-from tickwright.sources.tables import local_rows, read_table
+from tickwright.sources.tables import read_table
 
 EXPERIMENT = "next-price"
 
@@ -168,11 +169,10 @@ def ridge_per_series(
     **overrides: Any,
 ) -> DataFrame:
     """Fit and measure one ridge model per series, and store them all as ``series_models``."""
-    penalties = {"ridge": linear_penalty("ridge", family_settings("ridge", overrides))}
     matrix = checkpoint(_split_matrix(_labelled(spark, data_dir, spec)))
     training_rows = matrix.where("split_name = 'train'")
     models = Snapshots(spark, f"{output_folder(spark, output_dir)}/series_models").write(
-        fit_per_key(training_rows, spec.model_features, SERIES, penalties)
+        fit_each_series(training_rows, spec.model_features, ["ridge"], {"ridge": overrides})
     )
     error, testing = "(label - prediction)", "split_name = 'test'"
     measures = named(
@@ -186,6 +186,25 @@ def ridge_per_series(
     return score_matrix(matrix, spec.model_features, models, SERIES).groupBy(*SERIES).agg(*measures)
 
 
+def best_linear_per_series(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    families: Sequence[str] = tuple(LINEAR_FAMILIES),
+    overrides: Mapping[str, Mapping[str, Any]] | None = None,
+    spec: FeatureSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Compare the linear families on every series alone; keep each winner in ``series_models``.
+
+    A pooled model is ruled by the dearest series, so this is the one to forecast cheap ones with.
+    """
+    with cached(_split_matrix(_labelled(spark, data_dir, spec))) as split:
+        compared = compare_on_each_series(split, spec.model_features, families, overrides)
+    winners = compared.where("model_rank = 1").drop("model_rank")
+    Snapshots(spark, f"{output_folder(spark, output_dir)}/series_models").write(winners)
+    return compared.drop("intercept", "terms")
+
+
 def time_series_cv(
     spark: SparkSession,
     data_dir: str,

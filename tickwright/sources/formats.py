@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 SNAPSHOT_FORMATS = ("parquet", "csv")
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _CSV = {
     **_EXACT_TIMES,
@@ -37,13 +38,14 @@ def require_format(file_format: str, allowed: Sequence[str] = SNAPSHOT_FORMATS)
 
 
 def write_files(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write ``rows`` to a folder that does not exist yet."""
+    """Write ``rows`` to a folder that does not exist yet, and mark it with ``_SUCCESS``."""
     options = _WRITE_OPTIONS[require_format(file_format, list(_WRITE_OPTIONS))]
     if file_format == "parquet":
         # Measured numbers rarely repeat, so a dictionary for them is built only to be dropped.
         numbers = (name for name, kind in rows.dtypes if kind == "double")
         options = {f"parquet.enable.dictionary#{name}": "false" for name in numbers}
-    rows.write.format(file_format).options(**options).mode("errorifexists").save(path)
+    writer = rows.write.format(file_format).options(**options, **_MARK_SUCCESS)
+    writer.mode("errorifexists").save(path)
 
 
 def read_files(

@@ -13,13 +13,14 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickwright.errors import NoDataError
 from tickwright.functions.sql import listed, quoted, with_columns
 from tickwright.sources.formats import read_files, write_files
-from tickwright.sources.tables import local_rows
+from tickwright.sources.local import local_rows
 
 _FOLDER_NAME = re.compile(r"(\d+)-([\w.-]+)")
 
@@ -38,6 +39,23 @@ def time_label(prefix: str) -> str:
     return f"{prefix}_{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can reach."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def _names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, located = _locate(spark, folder)
+    entries = file_system.listStatus(located) if file_system.exists(located) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 class _CommitFolder:
     """What the table kinds share. ``schema`` is needed to read text files or an empty table."""
 
@@ -66,16 +84,11 @@ class _CommitFolder:
         # The one writer knows every change, so a long-running stream lists its folder only once.
         if self._as_writer is not None:
             return self._as_writer
-        hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-        folder = hadoop_path(self.path)
-        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not files.exists(folder):
-            return []
         attempts = []
-        for status in files.listStatus(folder):
-            if name := _FOLDER_NAME.fullmatch(status.getPath().getName()):
-                path = f"{self.path}/{name[0]}"
-                finished = files.exists(hadoop_path(f"{path}/_SUCCESS"))
+        for entry in _names_in(self.spark, self.path):
+            if name := _FOLDER_NAME.fullmatch(entry):
+                path = f"{self.path}/{entry}"
+                finished = path_exists(self.spark, f"{path}/_SUCCESS")
                 attempts.append(Commit(int(name[1]), name[2], path, finished))
         return sorted(attempts)
 

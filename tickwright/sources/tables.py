@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tickwright.session import apply_speed_settings
 from tickwright.sources.schemas import TABLE_SCHEMAS
+from tickwright.sources.store import AppendTable, path_exists
 
 FILES_PER_TRIGGER_SETTING = "spark.tickwright.stream.filesPerTrigger"
 DEFAULT_FILES_PER_TRIGGER = 10_000
 
+# The input tables that the training jobs also write.
+_TRACKING_TABLES = ("training_runs", "model_bundles", "registry_events")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -23,8 +21,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared schema.
+
+    Runs, bundles and registry events may instead come from the output folder of a training job,
+    so that gates, promotion and scoring can work on what it wrote.
+    """
     apply_speed_settings(spark)
+    if name in _TRACKING_TABLES and not path_exists(spark, table_path(data_dir, name)):
+        written = AppendTable(spark, f"{data_dir}/{name}", TABLE_SCHEMAS[name])
+        if written.commits():
+            return written.read()
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -55,12 +61,3 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
-
-
-def local_rows(
-    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str
-) -> DataFrame:
-    """A handful of records, such as model parameters, as a table. Absent fields are null."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema).coalesce(1)

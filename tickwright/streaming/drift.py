@@ -14,9 +14,10 @@ from tickwright.operators.joins import look_up
 from tickwright.operators.ranking import top_rows
 from tickwright.operators.scoring import valid_requests
 from tickwright.session import checkpoint, concurrently, output_folder
+from tickwright.sources.local import local_rows
 from tickwright.sources.schemas import TABLE_SCHEMAS
 from tickwright.sources.store import KeyedTable
-from tickwright.sources.tables import local_rows, read_table, stream_table
+from tickwright.sources.tables import read_table, stream_table
 from tickwright.streaming.runner import (
     append_stream,
     not_before_earliest,
@@ -34,7 +35,9 @@ class DriftTracker:
     only the rows from there on again. No key's history is ever held in stream state.
     """
 
-    def __init__(self, folder: str, ranges: DataFrame, keys: Sequence[str], settings: DriftSettings):
+    def __init__(
+        self, folder: str, ranges: DataFrame, keys: Sequence[str], settings: DriftSettings
+    ):
         spark = ranges.sparkSession
         self._keys, self._settings = list(keys), settings
         self._flag = partial(drift.flag_values, ranges=ranges, settings=settings, keys=keys)

@@ -44,8 +44,8 @@ def scoring_stream(
         # Reading the bundles per batch puts a newly saved model to work without a restart.
         bundles = read_table(spark, data_dir, "model_bundles")
         given = answers.append(scoring.score_requests(requests, bundles), label)
-        refused = given.where("outcome != 'scored'")
-        rejections.append(refused.selectExpr("request_id", "model_name", "ts", "outcome AS reason"), label)
+        refused = given.where("outcome != 'scored'").withColumnRenamed("outcome", "reason")
+        rejections.append(refused.drop("bundle_id", "prediction"), label)
         activity.upsert(_updated_activity(activity.read(), given), label)
 
     def serve(requests: DataFrame, label: str) -> None:

@@ -89,6 +89,11 @@ def test_all_features_cost_one_shuffle_and_one_sort(spark, sample):
     assert len(re.findall(r"\bSort\b", plan)) == 1
 
 
+@pytest.mark.parametrize("name", ["time_split", "error_stats"])
+def test_later_steps_reuse_the_first_shuffle(spark, sample, name):
+    assert len(re.findall(r"\bExchange\b", physical_plan(JOBS[name](spark, sample)))) == 1
+
+
 def test_unselected_features_are_not_computed(spark, sample):
     assert "lag(" not in physical_plan(JOBS["calendar_features"](spark, sample))
 

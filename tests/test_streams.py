@@ -19,9 +19,9 @@ from tests.support import (
 )
 from tickwright.catalog import jobs
 from tickwright.sources.store import AppendTable, KeyedTable
-from tickwright.sources.tables import FILES_PER_TRIGGER_SETTING
+from tickwright.sources.tables import FILES_PER_TRIGGER_SETTING, stream_table
 from tickwright.streaming.alerts import alert_groups_stream, alert_log_stream
-from tickwright.streaming.runner import MAX_LATENESS_SETTING
+from tickwright.streaming.runner import MAX_LATENESS_SETTING, without_repeats
 from tickwright.streaming.scoring import scoring_stream
 from tickwright.streaming.traffic import request_rate_stream, silence_gaps_stream
 
@@ -169,6 +169,17 @@ def test_unreadable_notifications_are_set_aside(spark, odd, tmp_path):
     assert {row["rejection"] for row in rejected} == reasons
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, data):
+    land(data, "access_log", heartbeats(1) * 30_000 + heartbeats(2, 3))
+    lines = without_repeats(stream_table(spark, str(data), "access_log"), "line_id")
+    writer = lines.writeStream.format("noop").option("checkpointLocation", str(data / "state"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.numRowsTotal == 3
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_lateness_limit_drops_only_rows_beyond_it(spark, data):
     with settings(spark, {MAX_LATENESS_SETTING: "1 hour"}):
         request_rate_stream(spark, land(data, "access_log", heartbeats(9_000)), str(data))

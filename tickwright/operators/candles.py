@@ -91,4 +91,6 @@ def return_paths(candles: DataFrame) -> DataFrame:
 
 def _in_time_order(candles: DataFrame, numbers: Sequence[str]) -> Sequences:
     hot = has_hot_key(candles, SERIES)
-    return Sequences.of(distinct_candles(candles, numbers), SERIES, ["ts"], hot, costly=True)
+    # Without a hot series, one shuffle serves both the removal of repeats and the windows.
+    placed = candles if hot else candles.repartition(*SERIES)
+    return Sequences.of(distinct_candles(placed, numbers), SERIES, ["ts"], hot, costly=True)

@@ -120,24 +120,18 @@ def peak_in_flight(lines: DataFrame, may_be_hot: bool = True) -> DataFrame:
     """Per model and minute in which requests start, the most that were in flight at a start.
 
     Each request adds 1 when it starts and takes it away when it ends. Changes are summed in
-    order within each minute; the level at which a minute opens follows from the minutes' totals.
+    order within each minute, ends before starts. The level at which a minute opens follows from
+    the totals of the minutes before it.
     """
     minute = ["model_name", "minute"]
-    instants = _starts_and_ends(lines).groupBy(*minute, "instant")
-    instants = instants.agg(*named(started="count_if(change = 1)", change="sum(change)"))
-    levels = Sequences.of(instants, minute, ["instant"], may_be_hot, costly=True)
-    minutes = (
-        levels.with_running_sums(level="change")
-        .rows()
-        .groupBy(*minute)
-        .agg(
-            *named(
-                n_started="sum(started)",
-                rise="max(IF(started > 0, level, NULL))",
-                change="sum(change)",
-            )
-        )
+    changes = _starts_and_ends(lines)
+    levels = Sequences.of(changes, minute, ["instant", "change"], may_be_hot, costly=True)
+    per_minute = named(
+        n_started="count_if(change = 1)",
+        rise="max(IF(change = 1, level, NULL))",
+        change="sum(change)",
     )
+    minutes = levels.with_running_sums(level="change").rows().groupBy(*minute).agg(*per_minute)
     opening = "sum(change) OVER (PARTITION BY model_name ORDER BY minute) - change"
     peaks = minutes.selectExpr(
         "model_name",

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickwright.sources.store import AppendTable, KeyedTable
 
@@ -28,8 +30,19 @@ def with_lateness_limit(rows: DataFrame) -> DataFrame:
 
 
 def without_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Pass each ``key`` on once. Copies share their ``ts``, by which a watermark expires keys."""
-    return with_lateness_limit(rows).dropDuplicates([key, "ts"])
+    """Pass each ``key`` on once. Copies share their ``ts``, by which a watermark expires keys.
+
+    Unlike the batch form, streaming deduplication combines nothing before its shuffle, so a flood
+    of copies would all go to one task. They are thinned out first, within each Arrow batch; only
+    the key column visits Python for that.
+    """
+
+    @F.pandas_udf("boolean")
+    def first_in_batch(keys: pd.Series) -> pd.Series:
+        return ~keys.duplicated()
+
+    thinned = rows.where(first_in_batch.asNondeterministic()(key))
+    return with_lateness_limit(thinned).dropDuplicates([key, "ts"])
 
 
 def run_stream(rows: DataFrame, checkpoint_dir: str, step: BatchStep, mode: str = "append") -> None:

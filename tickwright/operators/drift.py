@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tickwright.functions.sql import double, named, with_columns
 from tickwright.functions.times import MINUTE, mark_after, slot_start
-from tickwright.operators.joins import look_up
+from tickwright.operators.joins import broadcast_if_small, look_up
 from tickwright.operators.sequences import (
     POSITION,
     Sequences,
@@ -88,7 +88,7 @@ def range_counts(values: DataFrame, ranges: DataFrame) -> DataFrame:
         n_above=above,
         range_ood_ratio=f"({below} + {above}) / count(*)",
     )
-    return values.join(ranges, "feature", "left").groupBy(*FEATURE_KEY).agg(*counts)
+    return _with_bounds(values, ranges).groupBy(*FEATURE_KEY).agg(*counts)
 
 
 def flag_values(
@@ -105,7 +105,7 @@ def flag_values(
     """
     decay = 1 - settings.alpha
     alpha, kept = double(settings.alpha), double(decay)
-    values = values.join(ranges, "feature", "left").selectExpr(
+    values = _with_bounds(values, ranges).selectExpr(
         *values.columns,
         "coalesce(feature_value < low_bound OR feature_value > high_bound, false) AS range_ood",
     )
@@ -255,6 +255,10 @@ def drift_readings(per_tick: DataFrame) -> DataFrame:
     return of_features.unionByName(_model_readings(per_tick), allowMissingColumns=True)
 
 
+def _with_bounds(values: DataFrame, ranges: DataFrame) -> DataFrame:
+    return values.join(broadcast_if_small(ranges, ranges.count()), "feature", "left")
+
+
 def _feature_spans(per_tick: DataFrame) -> DataFrame:
     """Add ``last_tick``, until which a feature's state holds, and its model's ``newest_tick``."""
     newest = per_tick.groupBy("model_name").agg(*named(newest_tick="max(tick)"))

@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.sql import quoted
 
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if ``n_rows``, its count or a bound on it, allows that."""
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
+
 
 def look_up(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -18,7 +25,8 @@ def look_up(
     ``per_key`` grows with the data, so it is never broadcast by hint. Spark broadcasts it if its
     size is small, and otherwise adaptive execution splits the hot partitions of ``rows``. It
     declines to split when the join shares its partitioning with an aggregate before or after it.
-    A null-safe join partitions by derived expressions, and so never shares it.
+    A null-safe join partitions by derived expressions, and so shares it with nothing but another
+    look-up by the same keys. Join such per-key tables to each other first.
     """
     aliases = {key: f"_key_{i}" for i, key in enumerate(keys)}
     same_key = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())

@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.functions.sql import double, listed, named, with_columns
-from tickwright.operators.joins import look_up
+from tickwright.operators.joins import broadcast_if_small, look_up
 from tickwright.session import checkpoint
 
 BLOCK_ROWS_SETTING = "spark.tickwright.blockRows"
@@ -34,7 +34,6 @@ _BLOCK = "_block"
 
 _MAX_UNSPLIT_BLOCKS = 20
 _MAX_SORT_PARTITIONS = 100_000
-_MAX_BROADCAST_ROWS = 200_000
 
 # Largest natural logarithm of the ratio between two discount weights of one block. Centred on 1,
 # the weights then stay within 1e-110 and 1e110.
@@ -290,10 +289,6 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {listed(keys)} ORDER BY {ascending}"
 
 
-def _broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
-    return table.hint("broadcast") if n_rows <= _MAX_BROADCAST_ROWS else table
-
-
 def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*named(_n="count(*)"))
 
@@ -319,7 +314,7 @@ def _split_off_hot_keys(
     """Return the rows of ordinary keys, those of hot keys in blocks, and the largest key size."""
     sizes = checkpoint(_key_sizes(rows, keys).where(f"_n > {threshold}"))
     n_keys, n_rows, longest = sizes.selectExpr("count(*)", "sum(_n)", "max(_n)").first()
-    hot = _broadcast_if_small(sizes.drop("_n"), n_keys)
+    hot = broadcast_if_small(sizes.drop("_n"), n_keys)
     ordinary = rows.join(hot, list(keys), "left_anti").select(*rows.columns)
     large = rows.join(hot, list(keys), "left_semi").select(*rows.columns)
     n_slices = min(math.ceil(n_rows / block_rows), _MAX_SORT_PARTITIONS)
@@ -352,5 +347,5 @@ def _number_by_sorting(
         )
     )
     # Keys and slices are both contiguous in the sort, which bounds the number of their pairs.
-    placed = sliced.join(_broadcast_if_small(offsets, n_keys + n_slices), [*keys, "_slice"])
+    placed = sliced.join(broadcast_if_small(offsets, n_keys + n_slices), [*keys, "_slice"])
     return placed.select(*rows.columns, _LENGTH, *named(**{POSITION: "_serial + _shift"}))

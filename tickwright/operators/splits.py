@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from tickwright.functions.numbers import total
 from tickwright.functions.sql import array, listed, named, quoted, with_columns
 from tickwright.operators.features import as_vector
-from tickwright.operators.joins import look_up
 from tickwright.operators.sequences import Sequences
 from tickwright.sources.schemas import SERIES
 
@@ -43,21 +42,16 @@ def split_in_time(series: Sequences, test_share: float = DEFAULT_TEST_SHARE) ->
     return with_columns(_numbered(series), split_name=name).drop("_n")
 
 
-def last_in_time(
-    rows: DataFrame,
-    test_share: float = DEFAULT_TEST_SHARE,
-    keys: Sequence[str] = SERIES,
-    order: str = "row_no",
-    may_be_hot: bool = True,
+def first_test_rows(
+    table: DataFrame, test_share: float = DEFAULT_TEST_SHARE, may_be_hot: bool = True
 ) -> DataFrame:
-    """Just the test rows of ``split_in_time``, for a stored table with a unique ``order``.
+    """Per series, the ``row_no`` from which ``split_in_time`` tests, as ``first_test_row``.
 
-    The cut is found from the key and order columns alone, so the wide rows are never sorted.
+    Only the key columns are read, so a wide stored table can be cut without being sorted.
     """
-    narrow = Sequences.of(rows.select(*keys, order), keys, [order], may_be_hot)
-    split = split_in_time(narrow, test_share)
-    cuts = split.where("split_name = 'test'").groupBy(*keys).agg(*named(_cut=f"min({order})"))
-    return look_up(rows, cuts, keys).where(f"{order} >= _cut").select(*rows.columns)
+    narrow = Sequences.of(table.select(*SERIES, "row_no"), SERIES, ["row_no"], may_be_hot)
+    held_out = split_in_time(narrow, test_share).where("split_name = 'test'")
+    return held_out.groupBy(*SERIES).agg(*named(first_test_row="min(row_no)"))
 
 
 def split_at_random(

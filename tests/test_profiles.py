@@ -85,6 +85,15 @@ def test_distinct_estimates_are_within_five_percent(spark, odd, scale):
         assert row["distinct_estimate"] == pytest.approx(truth["different"], rel=0.05, abs=2)
 
 
+def test_repeats_and_layout_do_not_change_a_distinct_estimate(spark):
+    once = spark.range(0, 70_000, numPartitions=1).selectExpr("'a' AS k", "id")
+    layouts = (once, once.repartition(7), once.union(once.orderBy("id", ascending=False)))
+    estimates = {
+        records(profile.sketched_distinct(t, "k"))[0]["distinct_estimate"] for t in layouts
+    }
+    assert len(estimates) == 1
+
+
 def test_zero_and_negative_zero_are_one_value(spark):
     zeros = spark.createDataFrame(pa.table(dict(k=["a"] * 2, x=[0.0, -0.0])))
     assert records(profile.sketched_distinct(zeros, "k"))[0]["distinct_estimate"] == 1

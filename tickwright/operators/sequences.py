@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.functions.sql import double, listed, named, with_columns
+from tickwright.functions.sql import double, listed, named, quoted, with_columns
 from tickwright.operators.joins import broadcast_if_small, look_up
 from tickwright.session import checkpoint
 
@@ -43,7 +43,7 @@ _LOG_UNDERFLOW = 746
 
 
 def configured_block_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a window partition may hold."""
+    """How many rows of a hot key go into one block."""
     rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     if rows < 2:
         raise ValueError(f"{BLOCK_ROWS_SETTING} must be at least 2")
@@ -78,7 +78,11 @@ _LAST_KNOWN = _Scan(
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in order within each key. Expressions may use ``POSITION``, which counts from 0."""
+    """Rows in order within each key. Expressions may use ``POSITION``, which counts from 0.
+
+    ``whole`` holds the rows of ordinary keys. ``blocked`` holds those of hot keys, of which the
+    largest has ``longest`` rows.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
@@ -254,6 +258,10 @@ class Sequences:
     def _with_carried(
         self, blocked: DataFrame, carried: DataFrame, values: Mapping[str, str]
     ) -> DataFrame:
+        """Add values that draw on one ``carried`` row per block.
+
+        Those rows derive from ``blocked``; without the checkpoint each step would double the plan.
+        """
         block = [*self.keys, _BLOCK]
         joined = blocked.join(checkpoint(carried), block, "left")
         carried_columns = [name for name in carried.columns if name not in block]
@@ -285,7 +293,7 @@ class Sequences:
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
-    ascending = ", ".join(f"{listed([name])} NULLS LAST" for name in order)
+    ascending = ", ".join(f"{quoted(name)} NULLS LAST" for name in order)
     return f"PARTITION BY {listed(keys)} ORDER BY {ascending}"
 
 

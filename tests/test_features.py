@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 
 from tests.support import assert_same_table, column, frame, land, random_walk, records
 from tickwright.functions.sql import all_present
-from tickwright.operators.features import DEFAULT_SPEC, FeatureSpec, Keep, build_features
+from tickwright.operators.features import (
+    DEFAULT_SPEC,
+    FeatureSpec,
+    Keep,
+    build_features,
+    freshest_features,
+)
 from tickwright.plans import features as jobs
 from tickwright.sources.store import KeyedTable, Snapshots
 from tickwright.sources.tables import read_table
@@ -98,6 +104,21 @@ def test_neither_later_rows_nor_other_series_change_a_feature(spark):
     assert_same_table(after.where("coin_id = 'coin' AND row_no < 60"), before)
 
 
+def test_the_freshest_row_is_found_however_far_back_it_lies(spark):
+    def broken_from(row_no, coin):
+        bars = random_walk(200, coin)
+        return bars[:row_no] + [bar | dict(volume=None) for bar in bars[row_no:]]
+
+    ends = {"intact": 200, "near": 190, "on_the_edge": 149, "far": 40, "never": 10}
+    bars = frame(
+        spark, "market_bars", [b for coin, n in ends.items() for b in broken_from(n, coin)]
+    )
+    rows = records(freshest_features(bars))
+    expected = {coin: n - 1 for coin, n in ends.items() if coin != "never"}
+    assert {row["coin_id"]: row["row_no"] for row in rows} == expected
+    assert all(row["features"][0] == random_walk(200)[row["row_no"]]["price"] for row in rows)
+
+
 def test_snapshots_are_kept_in_either_format(spark, tmp_path):
     data, out = land(tmp_path, "market_bars", random_walk(40)), str(tmp_path / "out")
     as_csv = jobs.feature_table(spark, data, out, file_format="csv")

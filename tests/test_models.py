@@ -7,7 +7,16 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_table, column, land, random_walk, records, settings, stated
+from tests.support import (
+    assert_same_table,
+    column,
+    land,
+    random_walk,
+    records,
+    settings,
+    side_by_side,
+    stated,
+)
 from tickwright.models.families import FAMILIES, Trainer, family_settings
 from tickwright.models.moments import moments_by
 from tickwright.operators.features import DEFAULT_SPEC
@@ -15,8 +24,10 @@ from tickwright.operators.sequences import BLOCK_ROWS_SETTING, Sequences
 from tickwright.operators.splits import split_at_random, with_segments
 from tickwright.plans import training
 from tickwright.plans.features import ROW_KEY
+from tickwright.plans.serving import forecast_next_price
 from tickwright.sources.schemas import MEASURES, SERIES
 from tickwright.sources.store import Snapshots
+from tickwright.sources.tables import read_table
 
 # The ensembles' behaviour does not depend on their size, so tests grow only a few trees.
 FEW_TREES = dict(n_trees=4)
@@ -118,8 +129,11 @@ def test_each_series_keeps_its_best_linear_family(spark, sample, tmp_path):
         train, test = (series[series.split_name == name] for name in ("train", "test"))
         assert ridge[key] == pytest.approx(rmse(test.y - exact_ridge(train)[3](test)))
     assert len(result) == 3 * len(ridge)
-    kept = column(Snapshots(spark, tmp_path / "series_models").read(), "rmse", *SERIES)
-    assert kept == pytest.approx(list(result.groupby(list(SERIES)).rmse.min()))
+    kept = records(read_table(spark, tmp_path, "model_bundles"), *SERIES)
+    lowest = list(result.groupby(list(SERIES)).rmse.min())
+    assert [dict(bundle["metrics"])["rmse"] for bundle in kept] == pytest.approx(lowest)
+    forecasts = forecast_next_price(spark, sample, models_dir=str(tmp_path))
+    assert column(forecasts, "bundle_id", *SERIES) == [bundle["bundle_id"] for bundle in kept]
 
 
 def test_validation_folds_match_exact_ridge_fits(spark, data):
@@ -185,8 +199,17 @@ def test_a_feature_list_skips_unknown_names(spark, tmp_path):
     assert list(names.name) == ["price_lag_3h", "hour"]
 
 
+@pytest.fixture(scope="module")
+def held_out(request, spark, sample):
+    def predict(fit):
+        return pd.DataFrame(records(fit(spark, sample, **FEW_TREES), *ROW_KEY))
+
+    with side_by_side(request, "ensemble", predict) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize(
-    "fit",
+    "ensemble",
     [
         training.fit_random_forest,
         training.fit_gradient_boosting,
@@ -194,10 +217,9 @@ def test_a_feature_list_skips_unknown_names(spark, tmp_path):
         training.fit_boosting_colsampled,
     ],
 )
-def test_ensembles_predict_held_out_rows(spark, sample, fit):
-    rows = labelled(sample)
-    test = rows[rows.split_name == "test"]
-    result = pd.DataFrame(records(fit(spark, sample, **FEW_TREES), *ROW_KEY))
+def test_ensembles_predict_held_out_rows(sample, held_out, ensemble):
+    test = labelled(sample).query("split_name == 'test'")
+    result = held_out[ensemble].result()
     assert list(result.y_true) == list(test.y)
     assert 1 - rmse(result.y_true - result.y_pred) ** 2 / np.var(test.y) > 0.95
 

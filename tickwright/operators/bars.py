@@ -11,8 +11,9 @@ from tickwright.functions.numbers import nan_to_null
 from tickwright.functions.sql import array, instant, listed, named, quoted, struct, with_columns
 from tickwright.functions.times import DAY, HOUR, floor_time, seconds_before, utc_stamp
 from tickwright.operators.features import clean_bars
-from tickwright.operators.joins import look_up
+from tickwright.operators.joins import broadcast_if_small, look_up
 from tickwright.operators.ranking import top_rows
+from tickwright.session import checkpoint
 from tickwright.sources.schemas import BAR_COLUMNS, BAR_ORDER, MEASURES, SERIES
 
 BAR_KEY = (*SERIES, "ts")
@@ -69,8 +70,8 @@ def recent_bars(bars: DataFrame, lookbacks: Sequence[int], as_of: datetime | Non
 
 def flag_newest_snapshot(bars: DataFrame, flag: str) -> DataFrame:
     """Add a column that is true for the bars of each series' most recent extraction."""
-    newest = bars.groupBy(*SERIES).agg(*named(_newest="max(extraction_time)"))
-    return look_up(bars, newest, SERIES).select(
+    newest = checkpoint(bars.groupBy(*SERIES).agg(*named(_newest="max(extraction_time)")))
+    return look_up(bars, broadcast_if_small(newest), SERIES).select(
         *bars.columns, *named(**{flag: "extraction_time = _newest"})
     )
 

@@ -256,7 +256,7 @@ def drift_readings(per_tick: DataFrame) -> DataFrame:
 
 
 def _with_bounds(values: DataFrame, ranges: DataFrame) -> DataFrame:
-    return values.join(broadcast_if_small(ranges, ranges.count()), "feature", "left")
+    return values.join(broadcast_if_small(ranges), "feature", "left")
 
 
 def _feature_spans(per_tick: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from tickwright.functions.numbers import finite
 from tickwright.functions.sql import all_present, array, named, quoted, with_columns
 from tickwright.functions.times import utc_date, utc_hour
-from tickwright.operators.joins import look_up
+from tickwright.operators.joins import broadcast_if_small, look_up
+from tickwright.operators.ranking import top_rows
 from tickwright.operators.rolling import rolling_name, with_rolling_statistics
 from tickwright.operators.sequences import POSITION, Sequences, has_hot_key
 from tickwright.session import checkpoint
@@ -253,12 +254,44 @@ def refresh_features(
     numbered = checkpoint(_ordered(bars, keys, hot).rows())
     starts = numbered.where(is_new).groupBy(*keys)
     starts = checkpoint(starts.agg(*named(refresh_from=f"min(row_no) - {spec.horizon}")))
+    starts = broadcast_if_small(starts)
     tail = look_up(numbered, starts, keys).where(f"row_no >= refresh_from - {spec.history}")
     columns = [name for name in (*bars.columns, "refresh_from") if name != is_new]
     rows = _feature_rows(Sequences.of(tail, keys, ["row_no"], hot), columns, spec, Keep.COMPLETE)
     return rows.where("row_no >= refresh_from").drop("refresh_from"), starts
 
 
+def freshest_features(bars: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each series' last row that has all features: ``row_no``, ``ts``, ``price``, ``features``.
+
+    That row is nearly always among the last few bars, which can be picked before the shuffle.
+    Only the series in which it is not are then worked through in full.
+    """
+    # Bars without a time sort last and have no features, so they affect nothing here.
+    bars = bars.where("ts IS NOT NULL")
+    span = 3 * (spec.history + 1)
+    newest_first = ", ".join(f"{name} DESC NULLS FIRST" for name in BAR_ORDER)
+    tails = top_rows(clean_bars(bars), SERIES, newest_first, span)
+    skipped = bars.groupBy(*SERIES).agg(*named(skipped=f"greatest(count(*) - {span}, 0)"))
+    in_tails = _last_predictable(tails, spec, may_be_hot=False)
+    tried = checkpoint(skipped.join(in_tails, list(SERIES), "left"))
+    found = tried.where("row_no IS NOT NULL")
+    found = with_columns(found, row_no="row_no + skipped").drop("skipped")
+    unsettled = tried.where("row_no IS NULL AND skipped > 0").select(*SERIES)
+    n_unsettled = unsettled.count()
+    if n_unsettled == 0:
+        return found
+    rest = look_up(bars, broadcast_if_small(unsettled, n_unsettled), SERIES, "left_semi")
+    return found.unionByName(_last_predictable(rest, spec, may_be_hot=True))
+
+
+def _last_predictable(bars: DataFrame, spec: FeatureSpec, may_be_hot: bool) -> DataFrame:
+    table = build_features(bars, spec, keep=Keep.PREDICTABLE, may_be_hot=may_be_hot)
+    row = f"struct(row_no, ts, price, {as_vector(spec.model_features)} AS features)"
+    last = table.groupBy(*SERIES).agg(*named(last=f"max_by({row}, row_no)"))
+    return last.select(*SERIES, "last.*")
+
+
 def _ordered(bars: DataFrame, keys: Sequence[str], may_be_hot: bool) -> Sequences:
     order = [name for name in BAR_ORDER if name in bars.columns]
     return Sequences.of(clean_bars(bars), keys, order, may_be_hot).with_columns(row_no=POSITION)

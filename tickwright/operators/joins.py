@@ -12,8 +12,12 @@ from tickwright.functions.sql import quoted
 MAX_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table for broadcast if ``n_rows``, its count or a bound on it, allows that."""
+def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if it has few rows. Without a bound, they are counted.
+
+    Adaptive execution would find that out too, but only after shuffling the other side.
+    """
+    n_rows = table.count() if n_rows is None else n_rows
     return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
 
 
@@ -22,11 +26,10 @@ def look_up(
 ) -> DataFrame:
     """Join each row to the row of its key without sending a hot key to a single task.
 
-    ``per_key`` grows with the data, so it is never broadcast by hint. Spark broadcasts it if its
-    size is small, and otherwise adaptive execution splits the hot partitions of ``rows``. It
-    declines to split when the join shares its partitioning with an aggregate before or after it.
-    A null-safe join partitions by derived expressions, and so shares it with nothing but another
-    look-up by the same keys. Join such per-key tables to each other first.
+    If ``per_key`` is too large to broadcast, adaptive execution splits the hot partitions of
+    ``rows``. It declines to when the join shares its partitioning with an aggregate before or
+    after it. A null-safe join partitions by derived expressions, and so shares it with nothing but
+    another look-up by the same keys. Join such per-key tables to each other first.
     """
     aliases = {key: f"_key_{i}" for i, key in enumerate(keys)}
     same_key = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())

@@ -21,7 +21,7 @@ from tickwright.functions.sql import (
     with_columns,
 )
 from tickwright.functions.times import HOUR, seconds_between
-from tickwright.operators.joins import look_up
+from tickwright.operators.joins import broadcast_if_small, look_up
 from tickwright.sources.schemas import SERIES
 
 _NOT_NEGATIVE = (0.0, math.inf)
@@ -109,7 +109,7 @@ def verdicts(assessment: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def passing_rows(bars: DataFrame, assessment: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The rows of the keys that passed."""
-    passed = assessment.where("passed").select(*keys)
+    passed = broadcast_if_small(assessment.where("passed").select(*keys))
     return look_up(bars, passed, keys, "left_semi").select(*bars.columns)
 
 

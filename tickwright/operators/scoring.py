@@ -18,6 +18,9 @@ from tickwright.operators.runs import metric
 
 IS_BATCH_REQUEST = "(features IS NULL AND instances IS NOT NULL)"
 
+# The bundle of an ensemble has a scaler but no weights.
+_IS_LINEAR = "intercept IS NOT NULL"
+
 
 def is_valid_body(features: str) -> str:
     """True for a map, even an empty one, in which every value is a finite number."""
@@ -108,7 +111,7 @@ def score_serving_stages(requests: DataFrame, versions: DataFrame, bundles: Data
     """Score each request with the newest Staging and the newest Production version."""
     run = ["model_name", "run_id"]
     serving = newest_per_stage(versions).where(f"stage IN {SERVING_STAGES}")
-    saved = newest_bundles(bundles.where("run_id IS NOT NULL"), run)
+    saved = newest_bundles(bundles.where(f"run_id IS NOT NULL AND {_IS_LINEAR}"), run)
     models = serving.join(saved, run).select(
         "model_name", "stage", "version_no", "bundle_id", "intercept", "terms"
     )
@@ -147,7 +150,7 @@ def score_matrix(
 
 
 def _serving_bundles(bundles: DataFrame) -> DataFrame:
-    newest = newest_bundles(bundles, ["model_name"])
+    newest = newest_bundles(bundles.where(_IS_LINEAR), ["model_name"])
     return newest.select("model_name", "bundle_id", "intercept", "terms")
 
 

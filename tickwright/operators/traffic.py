@@ -24,6 +24,7 @@ from tickwright.functions.times import (
 from tickwright.operators.joins import look_up
 from tickwright.operators.quantiles import SKETCH_ACCURACY
 from tickwright.operators.sequences import Sequences, has_hot_key
+from tickwright.session import checkpoint
 
 # Upper bounds of the histogram buckets: seconds, and units of the quote currency.
 LATENCY_BOUNDS = (0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 10.0)
@@ -217,34 +218,23 @@ def api_readings(windows: DataFrame) -> DataFrame:
 def panel_values(lines: DataFrame, n_ticks: int) -> DataFrame:
     """The value of each dashboard panel at each of a model's last ``n_ticks`` half minutes."""
     counts = {**REQUEST_COUNTS, **LATENCY_COUNTS}
-    slot = ["model_name", *named(tick=mark_after("ts", TICK_SECONDS))]
-    # Picking the last prediction needs a sort, which the counts should not have to share.
-    predictions = lines.where(is_finite("prediction")).groupBy(*slot)
-    slots = lines.groupBy(*slot).agg(*named(**counts)).unionByName(
-        predictions.agg(*named(prediction=LAST_PREDICTION)), allowMissingColumns=True
-    )
-    newest = with_columns(slots, newest="max(tick) OVER (PARTITION BY model_name)")
-    # The newest counts also yield a blank row for every shown tick, so that idle ones appear.
-    shown_ticks = f"sequence(newest - {n_ticks - 1}, newest)"
-    blanks = f"IF(tick = newest AND prediction IS NULL, {shown_ticks}, array())"
-    rows = with_columns(newest, blank=f"explode(array_append({blanks}, bigint(NULL)))").selectExpr(
-        "model_name",
-        "coalesce(blank, tick) AS tick",
-        "blank IS NOT NULL AS is_shown",
-        "IF(blank IS NULL, prediction, NULL) AS prediction",
-        *(f"IF(blank IS NULL, {name}, 0) AS {name}" for name in counts),
-    )
-    in_order = "PARTITION BY model_name ORDER BY tick"
-    window = f"{in_order} RANGE {_WINDOW_TICKS - 1} PRECEDING"
-    shown = with_columns(
-        rows,
-        **{name: f"sum({name}) OVER ({window})" for name in counts},
-        last_prediction=f"last(prediction, true) OVER ({in_order} RANGE UNBOUNDED PRECEDING)",
-    ).where("is_shown")
+    slots = checkpoint(slot_counts(lines, **counts))
+    newest = slot_of("max(slot_end)", TICK_SECONDS)
+    shown = slots.groupBy("model_name").agg(*named(newest=newest))
+    shown = with_columns(shown, tick=f"explode(sequence(newest - {n_ticks - 1}, newest))")
+    windows = shown.join(sliding_windows(slots), ["model_name", "tick"], "left").fillna(0)
+
+    made = lines.where(is_finite("prediction"))
+    predictions = made.groupBy("model_name", *named(tick=mark_after("ts", TICK_SECONDS)))
+    predictions = predictions.agg(*named(prediction=LAST_PREDICTION))
+    both = windows.unionByName(predictions, allowMissingColumns=True)
+    so_far = "PARTITION BY model_name ORDER BY tick RANGE UNBOUNDED PRECEDING"
+    carried = with_columns(both, last_prediction=f"last(prediction, true) OVER ({so_far})")
+
     panels = {f"latency_{name}": value for name, value in _BUCKET_QUANTILES.items()}
     panels |= {**_RATES, "last_prediction": "last_prediction"}
     points = array(struct(panel=text(name), value=value) for name, value in panels.items())
-    return shown.selectExpr(
+    return carried.where("prediction IS NULL").selectExpr(
         "model_name", f"{slot_start('tick', TICK_SECONDS)} AS tick", f"inline({points})"
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.functions.sql import named, with_columns
 from tickwright.models.families import LINEAR_FAMILIES
-from tickwright.models.per_series import compare_on_each_series
+from tickwright.models.per_series import as_tracked, compare_on_each_series
 from tickwright.operators import runs, splits
 from tickwright.operators.bars import manifest
 from tickwright.operators.candles import CANDLE_FEATURES, CANDLE_LABEL
@@ -89,29 +89,15 @@ def _retrain(table: DataFrame, families: Sequence[str]) -> DataFrame:
 
 
 def _as_runs(fitted: DataFrame, saved: DataFrame, history: DataFrame) -> DataFrame:
-    """Each fit, once per model of its series, with the columns of both a run and a bundle.
-
-    Ids follow from the data, so that a retry records nothing twice.
-    """
+    """Each fit, once per model of its series, as a run that is newer than all recorded ones."""
     models = newest_bundles(saved, ["model_name"]).select(*SERIES, "model_name")
     unserved = fitted.join(models.select(*SERIES).distinct(), list(SERIES), "left_anti")
     assigned = look_up(models, fitted, SERIES).unionByName(
         with_columns(unserved, model_name="concat_ws('/', coin_id, vs_currency, 'candles')")
     )
     last_start = history.selectExpr("unix_micros(max(start_time))").first()[0] or 0
-    run_id = "md5(concat_ws(':', model_name, model_type, content_hash))"
-    now = f"greatest(current_timestamp(), timestamp_micros({last_start + 1}L))"
-    return with_columns(
-        assigned,
-        experiment="model_name",
-        run_id=run_id,
-        bundle_id=f"bigint(conv(left({run_id}, 15), 16, 10))",
-        start_time=now,
-        saved_at=now,
-        params=f"map('model_type', model_type, 'n_features', '{len(CANDLE_FEATURES)}')",
-        metrics="map('rmse', rmse, 'mae', mae, 'r2', r2, 'mape', mape_nonzero)",
-        run_tags="map('stage', 'release', 'dataset', content_hash)",
-    )
+    now = f"greatest(now(), timestamp_micros({last_start + 1}L))"
+    return as_tracked(assigned, "release", "content_hash", now)
 
 
 def _best_saved(earlier: DataFrame, saved: DataFrame, passed: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.functions.sql import array, named
+from tickwright.functions.sql import array, named, text, with_columns
 from tickwright.models.experiment import Experiment, Run, SplitData
 from tickwright.models.families import FAMILIES, LINEAR_FAMILIES, family_settings
 from tickwright.models.moments import moments_by
-from tickwright.models.per_series import compare_on_each_series, fit_each_series
+from tickwright.models.per_series import as_tracked, compare_on_each_series, fit_each_series
 from tickwright.models.scaling import Scaler
 from tickwright.models.validation import DEFAULT_FOLDS, ExpandingFolds, fold_summary
 from tickwright.operators import splits
@@ -30,8 +30,8 @@ from tickwright.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE
 from tickwright.plans.features import ROW_KEY, feature_snapshots, feature_table, write_names
 from tickwright.session import cached, checkpoint, concurrently, output_folder
 from tickwright.sources.local import local_rows
-from tickwright.sources.schemas import SERIES
-from tickwright.sources.store import Snapshots, time_label
+from tickwright.sources.schemas import SERIES, TABLE_SCHEMAS
+from tickwright.sources.store import AppendTable, Snapshots, time_label
 from tickwright.sources.tables import read_table
 
 EXPERIMENT = "next-price"
@@ -194,14 +194,18 @@ def best_linear_per_series(
     overrides: Mapping[str, Mapping[str, Any]] | None = None,
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Compare the linear families on every series alone; keep each winner in ``series_models``.
+    """Compare the linear families on every series alone; add each winner to ``model_bundles``.
 
     A pooled model is ruled by the dearest series, so this is the one to forecast cheap ones with.
     """
     with cached(_split_matrix(_labelled(spark, data_dir, spec))) as split:
         compared = compare_on_each_series(split, spec.model_features, families, overrides)
-    winners = compared.where("model_rank = 1").drop("model_rank")
-    Snapshots(spark, f"{output_folder(spark, output_dir)}/series_models").write(winners)
+    name = "concat_ws('/', coin_id, vs_currency)"
+    winners = with_columns(compared.where("model_rank = 1"), model_name=name)
+    tracked = as_tracked(winners, "training", text(time_label("features")))
+    path = f"{output_folder(spark, output_dir)}/model_bundles"
+    bundles = AppendTable(spark, path, TABLE_SCHEMAS["model_bundles"])
+    bundles.append(tracked.select(*bundles.schema.names))
     return compared.drop("intercept", "terms")
 
 

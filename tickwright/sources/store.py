@@ -82,8 +82,8 @@ class _CommitFolder:
 
     def _attempts(self) -> list[Commit]:
         # The one writer knows every change, so a long-running stream lists its folder only once.
-        if self._as_writer is not None:
-            return self._as_writer
+        if (known := self._as_writer) is not None:
+            return known
         attempts = []
         for entry in _names_in(self.spark, self.path):
             if name := _FOLDER_NAME.fullmatch(entry):

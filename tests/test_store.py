@@ -67,7 +67,7 @@ def test_only_new_keys_are_appended(spark, tmp_path, rows):
 
 
 def test_upserts_and_removals_outlast_compaction(spark, tmp_path, rows):
-    table = KeyedTable(spark, tmp_path, ["k"], SCHEMA, compact_after=2)
+    table = KeyedTable(spark, tmp_path, ["k"], SCHEMA, time_column="v", compact_after=2)
     assert content(table.read()) == {}
     table.upsert(rows(a=1, b=1, c=1))
     table.upsert(rows(a=2), replacing=rows(a=0, b=0))

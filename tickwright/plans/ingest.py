@@ -52,7 +52,8 @@ def bar_history_upsert(
 ) -> DataFrame:
     """Merge fetched bars into ``bar_history``, which starts as the stored bars, one per time."""
     history = KeyedTable(spark, f"{output_folder(spark, output_dir)}/bar_history", bars.BAR_KEY)
-    history.upsert(bars.stored_history(read_table(spark, data_dir, "market_bars")), "imported")
+    if not history.commits():
+        history.upsert(bars.stored_history(read_table(spark, data_dir, "market_bars")), "imported")
     fetched = charts.chart_bars(charts.parse_charts(read_responses(spark, data_dir)))
     history.upsert(bars.history_changes(history.read(), fetched))
     return history.read().select(*BAR_COLUMNS, "merge_action")

@@ -26,7 +26,8 @@ def run_records_merge(
     folder = output_folder(spark, output_dir)
     entries = read_table(spark, data_dir, "run_entries")
     records = KeyedTable(spark, f"{folder}/run_records", ["run_id"])
-    records.upsert(read_table(spark, data_dir, "training_runs"), "imported")
+    if not records.commits():
+        records.upsert(read_table(spark, data_dir, "training_runs"), "imported")
     before = records.read()
     unknown = AppendTable(spark, f"{folder}/unknown_entries")
     concurrently(

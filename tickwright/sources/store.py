@@ -170,6 +170,7 @@ class KeyedTable(_CommitFolder):
 
     An upsert therefore costs as much as its changes, not as much as the table. After
     ``compact_after`` commits the current rows are rewritten once, and reads start from there.
+    The rewrite is sorted by ``time_column``, so that reads of recent rows skip most of it.
     With ``precedence`` columns, the row that ranks highest by them wins, whenever it came.
     """
 
@@ -182,11 +183,13 @@ class KeyedTable(_CommitFolder):
         keys: Sequence[str],
         schema: StructType | str | None = None,
         precedence: Sequence[str] = (),
+        time_column: str | None = None,
         compact_after: int = 64,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.precedence = list(precedence)
+        self.time_column = time_column
         self.compact_after = compact_after
 
     def upsert(
@@ -203,7 +206,8 @@ class KeyedTable(_CommitFolder):
 
     def compact(self) -> None:
         """Rewrite the current rows as one commit, after which older ones are no longer read."""
-        self._commit_changes(self.read(), time_label(self._COMPACTED), None)
+        rows = self.read().orderBy(self.time_column) if self.time_column else self.read()
+        self._commit_changes(rows, time_label(self._COMPACTED), None)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` may filter by key before the commits are merged."""

@@ -44,7 +44,11 @@ class DriftTracker:
         no_requests = local_rows(spark, [], TABLE_SCHEMAS["scoring_requests"])
         no_flags = self._flag(drift.feature_values(no_requests, keys), may_be_hot=False)
         self.flags = KeyedTable(
-            spark, f"{folder}/drift_flags", ["request_id", "feature"], no_flags.schema
+            spark,
+            f"{folder}/drift_flags",
+            ["request_id", "feature"],
+            no_flags.schema,
+            time_column="ts",
         )
         self.status = KeyedTable(
             spark, f"{folder}/drift_status", keys, drift.latest_status(no_flags, keys).schema

@@ -44,7 +44,8 @@ class Episodes:
     def follow(self, slots: DataFrame, folder: str) -> DataFrame:
         """Run the streaming aggregate ``slots``, and return the episodes kept in ``folder``."""
         spark, path = slots.sparkSession, f"{folder}/{self.name}"
-        source = KeyedTable(spark, f"{path}_slots", [*self.slot_keys, self.slot_time], slots.schema)
+        keys = [*self.slot_keys, self.slot_time]
+        source = KeyedTable(spark, f"{path}_slots", keys, slots.schema, time_column=self.slot_time)
         schema = self.derive(source.read()).schema
         episodes = KeyedTable(spark, path, [*self.keys, self.start], schema)
         progress = KeyedTable(spark, f"{path}_progress", _MODEL, precedence=[self.slot_time])

@@ -1,9 +1,12 @@
 """One Spark session for all tests, and the folders of tables that several of them share."""
 
+import json
+
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import land, sample_dir
+from tests.support import at, land, random_walk, sample_dir
+from tickwright.operators.charts import CHART_ARRAYS
 from tickwright.session import build_session
 
 # Tiny inputs never repay the optimising compiler.
@@ -41,3 +44,24 @@ def odd(spark, tmp_path_factory):
     for name, rows in odd_tables().items():
         land(folder, name, rows)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def learnable(spark, tmp_path_factory):
+    """The odd tables, and random walks at very different prices, both stored and as charts."""
+    tables = odd_tables()
+    for number, scale in enumerate((1e-6, 0.1, 0.4, 1.0), start=1):
+        walk = random_walk(150, f"walk-{number}", seed=number)
+        walk = [bar | {"price": bar["price"] * scale} for bar in walk]
+        chart = {
+            array: [[bar["ts"].timestamp() * 1000, bar[measure]] for bar in walk]
+            for measure, array in CHART_ARRAYS.items()
+        }
+        response = dict(response_id=-number, endpoint="market_chart", fetched_at=at(days=7))
+        response |= dict(http_status=200, payload=json.dumps(chart))
+        tables["market_bars"] += walk
+        tables["source_responses"].append(walk[0] | response)
+    folder = tmp_path_factory.mktemp("learnable")
+    for name, rows in tables.items():
+        land(folder, name, rows)
+    return str(folder)

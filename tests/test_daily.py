@@ -51,13 +51,13 @@ def test_a_failed_profile_stops_nothing(spark, odd, tmp_path, monkeypatch):
 
 
 def test_retraining_uses_each_series_newest_completed_run_and_resumes(
-    spark, sample, tmp_path, monkeypatch
+    spark, learnable, tmp_path, monkeypatch
 ):
     few_trees = dict.fromkeys(["random_forest", "gradient_boosting"], dict(n_trees=4))
-    result = daily.daily_retrain_job(spark, sample, str(tmp_path), overrides=few_trees)
+    result = daily.daily_retrain_job(spark, learnable, str(tmp_path), overrides=few_trees)
     rows = records(result)
-    runs = stated("daily_etl_job", sample).to_pandas().query("outcome == 'completed'")
-    times = pq.read_table(f"{sample}/source_responses.parquet").to_pandas()
+    runs = stated("daily_etl_job", learnable).to_pandas().query("outcome == 'completed'")
+    times = pq.read_table(f"{learnable}/source_responses.parquet").to_pandas()
     newest = runs.merge(times).sort_values(["fetched_at", "response_id"])
     n = newest.groupby(["coin_id", "vs_currency"]).processed_rows.last().sum()
     assert [row["model_type"] for row in rows] == list(daily.DAILY_FAMILIES)
@@ -67,7 +67,7 @@ def test_retraining_uses_each_series_newest_completed_run_and_resumes(
     assert best["rmse"] == min(row["rmse"] for row in rows) and best["r2"] > 0.7
 
     monkeypatch.setattr(Trainer, "fit", stop)
-    resumed = daily.daily_retrain_job(spark, sample, str(tmp_path), overrides=few_trees)
+    resumed = daily.daily_retrain_job(spark, learnable, str(tmp_path), overrides=few_trees)
     assert_same_table(resumed, result)
     experiment = Experiment(spark, str(tmp_path), daily.DAILY_EXPERIMENT)
     assert experiment.runs.read().count() == len(rows)

@@ -122,17 +122,18 @@ def test_each_series_gets_its_own_exact_ridge(spark, data, tmp_path):
     assert orders == [DEFAULT_SPEC.model_features] * len(expected)
 
 
-def test_each_series_keeps_its_best_linear_family(spark, sample, tmp_path):
-    result = pd.DataFrame(records(training.best_linear_per_series(spark, sample, str(tmp_path))))
+def test_each_series_keeps_its_best_linear_family(spark, data, tmp_path):
+    folder, rows = data
+    result = pd.DataFrame(records(training.best_linear_per_series(spark, folder, str(tmp_path))))
     ridge = result[result.model_type == "ridge"].set_index(list(SERIES)).rmse
-    for key, series in labelled(sample).groupby(list(SERIES)):
+    for key, series in rows.groupby(list(SERIES)):
         train, test = (series[series.split_name == name] for name in ("train", "test"))
         assert ridge[key] == pytest.approx(rmse(test.y - exact_ridge(train)[3](test)))
     assert len(result) == 3 * len(ridge)
     kept = records(read_table(spark, tmp_path, "model_bundles"), *SERIES)
     lowest = list(result.groupby(list(SERIES)).rmse.min())
     assert [dict(bundle["metrics"])["rmse"] for bundle in kept] == pytest.approx(lowest)
-    forecasts = forecast_next_price(spark, sample, models_dir=str(tmp_path))
+    forecasts = forecast_next_price(spark, folder, models_dir=str(tmp_path))
     assert column(forecasts, "bundle_id", *SERIES) == [bundle["bundle_id"] for bundle in kept]
 
 
@@ -199,13 +200,15 @@ def test_a_feature_list_skips_unknown_names(spark, tmp_path):
     assert list(names.name) == ["price_lag_3h", "hour"]
 
 
-@pytest.fixture(scope="module")
-def held_out(request, spark, sample):
+@pytest.fixture(scope="module", params=["sample", "learnable"])
+def held_out(request, spark):
+    folder = request.getfixturevalue(request.param)
+
     def predict(fit):
-        return pd.DataFrame(records(fit(spark, sample, **FEW_TREES), *ROW_KEY))
+        return pd.DataFrame(records(fit(spark, folder, **FEW_TREES), *ROW_KEY))
 
     with side_by_side(request, "ensemble", predict) as futures:
-        yield futures
+        yield labelled(folder).query("split_name == 'test'"), futures
 
 
 @pytest.mark.parametrize(
@@ -217,9 +220,9 @@ def held_out(request, spark, sample):
         training.fit_boosting_colsampled,
     ],
 )
-def test_ensembles_predict_held_out_rows(sample, held_out, ensemble):
-    test = labelled(sample).query("split_name == 'test'")
-    result = held_out[ensemble].result()
+def test_ensembles_predict_held_out_rows(held_out, ensemble):
+    test, predictions = held_out
+    result = predictions[ensemble].result()
     assert list(result.y_true) == list(test.y)
     assert 1 - rmse(result.y_true - result.y_pred) ** 2 / np.var(test.y) > 0.95
 

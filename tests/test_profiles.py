@@ -45,8 +45,9 @@ def test_narrowed_quartiles_are_exact(spark, n):
             assert row["std_value"] == (0 if n > 1 else None)
 
 
-def test_sketched_feature_quantiles_are_close_in_rank(spark):
-    data = sample_dir("sf0.01")
+@pytest.mark.parametrize("scale", [None, "sf0.01"])
+def test_sketched_feature_quantiles_are_close_in_rank(spark, odd, scale):
+    data = sample_dir(scale) if scale else odd
     table = stated("feature_table", data)
     columns = dict(zip(DEFAULT_SPEC.engineered, zip(*table["engineered"].to_pylist())))
     rows = records(approx_feature_quantiles(spark, data))

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_table, at, column, frame, land, random_walk, records
+from tests.support import assert_same_table, at, column, frame, land, random_walk, records, stated
 from tickwright.errors import NoDataError
 from tickwright.functions.sql import text, with_columns
 from tickwright.models.bundles import load_model
@@ -29,9 +29,9 @@ OVERRIDES = {"gradient_boosting": dict(n_trees=2, max_depth=3), "lasso": dict(al
 
 
 @pytest.fixture(scope="module")
-def trained(spark, sample, tmp_path_factory):
+def trained(spark, learnable, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("training"))
-    result = training_job(spark, sample, folder, FAMILIES, OVERRIDES, cross_validate=True)
+    result = training_job(spark, learnable, folder, FAMILIES, OVERRIDES, cross_validate=True)
     rows = {row["model_type"]: row for row in records(result)}
     return rows, Experiment(spark, folder, EXPERIMENT)
 
@@ -138,6 +138,22 @@ def test_scores_rank_descending_and_errors_ascending(spark, odd, metric, best):
         assert series[metric].iloc[0] == best(series[metric])
 
 
+def test_a_release_on_odd_rows_reports_the_error_of_the_model_that_it_saves(spark, odd, tmp_path):
+    released = records(release_cycle_job(spark, odd, str(tmp_path)))
+    saved = {b["run_id"]: b for b in records(read_table(spark, tmp_path, "model_bundles"))}
+    candles = stated("candle_feature_job", odd).to_pandas().sort_values("ts")
+    assert released
+    for row in released:
+        series, bundle = candles[candles.coin_id == row["coin_id"]], saved[row["run_id"]]
+        test = series[len(series) * 4 // 5 :]
+        parts = (
+            t["weight"] * (test[t["feature"]] - t["center"]) / t["spread"] for t in bundle["terms"]
+        )
+        errors = test.target_price - bundle["intercept"] - sum(parts)
+        assert (row["n_test"], row["rmse"]) == pytest.approx((len(test), (errors**2).mean() ** 0.5))
+        assert row["gate_passed"] or not row["candidate_staged"]
+
+
 def test_a_release_stages_the_candidate_only_if_it_is_best_and_passes(spark, tmp_path):
     def candles(coin):
         prices = 100 + 10 * np.sin(np.arange(300) / 8)

@@ -45,6 +45,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, so that it means the same to readers other than Spark."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def _names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = _locate(spark, folder)
     entries = file_system.listStatus(located) if file_system.exists(located) else []

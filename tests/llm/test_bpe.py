@@ -68,7 +68,9 @@ def test_the_texts_are_shuffled_once(spark, sample):
 
 
 def test_decoding_skips_what_is_no_token(spark):
-    rows = table(spark, "doc_id long, ids array<int>", [(1, None), (2, [320, None, -1, 10**6, 49407])])
+    rows = table(
+        spark, "doc_id long, ids array<int>", [(1, None), (2, [320, None, -1, 10**6, 49407])]
+    )
     found = decode_documents(rows, word_tokenizer()).collect()
     assert sorted(found) == [(1, ""), (2, "a</w> <|endoftext|>")]
 

@@ -42,8 +42,12 @@ def test_branches_rank_as_in_a_plain_walk(spark, branches):
         parent = draw.randint(max(0, n - reach), n - 1) if n else None
         return conv_id, n, parent, "user", f"text {n}", float(draw.randint(0, 3))
 
-    trees = {i: [message(i, n, reach) for n in range(35)] for i, reach in ((1, 1), (2, 3), (None, 30))}
-    found = read_back(best_paths(table(spark, MESSAGES, sum(trees.values(), [])), branches)).collect()
+    trees = {
+        i: [message(i, n, reach) for n in range(35)] for i, reach in ((1, 1), (2, 3), (None, 30))
+    }
+    found = read_back(
+        best_paths(table(spark, MESSAGES, sum(trees.values(), [])), branches)
+    ).collect()
     for conv_id, tree in trees.items():
         own = sorted((row for row in found if row.conv_id == conv_id), key=lambda r: r.branch_rank)
         assert [[turn.text for turn in row.turns] for row in own] == walked(tree)[:branches]
@@ -68,7 +72,12 @@ def test_any_content_survives_the_template(spark):
     result = read_back(best_paths(turns_as_messages(turns)))
     found = by_id(result, "conv_id")
     assert [turn.text for turn in found[1].turns] == texts
-    assert found[2].turns == [("<a\n&>", ""), ("", "b"), *[("assistant", "twice")] * 2, ("user", "last")]
+    assert found[2].turns == [
+        ("<a\n&>", ""),
+        ("", "b"),
+        *[("assistant", "twice")] * 2,
+        ("user", "last"),
+    ]
     assert (found[1].trained, found[2].trained) == ("".join(texts), "twicetwice")
     assert not any(name in final_plan(result) for name in ("Python", "Arrow", "Cartesian"))
 

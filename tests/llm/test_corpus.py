@@ -15,7 +15,16 @@ from tickwright.llm.words import Alphabet, Tokens, spaced_words
 
 
 def test_repeated_and_missing_ids_are_settled(spark):
-    rows = [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c"), (None, "c"), (None, "d")]
+    rows = [
+        (1, "a"),
+        (1, "b"),
+        (1, None),
+        (2, None),
+        (2, None),
+        (None, "c"),
+        (None, "c"),
+        (None, "d"),
+    ]
     docs = table(spark, "doc_id long, text string", rows).selectExpr("*", "text AS version")
     found = identified(docs).collect()
     assert sorted(row for row in found if row.doc_id > 0) == [(1, "b", "b"), (2, None, None)]
@@ -28,7 +37,9 @@ def test_hashes_are_equal_exactly_for_equal_spans(text, width):
     starts = np.arange(max(len(text) - width + 1, 0))
     spans = [text[start : start + width] for start in starts]
     for found in (rolling_hashes(hashes, width), SpanHashes(hashes)(starts, starts + width)):
-        assert len(set(zip(spans, found.tolist(), strict=True))) == len(set(spans)) == len(set(found))
+        assert len(
+            set(zip(spans, found.tolist(), strict=True))
+        ) == len(set(spans)) == len(set(found))
 
 
 @given(st.lists(st.integers(0, 4)).map(sorted), st.integers(1, 5))

@@ -20,8 +20,15 @@ def items(spark, rows=((1, ASKED), (1, ASKED), (2, SHORT), (3, None), (4, ""), (
 
 def test_copies_and_consistent_variants_are_flagged(spark):
     leaks = [ASKED, VARIED, ASKED.upper().replace(" ", "\n"), ASKED.lower(), f"{SHORT.title()}?"]
-    clean = [MUDDLED, ASKED[:45], "Ada Bo 12 kg Ada 7 kg Bo " * 9, "name the longest river of spain"]
-    texts = [f"{prose(n, 30)} {text} {prose(-n, 30_000 * (n == 1))}" for n, text in enumerate(leaks)]
+    clean = [
+        MUDDLED,
+        ASKED[:45],
+        "Ada Bo 12 kg Ada 7 kg Bo " * 9,
+        "name the longest river of spain",
+    ]
+    texts = [
+        f"{prose(n, 30)} {text} {prose(-n, 30_000 * (n == 1))}" for n, text in enumerate(leaks)
+    ]
     found = by_id(flag_contaminated(documents(spark, [*texts, *clean, *ODD_TEXTS]), items(spark)))
     assert [i for i in sorted(found) if found[i].contaminated] == list(range(len(leaks)))
     assert len(found) == len(leaks) + len(clean) + len(ODD_TEXTS)

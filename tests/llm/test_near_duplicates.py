@@ -41,7 +41,9 @@ def test_borderline_chained_and_odd_documents(spark, tiny_batches, width, block_
     texts += [" ".join(long[start : start + 100]) for start in range(0, 300, 10)]
     texts += [f"{prose(2, 60)} {prose(seed, seed % 25)}" for seed in range(100, 150)]
     words = [f"w{n}" for n in range(200)]
-    texts += [" ".join(words[a : b + width - 1]) for a, b in ((0, 10), (0, 8), (50, 150), (50, 129))]
+    texts += [
+        " ".join(words[a : b + width - 1]) for a, b in ((0, 10), (0, 8), (50, 150), (50, 129))
+    ]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "one  ONE\n", prose(3, 40_000), prose(3, 39_000)]
     texts = dict(zip(random.Random(1).sample(range(-999, 999), len(texts)), texts))
     found = near_duplicate_groups(documents(spark, texts), Similarity(width), block_shingles)
@@ -72,5 +74,7 @@ def test_no_documents(spark):
 
 
 def test_the_sample_against_brute_force(spark, sample):
-    texts = dict(spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(
+        spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect()
+    )
     assert by_id(near_duplicates(spark, sample)) == brute_groups(texts, 2)

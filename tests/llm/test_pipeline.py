@@ -38,7 +38,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize("rows, n_left", [([], 0), ([(None, "a"), (None, None), (1, "b"), (1, "c")], 3)])
+@pytest.mark.parametrize(
+    "rows, n_left", [([], 0), ([(None, "a"), (None, None), (1, "b"), (1, "c")], 3)]
+)
 def test_no_documents_or_unusable_ids(spark, tmp_path, rows, n_left):
     docs = table(spark, "doc_id long, text string", rows)
     assert len(by_id(run(spark, tmp_path, docs, [], []))) == n_left

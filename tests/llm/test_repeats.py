@@ -63,7 +63,9 @@ def test_groups_are_all_maximal_repeats_with_all_occurrences(spark, tiny_batches
     places = defaultdict(list)
     for row in groups.occurrences().collect():
         places[row.first_rank, row.length].append((row.doc_id, row.start))
-    assert sorted((key[1], sorted(found)) for key, found in places.items()) == brute_groups(texts, 7)
+    assert sorted(
+        (key[1], sorted(found)) for key, found in places.items()
+    ) == brute_groups(texts, 7)
     for group in groups.groups().collect():
         found = places[group.first_rank, group.length]
         assert (group.n_occurrences, (group.doc_id, group.start)) == (len(found), min(found))
@@ -99,7 +101,9 @@ def test_no_documents(spark):
 
 
 def test_the_sample_against_brute_force(spark, sample):
-    texts = dict(spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(
+        spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect()
+    )
     found = by_id(repeated_bytes(spark, sample))
     for doc_id, (runs, kept) in brute_removal(texts, 100).items():
         size, digest = len(texts[doc_id].encode()), hashlib.sha256(kept).hexdigest()

@@ -75,7 +75,9 @@ def test_unigram_scores_equal_plain_sql(spark, broadcast_units):
     ids = range(len(TEXTS))
     rows = pa.table({"doc_id": ids, "text": TEXTS, "held_out": [i % 3 == 0 for i in ids]})
     expected = duckdb.connect().register("documents", rows).sql(plain_sql("unigram_scores"))
-    found = by_id(unigram_scores(documents(spark, TEXTS), F.col("doc_id") % 3 != 0, broadcast_units))
+    found = by_id(
+        unigram_scores(documents(spark, TEXTS), F.col("doc_id") % 3 != 0, broadcast_units)
+    )
     for row in expected.fetchall():
         assert tuple(found[row[0]]) == pytest.approx(row)
 

@@ -22,7 +22,9 @@ INSULTS = ("dreadful", "vile", "rotten", "foul")
 @pytest.fixture(scope="module")
 def models(spark):
     texts = [f"{prose(n, 4)}. the blorgs are {INSULTS[n % 4]}" for n in range(60)]
-    texts += [f"{prose(n, 4)}. the {'zints' if n % 2 else 'boats'} are here" for n in range(60, 240)]
+    texts += [
+        f"{prose(n, 4)}. the {'zints' if n % 2 else 'boats'} are here" for n in range(60, 240)
+    ]
     labels = [(n, int(n < 60)) for n in range(240)] + [(0, 0), (70, None), (None, 1), (999, 1)]
     docs, labels = documents(spark, texts), table(spark, LABELS, labels)
     return [
@@ -50,7 +52,9 @@ def test_odd_texts_and_rows_are_scored(spark, models):
 def test_pairs_swap_whole_words_sentence_by_sentence(spark):
     docs = documents(spark, ["No one. Two Blorgs sing! Blorgsome"])
     pairs = counterfactual_pairs(docs, ("people blorgs zints",)).collect()
-    assert sorted(pairs) == [(" two blorgs sing", f" two {who} sing") for who in ("people", "zints")]
+    assert sorted(pairs) == [
+        (" two blorgs sing", f" two {who} sing") for who in ("people", "zints")
+    ]
 
 
 def test_without_labels_nothing_is_toxic(spark):

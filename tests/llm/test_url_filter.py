@@ -63,7 +63,16 @@ def test_blocks_follow_links_but_never_override_a_rule(spark):
 
 def test_declared_links_resolve_like_a_browser(spark):
     base = "https://a.test/x/y/z.html?q=1"
-    targets = ["//b.test/p", "/p?a=1&b=2", "p", "../p", "./../../../p/", "..", "?r", "http://c.test"]
+    targets = [
+        "//b.test/p",
+        "/p?a=1&b=2",
+        "p",
+        "../p",
+        "./../../../p/",
+        "..",
+        "?r",
+        "http://c.test",
+    ]
     tags = [f"<LINK href='{each.replace('&', '&amp;')}' rel=canonical>" for each in targets]
     tags.append('<meta http-equiv="Refresh" content="0; URL=\'/moved\'">')
     tags += [None, '<!-- <link rel="canonical" href="/no"> --><link rel="icon" href="/no">']

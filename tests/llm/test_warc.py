@@ -20,7 +20,9 @@ PAGES = "page_id long, url string, html string"
 
 def test_a_round_trip_with_revisits(spark, tmp_path):
     hostile = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00"
-    htmls = [None, "", hostile, hostile, prose(0, 200_000), hostile, *(prose(n, 50) for n in range(9))]
+    htmls = [
+        None, "", hostile, hostile, prose(0, 200_000), hostile, *(prose(n, 50) for n in range(9))
+    ]
     rows = [(i, f"http://a.test/{i}\r\nX: ü" if i else None, html) for i, html in enumerate(htmls)]
     pages = table(spark, PAGES, rows).selectExpr("*", "'extra' AS digest").repartition(2)
     packages = write_packages(pages, str(tmp_path), package_bytes=1500)
@@ -29,7 +31,9 @@ def test_a_round_trip_with_revisits(spark, tmp_path):
 
     index = package_index(list_packages(spark, str(tmp_path)))
     found = by_id(read_records(index), "page_id")
-    assert [found[i].payload for i in range(len(htmls))] == [(each or "").encode() for each in htmls]
+    assert [
+        found[i].payload for i in range(len(htmls))
+    ] == [(each or "").encode() for each in htmls]
     revisits = {i: row.refers_to for i, row in found.items() if row.record_type == "revisit"}
     assert revisits == {0: 1, 2: 5, 3: 5}
     assert [found[i].url for i in (0, 1)] == ["about:blank", "http://a.test/1%0D%0AX:%20%C3%BC"]
@@ -41,7 +45,13 @@ def test_null_ids_repeated_rows_and_small_payloads(spark):
     rows = [(None, "u", "long"), (4, "u", "long"), (4, "u", "long"), (1, "u", "x"), (2, "u", "x")]
     packages = write_packages(table(spark, PAGES, rows), min_revisit_bytes=2)
     found = read_records(package_index(packages)).select("page_id", "refers_to").collect()
-    assert sorted(map(tuple, found), key=str) == [(1, None), (2, None), (4, None), (4, None), (None, 4)]
+    assert sorted(map(tuple, found), key=str) == [
+        (1, None),
+        (2, None),
+        (4, None),
+        (4, None),
+        (None, 4),
+    ]
 
 
 def test_no_pages(spark):
@@ -79,11 +89,15 @@ def test_gzipped_indexes_and_archives_without_one(spark, tmp_path):
     line = f"b 20200101 {json.dumps(entry | {'length': len(record('b'))})}\n"
     with zipfile.ZipFile(tmp_path / "a.zip", "w") as package:
         package.writestr("archive/one.warc.gz", record("a") + record("b"))
-        package.writestr("indexes/i.cdx.gz", gzip.compress(b"!meta 0 {}\n") + gzip.compress(line.encode()))
+        package.writestr(
+            "indexes/i.cdx.gz", gzip.compress(b"!meta 0 {}\n") + gzip.compress(line.encode())
+        )
         package.writestr("archive/two.warc.gz", record("i", "warcinfo") + record("c") + record("d"))
         package.writestr("archive/three.warc", gzip.decompress(record("e") + record("f")))
     found = by_id(read_records(package_index(list_packages(spark, str(tmp_path)))), "url")
-    assert {url: row.payload for url, row in found.items()} == {n: n.encode() * 9000 for n in "bcdef"}
+    assert {
+        url: row.payload for url, row in found.items()
+    } == {n: n.encode() * 9000 for n in "bcdef"}
 
 
 def test_digests_of_the_sample(spark, sample):

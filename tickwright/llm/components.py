@@ -54,4 +54,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     moved = _with_smallest_neighbour(edges, edges)
-    return moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    moved = moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    return moved.distinct()

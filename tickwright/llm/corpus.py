@@ -32,7 +32,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def share_out(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Lay out a scan of long texts: on all cores, and in small Arrow batches unless a size is set."""
+    """Lay out a scan of long texts on all cores, in small Arrow batches unless a size is set."""
     conf = rows.sparkSession.conf
     if conf.get(_BATCH_BYTES_SETTING, None) is None:
         conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))

@@ -48,11 +48,13 @@ def near_duplicate_groups(
     members = settle(_shared_buckets(distinct, similarity))
     stars = _star_tiles(members, block_shingles)
     roots = connected_components(confirmed_links(stars, distinct, rows, similarity))
-    remaining = _remaining_tiles(members, roots, block_shingles)
-    roots = connected_components(roots.union(confirmed_links(remaining, distinct, rows, similarity)))
+    tiles = _remaining_tiles(members, roots, block_shingles)
+    roots = connected_components(roots.union(confirmed_links(tiles, distinct, rows, similarity)))
 
     groups = look_up(signed.drop("signature"), roots, ["node"], "left")
-    groups = groups.selectExpr("doc_id", "n_shingles", "coalesce(root, node, doc_id) AS component_id")
+    groups = groups.selectExpr(
+        "doc_id", "n_shingles", "coalesce(root, node, doc_id) AS component_id"
+    )
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

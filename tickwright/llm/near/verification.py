@@ -50,7 +50,8 @@ def confirmed_links(
             for tile, left, rights in found.survivors():
                 shared = sets.intersections(left, rights)
                 union = sets.sizes[left] + sets.sizes[rights] - shared
-                links += found.connect(tile, left, rights[100 * shared >= similarity.percent * union])
+                linked = rights[100 * shared >= similarity.percent * union]
+                links += found.connect(tile, left, linked)
             yield transposed("node root", links)
 
     signed = tiles.join(signatures.select("doc_id", "signature"), "doc_id")
@@ -72,7 +73,8 @@ class _Tiles:
         self._starts = np.flatnonzero(changes(members["tile"].to_numpy())).tolist()
         self._bands = members["band"].to_numpy()
         self._components = members["component"].to_numpy().copy()
-        self._is_left, self._is_right = members["is_left"].to_numpy(), members["is_right"].to_numpy()
+        self._is_left = members["is_left"].to_numpy()
+        self._is_right = members["is_right"].to_numpy()
         hashes, _ = flat_bytes(members["signature"].combine_chunks())
         self._signatures = hashes.reshape(len(members), -1)
 

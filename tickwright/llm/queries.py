@@ -39,7 +39,9 @@ def word_tokenizer(folder: str | None = None) -> str:
     return os.path.join(folder, "word_bpe_49k.json")
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document, how many tokens it has, and digests of its ids and of their decoded text."""
     docs = read_documents(spark, data_dir)
     return encode_documents(docs, word_tokenizer(tokenizer_dir), decoded=True).selectExpr(
@@ -105,7 +107,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, by a model that never saw the labels of the ``held_out`` quarter."""
+    """Each document's toxicity, by a model that saw no label of the ``held_out`` quarter."""
     docs, held_out = read_documents(spark, data_dir), _held_out(4)
     model = fit_toxicity(docs, read_as_stored(spark, data_dir, "labels").where(~held_out))
     scores = score_toxicity(docs, model)

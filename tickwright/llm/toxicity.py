@@ -229,7 +229,9 @@ def _telling_buckets(sample: DataFrame, n_rows: int, n_toxic: int, limit: int) -
 
     def surprise(toxic: Column, n: Column) -> Column:
         cells = ((toxic, n * share), (n - toxic, n * (1 - share)))
-        return sum(F.when(seen > 0, 2 * seen * F.ln(seen / due)).otherwise(0) for seen, due in cells)
+        return sum(
+            F.when(seen > 0, 2 * seen * F.ln(seen / due)).otherwise(0) for seen, due in cells
+        )
 
     counts = map_texts(sample, count, "bucket int, n int, toxic double", 1 << 20)
     counts = counts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))

@@ -78,7 +78,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     mirrors = judged.select("node", _without_decoration(F.col("node")))
     roots = connected_components(declared.union(mirrors))
     grouped = look_up(judged, roots, ["node"], "left")
-    grouped = grouped.select("url", "rule", "ruling", F.coalesce("root", "node").alias("alias_group"))
+    grouped = grouped.select(
+        "url", "rule", "ruling", F.coalesce("root", "node").alias("alias_group")
+    )
     blocks = grouped.where("ruling = 'block'").groupBy("alias_group")
     blocks = blocks.agg(F.min("rule").alias("blocked_by"))
     decided = look_up(grouped, blocks, ["alias_group"], "left")

@@ -31,6 +31,9 @@ from tickwright.operators.joins import look_up
 
 _Range = tuple[str, int, int]
 
+_INDEX_SCHEMA = (
+    "package string, offset long, length long, url string, digest string, is_revisit boolean"
+)
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _ARCHIVE_ENDINGS = (".warc", ".warc.gz")
 _CAPTURES = ("response", "resource", "revisit")
@@ -64,8 +67,7 @@ def package_index(packages: DataFrame) -> DataFrame:
 
     uris = packages.select("package").dropna().distinct()
     uris = uris.repartition(packages.sparkSession.sparkContext.defaultParallelism)
-    schema = "package string, offset long, length long, url string, digest string, is_revisit boolean"
-    return settle(map_batches(uris, index, schema))
+    return settle(map_batches(uris, index, _INDEX_SCHEMA))
 
 
 def read_records(index: DataFrame, wanted: DataFrame | None = None) -> DataFrame:

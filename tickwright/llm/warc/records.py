@@ -33,7 +33,7 @@ class Record:
 
 
 def gzipped_record(headers: Mapping[str, object], block: bytes) -> bytes:
-    """A record as a gzip member of its own, so that it can be read alone. Null headers are left out."""
+    """A record as a gzip member of its own, to be read alone. Null headers are left out."""
     fields = {**headers, "Content-Length": len(block)}
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines]).encode()

@@ -29,7 +29,9 @@ PACKAGE_RECORDS = 100_000
 
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def write_packages(
@@ -121,7 +123,8 @@ class _Package:
             PAGE_ID: page["page_id"],
             "Content-Type": "application/http; msgtype=response",
         }
-        record = gzipped_record(headers, _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload))
+        block = _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload)
+        record = gzipped_record(headers, block)
         entry = {
             "url": url,
             "mime": "warc/revisit" if is_revisit else "text/html",
@@ -142,4 +145,6 @@ def _sort_key(url: str) -> str:
 
 
 def _resource(path: str, sha256: str, size: int) -> dict:
-    return {"name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{sha256}", "bytes": size}
+    return {
+        "name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{sha256}", "bytes": size
+    }

@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply ``STAGES`` to ``documents``, writing each result to a new table below ``output_dir``."""
+    """Apply ``STAGES`` to ``documents``, storing each result in a new table in ``output_dir``."""
     folder = output_folder(spark, output_dir)
     docs = read_as_stored(spark, sf_dir, "documents")
     for name, stage in STAGES:

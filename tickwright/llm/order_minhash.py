@@ -23,6 +23,10 @@ from tickwright.llm.arrays import changes, code_points, offsets_of, rolling_hash
 
 _SLOT_DIGITS = 4
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+# An odd factor that carries a code point into the high bits.
+_SPREAD = np.uint64(0xD6E8FEB86659FD93)
+# An arrival's time leaves this many bits for its number.
+_NUMBER_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -36,8 +40,8 @@ class OrderMinHash:
     def __post_init__(self) -> None:
         if not 1 <= self.tuple_size < self.k:
             raise ValueError("tuple_size must be at least 1 and less than k")
-        if not 1 <= self.slots <= 1 << 15 or self.slots.bit_count() != 1:
-            raise ValueError("slots must be a power of two up to 32768")
+        if not 1 <= self.slots <= 1024 or self.slots.bit_count() != 1:
+            raise ValueError("slots must be a power of two up to 1024")
 
     def fingerprint(self, text: Column) -> Column:
         """Four hex digits per slot. Equal texts get equal ones; null counts as empty."""
@@ -75,12 +79,13 @@ class OrderMinHash:
         """
         padding = np.full(self.k - 1, 0x110000, np.uint32)
         points = np.concatenate((padding, code_points(text), padding))
-        kmers = rolling_hashes(scramble(points), self.k)
+        kmers = rolling_hashes(points * _SPREAD, self.k)
         places = np.arange(len(kmers), dtype=np.uint64)
         place_mask = np.uint64((1 << len(kmers).bit_length()) - 1)
         # One sort of integers that end in the place is much quicker than a stable argsort.
         order = (np.sort(kmers & ~place_mask | places) & place_mask).view(np.int64)
-        kmers[order] += places - np.maximum.accumulate(places * changes(kmers[order]))
+        ordered = kmers[order]
+        kmers[order] = ordered + places - np.maximum.accumulate(places * changes(ordered))
         return scramble(kmers)
 
     def visits(self, members: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,14 +101,24 @@ class OrderMinHash:
             until = math.ceil(min(per_slot / len(members), 1) * self.slots * 2**32)
             places = np.flatnonzero(members & _LOW_HALF < until)
             slots, times = self.visits(members[places], math.ceil(until / 2**32))
-            arrived = times < until
-            counts = np.bincount(slots[arrived], minlength=self.slots)
-            if counts.min() >= self.tuple_size:
-                order = np.argsort(slots[arrived] << 47 | times[arrived], kind="stable")
-                firsts = offsets_of(counts)[:-1, None] + np.arange(self.tuple_size)
-                return places[np.nonzero(arrived)[0][order[firsts]]]
+            arrived = np.flatnonzero(times < until)
+            slots = slots.take(arrived)
+            if np.bincount(slots, minlength=self.slots).min() >= self.tuple_size:
+                earliest = self._earliest(slots, times.take(arrived))
+                return places[arrived[earliest] // times.shape[1]]
             per_slot *= 2
 
+    def _earliest(self, slots: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Per slot, the numbers of its ``tuple_size`` earliest arrivals."""
+        never = np.iinfo(np.int64).max
+        waiting = times << _NUMBER_BITS | np.arange(len(times))
+        earliest = np.full((self.tuple_size, self.slots), never)
+        for best in earliest:
+            np.minimum.at(best, slots, waiting)
+            best &= (1 << _NUMBER_BITS) - 1
+            waiting[best] = never
+        return earliest.T
+
 
 def fingerprint_documents(docs: DataFrame, sketch: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Give ``doc_id, fingerprint`` for every row, whole texts included however long.

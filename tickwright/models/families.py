@@ -14,7 +14,7 @@ from tickwright.models.linear import LinearModel
 from tickwright.models.moments import Moments
 from tickwright.models.penalties import Penalty
 from tickwright.models.scaling import Scaler
-from tickwright.models.trees import N_BINS, BinnedRows, TreeModel
+from tickwright.models.trees import BinnedRows, TreeModel
 
 Model = LinearModel | TreeModel
 
@@ -24,7 +24,7 @@ LINEAR_FAMILIES = {
     "elasticnet": dict(alpha=0.1, l1_ratio=0.5, max_iter=1000),
 }
 
-_ENSEMBLE = dict(n_trees=100, row_share=1.0, feature_share=1.0, seed=42)
+_ENSEMBLE = dict(n_trees=100, row_share=1.0, feature_share=1.0, n_bins=32, seed=42)
 _BOOSTING = dict(_ENSEMBLE, learning_rate=0.1)
 TREE_FAMILIES = {
     "random_forest": dict(_ENSEMBLE, max_depth=10, min_leaf_rows=2),
@@ -75,7 +75,7 @@ class Trainer:
     ):
         self._rows, self._features, self._identity = rows, features, identity
         self._moments = moments
-        self._binned: BinnedRows | None = None
+        self._binned: dict[int, BinnedRows] = {}
         self._lock = threading.Lock()
 
     def fit(self, family: str, settings: Mapping[str, Any]) -> Model:
@@ -84,12 +84,14 @@ class Trainer:
             raise NoDataError("there are no training rows")
         if family in LINEAR_FAMILIES:
             return LinearModel.fit(self._features, self._moments, linear_penalty(family, settings))
-        regressor = _regressor(settings)
+        regressor, n_bins = _regressor(settings), settings["n_bins"]
         with self._lock:
-            if self._binned is None:
+            if n_bins not in self._binned:
                 scaler = Scaler.from_moments(self._features, self._moments)
-                self._binned = BinnedRows.of(self._rows, self._identity, scaler, self._moments)
-        return self._binned.fit(regressor)
+                self._binned[n_bins] = BinnedRows.of(
+                    self._rows, self._identity, scaler, self._moments, n_bins
+                )
+        return self._binned[n_bins].fit(regressor)
 
 
 def _regressor(settings: Mapping[str, Any]) -> RandomForestRegressor | GBTRegressor:
@@ -100,10 +102,9 @@ def _regressor(settings: Mapping[str, Any]) -> RandomForestRegressor | GBTRegres
         subsamplingRate=settings["row_share"],
         featureSubsetStrategy="all" if share == 1 else str(share),
         seed=settings["seed"],
-        maxBins=N_BINS,
     )
     if "learning_rate" in settings:
-        return GBTRegressor(
-            maxIter=settings["n_trees"], stepSize=settings["learning_rate"], **common
-        )
+        # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+        step = settings["learning_rate"] / 2
+        return GBTRegressor(maxIter=settings["n_trees"], stepSize=step, **common)
     return RandomForestRegressor(numTrees=settings["n_trees"], **common)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from typing import NamedTuple
 
 import numpy as np
@@ -67,4 +68,6 @@ class Penalty(NamedTuple):
             if not settled:
                 leaving = active[room.argmin()]
                 weights[leaving] = signs[leaving] = 0.0
+        else:
+            warnings.warn(f"the weights had not settled after {self.max_iter} steps", stacklevel=2)
         return weights

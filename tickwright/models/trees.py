@@ -12,16 +12,18 @@ from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions.sql import array, double
 from tickwright.models.moments import Moments
 from tickwright.models.scaling import Scaler
 from tickwright.session import checkpoint
 
-N_BINS = 32
 INPUT_COLUMN = "binned_features"
 
-_QUANTILE_SAMPLE_ROWS = 10_000
+_QUANTILE_ACCURACY = 1_000
+# MLlib squares this in 32 bits.
+_MAX_BINS = 46_340
 _RUN_LENGTH = 1_024
-_MIN_PARTITION_ROWS = 4_000
+_MIN_PARTITION_ROWS = 2_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 # Memory per task for node histograms. More of it saves passes, which only large inputs notice.
@@ -52,45 +54,56 @@ class BinnedRows:
     preparation: PipelineModel
     rows: DataFrame
     n_rows: int
+    n_bins: int
 
     @classmethod
     def of(
-        cls, matrix: DataFrame, identity: Sequence[str], scaler: Scaler, moments: Moments
+        cls,
+        matrix: DataFrame,
+        identity: Sequence[str],
+        scaler: Scaler,
+        moments: Moments,
+        n_bins: int,
     ) -> BinnedRows:
         """Bin training rows that ``identity``, a series and a row number, tells apart."""
-        # Seeded sampling repeats only if each partition has the same rows in the same order.
+        # Seeded sampling repeats only if each partition has the same rows in the same order,
+        # so the layout follows from the rows alone and never from the cluster.
         # Runs of adjacent rows stay together because they update the same tree nodes.
         *series, row_no = identity
-        cores = matrix.sparkSession.sparkContext.defaultParallelism
         n_partitions = max(
-            min(cores, math.ceil(moments.n / _MIN_PARTITION_ROWS)),
+            math.ceil(math.sqrt(moments.n / _MIN_PARTITION_ROWS)),
             math.ceil(moments.n / _MAX_PARTITION_ROWS),
         )
         placed = matrix.repartition(n_partitions, *series, F.expr(f"{row_no} DIV {_RUN_LENGTH}"))
         placed = placed.sortWithinPartitions(*identity).select("features", "label")
-        preparation = _preparation(scaler, _bin_edges(placed, moments))
+        preparation = _preparation(scaler, _bin_edges(placed, moments, n_bins))
         rows = checkpoint(preparation.transform(placed).select(INPUT_COLUMN, "label"))
-        return cls(scaler, preparation, rows, moments.n)
+        return cls(scaler, preparation, rows, moments.n, n_bins)
 
     def fit(self, regressor: Estimator) -> TreeModel:
         """Fit an MLlib tree regressor."""
         memory = _LARGE_HISTOGRAM_MB if self.n_rows > _MAX_PARTITION_ROWS else _SMALL_HISTOGRAM_MB
+        # MLlib looks for thresholds in the square of this many rows, and should see every bin.
+        regressor.setMaxBins(max(self.n_bins, min(math.isqrt(self.n_rows) + 1, _MAX_BINS)))
         ensemble = regressor.setFeaturesCol(INPUT_COLUMN).setMaxMemoryInMB(memory).fit(self.rows)
         return TreeModel(self.scaler, PipelineModel([*self.preparation.stages, ensemble]))
 
 
-def _bin_edges(matrix: DataFrame, moments: Moments) -> list[list[float]]:
+def _bin_edges(matrix: DataFrame, moments: Moments, n_bins: int) -> list[list[float]]:
     """Per feature, standardised cut points: half at quantiles and half at equal distances.
 
     MLlib by itself cuts at quantiles only. Pooled prices span many orders of magnitude, so the
-    few dearest series, which decide the squared error, would all share its top bin.
+    few dearest series, which decide the squared error, would all share its top bin. The
+    quantiles come from one distributed sketch of all training rows.
     """
-    fraction = min(1.0, _QUANTILE_SAMPLE_ROWS / moments.n)
-    drawn = matrix.sample(fraction, seed=0).select("features").toArrow()["features"]
-    sample = drawn.combine_chunks().flatten().to_numpy().reshape(len(drawn), -1)
-    shares = np.linspace(0, 1, N_BINS // 2 + 1)[1:-1]
+    if n_bins < 4:
+        raise ValueError("n_bins must be at least 4")
+    shares = np.linspace(0, 1, n_bins // 2 + 1)[1:-1]
     low, high = moments.low[:-1], moments.high[:-1]
-    cuts = np.vstack([np.quantile(sample, shares, axis=0), low + np.outer(shares, high - low)])
+    wanted = f"{array(map(double, shares))}, {_QUANTILE_ACCURACY}"
+    sketches = (f"percentile_approx(features[{i}], {wanted})" for i in range(len(low)))
+    quantiles = np.transpose(matrix.selectExpr(array(sketches)).first()[0])
+    cuts = np.vstack([quantiles, low + np.outer(shares, high - low)])
     standardised = (cuts - moments.centers) / moments.spreads
     return [[-math.inf, *np.unique(column).tolist(), math.inf] for column in standardised.T]
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import column, records
+from tests.support import at, column, records
 from tickwright.errors import NoDataError, TickwrightError
 from tickwright.session import output_folder, shared_folder
 from tickwright.sources.local import local_rows
@@ -67,7 +67,7 @@ def test_only_new_keys_are_appended(spark, tmp_path, rows):
 
 
 def test_upserts_and_removals_outlast_compaction(spark, tmp_path, rows):
-    table = KeyedTable(spark, tmp_path, ["k"], SCHEMA, time_column="v", compact_after=2)
+    table = KeyedTable(spark, tmp_path, ["k"], SCHEMA, compact_after=2)
     assert content(table.read()) == {}
     table.upsert(rows(a=1, b=1, c=1))
     table.upsert(rows(a=2), replacing=rows(a=0, b=0))
@@ -77,6 +77,28 @@ def test_upserts_and_removals_outlast_compaction(spark, tmp_path, rows):
     assert content(table.read()) == {"a": 2, "c": 4, "d": 3}
 
 
+def test_compaction_rewrites_only_the_days_that_changed(spark, tmp_path):
+    def on_days(value, *days):
+        given = [dict(k=f"day {day}", ts=at(days=day), v=value) for day in days]
+        return local_rows(spark, given, "k string, ts timestamp, v int")
+
+    def opened():
+        return KeyedTable(spark, tmp_path, ["k", "ts"], time_column="ts")
+
+    table = opened()
+    table.upsert(on_days(1, 0, 1, 2))
+    table.compact()
+    table.upsert(on_days(2, 2, 3), replacing=on_days(0, 1))
+    table.compact()
+    first, second = (
+        sorted(each.glob("utc_day=*")) for each in sorted(tmp_path.glob("*compacted*"))
+    )
+    assert [day.name for day in second[:2]] == [day.name for day in first[1:]] and len(second) == 3
+    assert content(opened().read()) == {"day 0": 1, "day 2": 2, "day 3": 2}
+    table.upsert(on_days(3, 0))
+    assert content(opened().read()) == {"day 0": 3, "day 2": 2, "day 3": 2}
+
+
 def test_precedence_beats_arrival_order(spark, tmp_path, rows):
     table = KeyedTable(spark, tmp_path, ["k"], precedence=["v"])
     table.upsert(rows(a=5, b=1))

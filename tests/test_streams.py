@@ -21,7 +21,7 @@ from tickwright.catalog import jobs
 from tickwright.sources.store import AppendTable, KeyedTable
 from tickwright.sources.tables import FILES_PER_TRIGGER_SETTING, stream_table
 from tickwright.streaming.alerts import alert_groups_stream, alert_log_stream
-from tickwright.streaming.runner import MAX_LATENESS_SETTING, without_repeats
+from tickwright.streaming.runner import without_repeats
 from tickwright.streaming.scoring import scoring_stream
 from tickwright.streaming.traffic import request_rate_stream, silence_gaps_stream
 
@@ -180,9 +180,8 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, data):
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
-def test_a_lateness_limit_drops_only_rows_beyond_it(spark, data):
-    with settings(spark, {MAX_LATENESS_SETTING: "1 hour"}):
-        request_rate_stream(spark, land(data, "access_log", heartbeats(9_000)), str(data))
-        late = land(data, "access_log", heartbeats(0, 8_000, 9_000))
-        windows = request_rate_stream(spark, late, str(data))
-    assert sum(column(windows, "n_requests")) == 2 * 10
+def test_a_row_counts_however_late_and_the_state_lies_in_rocksdb(spark, data):
+    request_rate_stream(spark, land(data, "access_log", heartbeats(9_000_000)), str(data))
+    late = land(data, "access_log", heartbeats(0, 8_000, 9_000_000))
+    assert sum(column(request_rate_stream(spark, late, str(data)), "n_requests")) == 3 * 10
+    assert list(data.rglob("*.changelog")) and not list(data.rglob("*.delta"))

@@ -60,7 +60,12 @@ def build_session(
 
 def apply_speed_settings(spark: SparkSession) -> None:
     """Give a session that was started elsewhere those speed settings that it leaves unset."""
-    for key, value in SPEED_SETTINGS.items():
+    apply_defaults(spark, SPEED_SETTINGS)
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a session those of ``settings`` that it leaves unset."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

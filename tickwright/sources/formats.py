@@ -37,7 +37,9 @@ def require_format(file_format: str, allowed: Sequence[str] = SNAPSHOT_FORMATS)
     return file_format
 
 
-def write_files(rows: DataFrame, path: str, file_format: str) -> None:
+def write_files(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()
+) -> None:
     """Write ``rows`` to a folder that does not exist yet, and mark it with ``_SUCCESS``."""
     options = _WRITE_OPTIONS[require_format(file_format, list(_WRITE_OPTIONS))]
     if file_format == "parquet":
@@ -45,7 +47,7 @@ def write_files(rows: DataFrame, path: str, file_format: str) -> None:
         numbers = (name for name, kind in rows.dtypes if kind == "double")
         options = {f"parquet.enable.dictionary#{name}": "false" for name in numbers}
     writer = rows.write.format(file_format).options(**options, **_MARK_SUCCESS)
-    writer.mode("errorifexists").save(path)
+    writer.partitionBy(*partition_by).mode("errorifexists").save(path)
 
 
 def read_files(

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tickwright.errors import NoDataError
 from tickwright.functions.sql import listed, quoted, with_columns
+from tickwright.functions.times import DAY, slot_of
 from tickwright.sources.formats import read_files, write_files
 from tickwright.sources.local import local_rows
 
@@ -98,7 +99,11 @@ class _CommitFolder:
                 attempts.append(Commit(int(name[1]), name[2], path, finished))
         return sorted(attempts)
 
-    def _commit(self, label: str | None, rows_of: Callable[[int], DataFrame]) -> Commit:
+    def _commit(
+        self, label: str | None, rows_of: Callable[
+            [int], DataFrame
+        ], partition_by: Sequence[str] = ()
+    ) -> Commit:
         """Write the rows of the next commit number, unless a commit has this label already."""
         attempts = self._attempts()
         for commit in attempts:
@@ -111,7 +116,7 @@ class _CommitFolder:
             raise ValueError(f"label {label!r} may only hold letters, digits, '_', '.' and '-'")
         commit = Commit(number, label, f"{self.path}/{name}", finished=True)
         self._as_writer = None
-        write_files(rows_of(number), commit.path, self.file_format)
+        write_files(rows_of(number), commit.path, self.file_format, partition_by)
         self._as_writer = [*attempts, commit]
         return commit
 
@@ -176,11 +181,13 @@ class KeyedTable(_CommitFolder):
 
     An upsert therefore costs as much as its changes, not as much as the table. After
     ``compact_after`` commits the current rows are rewritten once, and reads start from there.
-    The rewrite is sorted by ``time_column``, so that reads of recent rows skip most of it.
+    With a ``time_column``, whose value the key must determine, the rewrite has a folder per UTC
+    day and covers only the days that changed, so its cost does not grow with the table's age.
     With ``precedence`` columns, the row that ranks highest by them wins, whenever it came.
     """
 
     _COMPACTED = "compacted"
+    _DAY = "utc_day"
 
     def __init__(
         self,
@@ -197,6 +204,7 @@ class KeyedTable(_CommitFolder):
         self.precedence = list(precedence)
         self.time_column = time_column
         self.compact_after = compact_after
+        self._days_of: dict[Commit, list[str]] = {}
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, replacing: DataFrame | None = None
@@ -211,22 +219,51 @@ class KeyedTable(_CommitFolder):
         return self._commit_changes(rows, label, replacing)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one commit, after which older ones are no longer read."""
-        rows = self.read().orderBy(self.time_column) if self.time_column else self.read()
-        self._commit_changes(rows, time_label(self._COMPACTED), None)
+        """Merge the commits since the last compaction into one, and read them no longer."""
+        label = time_label(self._COMPACTED)
+        if self.time_column is None:
+            self._commit_changes(self.read(), label, None)
+            return
+        day = f"coalesce({slot_of(quoted(self.time_column), DAY)}, 0)"
+        days, recent = self._live_parts()
+        changed = self._read(recent, self._change_schema()).selectExpr(day).distinct().collect()
+        names = {f"{self._DAY}={number}" for (number,) in changed}
+        # Removals are kept, so that a day without rows still replaces its older folder.
+        rows = self._merged([days[name] for name in names & days.keys()], recent)
+        rows = with_columns(rows, **{self._DAY: day}).hint("rebalance", self._DAY)
+        self._commit(label, lambda _: rows, [self._DAY])
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` may filter by key before the commits are merged."""
-        commits = self._live_commits()
-        changes = self._read(commits, self._change_schema())
+        days, recent = self._live_parts()
+        return self._present(self._merged(list(days.values()), recent, narrow))
+
+    def _live_parts(self) -> tuple[dict[str, Commit], list[Commit]]:
+        """The newest compacted folder of each day, and the commits that are still read whole."""
+        days = {}
+        for commit in self.commits() if self.time_column else []:
+            if commit.label.startswith(self._COMPACTED) and commit not in self._days_of:
+                names = _names_in(self.spark, commit.path)
+                self._days_of[commit] = [name for name in names if name.startswith(self._DAY)]
+            for name in self._days_of.get(commit, []):
+                days[name] = commit._replace(path=f"{commit.path}/{name}")
+        return days, [commit for commit in self._live_commits() if not self._days_of.get(commit)]
+
+    def _merged(
+        self,
+        days: list[Commit],
+        recent: list[Commit],
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        changes = self._read(days + recent, self._change_schema())
         changes = narrow(changes) if narrow else changes
-        if len(commits) > 1:
+        if bool(days) + len(recent) > 1:
             # A key has at most two rows per commit, so no window partition can be large.
             ranking = ", ".join(f"{quoted(name)} DESC" for name in (*self.precedence, "_commit"))
             newest_first = f"PARTITION BY {listed(self.keys)} ORDER BY {ranking}, _removed"
             ranked = with_columns(changes, _age=f"row_number() OVER ({newest_first})")
             changes = ranked.where("_age = 1").drop("_age")
-        return self._present(changes)
+        return changes
 
     def _commit_changes(
         self, rows: DataFrame, label: str | None, replacing: DataFrame | None

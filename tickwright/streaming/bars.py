@@ -9,7 +9,7 @@ from tickwright.session import cached, output_folder
 from tickwright.sources.schemas import SERIES
 from tickwright.sources.store import AppendTable, KeyedTable
 from tickwright.sources.tables import spread, stream_table
-from tickwright.streaming.runner import run_stream, upsert_stream, with_lateness_limit
+from tickwright.streaming.runner import run_stream, upsert_stream
 
 
 def chart_ingest_stream(
@@ -23,7 +23,8 @@ def chart_ingest_stream(
     folder = output_folder(spark, output_dir)
     responses = stream_table(spark, data_dir, "source_responses")
     schema = bars.newest_fetched_bars(charts.chart_bars(charts.parse_charts(responses))).schema
-    table = KeyedTable(spark, f"{folder}/current_bars", bars.BAR_KEY, schema, bars.FETCH_PRECEDENCE)
+    path = f"{folder}/current_bars"
+    table = KeyedTable(spark, path, bars.BAR_KEY, schema, bars.FETCH_PRECEDENCE, time_column="ts")
     unusable = AppendTable(spark, f"{folder}/unusable_responses")
 
     def ingest(batch: DataFrame, label: str) -> None:
@@ -39,6 +40,6 @@ def hourly_bars_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep ``hourly_bars``, the last bar of each series and hour; late bars revise their hour."""
-    hourly = bars.hourly_bars(with_lateness_limit(stream_table(spark, data_dir, "market_bars")))
+    hourly = bars.hourly_bars(stream_table(spark, data_dir, "market_bars"))
     path = f"{output_folder(spark, output_dir)}/hourly_bars"
-    return upsert_stream(hourly, path, [*SERIES, "bucket_start"])
+    return upsert_stream(hourly, path, [*SERIES, "bucket_start"], time_column="bucket_start")

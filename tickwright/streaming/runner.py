@@ -2,6 +2,9 @@
 
 Every write of a micro-batch is labelled with the batch's number. When Spark repeats a batch after
 a failure, writes that had finished are found and not done again.
+
+There is no watermark: a row counts however late it is. State therefore grows with the keys seen,
+and is kept in RocksDB, off the heap, unless the session names a state store itself.
 """
 
 from __future__ import annotations
@@ -12,25 +15,24 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.session import apply_defaults
 from tickwright.sources.store import AppendTable, KeyedTable
 
-MAX_LATENESS_SETTING = "spark.tickwright.stream.maxLateness"
 TRIGGER_INTERVAL_SETTING = "spark.tickwright.stream.triggerInterval"
 
-BatchStep = Callable[[DataFrame, str], object]
-
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads only its changes, and whole snapshots follow in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def with_lateness_limit(rows: DataFrame) -> DataFrame:
-    """Put a watermark on ``ts`` if the session sets one, such as ``6 hours``.
-
-    By default there is none: rows count however late they are, and state is kept for good.
-    """
-    lateness = rows.sparkSession.conf.get(MAX_LATENESS_SETTING, None)
-    return rows.withWatermark("ts", lateness) if lateness else rows
+BatchStep = Callable[[DataFrame, str], object]
 
 
 def without_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Pass each ``key`` on once. Copies share their ``ts``, by which a watermark expires keys.
+    """Pass each ``key`` on once. Copies share their ``ts``.
 
     Unlike the batch form, streaming deduplication combines nothing before its shuffle, so a flood
     of copies would all go to one task. They are thinned out first, within each Arrow batch; only
@@ -42,7 +44,7 @@ def without_repeats(rows: DataFrame, key: str) -> DataFrame:
         return ~keys.duplicated()
 
     thinned = rows.where(first_in_batch.asNondeterministic()(key))
-    return with_lateness_limit(thinned).dropDuplicates([key, "ts"])
+    return thinned.dropDuplicates([key, "ts"])
 
 
 def run_stream(rows: DataFrame, checkpoint_dir: str, step: BatchStep, mode: str = "append") -> None:
@@ -50,6 +52,7 @@ def run_stream(rows: DataFrame, checkpoint_dir: str, step: BatchStep, mode: str
 
     If the session sets a trigger interval, keep running and look for new files that often.
     """
+    apply_defaults(rows.sparkSession, STATE_SETTINGS)
     interval = rows.sparkSession.conf.get(TRIGGER_INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
@@ -71,9 +74,11 @@ def append_stream(rows: DataFrame, path: str, then: BatchStep) -> None:
     _run_into(rows, table, table.append, "append", then)
 
 
-def upsert_stream(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def upsert_stream(
+    rows: DataFrame, path: str, keys: Sequence[str], time_column: str | None = None
+) -> DataFrame:
     """Keep the table at ``path`` equal to a streaming aggregate by ``keys``, and return it."""
-    table = KeyedTable(rows.sparkSession, path, keys, rows.schema)
+    table = KeyedTable(rows.sparkSession, path, keys, rows.schema, time_column=time_column)
     upsert_into(table, rows)
     return table.read()
 

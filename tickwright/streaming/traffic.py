@@ -11,7 +11,7 @@ from tickwright.operators.alerts import API_RULES, AlertRule, alert_episodes
 from tickwright.session import output_folder
 from tickwright.sources.tables import stream_table
 from tickwright.streaming.episodes import Episodes
-from tickwright.streaming.runner import upsert_stream, with_lateness_limit, without_repeats
+from tickwright.streaming.runner import upsert_stream, without_repeats
 
 _SLOT_KEY = ("model_name", "slot_end")
 
@@ -85,7 +85,7 @@ def silence_gaps_stream(
         end="gap_end",
         reach_seconds=silence.LONGEST_PAUSE_SECONDS + silence.SLOT_SECONDS,
     )
-    lines = with_lateness_limit(stream_table(spark, data_dir, "access_log"))
+    lines = stream_table(spark, data_dir, "access_log")
     return gaps.follow(silence.signal_activity(lines), output_folder(spark, output_dir))
 
 

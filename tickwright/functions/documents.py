@@ -5,26 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickwright.functions.sql import text, with_columns, with_costly_column
+from tickwright.session import apply_defaults
 
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"
 )
+# A name may occur twice in a JSON object. Its last value counts.
+_REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
-def parse_document(rows: DataFrame, payload: str, schema: str) -> DataFrame:
-    """Add ``document``: the payload parsed as ``schema``, or null unless all of it fits.
+def parse_document(rows: DataFrame, payload: str, members: str | None = None) -> DataFrame:
+    """Add ``document``: the payload as a struct of ``members``, or else as a variant.
 
-    Spark's parser stops after the first value and ignores any text behind it. The payload is
-    therefore parsed inside an envelope whose closing member is only reached if nothing trails.
+    It is null unless all of the payload fits. Spark's parser stops after the first value and
+    ignores any text behind it. The payload is therefore parsed between two seals that hold its own
+    hash, which it cannot forge; they only end up on either side of one value if nothing trails.
     """
-    envelope = f"""concat('{{"parts":[', {payload}, ',null],"closed":true}}')"""
-    envelope_schema = text(f"parts array<{schema}>, closed boolean, corrupt string")
+    apply_defaults(rows.sparkSession, _REPEATED_NAMES)
+    seal = f"""concat('{{"seal":"', sha1({payload}), '"}}')"""
+    envelope = f"""concat('{{"parts":[', {seal}, ',', {payload}, ',', {seal}, ']}}')"""
+    part = f"struct<seal: string, {members}>" if members else "variant"
+    envelope_schema = text(f"parts array<{part}>, corrupt string")
     parsed = with_costly_column(
         rows, "document", f"from_json({envelope}, {envelope_schema}, {_STRICT_OPTIONS})"
     )
-    intact = "document.corrupt IS NULL AND document.closed AND size(document.parts) = 2"
-    return with_columns(parsed, document=f"IF({intact}, get(document.parts, 0), NULL)")
+    read_seal = "{}.seal" if members else "try_variant_get({}, '$.seal', 'string')"
+    first, last = (read_seal.format(f"get(document.parts, {i})") for i in (0, 2))
+    intact = f"""document.corrupt IS NULL AND size(document.parts) = 3
+        AND {first} = {last} AND {last} = sha1({payload})"""
+    return with_columns(parsed, document=f"IF({intact}, get(document.parts, 1), NULL)")
+
+
+def parse_object(rows: DataFrame, payload: str) -> DataFrame:
+    """Add ``document``: the members of a payload that is one JSON object, else null."""
+    parsed = parse_document(rows, payload).withColumnRenamed("document", "_whole")
+    return with_costly_column(parsed, "document", as_object("_whole")).drop("_whole")
 
 
 def member(variant: str, key: str) -> str:

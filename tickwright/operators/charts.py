@@ -14,8 +14,9 @@ from tickwright.functions.times import (
     slot_of_micros,
 )
 from tickwright.operators.candles import distinct_candles
-from tickwright.operators.joins import look_up
+from tickwright.operators.joins import broadcast_if_small, look_up
 from tickwright.operators.sequences import Sequences, has_hot_key
+from tickwright.session import checkpoint
 from tickwright.sources.schemas import MEASURES, SERIES
 
 # Each measure and the payload array of [epoch milliseconds, value] pairs that carries it.
@@ -36,11 +37,8 @@ def parse_charts(responses: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name}: array<array<double>>" for name in CHART_ARRAYS.values())
     missing = " OR ".join(f"{array} IS NULL" for array in arrays)
     ragged = " OR ".join(f"exists({array}, p -> p IS NULL OR size(p) != 2)" for array in arrays)
-    parsed = parse_document(
-        responses.where("endpoint = 'market_chart'"),
-        "IF(http_status < 400, payload, NULL)",
-        f"struct<{schema}>",
-    )
+    asked = responses.where("endpoint = 'market_chart'")
+    parsed = parse_document(asked, "IF(http_status < 400, payload, NULL)", schema)
     problem = f"""CASE
         WHEN http_status IS NULL THEN 'no_answer'
         WHEN http_status >= 400 THEN 'http_error'
@@ -97,16 +95,25 @@ def extract_bars(fetches: DataFrame, candles: DataFrame) -> DataFrame:
 def _substitute_bars(fetches: DataFrame, candles: DataFrame) -> DataFrame:
     """The candles within each fetch's lookback.
 
+    Only the candles of the failed fetches' series and times leave the scan.
     The range condition becomes an equi-join on series and day, so a fetch only meets the candles
     of the days that it asked for, and a hot series is spread over its days.
     """
     days = f"least(coalesce(nullif(lookback_days, 0), {DEFAULT_LOOKBACK_DAYS}), "
     days += f"{_LONGEST_LOOKBACK_DAYS})"
     start = f"unix_micros(fetched_at) - greatest({days}, -1) * {DAY * MICROS_PER_SECOND}L"
+    asked = checkpoint(fetches.select("response_id", *SERIES, "fetched_at", *named(start=start)))
+    n_asked, earliest, latest = asked.selectExpr(
+        "count(*)", "coalesce(min(start), 0)", "coalesce(unix_micros(max(fetched_at)), -1)"
+    ).first()
+    candles = candles.where(
+        f"ts BETWEEN timestamp_micros({earliest}L) AND timestamp_micros({latest}L)"
+    )
+    wanted = broadcast_if_small(asked.select(*SERIES).distinct(), n_asked)
+    candles = look_up(candles, wanted, SERIES, "left_semi")
     covered = candles.groupBy(*SERIES).agg(
         *named(first_day=slot_of("min(ts)", DAY), last_day=slot_of("max(ts)", DAY))
     )
-    asked = fetches.select("response_id", *SERIES, "fetched_at", *named(start=start))
     asked = with_columns(
         look_up(asked, covered, SERIES),
         first_day=f"greatest(first_day, {slot_of_micros('start', DAY)})",

@@ -15,6 +15,7 @@ from tickwright.functions.documents import (
     as_text,
     member,
     parse_document,
+    parse_object,
 )
 from tickwright.functions.sql import named, text, with_costly_column
 from tickwright.functions.times import from_epoch_seconds
@@ -56,7 +57,8 @@ ASSET_FIELDS = {
 
 def parse_quotes(responses: DataFrame) -> DataFrame:
     """The requested asset's figures from each well-formed quote; others in it are ignored."""
-    documents = _documents(responses, "simple_price", "map<string, variant>")
+    documents = parse_object(_answered(responses, "simple_price"), "payload")
+    documents = documents.where("document IS NOT NULL")
     quotes = with_costly_column(documents, "quote", as_object("try_element_at(document, coin_id)"))
     figures = {
         name: as_number(f"try_element_at(quote, concat(vs_currency, {text(suffix)}))")
@@ -72,7 +74,7 @@ def newest_asset_info(
     responses: DataFrame, fields: Mapping[str, DocumentField] = ASSET_FIELDS
 ) -> DataFrame:
     """The chosen fields of each series' newest well-formed metadata document."""
-    documents = _documents(responses, "coin_info", "variant")
+    documents = parse_document(_answered(responses, "coin_info"), "payload")
     columns = {}
     for name, field in fields.items():
         value = f"try_variant_get(document, {text(field.path)})"
@@ -83,6 +85,5 @@ def newest_asset_info(
     return top_rows(extracted, SERIES, "fetched_at DESC, response_id DESC")
 
 
-def _documents(responses: DataFrame, endpoint: str, schema: str) -> DataFrame:
-    answered = responses.where(f"endpoint = {text(endpoint)} AND http_status < 400")
-    return parse_document(answered, "payload", schema).where("document IS NOT NULL")
+def _answered(responses: DataFrame, endpoint: str) -> DataFrame:
+    return responses.where(f"endpoint = {text(endpoint)} AND http_status < 400")

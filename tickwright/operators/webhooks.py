@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickwright.functions.documents import as_array, as_object, parse_document
+from tickwright.functions.documents import as_array, as_object, parse_object
 from tickwright.functions.sql import listed, named, struct, with_columns, with_costly_column
 from tickwright.functions.times import MINUTE, seconds_between
 from tickwright.operators.ranking import top_rows
@@ -22,7 +22,7 @@ def parse_webhooks(webhooks: DataFrame) -> DataFrame:
     def field(path: str) -> str:
         return f"try_variant_get(alert, '$.{path}', 'string')"
 
-    parsed = parse_document(webhooks, "payload", "map<string, variant>")
+    parsed = parse_object(webhooks, "payload")
     parsed = with_costly_column(parsed, "listed", as_array("try_element_at(document, 'alerts')"))
     alert = struct(
         alert_status=field("status"),

@@ -13,7 +13,6 @@ from tickwright.functions.times import DAY, HOUR, floor_time, seconds_before, ut
 from tickwright.operators.features import clean_bars
 from tickwright.operators.joins import broadcast_if_small, look_up
 from tickwright.operators.ranking import top_rows
-from tickwright.session import checkpoint
 from tickwright.sources.schemas import BAR_COLUMNS, BAR_ORDER, MEASURES, SERIES
 
 BAR_KEY = (*SERIES, "ts")
@@ -68,11 +67,11 @@ def recent_bars(bars: DataFrame, lookbacks: Sequence[int], as_of: datetime | Non
     return last_bar_per(placed, ["lookback_days", *SERIES, "bucket_start"])
 
 
-def flag_newest_snapshot(bars: DataFrame, flag: str) -> DataFrame:
-    """Add a column that is true for the bars of each series' most recent extraction."""
-    newest = checkpoint(bars.groupBy(*SERIES).agg(*named(_newest="max(extraction_time)")))
-    return look_up(bars, broadcast_if_small(newest), SERIES).select(
-        *bars.columns, *named(**{flag: "extraction_time = _newest"})
+def flag_snapshots(bars: DataFrame, snapshots: DataFrame, flag: str) -> DataFrame:
+    """Add a column that is true for the bars of the snapshots listed, once each, by their key."""
+    listed_ones = broadcast_if_small(with_columns(snapshots, _listed="true"))
+    return look_up(bars, listed_ones, SNAPSHOT_KEY, "left").select(
+        *bars.columns, *named(**{flag: "_listed IS NOT NULL"})
     )
 
 
@@ -139,14 +138,22 @@ def stored_history(stored: DataFrame) -> DataFrame:
     )
 
 
-def history_changes(history: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The fetched bars that are new to the history or outrank its bar, with ``merge_action``.
+def history_changes(history: DataFrame, stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The rows of the history that stored and fetched bars add or alter, with ``merge_action``.
 
     A stored bar has no response, and null ranks lowest, so a fetch wins a tie with it.
     """
-    rank = f"struct({listed(FETCH_PRECEDENCE)})"
-    held = history.select(*BAR_KEY, *named(held_rank=rank))
-    rivals = newest_fetched_bars(fetched).join(held, list(BAR_KEY), "left")
-    winners = rivals.where(f"held_rank IS NULL OR {rank} > held_rank")
-    action = "IF(held_rank IS NULL, 'inserted', 'updated')"
-    return with_columns(winners, merge_action=action).select(*history.columns)
+    arrivals = with_columns(newest_fetched_bars(fetched), merge_action="'inserted'")
+    arrivals = with_columns(arrivals.unionByName(stored_history(stored)), is_held="false")
+    bar = f"struct({listed([*FETCH_PRECEDENCE, *MEASURES])})"
+    contest = named(
+        winner=f"max({bar})",
+        was_stored="bool_or(merge_action != 'inserted')",
+        held_bar=f"max(IF(is_held, {bar}, NULL))",
+        held_action="max(IF(is_held, merge_action, NULL))",
+    )
+    rivals = with_columns(history, is_held="true").unionByName(arrivals)
+    action = "IF(winner.response_id IS NULL, 'kept', IF(was_stored, 'updated', 'inserted'))"
+    decided = with_columns(rivals.groupBy(*BAR_KEY).agg(*contest), merge_action=action)
+    changed = decided.where("NOT (winner <=> held_bar AND merge_action <=> held_action)")
+    return changed.select(*BAR_KEY, "winner.*", "merge_action").select(*history.columns)

@@ -195,6 +195,8 @@ def calendar_columns(ts: str = "ts") -> dict[str, str]:
 
 DEFAULT_SPEC = FeatureSpec()
 
+_NEWEST_FIRST = ", ".join(f"{name} DESC NULLS FIRST" for name in BAR_ORDER)
+
 
 class Keep(Enum):
     """Which rows of a feature table are wanted.
@@ -247,20 +249,55 @@ def refresh_features(
     """Rebuild only the complete feature rows that the bars flagged in column ``is_new`` affect.
 
     Returns those rows and each series' ``refresh_from``, the first ``row_no`` that they replace.
-    It lies one horizon before the first new bar, because that row's label may change. Older bars
-    are numbered, but no features are computed for them.
+    It lies one horizon before the first new bar, because that row's label may change. Of the bars
+    before it, only the last few are shuffled and sorted; the others are just counted.
     """
-    hot = has_hot_key(bars, keys)
-    numbered = checkpoint(_ordered(bars, keys, hot).rows())
+    # Bars without a time sort last.
+    time = f"coalesce(unix_micros(ts), {2**63 - 1}L)"
+    firsts = checkpoint(bars.where(is_new).groupBy(*keys).agg(*named(_first_new=f"min({time})")))
+    timed = look_up(clean_bars(bars), broadcast_if_small(firsts), keys)
+    earlier, span = timed.where(f"{time} < _first_new"), spec.history + spec.horizon
+    skipped = earlier.groupBy(*keys).agg(*named(_skipped=f"greatest(count(*) - {span}, 0)"))
+    tail = top_rows(earlier, keys, _NEWEST_FIRST, span).unionByName(
+        timed.where(f"{time} >= _first_new")
+    )
+    tail = checkpoint(look_up(tail, skipped, keys, "left"))
+    hot = has_hot_key(tail, keys)
+    numbered = _ordered(tail, keys, hot).rows()
+    numbered = checkpoint(with_columns(numbered, row_no="row_no + coalesce(_skipped, 0)"))
     starts = numbered.where(is_new).groupBy(*keys)
-    starts = checkpoint(starts.agg(*named(refresh_from=f"min(row_no) - {spec.horizon}")))
-    starts = broadcast_if_small(starts)
-    tail = look_up(numbered, starts, keys).where(f"row_no >= refresh_from - {spec.history}")
+    starts = broadcast_if_small(starts.agg(*named(refresh_from=f"min(row_no) - {spec.horizon}")))
+    series = Sequences.of(look_up(numbered, starts, keys), keys, ["row_no"], hot)
     columns = [name for name in (*bars.columns, "refresh_from") if name != is_new]
-    rows = _feature_rows(Sequences.of(tail, keys, ["row_no"], hot), columns, spec, Keep.COMPLETE)
+    rows = _feature_rows(series, columns, spec, Keep.COMPLETE)
     return rows.where("row_no >= refresh_from").drop("refresh_from"), starts
 
 
+def first_features(bars: DataFrame, n_rows: int, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each series' first ``n_rows`` complete feature rows, checkpointed.
+
+    They nearly always come from its first few bars, which can be picked before the shuffle. Only
+    the series in which those give too few rows are then worked through in full.
+    """
+
+    def first_of(chosen: DataFrame, may_be_hot: bool) -> DataFrame:
+        table = build_features(chosen, spec, may_be_hot=may_be_hot)
+        return checkpoint(top_rows(table, SERIES, "row_no", n_rows))
+
+    span = n_rows + 4 * (spec.history + spec.horizon)
+    oldest_first = ", ".join(f"{name} ASC NULLS LAST" for name in BAR_ORDER)
+    found = first_of(top_rows(clean_bars(bars), SERIES, oldest_first, span), may_be_hot=False)
+    full = found.groupBy(*SERIES).count().where(f"count = {n_rows}")
+    longer = bars.groupBy(*SERIES).count().where(f"count > {span}")
+    unsettled = checkpoint(longer.join(full, list(SERIES), "left_anti").select(*SERIES))
+    n_unsettled = unsettled.count()
+    if n_unsettled == 0:
+        return found
+    unsettled = broadcast_if_small(unsettled, n_unsettled)
+    rest = first_of(look_up(bars, unsettled, SERIES, "left_semi"), may_be_hot=True)
+    return look_up(found, unsettled, SERIES, "left_anti").unionByName(rest)
+
+
 def freshest_features(bars: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Each series' last row that has all features: ``row_no``, ``ts``, ``price``, ``features``.
 
@@ -270,8 +307,7 @@ def freshest_features(bars: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Data
     # Bars without a time sort last and have no features, so they affect nothing here.
     bars = bars.where("ts IS NOT NULL")
     span = 3 * (spec.history + 1)
-    newest_first = ", ".join(f"{name} DESC NULLS FIRST" for name in BAR_ORDER)
-    tails = top_rows(clean_bars(bars), SERIES, newest_first, span)
+    tails = top_rows(clean_bars(bars), SERIES, _NEWEST_FIRST, span)
     skipped = bars.groupBy(*SERIES).agg(*named(skipped=f"greatest(count(*) - {span}, 0)"))
     in_tails = _last_predictable(tails, spec, may_be_hot=False)
     tried = checkpoint(skipped.join(in_tails, list(SERIES), "left"))

@@ -8,6 +8,8 @@ transition swept that stage.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 
 from tickwright.functions.numbers import finite
@@ -202,7 +204,8 @@ def delete_request(version_no: str) -> str:
 def new_events(log: DataFrame, models: DataFrame, *requests: str) -> DataFrame:
     """Events that make the requests, in order, for each row of ``models``, after all of ``log``.
 
-    Ids are unique and rise within a row's requests; they are not consecutive.
+    Ids are unique and rise within a row's requests; they are not consecutive. They start from the
+    clock's nanoseconds, far from any id that the log's source may still hand out.
     """
     last_id, last_time = log.selectExpr("max(event_id)", "unix_micros(max(event_time))").first()
     serial = f"monotonically_increasing_id() * {len(requests)}"
@@ -210,13 +213,40 @@ def new_events(log: DataFrame, models: DataFrame, *requests: str) -> DataFrame:
         "model_name", "_serial", f"posexplode({array(requests)}) AS (_offset, request)"
     )
     return made.selectExpr(
-        f"{last_id or 0}L + 1 + _serial + _offset AS event_id",
+        f"{max(last_id or 0, time.time_ns())}L + 1 + _serial + _offset AS event_id",
         "model_name",
         f"greatest(current_timestamp(), timestamp_micros({last_time or 0}L)) AS event_time",
         "request.*",
     )
 
 
+def unseen_events(source: DataFrame, log: DataFrame) -> DataFrame:
+    """The events of ``source`` that ``log``, a copy of it with events of its own, still lacks.
+
+    Where the copy has registered versions itself, those keep their numbers: the model's new events
+    are moved to after them, and their version numbers are translated into the copy's.
+    """
+    key = ["event_id", "model_name"]
+    new = source.join(log, key, "left_anti").select(*source.columns)
+    own = log.where("event_kind = 'register'").join(source, key, "left_anti")
+    lasts = own.groupBy("model_name").agg(*named(last="unix_micros(max(event_time))"))
+    firsts = new.groupBy("model_name").agg(*named(first="unix_micros(min(event_time))"))
+    contested = checkpoint(lasts.join(firsts, "model_name"))
+    if contested.isEmpty():
+        return new
+
+    def numbers(events: DataFrame, name: str) -> DataFrame:
+        registrations = judge_events(events.where("event_kind = 'register'"))
+        return registrations.select(*key, *named(**{name: "version_no"}))
+
+    delayed = "timestamp_micros(unix_micros(event_time) + greatest(last + 1 - first, 0))"
+    moved = with_columns(look_up(new, contested, ["model_name"], "left"), event_time=delayed)
+    moved = moved.select(*source.columns)
+    both = numbers(source, "version_no").join(numbers(log.unionByName(moved), "in_copy"), key)
+    translated = look_up(moved, both.drop("event_id"), _VERSION, "left")
+    return with_columns(translated, version_no="coalesce(in_copy, version_no)").drop("in_copy")
+
+
 def _request(kind: str, **given: str) -> str:
     blank = {
         "version_no": "int(NULL)",

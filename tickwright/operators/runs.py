@@ -171,6 +171,16 @@ def updated_records(runs: DataFrame, entries: DataFrame) -> DataFrame:
     return records.join(started, "run_id", "left").select(*runs.columns)
 
 
+def changed_records(held: DataFrame, stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """The records that ``held`` lacks or has otherwise, given the stored runs and the entries."""
+    runs = stored.unionByName(held.join(stored, "run_id", "left_anti"))
+    untouched = runs.join(entries.where(_KNOWN_KIND).select("run_id").distinct(), "run_id", "anti")
+    current = updated_records(runs, entries).unionByName(untouched)
+    content = "md5(to_json(struct(*))) AS content"
+    known = held.selectExpr("run_id", content)
+    return current.selectExpr("*", content).join(known, known.columns, "anti").select(*runs.columns)
+
+
 def _stored_entries(runs: DataFrame) -> DataFrame:
     def entries_of(kind: str, column: str) -> str:
         stored = struct(

@@ -8,19 +8,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwright.functions.sql import named, text
 from tickwright.operators import candles, quality
-from tickwright.operators.bars import flag_newest_snapshot
+from tickwright.operators.bars import SNAPSHOT_KEY, content_hash, flag_snapshots
 from tickwright.operators.features import (
     DEFAULT_SPEC,
     FeatureSpec,
     Keep,
     build_features,
     calendar_columns,
+    first_features,
     pack_engineered,
     refresh_features,
 )
 from tickwright.operators.joins import look_up
-from tickwright.operators.ranking import top_rows
 from tickwright.plans.quality import assess_stored
 from tickwright.session import checkpoint, concurrently, output_folder
 from tickwright.sources.formats import require_format
@@ -38,6 +39,19 @@ def feature_snapshots(spark: SparkSession, folder: str, file_format: str = "parq
     return Snapshots(spark, path, file_format=file_format)
 
 
+def ensure_feature_snapshot(bars: DataFrame, folder: str, spec: FeatureSpec) -> None:
+    """Write the feature snapshot of ``bars``, unless the newest one in ``folder`` is just that."""
+    snapshots = feature_snapshots(bars.sparkSession, folder)
+    version = bars.selectExpr(f"md5({content_hash(bars.columns)} || {text(repr(spec))})").first()[0]
+    if not snapshots.commits() or snapshot_version(snapshots.newest().label) != version:
+        snapshots.write(build_features(bars, spec), f"{time_label('features')}-{version}")
+
+
+def snapshot_version(label: str) -> str:
+    """What names a feature snapshot's data: the hash in its label, or else the whole label."""
+    return label.rpartition("-")[2]
+
+
 def feature_table(
     spark: SparkSession,
     data_dir: str,
@@ -81,17 +95,28 @@ def feature_refresh(
     output_dir: str | None = None,
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Update ``current_features`` for each series' newest snapshot; return the replacements.
+    """Update ``current_features`` for the snapshots that it lacks; return the replacements.
 
-    If the table does not exist yet, it is first built from all older snapshots.
+    Those are each series' newest snapshot and any that ``applied_snapshots`` does not list with
+    its present size. If the table does not exist yet, it is first built from all older snapshots.
     """
-    bars = flag_newest_snapshot(read_table(spark, data_dir, "market_bars"), "is_new")
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_features", ROW_KEY)
+    folder = output_folder(spark, output_dir)
+    stored = read_table(spark, data_dir, "market_bars")
+    sizes = checkpoint(stored.groupBy(*SNAPSHOT_KEY).agg(*named(n_rows="count(*)")))
+    table = KeyedTable(spark, f"{folder}/current_features", ROW_KEY)
+    applied = KeyedTable(spark, f"{folder}/applied_snapshots", SNAPSHOT_KEY, sizes.schema)
+    unapplied = sizes.join(applied.read(), sizes.columns, "left_anti")
+    new = sizes.groupBy(*SERIES).agg(*named(extraction_time="max(extraction_time)"))
+    if table.commits():
+        new = new.unionByName(unapplied.select(*SNAPSHOT_KEY)).distinct()
+    bars = flag_snapshots(stored, new, "is_new")
     if not table.commits():
         table.upsert(build_features(bars.where("NOT is_new").drop("is_new"), spec))
     replacements, starts = refresh_features(bars, "is_new", spec)
     outdated = look_up(table.read(), starts, SERIES).where("row_no >= refresh_from")
-    return pack_engineered(table.upsert(replacements, replacing=outdated), spec)
+    replaced = table.upsert(replacements, replacing=outdated)
+    applied.upsert(unapplied)
+    return pack_engineered(replaced, spec)
 
 
 def head_sample(
@@ -103,8 +128,7 @@ def head_sample(
 ) -> DataFrame:
     """Each series' first feature rows, exported as the CSV ``sample`` with its ``columns``."""
     folder = output_folder(spark, output_dir)
-    table = build_features(read_table(spark, data_dir, "market_bars"), spec)
-    sample = checkpoint(top_rows(table, SERIES, "row_no", n_rows))
+    sample = first_features(read_table(spark, data_dir, "market_bars"), n_rows, spec)
     concurrently(
         spark,
         partial(Snapshots(spark, f"{folder}/sample", file_format="csv").write, sample),

@@ -50,12 +50,15 @@ def extract_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def bar_history_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge fetched bars into ``bar_history``, which starts as the stored bars, one per time."""
-    history = KeyedTable(spark, f"{output_folder(spark, output_dir)}/bar_history", bars.BAR_KEY)
+    """Merge the stored and the fetched bars into ``bar_history``, which has one bar per time."""
+    path = f"{output_folder(spark, output_dir)}/bar_history"
+    history = KeyedTable(spark, path, bars.BAR_KEY, time_column="ts")
+    stored = read_table(spark, data_dir, "market_bars")
     if not history.commits():
-        history.upsert(bars.stored_history(read_table(spark, data_dir, "market_bars")), "imported")
+        history.upsert(bars.stored_history(stored), "imported")
+        stored = stored.limit(0)
     fetched = charts.chart_bars(charts.parse_charts(read_responses(spark, data_dir)))
-    history.upsert(bars.history_changes(history.read(), fetched))
+    history.upsert(bars.history_changes(history.read(), stored, fetched))
     return history.read().select(*BAR_COLUMNS, "merge_action")
 
 

@@ -1,7 +1,7 @@
 """Model versions and stages, and the jobs that register and promote them.
 
-Jobs never touch the input log. They copy it to ``registry_events`` in their output folder the
-first time, and from then on read and append to that copy.
+Jobs never touch the input log. They keep a copy, ``registry_events``, in their output folder. Each
+run first adds the input events that the copy lacks, then appends its own.
 """
 
 from __future__ import annotations
@@ -113,8 +113,7 @@ def delete_versions(log: AppendTable, versions: DataFrame) -> None:
 
 
 def written_log(events: DataFrame, folder: str) -> AppendTable:
-    """The registry log in ``folder``, which starts as a copy of ``events``."""
+    """The registry log in ``folder``, after taking in those of ``events`` that it lacks."""
     log = AppendTable(events.sparkSession, f"{folder}/registry_events")
-    if not log.commits():
-        log.append(events, "imported")
+    log.append(registry.unseen_events(events, log.read()) if log.commits() else events)
     return log

@@ -18,24 +18,22 @@ from tickwright.sources.tables import read_table
 def run_records_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply logged entries to ``run_records``, which starts as the stored runs.
+    """Bring ``run_records`` up to date with the stored runs and the logged entries.
 
-    Returns every value with what happened to it. Entries of an unknown kind go to
-    ``unknown_entries``.
+    Only records that differ are written. Returns every stored or logged value with what happened
+    to it. Entries of an unknown kind go to ``unknown_entries``.
     """
     folder = output_folder(spark, output_dir)
+    stored = read_table(spark, data_dir, "training_runs")
     entries = read_table(spark, data_dir, "run_entries")
-    records = KeyedTable(spark, f"{folder}/run_records", ["run_id"])
-    if not records.commits():
-        records.upsert(read_table(spark, data_dir, "training_runs"), "imported")
-    before = records.read()
+    records = KeyedTable(spark, f"{folder}/run_records", ["run_id"], stored.schema)
     unknown = AppendTable(spark, f"{folder}/unknown_entries")
     concurrently(
         spark,
-        partial(records.upsert, runs.updated_records(before, entries)),
+        partial(records.upsert, runs.changed_records(records.read(), stored, entries)),
         partial(unknown.append_new, runs.unknown_entries(entries), ["entry_id"]),
     )
-    return runs.merge_entries(before, entries)
+    return runs.merge_entries(stored, entries)
 
 
 def recent_run_status(spark: SparkSession, data_dir: str) -> DataFrame:

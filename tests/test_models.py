@@ -11,6 +11,7 @@ from tests.support import (
     assert_same_table,
     column,
     land,
+    physical_plan,
     random_walk,
     records,
     settings,
@@ -21,7 +22,7 @@ from tickwright.models.families import FAMILIES, Trainer, family_settings
 from tickwright.models.moments import moments_by
 from tickwright.operators.features import DEFAULT_SPEC
 from tickwright.operators.sequences import BLOCK_ROWS_SETTING, Sequences
-from tickwright.operators.splits import split_at_random, with_segments
+from tickwright.operators.splits import split_at_random, split_pool_at_random, with_segments
 from tickwright.plans import training
 from tickwright.plans.features import ROW_KEY
 from tickwright.plans.serving import forecast_next_price
@@ -248,6 +249,43 @@ def test_trees_tell_apart_the_rare_rows_that_decide_the_error(spark):
     assert 1 - rmse(levels - predicted) ** 2 / levels.var() > 0.99
 
 
+def two_steps(spark, n_rows):
+    """Rows whose label is 100 times one binary feature, plus or minus 1 by another."""
+    return spark.range(n_rows).selectExpr(
+        "0 AS k",
+        "id AS row_no",
+        "array(double(id % 2), double(id DIV 2 % 2)) AS features",
+        "100D * (id % 2) + 2 * (id DIV 2 % 2) - 1 AS label",
+    )
+
+
+def predictions(matrix, family, **overrides):
+    trainer = Trainer(matrix, ["a", "b"], ["k", "row_no"], moments_by(matrix, "k")[0])
+    model = trainer.fit(family, family_settings(family, overrides))
+    return column(model.predict(matrix.where("row_no < 4")), "prediction", "row_no")
+
+
+def test_a_second_tree_removes_a_tenth_of_the_residual(spark):
+    found = predictions(two_steps(spark, 40), "gradient_boosting", n_trees=2, max_depth=1, n_bins=8)
+    assert found == pytest.approx([-0.1, 99.9, 0.1, 100.1])
+
+
+def test_a_sampled_ensemble_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    found = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        matrix = two_steps(spark, 20_000).repartition(cores)
+        found.append(predictions(matrix, "random_forest", n_trees=2, max_depth=1))
+    assert found[0] == pytest.approx(found[1], abs=1e-9)
+
+
+def test_a_pooled_random_split_filters_without_a_shuffle(spark):
+    rows = two_steps(spark, 503)
+    split = split_pool_at_random(rows, ["k", "row_no"])
+    assert "Exchange" not in physical_plan(split)
+    assert_same_table(split, split_at_random(rows, ["k", "row_no"], keys=()).drop("n_test"))
+
+
 def test_importances_are_ranked_per_family(spark, odd, tmp_path):
     overrides = {"random_forest": FEW_TREES}
     ranked = training.feature_importance(spark, odd, str(tmp_path), overrides=overrides)

@@ -14,6 +14,15 @@ from tickwright import plans, streaming
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``plans`` and ``streaming`` that takes ``(spark, data_dir)``."""
+    return _functions_taking("data_dir")
+
+
+def steps() -> dict[str, Callable[..., DataFrame]]:
+    """Those that take ``(spark, folder)``, and continue from what a job has written there."""
+    return _functions_taking("folder")
+
+
+def _functions_taking(second: str) -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming):
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -21,6 +30,6 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 is_own = function.__module__ == info.name and not name.startswith("_")
                 parameters = list(inspect.signature(function).parameters)
-                if is_own and parameters[:2] == ["spark", "data_dir"]:
+                if is_own and parameters[:2] == ["spark", second]:
                     found[name] = function
     return dict(sorted(found.items()))

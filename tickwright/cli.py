@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tickwright.catalog import jobs
+from tickwright.catalog import jobs, steps
 from tickwright.errors import TickwrightError
 from tickwright.operators.alerts import AlertRule
 from tickwright.session import build_session
@@ -23,24 +23,30 @@ from tickwright.sources.formats import write_files
 _CONVERSIONS: dict[str, Callable[[Any], Any]] = {
     "as_of": datetime.fromisoformat,
     "experiment": str,
+    "snapshot": str,
     "alert_rules": lambda rules: [AlertRule(**rule) for rule in rules],
 }
 
+_FOLDERS = {
+    "data_dir": "the folder of input tables",
+    "output_dir": "where the job's tables go",
+    "folder": "the output folder of the job to continue from",
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job. The exit status is 1 if the job stops on purpose or the gate is not passed."""
     parser = _parser()
     options = parser.parse_args(argv)
-    job = jobs()[options.job]
+    job = (jobs() | steps())[options.job]
     try:
         arguments = job_arguments(job, options.set)
     except (TypeError, ValueError) as error:
         parser.error(str(error))
-    if "output_dir" in options:
-        arguments["output_dir"] = options.output_dir
+    arguments |= {name: getattr(options, name) for name in _FOLDERS if name in options}
 
     try:
-        result = job(spark or build_session(options.master), options.data_dir, **arguments)
+        result = job(spark or build_session(options.master), **arguments)
     except TickwrightError as error:
         print(f"{options.job}: {error}", file=sys.stderr)
         return 1
@@ -84,14 +90,13 @@ def _decode(written: str) -> Any:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickwright", description="Run a job or a query.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (jobs() | steps()).items():
         about = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        settable = list(inspect.signature(job).parameters)[2:]
-        command.add_argument("--data-dir", required=True, help="the folder of input tables")
-        if "output_dir" in settable:
-            settable.remove("output_dir")
-            command.add_argument("--output-dir", required=True, help="where the job's tables go")
+        _, *parameters = inspect.signature(job).parameters
+        settable = [each for each in parameters if each not in _FOLDERS]
+        for each in (each for each in parameters if each in _FOLDERS):
+            command.add_argument(f"--{each.replace('_', '-')}", required=True, help=_FOLDERS[each])
         command.add_argument(
             "--set",
             action="append",

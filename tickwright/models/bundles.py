@@ -1,7 +1,7 @@
 """Saving a model together with its feature order and scaler, and loading it again.
 
-A bundle is one row shaped like those of ``model_bundles``, so the scoring and evaluation jobs can
-use a freshly trained linear model as it is. For an ensemble the row points to the MLlib files.
+A bundle is one row of ``model_bundles``, so the scoring and evaluation jobs can use a freshly
+trained model as it is. For an ensemble the row points to the MLlib files.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tickwright.models.scaling import Scaler
 from tickwright.models.trees import TreeModel
 from tickwright.sources.schemas import TABLE_SCHEMAS
 
-BUNDLE_SCHEMA = f"{TABLE_SCHEMAS['model_bundles']}, ensemble_path string"
+BUNDLE_SCHEMA = TABLE_SCHEMAS["model_bundles"]
 
 # Stands for the asset and the currency of a model that was fitted to all series together.
 ALL_SERIES = "*"

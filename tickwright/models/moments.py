@@ -66,6 +66,11 @@ class Moments(NamedTuple):
         """The features' population standard deviations, and 1 for a constant feature."""
         return np.where(self.varies, np.sqrt(np.diag(self.comoment)[:-1] / self.n), 1.0)
 
+    def rmse_of_feature(self, i: int) -> float:
+        """The error of predicting the label by one feature as it is."""
+        variance = (self.comoment[i, i] - 2 * self.comoment[i, -1] + self.comoment[-1, -1]) / self.n
+        return float(np.sqrt(max(variance, 0) + (self.mean[i] - self.mean[-1]) ** 2))
+
     def to_bytes(self) -> bytes:
         """The summary as a binary cell."""
         header = [self.n, len(self.mean)]

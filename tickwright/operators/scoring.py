@@ -1,25 +1,29 @@
-"""Scoring with saved linear bundles: an intercept, and a centre, spread and weight per feature.
+"""Scoring with saved bundles.
 
-A bundle is a table row, so thousands of models are applied by one join and one expression.
+A linear bundle is a table row: an intercept, and a centre, spread and weight per feature. Thousands
+of them are applied by one join and one expression. An ensemble's row points to an MLlib pipeline,
+which is loaded and applied to the rows that the same join gave it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import is_finite, total
 from tickwright.functions.sql import array, named, text, with_columns
+from tickwright.models.bundles import ALL_SERIES, load_model
 from tickwright.operators.joins import look_up
 from tickwright.operators.ranking import top_rows
 from tickwright.operators.registry import SERVING_STAGES, newest_per_stage
 from tickwright.operators.runs import metric
+from tickwright.sources.schemas import SERIES
 
 IS_BATCH_REQUEST = "(features IS NULL AND instances IS NOT NULL)"
 
-# The bundle of an ensemble has a scaler but no weights.
-_IS_LINEAR = "intercept IS NOT NULL"
+_MODEL_COLUMNS = ("bundle_id", "intercept", "terms", "ensemble_path")
 
 
 def is_valid_body(features: str) -> str:
@@ -37,6 +41,11 @@ def newest_bundles(bundles: DataFrame, keys: Sequence[str]) -> DataFrame:
     return top_rows(bundles, keys, "saved_at DESC, bundle_id DESC")
 
 
+def serving_bundles(bundles: DataFrame) -> DataFrame:
+    """The model that answers under each name: its newest bundle."""
+    return newest_bundles(bundles, ["model_name"]).select("model_name", *_MODEL_COLUMNS)
+
+
 def describe_bundles(bundles: DataFrame) -> DataFrame:
     """Per model, the metadata of the bundle that serving loads, and how many it has."""
     metadata = f"""struct(
@@ -51,37 +60,45 @@ def describe_bundles(bundles: DataFrame) -> DataFrame:
 
 def score_requests(requests: DataFrame, bundles: DataFrame) -> DataFrame:
     """Give each single request an ``outcome``, and a prediction from its model's newest bundle."""
-    joined = look_up(requests, _serving_bundles(bundles), ["model_name"], "left")
+    serving = serving_bundles(bundles)
+    joined = look_up(requests, serving, ["model_name"], "left")
     outcome = f"""CASE
         WHEN NOT {is_valid_body('features')} THEN 'invalid'
         WHEN bundle_id IS NULL THEN 'no_model'
         ELSE 'scored'
     END"""
-    scored = named(
-        bundle_id="IF(outcome = 'scored', bundle_id, NULL)",
-        prediction=f"IF(outcome = 'scored', {_from_map('features')}, NULL)",
-    )
-    judged = with_columns(joined, outcome=outcome)
-    return judged.select("request_id", "model_name", "ts", "outcome", *scored)
+    used = {name: f"IF(outcome = 'scored', {name}, NULL)" for name in _MODEL_COLUMNS}
+    judged = with_columns(with_columns(joined, outcome=outcome), **used)
+    scored = _score_maps(judged, serving, "features")
+    return scored.select("request_id", "model_name", "ts", "outcome", "bundle_id", "prediction")
 
 
 def align_with_bundles(requests: DataFrame, bundles: DataFrame) -> DataFrame:
     """Each request's values in the order of its model's newest bundle, and what does not fit."""
     unused = "size(array_except(map_keys(features), terms.feature))"
     inputs = "transform(terms, term -> coalesce(try_element_at(features, term.feature), 0D))"
-    return look_up(requests, _serving_bundles(bundles), ["model_name"]).select(
+    return look_up(requests, serving_bundles(bundles), ["model_name"]).select(
         *("request_id", "model_name", "bundle_id"),
         *named(inputs=inputs, n_missing=_count_missing("features"), n_unused=unused),
     )
 
 
 def request_matrix(requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Requests as design-matrix rows, with 0 for missing inputs, for any model's ``predict``.
+    """Requests as design-matrix rows, with 0 for missing inputs, for any model's ``predict``."""
+    missing = total([f"int(NOT map_contains_key(features, {text(name)}))" for name in features])
+    inputs = array(_input("features", name) for name in features)
+    return with_columns(requests, n_missing=missing, features=inputs)
 
-    Works on streams. This is how an ensemble, which is no single table row, scores requests.
-    """
-    inputs = (f"coalesce(try_element_at(features, {text(name)}), 0D)" for name in features)
-    return with_columns(requests, features=array(inputs))
+
+def admit_any(requests: DataFrame) -> DataFrame:
+    """Each single or batch request once, as ``instances`` and a ``rejection``, null if accepted."""
+    instances = named(instances="nvl2(features, array(features), instances)")
+    bodies = requests.select("request_id", "model_name", "ts", *instances)
+    rejection = f"""CASE
+        WHEN coalesce(array_size(instances), 0) = 0 THEN 'no_instances'
+        WHEN exists(instances, body -> NOT {is_valid_body('body')}) THEN 'invalid'
+    END"""
+    return with_columns(bodies.dropDuplicates(["request_id"]), rejection=rejection)
 
 
 def admit_batches(requests: DataFrame, bundles: DataFrame) -> DataFrame:
@@ -92,18 +109,18 @@ def admit_batches(requests: DataFrame, bundles: DataFrame) -> DataFrame:
         WHEN exists(instances, body -> NOT {is_valid_body('body')}) THEN 'invalid'
         WHEN bundle_id IS NULL THEN 'no_model'
     END"""
-    joined = look_up(batches, _serving_bundles(bundles), ["model_name"], "left")
+    joined = look_up(batches, serving_bundles(bundles), ["model_name"], "left")
     return with_columns(joined, rejection=rejection)
 
 
-def score_batches(admitted: DataFrame) -> DataFrame:
+def score_batches(admitted: DataFrame, bundles: DataFrame) -> DataFrame:
     """One prediction per instance of each accepted batch, with the count of inputs it lacked."""
     instances = admitted.where("rejection IS NULL").selectExpr(
         "*", "posexplode(instances) AS (instance_no, body)"
     )
-    return instances.select(
-        *("request_id", "instance_no", "model_name", "bundle_id"),
-        *named(prediction=_from_map("body"), n_missing=_count_missing("body")),
+    return _score_maps(instances, serving_bundles(bundles), "body").select(
+        *("request_id", "instance_no", "model_name", "bundle_id", "prediction"),
+        *named(n_missing=_count_missing("body")),
     )
 
 
@@ -111,20 +128,40 @@ def score_serving_stages(requests: DataFrame, versions: DataFrame, bundles: Data
     """Score each request with the newest Staging and the newest Production version."""
     run = ["model_name", "run_id"]
     serving = newest_per_stage(versions).where(f"stage IN {SERVING_STAGES}")
-    saved = newest_bundles(bundles.where(f"run_id IS NOT NULL AND {_IS_LINEAR}"), run)
-    models = serving.join(saved, run).select(
-        "model_name", "stage", "version_no", "bundle_id", "intercept", "terms"
-    )
-    return look_up(requests, models, ["model_name"]).select(
-        *("request_id", "stage", "model_name", "version_no", "bundle_id"),
-        *named(prediction=_from_map("features")),
+    saved = newest_bundles(bundles.where("run_id IS NOT NULL"), run)
+    models = serving.join(saved, run).select("model_name", "stage", "version_no", *_MODEL_COLUMNS)
+    scored = _score_maps(look_up(requests, models, ["model_name"]), models, "features")
+    return scored.select(
+        "request_id", "stage", "model_name", "version_no", "bundle_id", "prediction"
     )
 
 
+def series_bundles(series: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Add to each row of ``series`` its newest bundle, or else the newest one of all series.
+
+    Only models of the hourly features count. A series without any model is left out.
+    """
+    newest = newest_bundles(bundles.where("feature_set IS NULL"), SERIES)
+    own = series.join(newest, list(SERIES))
+    pooled = newest.where(" AND ".join(f"{key} = {text(ALL_SERIES)}" for key in SERIES))
+    if pooled.isEmpty():
+        return own
+    pooled = pooled.drop(*SERIES).select(F.struct("*")).scalar()
+    others = series.join(newest, list(SERIES), "left_anti").withColumn("pooled", pooled)
+    return own.unionByName(others.select(*series.columns, "pooled.*"))
+
+
+def score_series(matrix: DataFrame, features: Sequence[str], bundles: DataFrame) -> DataFrame:
+    """Add ``prediction`` to design-matrix rows, from their series' bundles of any family."""
+    inputs = {name: f"features[{i}]" for i, name in enumerate(features)}
+    scored = score_matrix(matrix, features, bundles, SERIES)
+    return _with_ensembles(scored, bundles, lambda name: inputs.get(name, "0D"))
+
+
 def score_matrix(
     matrix: DataFrame, features: Sequence[str], bundles: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Add ``prediction`` to design-matrix rows, from the bundles of their key.
+    """Add ``prediction`` to design-matrix rows, from the linear bundles of their key.
 
     Each bundle is first rewritten as ``base + sum(slopes[i] * (features[i] - pivots[i]))``, so
     that a row costs plain compiled arithmetic and no search by name.
@@ -149,17 +186,35 @@ def score_matrix(
     return scored.drop("base", "pivots", "slopes")
 
 
-def _serving_bundles(bundles: DataFrame) -> DataFrame:
-    newest = newest_bundles(bundles.where(_IS_LINEAR), ["model_name"])
-    return newest.select("model_name", "bundle_id", "intercept", "terms")
+def _score_maps(rows: DataFrame, bundles: DataFrame, body: str) -> DataFrame:
+    """Add ``prediction`` to rows with a map of inputs and the columns of one of ``bundles``."""
+    linear = _prediction(f"try_element_at({body}, term.feature)")
+    scored = with_columns(rows, prediction=linear)
+    return _with_ensembles(scored, bundles, lambda name: _input(body, name))
 
 
-def _count_missing(body: str) -> str:
-    return f"size(filter(terms, term -> try_element_at({body}, term.feature) IS NULL))"
+def _with_ensembles(
+    scored: DataFrame, bundles: DataFrame, input_of: Callable[[str], str]
+) -> DataFrame:
+    """Fill in ``prediction`` for the rows whose bundle is an ensemble."""
+    ensembles = bundles.where("ensemble_path IS NOT NULL").select("ensemble_path", "terms")
+    result = scored.where("ensemble_path IS NULL")
+    for bundle in ensembles.distinct().collect():
+        model = load_model(bundle)
+        matrix = scored.where(f"ensemble_path = {text(bundle.ensemble_path)}").select(
+            F.struct("*").alias("row"), *named(features=array(map(input_of, model.scaler.features)))
+        )
+        answered = F.col("row").withField("prediction", F.col("prediction")).alias("row")
+        result = result.unionByName(model.predict(matrix).select(answered).select("row.*"))
+    return result
+
+
+def _input(body: str, name: str) -> str:
+    return f"coalesce(try_element_at({body}, {text(name)}), 0D)"
 
 
-def _from_map(body: str) -> str:
-    return _prediction(f"try_element_at({body}, term.feature)")
+def _count_missing(body: str) -> str:
+    return f"size(filter(terms, term -> try_element_at({body}, term.feature) IS NULL))"
 
 
 def _prediction(value: str) -> str:

@@ -21,7 +21,8 @@ def design_matrix(
     table: DataFrame, features: Sequence[str], label: str, keep: Sequence[str]
 ) -> DataFrame:
     """Complete rows as the ``keep`` columns, the array ``features`` and the ``label``."""
-    return table.select(*keep, *named(features=as_vector(features), label=quoted(label)))
+    columns = named(features=as_vector(features), label=f"double({quoted(label)})")
+    return table.select(*keep, *columns)
 
 
 def zero_filled_matrix(
@@ -74,6 +75,23 @@ def split_at_random(
     return _numbered(shuffled).select(*rows.columns, *split)
 
 
+def split_pool_at_random(
+    rows: DataFrame,
+    identity: Sequence[str],
+    test_share: float = DEFAULT_TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Add the ``split_name`` of ``split_at_random`` without keys, for an ``identity`` of integers.
+
+    Only those columns are sorted, to find the last test row. The wide rows are never shuffled.
+    """
+    place = array([f"xxhash64({seed}L, {listed(identity)})", *map(quoted, identity)])
+    drawn = split_at_random(rows.select(*identity), identity, test_share, (), seed)
+    last = drawn.where("split_name = 'test'").selectExpr(f"max({place})").first()[0] or []
+    is_test = f"{place} <= {array(f'{value}L' for value in last)}"
+    return with_columns(rows, split_name=f"IF({is_test}, 'test', 'train')")
+
+
 def with_segments(series: Sequences, n_folds: int) -> DataFrame:
     """Cut each series into ``n_folds + 1`` consecutive segments, numbered from 0 in ``segment``.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import Any
 
@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.functions.sql import array, named, text, with_columns
 from tickwright.models.experiment import Experiment, Run, SplitData
-from tickwright.models.families import FAMILIES, LINEAR_FAMILIES, family_settings
+from tickwright.models.families import (
+    FAMILIES,
+    LINEAR_FAMILIES,
+    TREE_FAMILIES,
+    Model,
+    family_settings,
+)
 from tickwright.models.moments import moments_by
 from tickwright.models.per_series import as_tracked, compare_on_each_series, fit_each_series
 from tickwright.models.scaling import Scaler
@@ -27,7 +33,13 @@ from tickwright.operators.features import (
 from tickwright.operators.scoring import score_matrix
 from tickwright.operators.sequences import Sequences, has_hot_key
 from tickwright.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE
-from tickwright.plans.features import ROW_KEY, feature_snapshots, feature_table, write_names
+from tickwright.plans.features import (
+    ROW_KEY,
+    ensure_feature_snapshot,
+    feature_snapshots,
+    snapshot_version,
+    write_names,
+)
 from tickwright.session import cached, checkpoint, concurrently, output_folder
 from tickwright.sources.local import local_rows
 from tickwright.sources.schemas import SERIES, TABLE_SCHEMAS
@@ -201,7 +213,8 @@ def best_linear_per_series(
     with cached(_split_matrix(_labelled(spark, data_dir, spec))) as split:
         compared = compare_on_each_series(split, spec.model_features, families, overrides)
     name = "concat_ws('/', coin_id, vs_currency)"
-    winners = with_columns(compared.where("model_rank = 1"), model_name=name)
+    unset = dict.fromkeys(("ensemble_path", "feature_set"), "string(NULL)")
+    winners = with_columns(compared.where("model_rank = 1"), model_name=name, **unset)
     tracked = as_tracked(winners, "training", text(time_label("features")))
     path = f"{output_folder(spark, output_dir)}/model_bundles"
     bundles = AppendTable(spark, path, TABLE_SCHEMAS["model_bundles"])
@@ -219,7 +232,7 @@ def time_series_cv(
 ) -> DataFrame:
     """A family's test error on expanding folds, each scaled by its own training rows."""
     settings = family_settings(family, overrides)
-    with _folds(_labelled(spark, data_dir, spec), spec, n_folds) as expanding:
+    with _folds(_labelled(spark, data_dir, spec), spec.model_features, n_folds) as expanding:
         folds = expanding.validate(family, settings)
     schema = "fold_no int, n_train bigint, n_test bigint, rmse double"
     schema += ", cv_rmse_mean double, cv_rmse_std double"
@@ -234,11 +247,16 @@ def training_job(
     overrides: Mapping[str, Mapping[str, Any]] | None = None,
     cross_validate: bool = False,
     spec: FeatureSpec = DEFAULT_SPEC,
+    label: str | None = None,
+    test_share: float = DEFAULT_TEST_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Write a feature snapshot of the stored bars, then ``train_on_snapshot``."""
+    """Write a feature snapshot of the stored bars if they changed, then ``train_on_snapshot``."""
     folder = output_folder(spark, output_dir)
-    feature_table(spark, data_dir, folder, spec)
-    return train_on_snapshot(spark, folder, families, overrides, cross_validate, spec)
+    ensure_feature_snapshot(read_table(spark, data_dir, "market_bars"), folder, spec)
+    return train_on_snapshot(
+        spark, folder, families, overrides, cross_validate, spec, label, test_share, seed
+    )
 
 
 def train_on_snapshot(
@@ -248,22 +266,31 @@ def train_on_snapshot(
     overrides: Mapping[str, Mapping[str, Any]] | None = None,
     cross_validate: bool = False,
     spec: FeatureSpec = DEFAULT_SPEC,
+    label: str | None = None,
+    test_share: float = DEFAULT_TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+    snapshot: str | None = None,
 ) -> DataFrame:
-    """Train and compare families on the newest feature snapshot in ``folder``.
+    """Train and compare families on a feature snapshot in ``folder``, by default the newest.
 
     Every run is recorded, with fold errors if ``cross_validate`` is set. Every model is saved
-    and registered, its importances are written, and the best becomes ``best_model``.
+    and registered, its importances are written, and the best becomes ``best_model`` and is served.
+    A family that was trained on the same data with the same settings is not trained again.
     """
     snapshots = feature_snapshots(spark, folder)
-    version = snapshots.newest().label
-    table = snapshots.read(version)
-    matrix = splits.design_matrix(table, spec.model_features, spec.label, [*ROW_KEY, "ts"])
+    snapshot, label = snapshot or snapshots.newest().label, label or spec.label
+    features = [name for name in spec.model_features if name != label]
+    matrix = splits.design_matrix(snapshots.read(snapshot), features, label, [*ROW_KEY, "ts"])
     series = Sequences.of(matrix, SERIES, ["row_no"])
+    seeded = dict(overrides or {})
+    seeded |= {family: {"seed": seed, **seeded.get(family, {})} for family in TREE_FAMILIES}
+    choices = dict(label_column=label, test_share=test_share, seed=seed)
     experiment = Experiment(spark, folder, EXPERIMENT)
     with ExitStack() as held:
-        data = held.enter_context(_split(series, spec, version))
-        folds = held.enter_context(_folds(series, spec)) if cross_validate else None
-        runs = experiment.train_all(data, families, overrides, folds)
+        split = held.enter_context(cached(_split_matrix(series, test_share)))
+        data = SplitData(split, features, ROW_KEY, snapshot_version(snapshot), **choices)
+        folds = held.enter_context(_folds(series, features)) if cross_validate else None
+        runs = experiment.train_all(data, families, seeded, folds)
     best, *_ = concurrently(
         spark,
         partial(experiment.keep_best, runs),
@@ -293,7 +320,7 @@ def _linear_weights(
     records = []
     with _fresh_split(spark, data_dir) as data:
         if data.n_train:
-            model = experiment.train(data, family, overrides).model
+            model = _only_model(experiment, data, family, overrides)
             records = [dict(t, term=t["feature"]) for t in model.scaler.terms(model.weights)]
             records.append(dict(term="intercept", weight=model.intercept))
     return local_rows(spark, records, "term string, center double, spread double, weight double")
@@ -306,35 +333,39 @@ def _held_out_predictions(
     with _fresh_split(spark, data_dir) as data:
         test_rows = data.matrix.where("split_name = 'test'")
         if data.n_train:
-            scored = experiment.train(data, family, overrides).model.predict(test_rows)
+            scored = _only_model(experiment, data, family, overrides).predict(test_rows)
         else:
             scored = test_rows.selectExpr("*", "double(NULL) AS prediction").limit(0)
         pairs = named(y_true="label", y_pred="prediction")
         return checkpoint(scored.select(*ROW_KEY, "ts", *pairs))
 
 
+def _only_model(experiment: Experiment, data: SplitData, family: str, overrides: dict) -> Model:
+    run = experiment.train(data, family, overrides)
+    experiment.publish([run], run)
+    return run.model
+
+
 def _labelled(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> Sequences:
     return complete_sequences(read_table(spark, data_dir, "market_bars"), spec)
 
 
-def _split_matrix(series: Sequences) -> DataFrame:
-    return splits.split_in_time(series).select(*_MATRIX_COLUMNS, "split_name")
+def _split_matrix(series: Sequences, test_share: float = DEFAULT_TEST_SHARE) -> DataFrame:
+    return splits.split_in_time(series, test_share).select(*_MATRIX_COLUMNS, "split_name")
 
 
 @contextmanager
-def _split(series: Sequences, spec: FeatureSpec, version: str) -> Iterator[SplitData]:
-    with cached(_split_matrix(series)) as matrix:
-        yield SplitData(matrix, spec.model_features, ROW_KEY, version)
-
-
-def _fresh_split(spark: SparkSession, data_dir: str) -> AbstractContextManager[SplitData]:
-    return _split(_labelled(spark, data_dir, DEFAULT_SPEC), DEFAULT_SPEC, time_label("features"))
+def _fresh_split(spark: SparkSession, data_dir: str) -> Iterator[SplitData]:
+    spec = DEFAULT_SPEC
+    choices = dict(label_column=spec.label, test_share=DEFAULT_TEST_SHARE)
+    with cached(_split_matrix(_labelled(spark, data_dir, spec))) as matrix:
+        yield SplitData(matrix, spec.model_features, ROW_KEY, time_label("features"), **choices)
 
 
 @contextmanager
 def _folds(
-    series: Sequences, spec: FeatureSpec, n_folds: int = DEFAULT_FOLDS
+    series: Sequences, features: Sequence[str], n_folds: int = DEFAULT_FOLDS
 ) -> Iterator[ExpandingFolds]:
     segmented = splits.with_segments(series, n_folds).select(*_MATRIX_COLUMNS, "segment")
     with cached(segmented) as matrix:
-        yield ExpandingFolds(matrix, spec.model_features, ROW_KEY)
+        yield ExpandingFolds(matrix, features, ROW_KEY)

@@ -9,6 +9,7 @@ BAR_ORDER = ("ts", "extraction_time", *MEASURES)
 
 TERMS_TYPE = "array<struct<feature: string, center: double, spread: double, weight: double>>"
 
+# A bundle's last two columns may be absent or null: it is then a linear model of hourly features.
 TABLE_SCHEMAS = {
     "market_bars": """
         coin_id string, vs_currency string, ts timestamp, price double, market_cap double,
@@ -35,7 +36,7 @@ TABLE_SCHEMAS = {
     "model_bundles": f"""
         bundle_id bigint, model_name string, coin_id string, vs_currency string, run_id string,
         model_type string, saved_at timestamp, intercept double, terms {TERMS_TYPE},
-        metrics map<string, double>""",
+        metrics map<string, double>, ensemble_path string, feature_set string""",
     "scoring_requests": """
         request_id bigint, model_name string, ts timestamp, logged_at timestamp, reset_no int,
         features map<string, double>, instances array<map<string, double>>""",

@@ -9,7 +9,9 @@ from tickwright.errors import NoDataError
 from tickwright.functions.sql import text, with_columns
 from tickwright.models.bundles import load_model
 from tickwright.models.experiment import Experiment
+from tickwright.models.families import TREE_FAMILIES
 from tickwright.operators import registry, scoring
+from tickwright.operators.candles import CANDLE_FEATURES
 from tickwright.plans.evaluation import (
     evaluate_model,
     evaluate_snapshot,
@@ -19,6 +21,7 @@ from tickwright.plans.evaluation import (
 from tickwright.plans.features import feature_snapshots
 from tickwright.plans.registry import auto_promote
 from tickwright.plans.release import release_cycle_job
+from tickwright.plans.serving import forecast_next_price
 from tickwright.plans.tracking import fetch_best_model
 from tickwright.plans.training import EXPERIMENT, train_on_snapshot, training_job
 from tickwright.sources.store import AppendTable, Snapshots
@@ -95,8 +98,11 @@ def test_later_jobs_read_what_training_wrote(spark, trained, tmp_path):
     assert column(decisions, "best_rmse") == [fetched["rmse"]]
 
 
-def test_training_on_the_same_snapshot_again_adds_no_run_or_version(spark, trained):
+def test_training_on_the_same_data_again_adds_no_run_or_version(spark, learnable, trained):
     rows, experiment = trained
+    training_job(spark, learnable, experiment.folder, FAMILIES, OVERRIDES, cross_validate=True)
+    assert experiment.bundles.read().count() == 2
+    assert len(feature_snapshots(spark, experiment.folder).commits()) == 1
     again = train_on_snapshot(spark, experiment.folder, ["ridge"], cross_validate=True)
     assert column(again, "test_rmse") == [rows["ridge"]["test_rmse"]]
     assert experiment.runs.read().count() == len(FAMILIES)
@@ -121,13 +127,15 @@ def test_training_and_evaluation_need_a_snapshot_and_a_model(spark, tmp_path):
 
 
 def test_evaluation_writes_its_plot_data_and_runs(spark, odd, tmp_path):
-    report = records(evaluation_job(spark, odd, str(tmp_path)))
+    for _ in range(2):
+        report = records(evaluation_job(spark, odd, str(tmp_path)))
     n_test = sum(row["n_test"] for row in report)
     assert Snapshots(spark, tmp_path / "residuals").read().count() == n_test
     for name, n_bins in (("residual_histogram", 50), ("error_by_price", 10)):
         counts = column(Snapshots(spark, tmp_path / name).read(), "n_pairs")
         assert (len(counts), sum(counts)) == (n_bins * len(report), n_test)
     logged = column(AppendTable(spark, tmp_path / "training_runs").read(), "metrics")
+    assert len(logged) == len(report)
     assert {dict(metrics)["eval_rmse"] for metrics in logged} == {row["rmse"] for row in report}
 
 
@@ -139,7 +147,7 @@ def test_scores_rank_descending_and_errors_ascending(spark, odd, metric, best):
 
 
 def test_a_release_on_odd_rows_reports_the_error_of_the_model_that_it_saves(spark, odd, tmp_path):
-    released = records(release_cycle_job(spark, odd, str(tmp_path)))
+    released = records(release_cycle_job(spark, odd, str(tmp_path), families=["ridge", "lasso"]))
     saved = {b["run_id"]: b for b in records(read_table(spark, tmp_path, "model_bundles"))}
     candles = stated("candle_feature_job", odd).to_pandas().sort_values("ts")
     assert released
@@ -154,34 +162,68 @@ def test_a_release_on_odd_rows_reports_the_error_of_the_model_that_it_saves(spar
         assert row["gate_passed"] or not row["candidate_staged"]
 
 
+def waves(coin, hours=range(300)):
+    return [
+        dict(coin_id=coin, vs_currency="usd", ts=at(hours=i), price=p, high=p + 1, low=p - 1)
+        | dict(volume=5.0, market_cap=p * 1e3)
+        for i, p in zip(hours, 100 + 10 * np.sin(np.array(hours) / 8))
+    ]
+
+
 def test_a_release_stages_the_candidate_only_if_it_is_best_and_passes(spark, tmp_path):
-    def candles(coin):
-        prices = 100 + 10 * np.sin(np.arange(300) / 8)
-        return [
-            dict(coin_id=coin, vs_currency="usd", ts=at(hours=i), price=p, high=p + 1, low=p - 1)
-            | dict(volume=5.0, market_cap=p * 1e3)
-            for i, p in enumerate(prices)
-        ]
-
-    def history(model, number, error):
+    def history(model, number, error, feature_set="candles"):
         run = dict(run_id=model, experiment=model, start_time=at(), metrics={"rmse": error})
         bundle = dict(bundle_id=number, model_name=model, run_id=model, saved_at=at(), terms=[])
-        return run, bundle | dict(coin_id="served", vs_currency="usd", intercept=0.0)
+        series = dict(coin_id=model.split("/")[0], vs_currency="usd", feature_set=feature_set)
+        return run, bundle | series | dict(intercept=0.0)
 
-    runs, bundles = zip(history("beaten", 1, 50.0), history("unbeaten", 2, 1e-6))
+    earlier = [
+        ("beaten/usd/candles", 1, 50.0),
+        ("unbeaten/usd/candles", 2, 1e-6),
+        ("new", 3, 50.0, None),
+    ]
+    runs, bundles = zip(*(history(*model) for model in earlier))
     land(tmp_path, "training_runs", list(runs))
     land(tmp_path, "model_bundles", list(bundles))
-    data, out = land(tmp_path, "candle_bars", candles("served") + candles("new")), tmp_path / "out"
-    result = release_cycle_job(spark, data, str(out))
+    data = land(tmp_path, "candle_bars", waves("beaten") + waves("unbeaten") + waves("new"))
+    out, few = tmp_path / "out", dict.fromkeys(TREE_FAMILIES, dict(n_trees=2, max_depth=3))
+    result = release_cycle_job(spark, data, str(out), overrides=few)
     shown = ("experiment", "recommendation", "gate_passed", "candidate_staged")
     assert [tuple(row.values()) for row in records(result.select(*shown), "experiment")] == [
-        ("beaten", "DEPLOY", True, True),
+        ("beaten/usd/candles", "DEPLOY", True, True),
         ("new/usd/candles", "FIRST RUN", True, True),
-        ("unbeaten", "REJECT", False, False),
+        ("unbeaten/usd/candles", "REJECT", False, False),
     ]
     assert min(column(result, "r2")) > 0.99
     deployed = column(Snapshots(spark, out / "deployment").read(), "bundle_id", "experiment")
     assert deployed == column(result, "staged_bundle_id", "experiment") and deployed[-1] == 2
 
-    assert_same_table(release_cycle_job(spark, data, str(out)), result)
-    assert AppendTable(spark, out / "training_runs").read().count() == 3 * 3
+    assert_same_table(release_cycle_job(spark, data, str(out), overrides=few), result)
+    assert AppendTable(spark, out / "training_runs").read().count() == 3 * 7
+
+
+def test_a_staged_forest_finds_all_its_inputs_and_is_the_next_baseline(spark, tmp_path):
+    land(tmp_path, "training_runs", [])
+    land(tmp_path, "model_bundles", [])
+    land(tmp_path, "market_bars", random_walk(40))
+    data, out = land(tmp_path, "candle_bars", waves("coin")), str(tmp_path / "out")
+    forest = dict(families=["random_forest"], overrides={"random_forest": dict(n_trees=2)})
+    (first,) = records(release_cycle_job(spark, data, out, **forest))
+    bodies = stated("candle_feature_job", data).sort_by("ts")[-first["n_test"] :]
+    requests = [
+        dict(request_id=i, model_name=first["experiment"], features=body)
+        for i, body in enumerate(bodies.select(list(CANDLE_FEATURES)).to_pylist())
+    ]
+    requests = frame(spark, "scoring_requests", requests)
+    staged = Snapshots(spark, f"{out}/deployment").read()
+    assert set(column(scoring.align_with_bundles(requests, staged), "n_missing")) == {0}
+    answers = column(scoring.score_requests(requests, staged), "prediction", "request_id")
+    assert np.mean(
+        (bodies["target_price"].to_numpy() - answers) ** 2
+    ) == pytest.approx(first["rmse"] ** 2)
+    assert forecast_next_price(spark, data, models_dir=out).isEmpty()
+
+    land(tmp_path, "candle_bars", waves("coin", range(300, 340)))
+    assert column(
+        release_cycle_job(spark, data, out, **forest), "baseline_run_id"
+    ) == [first["run_id"]]

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.functions.sql import named, with_columns
-from tickwright.models.families import LINEAR_FAMILIES
+from tickwright.functions.sql import named, text, with_columns
+from tickwright.models.experiment import Experiment, SplitData
+from tickwright.models.families import FAMILIES, TREE_FAMILIES
 from tickwright.models.per_series import as_tracked, compare_on_each_series
 from tickwright.operators import runs, splits
-from tickwright.operators.bars import manifest
+from tickwright.operators.bars import content_hash, manifest
 from tickwright.operators.candles import CANDLE_FEATURES, CANDLE_LABEL
+from tickwright.operators.evaluation import FORECAST_KEY, headline_metrics, rank_models
 from tickwright.operators.joins import look_up
 from tickwright.operators.runs import DEFAULT_LIMITS, GateLimits
 from tickwright.operators.scoring import newest_bundles
@@ -24,29 +27,39 @@ from tickwright.sources.schemas import SERIES
 from tickwright.sources.store import AppendTable, Snapshots
 from tickwright.sources.tables import read_table
 
+FEATURE_SET = "candles"
+
+Overrides = Mapping[str, Mapping[str, Any]]
+
 
 def release_cycle_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     limits: GateLimits = DEFAULT_LIMITS,
-    families: Sequence[str] = tuple(LINEAR_FAMILIES),
+    families: Sequence[str] = tuple(FAMILIES),
+    overrides: Overrides | None = None,
 ) -> DataFrame:
-    """Retrain every series that has candles, and decide for each of its models what to deploy.
+    """Retrain the candle model of every series, and decide for each what to deploy.
 
-    Each linear family is fitted per series and recorded as a run of every model that forecasts
-    the series. The best of them is the candidate. It is compared with the model's earlier runs
-    and put through the gate. ``deployment`` then receives the saved model with the lowest RMSE
-    among the earlier runs and the candidate, if that passed.
+    Candle models take other inputs than hourly ones. They are named ``<coin>/<currency>/candles``
+    and their bundles carry their ``feature_set``, so neither kind is ever staged for the other.
+
+    Linear families are fitted per series and tree families once on all series. Each is measured
+    on every series and recorded as a run, and the best is the candidate. It is compared with the
+    model's earlier runs and put through the gate. ``deployment`` then receives the saved model
+    with the lowest RMSE among the earlier ones and the candidate, if that passed.
 
     Returns one row per retrained model. Also writes the candle snapshots, the new
     ``training_runs`` and ``model_bundles``, and the ``comparison_report``.
     """
     folder = output_folder(spark, output_dir)
-    history = read_table(spark, data_dir, "training_runs")
-    saved = read_table(spark, data_dir, "model_bundles")
-    fitted = _retrain(candle_feature_job(spark, data_dir, folder), families)
-    trained = checkpoint(_as_runs(fitted, saved, history))
+    history, saved = _earlier_work(spark, data_dir, folder)
+    table = candle_feature_job(spark, data_dir, folder)
+    trained = checkpoint(_as_runs(_retrain(table, folder, families, overrides or {}), history))
+    # A retry must not be judged against its own first attempt.
+    history = history.join(trained.select("run_id"), "run_id", "anti")
+    saved = saved.join(trained.select("run_id"), "run_id", "anti")
     candidates = trained.where("model_rank = 1")
 
     earlier = look_up(history, candidates.select("experiment"), ["experiment"], "left_semi")
@@ -78,23 +91,58 @@ def release_cycle_job(
     )
 
 
-def _retrain(table: DataFrame, families: Sequence[str]) -> DataFrame:
-    """Per series and family: the model, its held-out errors and rank, and the data's hash."""
+def _earlier_work(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The input's runs and candle bundles, with what earlier cycles recorded and staged."""
+    history = read_table(spark, data_dir, "training_runs")
+    recorded = AppendTable(spark, f"{folder}/training_runs", history.schema).read()
+    history = history.unionByName(recorded.join(history.select("run_id"), "run_id", "anti"))
+    saved = read_table(spark, data_dir, "model_bundles").where(f"feature_set = {text(FEATURE_SET)}")
+    deployment = Snapshots(spark, f"{folder}/deployment", saved.schema)
+    return history, saved.unionByName(deployment.read()) if deployment.commits() else saved
+
+
+def _retrain(
+    table: DataFrame, folder: str, families: Sequence[str], overrides: Overrides
+) -> DataFrame:
+    """Per series and family: the model, its held-out errors and rank, and its data's hash."""
     features = list(CANDLE_FEATURES)
     matrix = splits.design_matrix(table, features, CANDLE_LABEL, [*SERIES, "ts"])
-    with cached(splits.split_in_time(Sequences.of(matrix, SERIES, ["ts"]))) as split:
-        compared = compare_on_each_series(split, features, families)
     versions = manifest(table, SERIES, table.columns).select(*SERIES, "content_hash")
-    return compared.join(versions, list(SERIES))
+    with cached(splits.split_in_time(Sequences.of(matrix, SERIES, ["ts"]))) as split:
+        linear = [family for family in families if family not in TREE_FAMILIES]
+        fitted = compare_on_each_series(split, features, linear, overrides).drop("model_rank")
+        fitted = with_columns(fitted.join(versions, list(SERIES)), ensemble_path="string(NULL)")
+        if pooled := [family for family in families if family in TREE_FAMILIES]:
+            version = table.selectExpr(content_hash(table.columns)).first()[0]
+            data = SplitData(split, features, [*SERIES, "split_pos"], version)
+            experiment = Experiment(table.sparkSession, f"{folder}/pooled", FEATURE_SET)
+            fits = [partial(_pooled_fit, experiment, data, f, overrides.get(f)) for f in pooled]
+            for fit in concurrently(table.sparkSession, *fits) if data.n_train else []:
+                fitted = fitted.unionByName(fit.select(*fitted.columns))
+    return rank_models(fitted, "rmse")
+
+
+def _pooled_fit(
+    experiment: Experiment, data: SplitData, family: str, settings: Mapping[str, Any] | None
+) -> DataFrame:
+    """One model of all series, with its errors on each of them."""
+    run = experiment.train(data, family, settings)
+    scored = run.model.predict(data.matrix.where("split_name = 'test'"))
+    pairs = scored.select(
+        *SERIES, *named(model_type=text(family), y_true="label", y_pred="prediction")
+    )
+    errors = headline_metrics(pairs, FORECAST_KEY).withColumnRenamed("n_pairs", "n_test")
+    model = experiment.bundle_of(run.run_id).select(
+        "model_type", "intercept", "terms", "ensemble_path"
+    )
+    fit = checkpoint(look_up(errors, model, ["model_type"]))
+    return with_columns(fit, n_train=f"{data.n_train}L", content_hash=text(data.version))
 
 
-def _as_runs(fitted: DataFrame, saved: DataFrame, history: DataFrame) -> DataFrame:
-    """Each fit, once per model of its series, as a run that is newer than all recorded ones."""
-    models = newest_bundles(saved, ["model_name"]).select(*SERIES, "model_name")
-    unserved = fitted.join(models.select(*SERIES).distinct(), list(SERIES), "left_anti")
-    assigned = look_up(models, fitted, SERIES).unionByName(
-        with_columns(unserved, model_name="concat_ws('/', coin_id, vs_currency, 'candles')")
-    )
+def _as_runs(fitted: DataFrame, history: DataFrame) -> DataFrame:
+    """Each fit as a run that is newer than all recorded ones."""
+    name = f"concat_ws('/', coin_id, vs_currency, {text(FEATURE_SET)})"
+    assigned = with_columns(fitted, model_name=name, feature_set=text(FEATURE_SET))
     last_start = history.selectExpr("unix_micros(max(start_time))").first()[0] or 0
     now = f"greatest(now(), timestamp_micros({last_start + 1}L))"
     return as_tracked(assigned, "release", "content_hash", now)

@@ -2,13 +2,15 @@
 
 import math
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_as_stated, assert_same_table, land, records, stated
+from tests.support import assert_as_stated, assert_same_table, land, records, settings, stated
 from tickwright.models.experiment import Experiment
 from tickwright.models.families import Trainer
 from tickwright.operators.quality import QualityRules
+from tickwright.operators.sequences import BLOCK_ROWS_SETTING
 from tickwright.plans import daily
 from tickwright.sources.store import AppendTable
 
@@ -39,16 +41,49 @@ def test_a_retry_finishes_the_stopped_batch_and_then_takes_new_responses(
     processed = {run["response_id"]: run["processed_rows"] for run in runs if run["processed_rows"]}
     assert stored("features").count() == sum(processed.values())
     assert {r["response_id"]: r["n_rows"] for r in records(stored("feature_manifest"))} == processed
-    assert stored("profiles").count() == 69 * len(processed)
+    assert stored("profiles").count() == 73 * sum(run["outcome"] == "completed" for run in runs)
     assert stored("validation_reports").count() == sum(bool(run["data_source"]) for run in runs)
     assert list(out.glob("samples/*/*.csv"))
 
 
-def test_a_failed_profile_stops_nothing(spark, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr(daily.profile, "column_moments", stop)
-    assert_as_stated(daily.daily_etl_job, spark, odd, tmp_path)
+def test_a_failed_profile_stops_nothing_and_is_made_up_for(spark, odd, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(daily.profile, "group_profiles", stop)
+        runs = assert_as_stated(daily.daily_etl_job, spark, odd, tmp_path).to_pandas()
     assert not AppendTable(spark, tmp_path / "profiles").commits()
 
+    profiles = daily.daily_profile_job(spark, odd, str(tmp_path)).toArrow().to_pandas()
+    features = AppendTable(spark, tmp_path / "features").read().drop("row_no")
+    rows, completed = features.toArrow().to_pandas(), runs.query("outcome == 'completed'")
+    totals = {
+        t["response_id"]: t for t in records(AppendTable(spark, tmp_path / "profile_totals").read())
+    }
+    assert len(profiles) == 73 * len(completed) and len(totals) == len(completed)
+    for run in completed.itertuples():
+        own = profiles[profiles.response_id == run.response_id].set_index("column_name")
+        assert set(own.non_null_count) == {run.processed_rows} == {
+            totals[run.response_id]["n_rows"]
+        }
+        numbers = rows[rows.response_id == run.response_id].iloc[:, 1:].select_dtypes("number")
+        expected = numbers.describe().T.drop(columns="count")
+        found = own.loc[expected.index, "mean_value":"max_value"]
+        np.testing.assert_allclose(found, expected, rtol=1e-7, atol=1e-9)
+        categories = {each["category"]: each for each in totals[run.response_id]["categories"]}
+        assert categories["base"]["columns"] == ["ts", "price", "market_cap"]
+
+    groups = features.select("response_id").distinct()
+    whole = daily.profile.group_profiles(features, groups).toArrow()
+    with settings(spark, {BLOCK_ROWS_SETTING: 20}):
+        assert_same_table(daily.profile.group_profiles(features, groups), whole)
+
+
+def test_a_failed_sample_stops_the_run_and_is_retried(spark, odd, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(daily, "_sample", stop)
+        daily.daily_etl_job(spark, odd, str(tmp_path))
+    assert_as_stated(daily.daily_etl_job, spark, odd, tmp_path)
+    assert list(tmp_path.glob("samples/*/*.csv"))
+
 
 def test_retraining_uses_each_series_newest_completed_run_and_resumes(
     spark, learnable, tmp_path, monkeypatch

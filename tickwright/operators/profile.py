@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from tickwright.functions.numbers import is_finite, nan_to_null, sample_std
-from tickwright.functions.sql import array, double, named, quoted, struct, text
+from tickwright.functions.sql import array, double, named, quoted, struct, text, with_columns
 from tickwright.operators.features import as_vector
 from tickwright.operators.histograms import left_closed_bins, summarise_bins
 from tickwright.operators.quantiles import (
@@ -63,11 +63,24 @@ def numeric_columns(table: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [name for name in numeric if name not in exclude]
 
 
-def missing_values(table: DataFrame, flag_above_pct: float = 5.0) -> DataFrame:
-    """One row per column with its position, type, null counts and categories."""
-    counts = table.agg(
-        *named(n_rows="count(*)", filled=array(f"count({quoted(c)})" for c in table.columns))
+def missing_values(
+    table: DataFrame, flag_above_pct: float = 5.0, groups: DataFrame | None = None
+) -> DataFrame:
+    """One row per column with its position, type, null counts and categories.
+
+    With ``groups``, a table of keys, there is such a list for each key, even one without rows.
+    """
+    keys = [] if groups is None else groups.columns
+    described = table.drop(*keys).dtypes
+    counts = table.groupBy(*keys).agg(
+        *named(n_rows="count(*)", filled=array(f"count({quoted(c)})" for c, _ in described))
     )
+    if keys:
+        counts = with_columns(
+            groups.join(counts, keys, "left"),
+            n_rows="coalesce(n_rows, 0)",
+            filled=f"coalesce(filled, array_repeat(0L, {len(described)}))",
+        )
     columns = array(
         struct(
             column_name=text(name),
@@ -75,12 +88,13 @@ def missing_values(table: DataFrame, flag_above_pct: float = 5.0) -> DataFrame:
             data_type=text(kind),
             categories=text(column_categories(name)),
         )
-        for number, (name, kind) in enumerate(table.dtypes, start=1)
+        for number, (name, kind) in enumerate(described, start=1)
     )
     total = "aggregate(filled, 0L, (total, n) -> total + n_rows - n) AS total_missing"
     null_count = "(n_rows - filled[column_no - 1])"
     null_pct = f"try_divide(100D * {null_count}, n_rows)"
     return counts.selectExpr("*", total, f"inline({columns})").selectExpr(
+        *keys,
         "column_name",
         "column_no",
         "data_type",
@@ -99,6 +113,35 @@ def column_moments(table: DataFrame, columns: Sequence[str], keys: Sequence[str]
     return moments.selectExpr(*keys, _column_name(columns), *_MOMENTS)
 
 
+def group_profiles(table: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per key of ``groups`` and other column: ``missing_values``, moments and exact quartiles."""
+    keys = groups.columns
+    columns = numeric_columns(table, exclude=keys)
+    summary = _ranked_summary if has_hot_key(table, keys) else _gathered_summary
+    numbers = summary(table, columns, keys).selectExpr(*keys, _column_name(columns), *_SUMMARY[1:])
+    return missing_values(table, groups=groups).join(numbers, [*keys, "column_name"], "left")
+
+
+def profile_totals(profiles: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Per key of ``group_profiles``: its totals, the label's summary and the categories."""
+    of_label = {
+        f"label_{name}": f"max(IF(column_name = {text(label)}, {name}_value, NULL))"
+        for name in ("mean", "std", "min", "max")
+    }
+    totals = named(
+        n_rows="max(null_count + non_null_count)",
+        n_columns="count(*)",
+        total_missing="sum(null_count)",
+        **of_label,
+        listed="sort_array(collect_list(struct(column_no, column_name, categories)))",
+    )
+    members = "filter(listed, each -> find_in_set(kind, each.categories) > 0).column_name"
+    category = struct(category="kind", n_columns=f"size({members})", columns=members)
+    kinds = array(map(text, [*CATEGORY_WORDS, "base", "other"]))
+    summed = profiles.groupBy(*keys).agg(*totals)
+    return with_columns(summed, categories=f"transform({kinds}, kind -> {category})").drop("listed")
+
+
 def column_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Moments and exact quartiles of each column over the whole table, which is read twice."""
     cells = _cells(table, columns).where("cell_value IS NOT NULL")
@@ -203,6 +246,30 @@ def _cells(table: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -
     return table.selectExpr(*keys, f"posexplode({as_vector(columns)}) AS (column_no, cell_value)")
 
 
+def _gathered_summary(table: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """For keys of bounded size: each column's values are gathered and sorted as one array."""
+    gathered = table.groupBy(*keys).agg(
+        *named(lists=array(f"sort_array(collect_list(double({quoted(c)})))" for c in columns))
+    )
+    quartiles = {}
+    for name, share in QUARTILES.items():
+        position = f"{double(share)} * (size(ordered) - 1)"
+        lower, upper = (f"get(ordered, int({side}({position})))" for side in ("floor", "ceil"))
+        quartiles[name] = f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))"
+    ordered = gathered.selectExpr(*keys, "posexplode(lists) AS (column_no, ordered)")
+    moments = _cells(table, columns, keys).groupBy(*keys, "column_no").agg(*named(**_MOMENTS))
+    key = [*keys, "column_no"]
+    return moments.join(ordered.select(*key, *named(**quartiles)), key)
+
+
+def _ranked_summary(table: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """For keys of any size: cells are ranked, those of a hot key in blocks."""
+    cells, key = _cells(table, columns, keys).where("cell_value IS NOT NULL"), [*keys, "column_no"]
+    quartiles = {name: exact_quantile("cell_value", share) for name, share in QUARTILES.items()}
+    ranked = with_ranks(Sequences.of(cells, key, ["cell_value"]))
+    return ranked.groupBy(*key).agg(*named(**_MOMENTS, **quartiles))
+
+
 def _column_name(columns: Sequence[str]) -> str:
     return f"{array(map(text, columns))}[column_no] AS column_name"
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -45,7 +45,8 @@ def daily_etl_job(
 
     Returns ``etl_runs``, one record per response. Only responses without a record are worked on.
     Before it come ``fetches``, ``raw_snapshots``, ``validation_reports``, ``features``,
-    ``feature_manifest``, ``profiles`` and the CSV ``samples``.
+    ``feature_manifest``, ``profiles`` and the CSV ``samples``. A failed profile stops nothing;
+    ``daily_profile_job`` makes up for it.
     """
     folder = output_folder(spark, output_dir)
     batch = _DailyBatch(spark, data_dir, folder, rules, spec)
@@ -55,6 +56,36 @@ def daily_etl_job(
     return batch.run()
 
 
+def daily_profile_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: QualityRules = DEFAULT_RULES,
+    spec: FeatureSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Run ``daily_etl_job``, and describe every column of every completed run's features.
+
+    Adds to ``profiles`` any run that it lacks. ``profile_totals`` has one row per run, with its
+    numbers of rows, columns and missing values, the label's summary and the feature categories.
+    """
+    folder, key = output_folder(spark, output_dir), list(FETCH_KEY)
+    runs = daily_etl_job(spark, data_dir, folder, rules, spec)
+    profiles = AppendTable(spark, f"{folder}/profiles")
+    lacking = runs.where("outcome = 'completed'").select(*key)
+    if profiles.commits():
+        lacking = lacking.join(profiles.read().where("column_no = 1"), key, "left_anti")
+    if not profiles.commits() or not lacking.isEmpty():
+        features = look_up(AppendTable(spark, f"{folder}/features").read(), lacking, key, "semi")
+        profiles.append(profile.group_profiles(features.drop("row_no"), lacking))
+    totals = profile.profile_totals(profiles.read(), key, spec.label)
+    AppendTable(spark, f"{folder}/profile_totals").append_new(totals, key)
+    return profiles.read().join(runs.select(*key, *SERIES), key).select(
+        *(*key, "column_name", *SERIES, "column_no", "data_type", "categories"),
+        *("non_null_count", "null_count", "null_pct", "mean_value", "std_value"),
+        *("min_value", *profile.QUARTILES, "max_value"),
+    )
+
+
 def daily_retrain_job(
     spark: SparkSession,
     data_dir: str,
@@ -80,8 +111,9 @@ def daily_retrain_job(
         features = look_up(features, newest.select(*FETCH_KEY), FETCH_KEY, "left_semi")
         matrix = splits.design_matrix(features, spec.model_features, spec.label, identity)
         experiment = Experiment(spark, folder, DAILY_EXPERIMENT)
-        with cached(splits.split_at_random(matrix, identity, keys=(), seed=seed)) as split:
-            data = SplitData(split, spec.model_features, identity, f"{version}-seed-{seed}")
+        choices = dict(label_column=spec.label, test_share=splits.DEFAULT_TEST_SHARE, seed=seed)
+        with cached(splits.split_pool_at_random(matrix, identity, seed=seed)) as split:
+            data = SplitData(split, spec.model_features, identity, version, **choices)
             runs = experiment.train_all(data, families, overrides)
         best = experiment.keep_best(runs)
         sizes = dict(n_train=data.n_train, n_test=data.n_test)
@@ -138,8 +170,8 @@ class _DailyBatch:
         concurrently(
             self.spark,
             partial(self._store, "feature_manifest", bars.manifest(features, FETCH_KEY, columns)),
-            partial(self._optional, "profiles", "parquet", partial(_profile, features)),
-            partial(self._optional, "samples", "csv", partial(_sample, features)),
+            partial(self._profile, features, assessment.where("passed").select(*FETCH_KEY)),
+            partial(self._store, "samples", _sample(features), "csv"),
         )
         self.records.append(self._run_records(fetches, assessment, features, columns), self.label)
         return self.records.read()
@@ -184,17 +216,12 @@ class _DailyBatch:
         target = AppendTable(self.spark, f"{self.folder}/{table}", file_format=file_format)
         return target.append(rows, self.label)
 
-    def _optional(self, table: str, file_format: str, rows: Callable[[], DataFrame]) -> None:
-        """Store a by-product that no later stage needs; failing to is only worth a warning."""
+    def _profile(self, features: DataFrame, completed: DataFrame) -> None:
+        """No later stage needs the profile, so failing to write it is only worth a warning."""
         try:
-            self._store(table, rows(), file_format)
+            self._store("profiles", profile.group_profiles(features.drop("row_no"), completed))
         except Exception:
-            logger.warning("could not write %s for %s", table, self.label, exc_info=True)
-
-
-def _profile(features: DataFrame) -> DataFrame:
-    columns = profile.numeric_columns(features, exclude=[*FETCH_KEY, "row_no"])
-    return profile.column_moments(features, columns, FETCH_KEY)
+            logger.warning("could not write the profiles of %s", self.label, exc_info=True)
 
 
 def _sample(features: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ NAN, INF = math.nan, math.inf
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

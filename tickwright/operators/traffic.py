@@ -21,7 +21,7 @@ from tickwright.functions.times import (
     slot_of_micros,
     slot_start,
 )
-from tickwright.operators.joins import look_up
+from tickwright.operators.joins import broadcast_if_small, look_up
 from tickwright.operators.quantiles import SKETCH_ACCURACY
 from tickwright.operators.sequences import Sequences, has_hot_key
 from tickwright.session import checkpoint
@@ -215,17 +215,22 @@ def api_readings(windows: DataFrame) -> DataFrame:
     return windows.select("model_name", *readings)
 
 
-def panel_values(lines: DataFrame, n_ticks: int) -> DataFrame:
-    """The value of each dashboard panel at each of a model's last ``n_ticks`` half minutes."""
-    counts = {**REQUEST_COUNTS, **LATENCY_COUNTS}
-    slots = checkpoint(slot_counts(lines, **counts))
-    newest = slot_of("max(slot_end)", TICK_SECONDS)
-    shown = slots.groupBy("model_name").agg(*named(newest=newest))
-    shown = with_columns(shown, tick=f"explode(sequence(newest - {n_ticks - 1}, newest))")
+def panel_values(log: DataFrame, n_ticks: int) -> DataFrame:
+    """The value of each dashboard panel at each of a model's last ``n_ticks`` half minutes.
+
+    ``log`` may repeat lines. Only those in the windows shown are shuffled to remove the repeats;
+    of all earlier ones, each task passes on just a model's last prediction.
+    """
+    tick = mark_after("ts", TICK_SECONDS)
+    newest = checkpoint(log.groupBy("model_name").agg(*named(newest=f"max({tick})")))
+    log, first = look_up(log, broadcast_if_small(newest), ["model_name"]), f"newest - {n_ticks - 1}"
+    lines = log.where(f"{tick} > {first} - {_WINDOW_TICKS}").drop("newest", "prediction").distinct()
+    slots = slot_counts(lines, **REQUEST_COUNTS, **LATENCY_COUNTS)
+    shown = with_columns(newest, tick=f"explode(sequence({first}, newest))")
     windows = shown.join(sliding_windows(slots), ["model_name", "tick"], "left").fillna(0)
 
-    made = lines.where(is_finite("prediction"))
-    predictions = made.groupBy("model_name", *named(tick=mark_after("ts", TICK_SECONDS)))
+    made = log.where(is_finite("prediction"))
+    predictions = made.groupBy("model_name", *named(tick=f"greatest({tick}, {first})"))
     predictions = predictions.agg(*named(prediction=LAST_PREDICTION))
     both = windows.unionByName(predictions, allowMissingColumns=True)
     so_far = "PARTITION BY model_name ORDER BY tick RANGE UNBOUNDED PRECEDING"

@@ -50,8 +50,8 @@ def dashboard_series(
     spark: SparkSession, data_dir: str, n_ticks: int = DASHBOARD_TICKS
 ) -> DataFrame:
     """The points that each model's latency, rate and prediction panels draw for its last hour."""
-    lines = _lines(spark, data_dir, "ts", "endpoint", "status_code", "duration_s", "prediction")
-    return traffic.panel_values(lines, n_ticks)
+    log = read_table(spark, data_dir, "access_log").drop("logged_at", "http_method")
+    return traffic.panel_values(log, n_ticks)
 
 
 def dashboard_summary(

@@ -12,7 +12,7 @@ second scan over those summaries completes them. No task ever holds a frequent r
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, chain, islice, pairwise
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.corpus import Columns, map_batches, settle
-from tickwright.llm.repeats.suffixes import DIVERSE, MIN_LENGTH, common_prefix
+from tickwright.llm.repeats.suffixes import DIVERSE, MIN_LENGTH, SuffixArray, common_prefix
 
 _INPUT = ("suffix", "doc_id", "start", "before", "first_rank", "last_rank", "n_occurrences")
 _SCANNED = (
@@ -34,7 +34,7 @@ _RANKS_PER_BIN = 1024
 class RepeatGroups:
     """The maximal repeats of at least ``min_length`` bytes in the output of ``suffix_array``."""
 
-    def __init__(self, suffixes: DataFrame, min_length: int = MIN_LENGTH) -> None:
+    def __init__(self, array: SuffixArray, min_length: int = MIN_LENGTH) -> None:
         def scan_each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
                 leaves = _leaves(batch)
@@ -44,21 +44,22 @@ class RepeatGroups:
         def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             return _reports(scan(chain.from_iterable(map(_leaves, batches)), min_length))
 
-        rank = F.col("rank")
-        weights = {"first_rank": rank, "last_rank": rank, "n_occurrences": F.lit(1)}
-        inner = settle(map_batches(suffixes.withColumns(weights).select(*_INPUT), scan_each, _SCANNED))
+        leaves = array.suffixes.selectExpr("*", "rank AS first_rank", "rank AS last_rank")
+        inner = settle(map_batches(leaves.select(*_INPUT), scan_each, _SCANNED))
         summaries = inner.where("suffix IS NOT NULL").select(*_INPUT)
         summaries = summaries.repartition(F.substring("suffix", 1, min_length))
         outer = map_batches(summaries.sortWithinPartitions("suffix"), scan_all, _SCANNED)
-        self._suffixes, self._scanned = suffixes, inner.union(outer)
+        self._suffixes, self._copies = array
+        self._scanned = inner.union(outer)
 
     def groups(self) -> DataFrame:
         """Give ``first_rank, last_rank, length, n_occurrences`` and the first ``doc_id, start``.
 
         ``first_rank`` and ``length`` together name a group.
         """
-        closed = self._scanned.where("suffix IS NULL")
-        return closed.select("first_rank", "last_rank", "length", "n_occurrences", "doc_id", "start")
+        return self._scanned.where("suffix IS NULL").select(
+            "first_rank", "last_rank", "length", "n_occurrences", "doc_id", "start"
+        )
 
     def occurrences(self) -> DataFrame:
         """Give ``first_rank, length, doc_id, start`` for every occurrence of every group."""
@@ -76,17 +77,23 @@ class RepeatGroups:
             "length",
             f"explode(sequence(low, least(high, low + {_RANKS_PER_BIN - 1}))) AS position",
         )
-        places = self._suffixes.select(position("rank").alias("position"), "doc_id", "start")
+        firsts = self._suffixes.withColumn("position", position("rank"))
+        in_copies = firsts.join(self._copies, ["doc_id", "passage_start"]).selectExpr(
+            "position", "copy_doc_id", "copy_start + start - passage_start"
+        )
+        places = firsts.select("position", "doc_id", "start").union(in_copies)
         return members.join(places, "position").drop("position")
 
     def later_occurrences(self) -> DataFrame:
         """Give ``doc_id, start, length``: spans that cover all but each group's first occurrence.
 
         A suffix is listed once, for the longest repeat of which it is not the first occurrence.
+        The further copies behind a passage's weighted suffixes are listed whole.
         """
-        return self._scanned.selectExpr("inline(later)", "length")
+        copies = self._copies.select("copy_doc_id", "copy_start", "length")
+        return self._scanned.selectExpr("inline(later)", "length").union(copies)
 
-    def _positions(self):
+    def _positions(self) -> Callable[[str], Column]:
         """Turns a column of ranks into places in the whole array, by the partitions' sizes."""
         partition = F.shiftright("rank", _PARTITION_SHIFT)
         sizes = dict(self._suffixes.groupBy(partition).count().collect())
@@ -138,6 +145,8 @@ def scan(leaves: Iterable[Interval], min_length: int) -> Iterator[Interval]:
             shared = common_prefix(leaf.text, following.text)
         if leaf.is_open:
             yield leaf
+        if leaf.count > 1 and (not stack or stack[-1].length < leaf.length):
+            stack.append(Interval(leaf.text, leaf.length))
         child = leaf
         while stack and stack[-1].length > shared:
             stack[-1].adopt(child)

@@ -10,13 +10,16 @@ windows mostly share one. That narrows the search in three steps, none of which
 3. Sorting a fork's reversed left contexts shows at which depths they part. The windows that hold
    the anchor at those depths start the suffixes, which run to the end of their region.
 
-Hashes only select. Whether two suffixes match is decided on their bytes.
+Those hashes only select: how far two suffixes match is decided on their bytes. Passages with the
+same SHA-256 enter the array once, with a weight, so copies cost one row each and no suffixes.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrays import (
-    SpanHashes,
     byte_hashes,
     changes,
     flat_bytes,
     lists,
     owners,
     rolling_hashes,
+    scramble,
 )
 from tickwright.llm.corpus import (
     Columns,
@@ -41,6 +44,7 @@ from tickwright.llm.corpus import (
     texts,
     transposed,
 )
+from tickwright.operators.ranking import top_rows
 
 MIN_LENGTH = 100
 MAX_OVERLAP = 32
@@ -49,18 +53,28 @@ MAX_OVERLAP = 32
 DIVERSE = -1
 
 
+class SuffixArray(NamedTuple):
+    """The sorted suffixes of distinct passages, and where else each passage occurs.
+
+    ``suffixes`` has ``suffix, doc_id, start, before, n_occurrences, passage_start, rank``. Places
+    count UTF-8 bytes from 0 and are those of the first occurrence; ``before`` is the byte before
+    it. ``rank`` ascends, in steps of one within a partition. ``copies`` has a passage's ``doc_id,
+    passage_start, length`` with each later ``copy_doc_id, copy_start``.
+    """
+
+    suffixes: DataFrame
+    copies: DataFrame
+
+
 def suffix_array(
     docs: DataFrame, min_length: int = MIN_LENGTH, max_overlap: int = MAX_OVERLAP
-) -> DataFrame:
-    """Give ``suffix, doc_id, start, before, rank``, sorted within and across partitions.
+) -> SuffixArray:
+    """Sort the suffixes at which a maximal repeat of ``min_length`` bytes can start.
 
-    ``start`` counts UTF-8 bytes from 0, and ``before`` is the byte before it. ``rank`` ascends,
-    in steps of one within a partition. Equal suffixes may spread over many partitions.
-
-    In periodic text, or among thousands of near copies, nearly every byte starts a repeat. Where
-    a region's suffixes would add up to more than ``max_overlap`` times its length, it is cut into
-    passages that overlap by ``min_length - 1`` bytes and act like documents of their own. Every
-    window still lies in one, so a repeat across a cut is found in overlapping pieces.
+    A region is usually one passage. But in periodic text, or among thousands of near copies,
+    nearly every byte starts a repeat. A region in which more than ``max_overlap`` suffixes would
+    overlap is cut into passages that share ``min_length - 1`` bytes and act like documents of their
+    own. Every window still lies in one, so a repeat across a cut is found in overlapping pieces.
     """
     if min_length < 1 or max_overlap < 1:
         raise ValueError("min_length and max_overlap must be positive")
@@ -73,16 +87,35 @@ def suffix_array(
         .agg(F.sort_array(F.flatten(F.collect_list(F.expr(owned)))).alias("starts"))
         .where("size(starts) > 0")
     )
-    chosen = settle(regions.drop("forks").join(starts, ["doc_id", "start"]))
-    suffixes = map_texts(
-        chosen,
-        lambda batch: _suffixes(batch, min_length, max_overlap),
-        "suffix binary, doc_id long, start int, before smallint",
-        slice_bytes=1 << 16,
+    passages = map_texts(
+        regions.drop("forks").join(starts, ["doc_id", "start"]),
+        lambda batch: _passages(batch, min_length, max_overlap),
+        "digest binary, doc_id long, start int, before smallint, text binary, starts array<int>",
+    )
+    passages = settle(passages)
+    counts = settle(passages.groupBy("digest").count().where("count > 1"))
+    earliest = top_rows(passages, ["digest"], "doc_id, start")
+    distinct = settle(earliest.join(counts, "digest", "left"))
+
+    suffixes = distinct.withColumn("at", F.explode("starts")).selectExpr(
+        "substring(text, at + 1) AS suffix",
+        "doc_id",
+        "start + at AS start",
+        "if(at = 0, before, smallint(conv(hex(substring(text, at, 1)), 16, 10))) AS before",
+        "coalesce(count, 1) AS n_occurrences",
+        "start AS passage_start",
     )
     order = ("suffix", "doc_id", "start")
     ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    return settle(ordered.withColumn("rank", F.monotonically_increasing_id()))
+    places = passages.selectExpr("digest", "doc_id AS copy_doc_id", "start AS copy_start")
+    firsts = distinct.where("count > 1").selectExpr(
+        "digest", "doc_id", "start AS passage_start", "length(text) AS length"
+    )
+    copies = places.join(firsts, "digest").drop("digest")
+    return SuffixArray(
+        settle(ordered.withColumn("rank", F.monotonically_increasing_id())),
+        copies.where("copy_doc_id != doc_id OR copy_start != passage_start"),
+    )
 
 
 def common_prefix(one: bytes, other: bytes) -> int:
@@ -116,8 +149,8 @@ def _anchors(batch: pa.RecordBatch, min_length: int) -> Columns:
     ``context`` hashes the bytes from the one before that first window up to the anchor.
     """
     data, offsets = flat_bytes(batch["text"])
-    hashes, size = byte_hashes(data), max(1, min_length // 3)
-    keys = rolling_hashes(hashes, size)
+    size = max(1, min_length // 3)
+    keys = rolling_hashes(byte_hashes(data), size)
     choices = min_length - size + 1
     smallest = keys & np.uint64(0xFFFFFFFF << 32) | np.arange(len(keys), dtype=np.uint64)
     covered = 1
@@ -132,7 +165,9 @@ def _anchors(batch: pa.RecordBatch, min_length: int) -> Columns:
     ends = np.minimum(np.append(firsts[1:], len(is_new)), offsets[rows + 1] - min_length + 1)
     firsts, ends, rows = (each[firsts < ends] for each in (firsts, ends, rows))
     places = (smallest[firsts] & np.uint64(0xFFFFFFFF)).view(np.int64)
-    contexts = SpanHashes(hashes)(np.maximum(firsts - 1, offsets[rows]), places)
+    contexts = (places - firsts).view(np.uint64)
+    for step in range(-1, choices, size):
+        contexts = scramble(contexts ^ keys[np.clip(firsts + step, offsets[rows], places)])
     return {
         "doc_id": batch["doc_id"].take(rows),
         "first": firsts - offsets[rows],
@@ -207,23 +242,26 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield transposed("key depth context", [*partings, *borders])
 
 
-def _suffixes(batch: pa.RecordBatch, min_length: int, max_overlap: int) -> Columns:
+def _passages(batch: pa.RecordBatch, min_length: int, max_overlap: int) -> Columns:
     found = []
-    for region in batch.to_pylist():
-        text, doc_id, origin = region["text"], region["doc_id"], region["start"]
-        passages = _passages(text, region["starts"], min_length, max_overlap)
-        ends = [passage[0] + min_length - 1 for passage in passages[1:]] + [len(text)]
-        cuts = {passage[0] for passage in passages[1:]}
-        for passage, end in zip(passages, ends):
-            for start in passage:
-                before = DIVERSE if start in cuts else text[start - 1] if start else region["before"]
-                found.append((text[start:end], doc_id, origin + start, before))
-    return transposed("suffix doc_id start before", found)
-
-
-def _passages(text: bytes, starts: list[int], min_length: int, max_overlap: int) -> list[list[int]]:
-    """Group a region's starts. Cuts go by content where they can, so copies are cut alike."""
-    if len(text) * len(starts) - sum(starts) <= max_overlap * len(text):
+    names = ("doc_id", "start", "before", "text", "starts")
+    columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
+    for doc_id, origin, before, text, starts in zip(*columns):
+        groups = _grouped(text, starts.tolist(), min_length, max_overlap)
+        ends = [group[0] + min_length - 1 for group in groups[1:]] + [len(text)]
+        before = text[starts[0] - 1] if starts[0] else before
+        for group, end in zip(groups, ends):
+            passage = text[group[0] : end]
+            digest = hashlib.sha256(before.to_bytes(2, signed=True) + passage).digest()
+            within = [start - group[0] for start in group]
+            found.append((digest, doc_id, origin + group[0], before, passage, within))
+            before = DIVERSE
+    return transposed("digest doc_id start before text starts", found)
+
+
+def _grouped(text: bytes, starts: list[int], min_length: int, max_overlap: int) -> list[list[int]]:
+    """A region's starts by passage. Cuts go by content where they can, so copies are cut alike."""
+    if len(starts) <= max_overlap:
         return [starts]
     passages = [starts[:1]]
     for start in starts[1:]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.arrays import changes, code_points, offsets_of, rolling_hashes, scramble
+from tickwright.llm.arrays import changes, code_points, rolling_hashes, scramble
 
 _SLOT_DIGITS = 4
 _LOW_HALF = np.uint64(0xFFFFFFFF)

@@ -6,11 +6,11 @@ of steps grows with the logarithm of the largest component, whatever its shape.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickwright.llm.corpus import written
-from tickwright.operators.joins import look_up
+from tickwright.operators.joins import broadcast_if_small, look_up
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,37 +22,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = (links[name] for name in links.columns[:2])
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = written(edges.where("node != root").distinct())
-    while not _are_stars(edges):
-        edges = written(_small_star(_large_star(edges)))
-    return edges
+    while True:
+        n_nodes, n_unsettled = _progress(edges)
+        if not n_unsettled:
+            return edges
+        edges = written(_small_star(_large_star(edges, n_nodes), n_nodes).distinct())
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = "array(struct(node, root AS neighbour), struct(root AS node, node AS neighbour))"
-    return edges.selectExpr(f"inline({ends})")
+def _progress(edges: DataFrame) -> Row:
+    """How many nodes there are, and how many are neither a star's centre nor one of its leaves."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(has_root) AND count(*) > 1 AS unsettled"))
+    return nodes.selectExpr("count(*)", "count_if(unsettled)").first()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    degrees = _both_ways(edges).groupBy("node").agg(
-        F.count("*").alias("degree"), F.bool_or(F.expr("neighbour < node")).alias("has_root")
-    )
-    return degrees.where("has_root AND degree > 1").isEmpty()
-
-
-def _with_smallest_neighbour(rows: DataFrame, edges: DataFrame) -> DataFrame:
+def _with_smallest_neighbour(rows: DataFrame, edges: DataFrame, n_nodes: int) -> DataFrame:
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    return look_up(rows, smallest, ["node"], "left")
+    return look_up(rows, broadcast_if_small(smallest, n_nodes), ["node"], "left")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     """Link each node's larger neighbours to the smallest node that it knows."""
     upwards = edges.selectExpr("root AS node", "node AS larger")
-    moved = _with_smallest_neighbour(upwards, edges)
-    return moved.selectExpr("larger AS node", "coalesce(smallest, node) AS root").distinct()
+    moved = _with_smallest_neighbour(upwards, edges, n_nodes)
+    return moved.selectExpr("larger AS node", "coalesce(smallest, node) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    moved = _with_smallest_neighbour(edges, edges)
-    moved = moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
-    return moved.distinct()
+    moved = _with_smallest_neighbour(edges, edges, n_nodes)
+    return moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")

@@ -76,13 +76,13 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a new table in the shared folder and read it back.
+    """Write ``rows`` to a new table in the shared folder, a file per core, and read it back.
 
     Loops use this. A checkpoint inherits its plan's size estimate, which every self-join squares.
     """
     spark = rows.sparkSession
     folder = output_folder(spark, None)
-    rows.hint("rebalance").write.parquet(folder)
+    rows.coalesce(spark.sparkContext.defaultParallelism).write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -21,6 +21,7 @@ from tickwright.llm.corpus import identified, map_texts, settle, texts
 from tickwright.llm.near.signatures import SIGNATURE_SCHEMA, Similarity, sign
 from tickwright.llm.near.verification import confirmed_links
 from tickwright.operators.joins import broadcast_if_small, look_up
+from tickwright.operators.ranking import top_rows
 
 BLOCK_SHINGLES = 200_000
 
@@ -40,22 +41,23 @@ def near_duplicate_groups(
     give no rows.
     """
     rows = texts(identified(docs))
-    signed = settle(map_texts(rows, lambda b: sign(b, similarity), SIGNATURE_SCHEMA, 1 << 19))
-    firsts = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    signed = settle(look_up(signed, firsts, ["digest"], "left").drop("digest"))
-    distinct = signed.where("doc_id = node")
+    signed = settle(map_texts(rows, lambda batch: sign(batch, similarity), SIGNATURE_SCHEMA))
+    distinct = settle(top_rows(signed.where("n_shingles > 0"), ["digest"], "doc_id"))
 
     members = settle(_shared_buckets(distinct, similarity))
-    stars = _star_tiles(members, block_shingles)
-    roots = connected_components(confirmed_links(stars, distinct, rows, similarity))
-    tiles = _remaining_tiles(members, roots, block_shingles)
-    roots = connected_components(roots.union(confirmed_links(tiles, distinct, rows, similarity)))
-
-    groups = look_up(signed.drop("signature"), roots, ["node"], "left")
-    groups = groups.selectExpr(
-        "doc_id", "n_shingles", "coalesce(root, node, doc_id) AS component_id"
+    tiles = _star_tiles(members, block_shingles)
+    roots = connected_components(confirmed_links(tiles, distinct, rows, similarity))
+    tiles = _remaining_tiles(_with_component(members, roots), block_shingles)
+    merges = connected_components(confirmed_links(tiles, distinct, rows, similarity))
+
+    labelled = _with_component(_with_component(distinct, roots), merges, "component")
+    groups = look_up(signed, labelled.select("digest", "component"), ["digest"], "left")
+    return groups.selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(component, doc_id) AS component_id",
+        "component_id = doc_id AS kept",
     )
-    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -65,8 +67,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs["*"])
 
 
+def _with_component(rows: DataFrame, roots: DataFrame, node: str = "doc_id") -> DataFrame:
+    joined = rows.join(broadcast_if_small(roots.withColumnRenamed("node", node)), node, "left")
+    return joined.withColumn("component", F.coalesce("root", node)).drop("root")
+
+
 def _shared_buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give ``bucket, band, doc_id, weight, pivot`` for the buckets with several members."""
+    """Give ``bucket, band, doc_id, weight, pivot, total`` for the buckets with several members."""
     size = similarity.band_hashes
     keys = [
         F.xxhash64(F.substring("signature", band * size + 1, size), F.lit(band))
@@ -77,37 +84,29 @@ def _shared_buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
         (F.col("n_shingles") + _OVERHEAD).alias("weight"),
         F.posexplode(F.array(*keys)).alias("band", "bucket"),
     )
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
-    return members.join(settle(buckets.where("n > 1").drop("n")), "bucket")
+    buckets = members.groupBy("bucket").agg(
+        F.min("doc_id").alias("pivot"), F.sum("weight").alias("total"), F.count("*").alias("n")
+    )
+    return look_up(members, buckets.where("n > 1").drop("n"), ["bucket"])
 
 
 def _star_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles with one pivot on the left, and a block of those that share a bucket with it."""
-    pairs = settle(members.where("doc_id != pivot").select("pivot", "doc_id", "weight").distinct())
-    n_blocks = F.ceil(F.sum("weight") / block_shingles).alias("n_blocks")
-    sizes = pairs.groupBy("pivot").agg(n_blocks)
-    rights = look_up(pairs, sizes, ["pivot"]).selectExpr(
-        "pivot", "doc_id", "pmod(xxhash64(doc_id), n_blocks) AS block"
-    )
-    lefts = sizes.selectExpr("pivot", "pivot AS doc_id", "explode(sequence(0L, n_blocks - 1))")
-    return rights.union(lefts).selectExpr(
-        "xxhash64(pivot, block) AS tile",
-        "0 AS band",
-        "doc_id",
-        "doc_id AS component",
-        "doc_id = pivot AS is_left",
-        "doc_id != pivot AS is_right",
-    )
+    """Tiles with a bucket's pivot on the left and a block of its members on the right.
+
+    A member that has the same pivot in several buckets meets it in only one of them.
+    """
+    tile = f"min(xxhash64(bucket, pmod(xxhash64(doc_id), ceil(total / {block_shingles})))) AS tile"
+    pairs = members.where("doc_id != pivot").groupBy("pivot", "doc_id").agg(F.expr(tile))
+    sides = pairs.selectExpr("tile", "stack(2, pivot, true, doc_id, false) AS (doc_id, is_left)")
+    return sides.selectExpr("*", "NOT is_left AS is_right", "0 AS band", "doc_id AS component")
 
 
-def _remaining_tiles(members: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
+def _remaining_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles for all pairs in a bucket that are not both in its largest component.
 
     The outsiders fill a bucket's first blocks and the largest component the others. There is a
     tile for each block of outsiders with itself and with every later block.
     """
-    members = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = members.withColumn("component", F.coalesce("root", "doc_id"))
     weights = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     buckets = weights.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),

@@ -99,12 +99,12 @@ class ShingleSets:
 
         counts = np.where(n_words > 0, np.diff(room) - shingle_words + 1, 0)
         places = ranges(room[:-1], counts)
-        numbers, self.n_distinct = self._codes[places], filler
-        for shift in range(1, shingle_words):
-            longer = pa.array(numbers * (filler + 1) + self._codes[places + shift])
-            longer = longer.dictionary_encode()
-            numbers = longer.indices.to_numpy().astype(np.int64)
-            self.n_distinct = len(longer.dictionary)
+        numbers, bound, base = np.zeros(len(places), np.int64), 1, filler + 1
+        for shift in range(shingle_words):
+            if bound * base >= 1 << 63:
+                numbers, bound = _renumbered(numbers)
+            numbers, bound = numbers * base + self._codes[places + shift], bound * base
+        numbers, self.n_distinct = _renumbered(numbers)
         self._examples = np.zeros(self.n_distinct, np.int64)
         self._examples[numbers] = places
 
@@ -156,3 +156,9 @@ def sign(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
         "digest": [hashlib.sha256(sequence).digest() for sequence in sequences],
         "signature": [row.tobytes() for row in scramble(minima).astype(np.uint8)],
     }
+
+
+def _renumbered(numbers: np.ndarray) -> tuple[np.ndarray, int]:
+    """Equal numbers as equal small ones from 0, and how many distinct ones there are."""
+    coded = pa.array(numbers).dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)

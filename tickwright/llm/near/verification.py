@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickwright.llm.arrays import changes, flat_bytes
-from tickwright.llm.corpus import Columns, map_batches, settle, transposed, whole_groups
+from tickwright.llm.corpus import Columns, map_batches, settle, whole_groups
 from tickwright.llm.near.signatures import ShingleSets, Similarity
 from tickwright.operators.joins import broadcast_if_small
 
@@ -30,10 +30,7 @@ _MEMBER_SCHEMA = (
 def confirmed_links(
     tiles: DataFrame, signatures: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Give ``node, root``: pairs of components between which the tiles hold a true link.
-
-    Per tile these are a spanning forest, so they are fewer than its documents.
-    """
+    """Give ``node, root``: each component, and the smallest that a tile's true links lead to."""
     bounds = similarity.fewest_matches()
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -45,24 +42,22 @@ def confirmed_links(
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for members in whole_groups(batches, "tile"):
-            found, links = _Tiles(members, similarity, bounds), []
+            found = _Tiles(members, similarity, bounds)
             sets = ShingleSets(members["text"].combine_chunks(), similarity.shingle_words)
             for tile, left, rights in found.survivors():
                 shared = sets.intersections(left, rights)
                 union = sets.sizes[left] + sets.sizes[rights] - shared
-                linked = rights[100 * shared >= similarity.percent * union]
-                links += found.connect(tile, left, linked)
-            yield transposed("node root", links)
+                found.connect(tile, left, rights[100 * shared >= similarity.percent * union])
+            yield {"node": members["component"], "root": found.components}
 
     signed = tiles.join(signatures.select("doc_id", "signature"), "doc_id")
-    survivors = settle(map_batches(_by_tile(signed), prune, _MEMBER_SCHEMA))
-    wanted = broadcast_if_small(survivors.select("doc_id").distinct())
-    with_texts = survivors.join(texts.join(wanted, "doc_id", "left_semi"), "doc_id")
-    return map_batches(_by_tile(with_texts), confirm, "node long, root long")
-
-
-def _by_tile(members: DataFrame) -> DataFrame:
-    return members.repartition("tile").sortWithinPartitions("tile", "doc_id")
+    signed = signed.repartition("tile").distinct().sortWithinPartitions("tile", "doc_id")
+    survivors = settle(map_batches(signed, prune, _MEMBER_SCHEMA))
+    wanted = texts.join(broadcast_if_small(survivors.select("doc_id")), "doc_id", "left_semi")
+    whole = survivors.join(wanted, "doc_id").repartition("tile")
+    return map_batches(
+        whole.sortWithinPartitions("tile", "doc_id"), confirm, "node long, root long"
+    )
 
 
 class _Tiles:
@@ -72,7 +67,7 @@ class _Tiles:
         self._similarity, self._bounds = similarity, bounds
         self._starts = np.flatnonzero(changes(members["tile"].to_numpy())).tolist()
         self._bands = members["band"].to_numpy()
-        self._components = members["component"].to_numpy().copy()
+        self.components = members["component"].to_numpy().copy()
         self._is_left = members["is_left"].to_numpy()
         self._is_right = members["is_right"].to_numpy()
         hashes, _ = flat_bytes(members["signature"].combine_chunks())
@@ -83,20 +78,18 @@ class _Tiles:
         for start, end in pairwise([*self._starts, len(self._bands)]):
             rights = start + np.flatnonzero(self._is_right[start:end])
             for left in (start + np.flatnonzero(self._is_left[start:end])).tolist():
-                others = rights[self._components[rights] != self._components[left]]
+                others = rights[self.components[rights] != self.components[left]]
                 if self._is_right[left]:
                     others = others[(others > left) | ~self._is_left[others]]
                 others = self._first_met_here(left, self._plausible(left, others))
                 if len(others):
                     yield slice(start, end), left, others
 
-    def connect(self, tile: slice, left: int, rights: np.ndarray) -> list[tuple[int, int]]:
-        """Within a tile, merge the components of ``rights`` into that of ``left``."""
-        own, merged = int(self._components[left]), set(self._components[rights].tolist())
-        if merged:
-            in_tile = self._components[tile]
-            in_tile[np.isin(in_tile, list(merged))] = own
-        return [(own, other) for other in merged]
+    def connect(self, tile: slice, left: int, rights: np.ndarray) -> None:
+        """Within a tile, merge the components of ``left`` and ``rights`` into the smallest."""
+        if len(rights):
+            merged, in_tile = self.components[np.append(rights, left)], self.components[tile]
+            in_tile[np.isin(in_tile, merged)] = merged.min()
 
     def _plausible(self, left: int, others: np.ndarray) -> np.ndarray:
         """Compare signatures batch by batch, and give up on a pair once the posterior allows."""

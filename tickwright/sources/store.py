@@ -52,6 +52,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def _names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = _locate(spark, folder)
     entries = file_system.listStatus(located) if file_system.exists(located) else []

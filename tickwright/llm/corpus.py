@@ -140,6 +140,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
+def tuples(batch: pa.RecordBatch, names: str) -> Iterator[tuple]:
+    """The rows of the columns that ``names`` lists, separated by spaces. None may hold a null."""
+    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names.split()))
+
+
 def transposed(names: str, records: list[tuple]) -> Columns:
     """Tuples as columns. ``names`` lists their fields, separated by spaces."""
     return {name: [record[i] for record in records] for i, name in enumerate(names.split())}

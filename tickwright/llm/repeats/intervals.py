@@ -19,14 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.corpus import Columns, map_batches, settle
+from tickwright.llm.arrays import lists
+from tickwright.llm.corpus import Columns, map_batches, settle, tuples
 from tickwright.llm.repeats.suffixes import DIVERSE, MIN_LENGTH, SuffixArray, common_prefix
 
-_INPUT = ("suffix", "doc_id", "start", "before", "first_rank", "last_rank", "n_occurrences")
+_INPUT = "suffix doc_id start before first_rank last_rank n_occurrences"
+# A scan gives three kinds of rows. An open interval has a ``suffix``. A batch's entries of the
+# array, from ``first_rank`` on and without their bytes, are ``entries``. The others are repeats.
 _SCANNED = (
     "suffix binary, doc_id long, start int, before smallint, first_rank long, last_rank long, "
-    "n_occurrences long, length int, later array<struct<doc_id: long, start: int>>"
+    "n_occurrences long, length int, later array<struct<doc_id: long, start: int>>, "
+    "entries struct<doc_id: array<long>, start: array<int>, passage_start: array<int>>"
 )
+_ENTRY = ("doc_id", "start", "passage_start")
 _PARTITION_SHIFT = 33
 _RANKS_PER_BIN = 1024
 
@@ -40,17 +45,20 @@ class RepeatGroups:
                 leaves = _leaves(batch)
                 leaves[0].is_open = leaves[-1].is_open = True
                 yield from _reports(scan(leaves, min_length))
+                yield _entries(batch)
 
         def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             return _reports(scan(chain.from_iterable(map(_leaves, batches)), min_length))
 
         leaves = array.suffixes.selectExpr("*", "rank AS first_rank", "rank AS last_rank")
-        inner = settle(map_batches(leaves.select(*_INPUT), scan_each, _SCANNED))
-        summaries = inner.where("suffix IS NOT NULL").select(*_INPUT)
+        inner = settle(map_batches(leaves, scan_each, _SCANNED))
+        summaries = inner.where("suffix IS NOT NULL").select(*_INPUT.split())
         summaries = summaries.repartition(F.substring("suffix", 1, min_length))
         outer = map_batches(summaries.sortWithinPartitions("suffix"), scan_all, _SCANNED)
-        self._suffixes, self._copies = array
-        self._scanned = inner.union(outer)
+        self._scanned, self._copies = inner.union(outer).where("entries IS NULL"), array.copies
+        zipped = F.arrays_zip(*(F.col("entries")[name].alias(name) for name in _ENTRY))
+        entries = inner.select("first_rank", F.posexplode(zipped))
+        self._suffixes = entries.selectExpr("first_rank + pos AS rank", "col.*")
 
     def groups(self) -> DataFrame:
         """Give ``first_rank, last_rank, length, n_occurrences`` and the first ``doc_id, start``.
@@ -161,13 +169,21 @@ def scan(leaves: Iterable[Interval], min_length: int) -> Iterator[Interval]:
 
 def _leaves(batch: pa.RecordBatch) -> list[Interval]:
     leaves = []
-    columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in _INPUT)
-    for text, doc_id, start, before, first_rank, last_rank, count in zip(*columns):
+    for text, doc_id, start, before, first_rank, last_rank, count in tuples(batch, _INPUT):
         leaves.append(leaf := Interval(text, len(text)))
         leaf.add((doc_id, start), before, first_rank, last_rank, count)
     return leaves
 
 
+def _entries(batch: pa.RecordBatch) -> Columns:
+    whole = [lists([batch.num_rows], batch[name]) for name in _ENTRY]
+    row = dict.fromkeys([*_INPUT.split(), "length", "later"], [None])
+    return row | {
+        "first_rank": batch["first_rank"][:1],
+        "entries": pa.StructArray.from_arrays(whole, _ENTRY),
+    }
+
+
 def _reports(intervals: Iterator[Interval]) -> Iterator[Columns]:
     while found := list(islice(intervals, 4096)):
         yield {
@@ -180,4 +196,5 @@ def _reports(intervals: Iterator[Interval]) -> Iterator[Columns]:
             "n_occurrences": [each.count for each in found],
             "length": [each.length for each in found],
             "later": [each.later for each in found],
+            "entries": [None] * len(found),
         }

@@ -43,8 +43,9 @@ from tickwright.llm.corpus import (
     settle,
     texts,
     transposed,
+    tuples,
 )
-from tickwright.operators.ranking import top_rows
+from tickwright.operators.joins import look_up
 
 MIN_LENGTH = 100
 MAX_OVERLAP = 32
@@ -52,14 +53,18 @@ MAX_OVERLAP = 32
 # Stands for the byte before a suffix if there is none, and for that of a group if it has several.
 DIVERSE = -1
 
+# A region's arrays of each fork's hash, first and last window, and place within the region.
+_FORK = ("key", "first", "last", "at")
+
 
 class SuffixArray(NamedTuple):
     """The sorted suffixes of distinct passages, and where else each passage occurs.
 
     ``suffixes`` has ``suffix, doc_id, start, before, n_occurrences, passage_start, rank``. Places
     count UTF-8 bytes from 0 and are those of the first occurrence; ``before`` is the byte before
-    it. ``rank`` ascends, in steps of one within a partition. ``copies`` has a passage's ``doc_id,
-    passage_start, length`` with each later ``copy_doc_id, copy_start``.
+    it. ``rank`` ascends, in steps of one within a partition; it is meant for a single pass, since
+    each evaluation sorts anew. ``copies`` has a passage's ``doc_id, passage_start, length`` with
+    each later ``copy_doc_id, copy_start``.
     """
 
     suffixes: DataFrame
@@ -79,43 +84,23 @@ def suffix_array(
     if min_length < 1 or max_overlap < 1:
         raise ValueError("min_length and max_overlap must be positive")
     regions = settle(_regions(texts(identified(docs)), min_length))
-    forks = regions.selectExpr("doc_id", "start", "inline(forks)")
     owned = "filter(transform(depths, depth -> at - depth), w -> w BETWEEN first AND last)"
     starts = (
-        forks.join(_parting_depths(forks), "key")
+        regions.selectExpr("doc_id", "start", f"inline(arrays_zip({', '.join(_FORK)}))")
+        .join(_parting_depths(regions).hint("shuffle_hash"), "key")
+        .selectExpr("doc_id", "start", f"{owned} AS owned")
         .groupBy("doc_id", "start")
-        .agg(F.sort_array(F.flatten(F.collect_list(F.expr(owned)))).alias("starts"))
+        .agg(F.sort_array(F.flatten(F.collect_list("owned"))).alias("starts"))
         .where("size(starts) > 0")
     )
     passages = map_texts(
-        regions.drop("forks").join(starts, ["doc_id", "start"]),
+        regions.drop(*_FORK).join(starts, ["doc_id", "start"]),
         lambda batch: _passages(batch, min_length, max_overlap),
-        "digest binary, doc_id long, start int, before smallint, text binary, starts array<int>",
+        "digest binary, doc_id long, passage_start int, text binary, "
+        "at array<int>, before array<smallint>",
     )
     passages = settle(passages)
-    counts = settle(passages.groupBy("digest").count().where("count > 1"))
-    earliest = top_rows(passages, ["digest"], "doc_id, start")
-    distinct = settle(earliest.join(counts, "digest", "left"))
-
-    suffixes = distinct.withColumn("at", F.explode("starts")).selectExpr(
-        "substring(text, at + 1) AS suffix",
-        "doc_id",
-        "start + at AS start",
-        "if(at = 0, before, smallint(conv(hex(substring(text, at, 1)), 16, 10))) AS before",
-        "coalesce(count, 1) AS n_occurrences",
-        "start AS passage_start",
-    )
-    order = ("suffix", "doc_id", "start")
-    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = passages.selectExpr("digest", "doc_id AS copy_doc_id", "start AS copy_start")
-    firsts = distinct.where("count > 1").selectExpr(
-        "digest", "doc_id", "start AS passage_start", "length(text) AS length"
-    )
-    copies = places.join(firsts, "digest").drop("digest")
-    return SuffixArray(
-        settle(ordered.withColumn("rank", F.monotonically_increasing_id())),
-        copies.where("copy_doc_id != doc_id OR copy_start != passage_start"),
-    )
+    return SuffixArray(_sorted_suffixes(passages), _copies(passages))
 
 
 def common_prefix(one: bytes, other: bytes) -> int:
@@ -126,20 +111,20 @@ def common_prefix(one: bytes, other: bytes) -> int:
 
 
 def _regions(rows: DataFrame, min_length: int) -> DataFrame:
-    """The runs of windows with a repeated anchor. Places in ``forks`` count from the region."""
+    """The runs of windows with a repeated anchor, and the forks in each."""
     schema = "doc_id long, first int, n_windows int, depth int, key long, context long"
     anchors = map_texts(rows, lambda batch: _anchors(batch, min_length), schema)
     is_fork = "min(context) != max(context) OR bool_or(first = 0)"
     seen = anchors.groupBy("key").agg(F.count("*").alias("n"), F.expr(is_fork).alias("is_fork"))
     repeated = settle(seen.where("n > 1").drop("n"))
     hit = F.expr("struct(first, n_windows, depth, if(is_fork, key, NULL) AS fork)")
-    hits = anchors.join(repeated, "key").groupBy("doc_id")
-    hits = hits.agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+    hits = anchors.join(repeated.hint("shuffle_hash"), "key").groupBy("doc_id")
+    hits = hits.agg(F.collect_list(hit).alias("hits"))
     return map_texts(
         rows.join(hits, "doc_id"),
         lambda batch: _cut_regions(batch, min_length),
         "doc_id long, start int, before smallint, text binary, "
-        "forks array<struct<key: long, first: int, last: int, at: int, context: binary>>",
+        "key array<long>, first array<int>, last array<int>, at array<int>",
     )
 
 
@@ -182,6 +167,7 @@ def _cut_regions(batch: pa.RecordBatch, min_length: int) -> Columns:
     data, offsets = flat_bytes(batch["text"])
     hits, content = batch["hits"].flatten(), data.tobytes()
     rows = owners(batch["hits"].value_lengths().to_numpy())
+    hits = hits.take(np.lexsort((hits.field("first").to_numpy(), rows)))
     firsts = offsets[rows] + hits.field("first").to_numpy()
     lasts = firsts + hits.field("n_windows").to_numpy() - 1
     opens = changes(rows)
@@ -191,62 +177,66 @@ def _cut_regions(batch: pa.RecordBatch, min_length: int) -> Columns:
 
     forks = np.flatnonzero(hits.field("fork").is_valid())
     places = firsts[forks] + hits.field("depth").to_numpy()[forks]
-    context_starts = np.maximum(firsts[forks] - 1, offsets[rows[forks]])
-    contexts = [content[a:b][::-1] for a, b in zip(context_starts.tolist(), places.tolist())]
-    origins = starts[region_of[forks]]
-    fields = {
-        "key": hits.field("fork").take(forks),
-        "first": firsts[forks] - origins,
-        "last": lasts[forks] - origins,
-        "at": places - origins,
-        "context": pa.array(contexts, pa.binary()),
-    }
+    n_forks, origins = np.bincount(region_of[forks], minlength=len(heads)), starts[region_of[forks]]
     in_document = starts - offsets[rows[heads]]
     return {
         "doc_id": batch["doc_id"].take(rows[heads]),
         "start": in_document,
         "before": np.where(in_document > 0, data[starts - 1].astype(np.int16), DIVERSE),
         "text": [content[a:b] for a, b in zip(starts.tolist(), ends.tolist())],
-        "forks": lists(
-            np.bincount(region_of[forks], minlength=len(heads)),
-            pa.StructArray.from_arrays(list(fields.values()), list(fields)),
-        ),
+        "key": lists(n_forks, hits.field("fork").take(forks)),
+        "first": lists(n_forks, firsts[forks] - origins),
+        "last": lists(n_forks, lasts[forks] - origins),
+        "at": lists(n_forks, places - origins),
     }
 
 
-def _parting_depths(forks: DataFrame) -> DataFrame:
+def _parting_depths(regions: DataFrame) -> DataFrame:
     """Give ``key, depths``: after how many bytes to the left some of its occurrences differ.
 
     The contexts of a hot anchor spread over many sorted batches. The first and last context of
     each batch are compared again, which covers the neighbours on either side of a border.
     """
     order, schema = ("key", "context"), "key long, depth int, context binary"
-    contexts = forks.select(*order).distinct().repartitionByRange(*order)
+    contexts = map_texts(regions, _contexts, "key long, context binary, opens boolean")
+    contexts = contexts.distinct().repartitionByRange(*order)
     inner = settle(map_batches(contexts.sortWithinPartitions(*order), _compare_neighbours, schema))
-    borders = inner.where("depth IS NULL").select(*order).repartition("key")
+    borders = inner.where("depth IS NULL").selectExpr(*order, "false AS opens").repartition("key")
     outer = map_batches(borders.sortWithinPartitions(*order), _compare_neighbours, schema)
-    openings = forks.where("start + first = 0").selectExpr("key", "at AS depth")
-    depths = inner.union(outer).where("depth IS NOT NULL").select("key", "depth").union(openings)
+    depths = inner.union(outer).where("depth IS NOT NULL")
     return settle(depths.groupBy("key").agg(F.collect_set("depth").alias("depths")))
 
 
+def _contexts(regions: pa.RecordBatch) -> Columns:
+    """Per fork, what lies before it up to its first window's byte before, backwards.
+
+    ``opens`` says that there is no such byte, because that window opens its document.
+    """
+    found = set()
+    for text, before, keys, firsts, places in tuples(regions, "text before key first at"):
+        backwards = text[::-1] if before == DIVERSE else text[::-1] + bytes([before])
+        for key, first, at in zip(keys.tolist(), firsts.tolist(), places.tolist()):
+            context = backwards[len(text) - at : len(text) - first + 1]
+            found.add((key, context, len(context) == at - first))
+    return transposed("key context opens", list(found))
+
+
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        rows = list(zip(batch["key"].to_numpy().tolist(), batch["context"].to_pylist()))
+        rows = list(tuples(batch, "key context opens"))
         partings = {
             (key, common_prefix(context, following), None)
-            for (key, context), (next_key, following) in zip(rows, rows[1:])
+            for (key, context, _), (next_key, following, _) in zip(rows, rows[1:])
             if key == next_key
         }
-        borders = {(key, None, context) for key, context in (rows[0], rows[-1])}
+        partings |= {(key, len(context), None) for key, context, opens in rows if opens}
+        borders = {(key, None, context) for key, context, _ in (rows[0], rows[-1])}
         yield transposed("key depth context", [*partings, *borders])
 
 
 def _passages(batch: pa.RecordBatch, min_length: int, max_overlap: int) -> Columns:
     found = []
-    names = ("doc_id", "start", "before", "text", "starts")
-    columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
-    for doc_id, origin, before, text, starts in zip(*columns):
+    for doc_id, origin, before, text, starts in tuples(batch, "doc_id start before text starts"):
         groups = _grouped(text, starts.tolist(), min_length, max_overlap)
         ends = [group[0] + min_length - 1 for group in groups[1:]] + [len(text)]
         before = text[starts[0] - 1] if starts[0] else before
@@ -254,9 +244,10 @@ def _passages(batch: pa.RecordBatch, min_length: int, max_overlap: int) -> Colum
             passage = text[group[0] : end]
             digest = hashlib.sha256(before.to_bytes(2, signed=True) + passage).digest()
             within = [start - group[0] for start in group]
-            found.append((digest, doc_id, origin + group[0], before, passage, within))
+            befores = [before, *(text[start - 1] for start in group[1:])]
+            found.append((digest, doc_id, origin + group[0], passage, within, befores))
             before = DIVERSE
-    return transposed("digest doc_id start before text starts", found)
+    return transposed("digest doc_id passage_start text at before", found)
 
 
 def _grouped(text: bytes, starts: list[int], min_length: int, max_overlap: int) -> list[list[int]]:
@@ -270,3 +261,34 @@ def _grouped(text: bytes, starts: list[int], min_length: int, max_overlap: int)
             passages.append([])
         passages[-1].append(start)
     return passages
+
+
+def _sorted_suffixes(passages: DataFrame) -> DataFrame:
+    earliest = F.min(F.struct("doc_id", "passage_start", "text", "at", "before")).alias("earliest")
+    distinct = passages.groupBy("digest").agg(earliest, F.count("*").alias("n_occurrences"))
+    starts = distinct.selectExpr("*", "inline(arrays_zip(earliest.at, earliest.before))")
+    suffixes = starts.selectExpr(
+        "substring(earliest.text, at + 1) AS suffix",
+        "earliest.doc_id",
+        "earliest.passage_start + at AS start",
+        "before",
+        "n_occurrences",
+        "earliest.passage_start",
+    )
+    # The first bytes as a number give the same order, and spare most comparisons of the strings.
+    lead = F.expr("bigint(conv(hex(rpad(suffix, 7)), 16, 10))")
+    order = ("lead", "suffix", "doc_id", "start")
+    ordered = suffixes.withColumn("lead", lead).repartitionByRange(*order)
+    ordered = ordered.sortWithinPartitions(*order).drop("lead")
+    return ordered.withColumn("rank", F.monotonically_increasing_id())
+
+
+def _copies(passages: DataFrame) -> DataFrame:
+    places = passages.selectExpr(
+        "digest", "length(text) AS length", "struct(doc_id, passage_start) AS place"
+    )
+    firsts = places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    copies = look_up(places, firsts.where("n > 1"), ["digest"]).where("place != first")
+    return copies.selectExpr(
+        "first.*", "length", "place.doc_id AS copy_doc_id", "place.passage_start AS copy_start"
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _OPEN, _CLOSE = "<turn>", "</turn>\n"
+_BLOCK = 512
 _TEXT_ESCAPES = (("&", "&amp;"), ("<", "&lt;"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "&#10;"))
 
@@ -55,12 +56,25 @@ def parsed_turns(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, loss_mask: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between the turns."""
+    """All text under the loss mask, unescaped, with nothing between the turns.
 
-    def restored(span: Column) -> Column:
-        return _unescaped(F.substr(formatted, span["start"] + 1, span["length"]), _TEXT_ESCAPES)
+    Finding a code point means counting from the start, so the text is first cut into blocks.
+    """
+
+    def under_mask(blocks: Column) -> Column:
+        def restored(span: Column) -> Column:
+            first, n_blocks = (
+                F.floor(span[name] / _BLOCK).cast("int") for name in ("start", "length")
+            )
+            around = F.array_join(F.slice(blocks, first + 1, n_blocks + 2), "")
+            escaped = F.substr(around, span["start"] % _BLOCK + 1, span["length"])
+            return _unescaped(escaped, _TEXT_ESCAPES)
+
+        return F.array_join(F.transform(loss_mask, restored), "")
 
-    return F.array_join(F.transform(loss_mask, restored), "")
+    blocks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+    # As the argument of a function, the blocks are cut once and not for every span.
+    return F.transform(F.array(blocks), under_mask)[0]
 
 
 def _escaped(text: Column, escapes: tuple[tuple[str, str], ...]) -> Column:

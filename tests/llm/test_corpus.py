@@ -42,8 +42,9 @@ def test_hashes_are_equal_exactly_for_equal_spans(text, width):
         ) == len(set(spans)) == len(set(found))
 
 
-@given(st.lists(st.integers(0, 4)).map(sorted), st.integers(1, 5))
-def test_groups_are_never_split(keys, size):
+@given(st.lists(st.integers(0, 4)), st.integers(1, 5))
+def test_groups_are_never_split(drawn, size):
+    keys = sorted(drawn, key=drawn.index)
     batches = [pa.record_batch({"k": keys[i : i + size]}) for i in range(0, len(keys), size)]
     parts = [part["k"].to_pylist() for part in whole_groups(iter(batches), "k")]
     assert sum(parts, []) == keys

@@ -6,10 +6,10 @@ of steps grows with the logarithm of the largest component, whatever its shape.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.corpus import written
+from tickwright.llm.corpus import settle, written
 from tickwright.operators.joins import broadcast_if_small, look_up
 
 
@@ -23,32 +23,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = written(edges.where("node != root").distinct())
     while True:
-        n_nodes, n_unsettled = _progress(edges)
+        nodes = settle(_nodes(edges))
+        n_nodes, n_unsettled = nodes.selectExpr("count(*)", "count_if(degree > 1)").first()
         if not n_unsettled:
             return edges
-        edges = written(_small_star(_large_star(edges, n_nodes), n_nodes).distinct())
+        lifted = _large_star(edges, broadcast_if_small(nodes, n_nodes))
+        edges = written(_small_star(lifted, n_nodes).distinct())
 
 
-def _progress(edges: DataFrame) -> Row:
-    """How many nodes there are, and how many are neither a star's centre nor one of its leaves."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
-    nodes = ends.groupBy("node").agg(F.expr("bool_or(has_root) AND count(*) > 1 AS unsettled"))
-    return nodes.selectExpr("count(*)", "count_if(unsettled)").first()
+def _nodes(edges: DataFrame) -> DataFrame:
+    """The nodes with a smaller neighbour. The edges are stars if each of them has only one."""
+    ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (node, smaller)")
+    nodes = ends.groupBy("node").agg(
+        F.min("smaller").alias("smallest"), F.count("*").alias("degree")
+    )
+    return nodes.where("smallest IS NOT NULL")
 
 
-def _with_smallest_neighbour(rows: DataFrame, edges: DataFrame, n_nodes: int) -> DataFrame:
-    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    return look_up(rows, broadcast_if_small(smallest, n_nodes), ["node"], "left")
-
-
-def _large_star(edges: DataFrame, n_nodes: int) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node that it knows."""
-    upwards = edges.selectExpr("root AS node", "node AS larger")
-    moved = _with_smallest_neighbour(upwards, edges, n_nodes)
+    moved = look_up(edges.selectExpr("root AS node", "node AS larger"), nodes, ["node"], "left")
     return moved.selectExpr("larger AS node", "coalesce(smallest, node) AS root")
 
 
 def _small_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    moved = _with_smallest_neighbour(edges, edges, n_nodes)
+    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
+    moved = look_up(edges, broadcast_if_small(smallest, n_nodes), ["node"])
     return moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickwright.llm.arrays import changes
 from tickwright.session import checkpoint, output_folder
+from tickwright.sources.store import stored_bytes
 from tickwright.sources.tables import read_as_stored, spread
 
 Columns = Mapping[str, Any]
@@ -23,6 +25,7 @@ SLICE_BYTES = 1 << 18
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 << 20
+_TASK_BYTES = 4 << 20
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -64,15 +67,20 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
-    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them.
+
+    The result is read in as many tasks as its size is worth, however many wrote it.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         # Spark reads the setting when it makes a DataFrame.
-        return checkpoint(rows.select("*"))
+        settled = checkpoint(rows.select("*"))
     finally:
-        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    size = stored_bytes(spark, settled._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return settled.coalesce(max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES))
 
 
 def written(rows: DataFrame) -> DataFrame:
@@ -127,11 +135,11 @@ def slices(contents: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Recut batches that are sorted by the integer ``key`` so that no group is split."""
+    """Recut batches in which equal values of ``key`` are adjacent so that no group is split."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         keys = batch[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1]))
+        last_group = int(np.flatnonzero(changes(keys))[-1])
         if last_group or held and held[-1][key][0].as_py() != keys[0]:
             yield pa.Table.from_batches([*held, batch.slice(0, last_group)])
             held = []

@@ -87,7 +87,7 @@ def _shared_buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = members.groupBy("bucket").agg(
         F.min("doc_id").alias("pivot"), F.sum("weight").alias("total"), F.count("*").alias("n")
     )
-    return look_up(members, buckets.where("n > 1").drop("n"), ["bucket"])
+    return members.join(broadcast_if_small(settle(buckets.where("n > 1").drop("n"))), "bucket")
 
 
 def _star_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -116,7 +116,7 @@ def _remaining_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     block = """if(component = largest, n_outer + pmod(xxhash64(doc_id), n_inner),
         pmod(xxhash64(doc_id), n_outer))"""
     partners = "explode(sequence(0L, n_outer + if(component = largest, 0, n_inner) - 1))"
-    placed = look_up(members, buckets.where("n_outer > 0"), ["bucket"])
+    placed = members.join(broadcast_if_small(settle(buckets.where("n_outer > 0"))), "bucket")
     return placed.selectExpr("*", f"{block} AS block", f"{partners} AS partner").selectExpr(
         "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",
         "band",

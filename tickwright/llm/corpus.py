@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ _BATCH_BYTES = 2 << 20
 _TASK_BYTES = 4 << 20
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The results of ``identified``, so that operators that call each other check a table only once.
+_IDENTIFIED: WeakSet[DataFrame] = WeakSet()
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``documents``, laid out for work on its texts."""
@@ -49,16 +53,19 @@ def identified(docs: DataFrame) -> DataFrame:
     are versions of one document, and the one with the greatest text stands. Only the ids are read
     to find out whether either case occurs.
     """
-    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
-    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+    if docs in _IDENTIFIED:
         return docs
-    derived = F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))
-    return (
-        docs.withColumn("doc_id", F.coalesce("doc_id", derived))
-        .groupBy("doc_id")
-        .agg(F.max_by(F.struct("*"), F.struct("text")).alias("version"))
-        .select("version.*")
-    )
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    if not docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        derived = F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))
+        docs = (
+            docs.withColumn("doc_id", F.coalesce("doc_id", derived))
+            .groupBy("doc_id")
+            .agg(F.max_by(F.struct("*"), F.struct("text")).alias("version"))
+            .select("version.*")
+        )
+    _IDENTIFIED.add(docs)
+    return docs
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def test_a_round_trip_with_revisits(spark, tmp_path):
     pages = table(spark, PAGES, rows).selectExpr("*", "'extra' AS digest").repartition(2)
     packages = write_packages(pages, str(tmp_path), package_bytes=1500)
     assert packages.count() > 3
-    assert all(zipfile.ZipFile(path).testzip() is None for path in tmp_path.iterdir())
+    assert all(zipfile.ZipFile(path).testzip() is None for path in tmp_path.glob("*.wacz"))
+    (tmp_path / "left-by-a-lost-task.wacz").write_bytes(b"PK")
 
     index = package_index(list_packages(spark, str(tmp_path)))
     found = by_id(read_records(index), "page_id")

@@ -28,6 +28,9 @@ from tickwright.llm.warc.zip_ranges import (
     open_package,
 )
 from tickwright.operators.joins import look_up
+from tickwright.sources.store import path_exists
+
+MANIFEST = "manifest"
 
 _Range = tuple[str, int, int]
 
@@ -42,7 +45,12 @@ _BRIDGED_GAP = 1 << 14
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the URI, as ``package``, of each ``.wacz`` or ``.zip`` file in a folder."""
+    """Give the URI, as ``package``, of each ``.wacz`` or ``.zip`` file in a folder.
+
+    If the folder has a manifest, only its packages count; others are left from failed tasks.
+    """
+    if path_exists(spark, f"{folder}/{MANIFEST}"):
+        return spark.read.parquet(f"{folder}/{MANIFEST}").select("package")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{wacz,zip}").load(folder)
     return files.select(F.col("path").alias("package"))
 

@@ -1,4 +1,4 @@
-"""Writing pages as ZIP packages, each with a stored archive, its CDXJ index and a manifest."""
+"""Writing pages as ZIP packages, each with a stored archive, its CDXJ index and checksums."""
 
 from __future__ import annotations
 
@@ -9,15 +9,15 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.corpus import Columns, map_batches, settle
+from tickwright.llm.warc.reader import MANIFEST
 from tickwright.llm.warc.records import PAGE_ID, base32_sha1, gzipped_record
 from tickwright.llm.warc.zip_ranges import resolve
 from tickwright.operators.joins import broadcast_if_small
@@ -48,8 +48,8 @@ def write_packages(
     is the smallest. A null URL becomes ``about:blank``, and unsafe characters are percent-encoded.
     Repeated rows are all written, other columns are ignored, and no rows give no package.
 
-    ``folder`` should be new; the default is a new one in the shared folder. A package gets its
-    name only once it is complete, and a task that runs again replaces its own packages.
+    The default ``folder`` is a new one in the shared folder. Every attempt of a task writes files
+    of its own, and only those of the attempts that counted are added to the folder's ``manifest``.
     """
     spark = pages.sparkSession
     folder = qualified(spark, output_folder(spark, folder))
@@ -61,12 +61,11 @@ def write_packages(
     copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     copies = copies.agg(F.count("*").alias("n"), F.max("page_id").alias("original"))
     originals = settle(copies.where("n > 1").drop("n"))
-    run = uuid.uuid4()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         waiting = (page for batch in batches for page in batch.to_pylist())
-        for number, first in zip(count(), waiting):
-            uri = f"{folder}/{run.hex}-{TaskContext.get().partitionId():05d}-{number:03d}.wacz"
+        for first in waiting:
+            uri = f"{folder}/{uuid.uuid4().hex}.wacz"
             package = _Package(uri, captured_at.astimezone(UTC))
             yield {
                 "package": [uri],
@@ -74,7 +73,9 @@ def write_packages(
             }
 
     marked = rows.join(broadcast_if_small(originals), "digest", "left")
-    return settle(map_batches(marked, write, "package string, n_records long"))
+    packages = settle(map_batches(marked, write, "package string, n_records long"))
+    packages.write.mode("append").parquet(f"{folder}/{MANIFEST}")
+    return packages
 
 
 class _Package:
@@ -85,10 +86,8 @@ class _Package:
     def write(self, pages: Iterator[dict], max_bytes: int) -> int:
         """Take pages until the package is full, and return how many it holds."""
         system, path = resolve(self._uri)
-        folder = path.rpartition("/")[0]
-        system.create_dir(folder)
-        draft = f"{folder}/_{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as file, zipfile.ZipFile(file, "w") as package:
+        system.create_dir(path.rpartition("/")[0])
+        with system.open_output_stream(path) as file, zipfile.ZipFile(file, "w") as package:
             checksum = hashlib.sha256()
             with package.open(_ARCHIVE, "w", force_zip64=True) as archive:
                 for page in pages:
@@ -103,9 +102,8 @@ class _Package:
                 _resource(_ARCHIVE, checksum.hexdigest(), self._size),
                 _resource(_INDEX, hashlib.sha256(index).hexdigest(), len(index)),
             ]
-            manifest = {"profile": "data-package", "resources": resources}
-            package.writestr("datapackage.json", json.dumps(manifest))
-        system.move(draft, path)
+            contents = {"profile": "data-package", "resources": resources}
+            package.writestr("datapackage.json", json.dumps(contents))
         return len(self._lines)
 
     def _record(self, page: dict) -> bytes:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.corpus import settle, written
+from tickwright.llm.corpus import narrow_rows, settle, written
 from tickwright.operators.joins import broadcast_if_small, look_up
 
 
@@ -24,11 +24,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = written(edges.where("node != root").distinct())
     while True:
         nodes = settle(_nodes(edges))
-        n_nodes, n_unsettled = nodes.selectExpr("count(*)", "count_if(degree > 1)").first()
+        size, n_unsettled = nodes.agg(
+            narrow_rows("node", "smallest"), F.count_if(F.col("degree") > 1)
+        ).first()
         if not n_unsettled:
             return edges
-        lifted = _large_star(edges, broadcast_if_small(nodes, n_nodes))
-        edges = written(_small_star(lifted, n_nodes).distinct())
+        lifted = _large_star(edges, broadcast_if_small(nodes, size))
+        edges = written(_small_star(lifted, size).distinct())
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -46,8 +48,8 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return moved.selectExpr("larger AS node", "coalesce(smallest, node) AS root")
 
 
-def _small_star(edges: DataFrame, n_nodes: int) -> DataFrame:
+def _small_star(edges: DataFrame, size: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    moved = look_up(edges, broadcast_if_small(smallest, n_nodes), ["node"])
+    moved = look_up(edges, broadcast_if_small(smallest, size), ["node"])
     return moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")

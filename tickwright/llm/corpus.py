@@ -9,7 +9,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -101,6 +101,12 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def narrow_rows(*names: str) -> Column:
+    """An aggregate that bounds these columns' size in rows of 128 bytes, for a broadcast."""
+    widest = F.max(F.octet_length(F.concat_ws("", *names)))
+    return F.count("*") * F.coalesce(F.ceil(widest / 128), F.lit(1))
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.components import connected_components
-from tickwright.llm.corpus import settle
+from tickwright.llm.corpus import narrow_rows, settle
 from tickwright.operators.joins import broadcast_if_small, look_up
 
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
@@ -103,14 +103,15 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
         F.coalesce("path", F.lit("")).alias("prefix"),
         F.col("verdict").alias("ruling"),
     )
-    n_rules, most_labels = rules.agg(F.count("*"), F.max(F.size(F.split("domain", r"\.")))).first()
+    n_labels = F.size(F.split("domain", r"\."))
+    size, most_labels = rules.agg(narrow_rows("domain", "prefix"), F.max(n_labels)).first()
     domains = [F.substring_index("host", ".", -n) for n in range(1, (most_labels or 1) + 1)]
     parsed = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     asked = parsed.select("url", "path", F.explode(F.array(*domains)).alias("suffix"))
     fits = (F.col("suffix") == F.col("domain")) & F.startswith("path", "prefix")
     rule = F.concat("domain", "prefix")
     precedence = F.when(rule.isNotNull(), F.struct(-F.length(rule), "ruling", rule.alias("rule")))
-    fitting = asked.join(broadcast_if_small(rules, n_rules), fits, "left")
+    fitting = asked.join(broadcast_if_small(rules, size), fits, "left")
     best = fitting.groupBy("url").agg(F.min(precedence).alias("best"))
     return best.select("url", "best.rule", "best.ruling")
 

@@ -57,6 +57,12 @@ def test_pairs_swap_whole_words_sentence_by_sentence(spark):
     ]
 
 
+def test_a_fit_repeats_exactly_in_any_layout(spark, sample):
+    docs, labels = (spark.read.parquet(f"{sample}/{n}.parquet") for n in ("documents", "labels"))
+    first, second = (fit_toxicity(docs.repartition(n), labels) for n in (2, 5))
+    assert first.buckets and first == second
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), table(spark, LABELS, []))
     assert score_toxicity(documents(spark, []), model).collect() == []

@@ -130,7 +130,9 @@ def fit_toxicity(
         standardization=False,
         tol=1e-5,
     )
-    fitted = solver.fit(settle(examples))
+    # The bounded sample's vectors are summed in one fixed order, so that a fit repeats exactly.
+    ordered = examples.repartition(1).sortWithinPartitions("digest", "label", "weight")
+    fitted = solver.fit(settle(ordered))
     *weights, bias = fitted.coefficients.toArray().tolist()
     return ToxicityModel(buckets, tuple(weights), fitted.intercept + bias * _BIAS)
 
@@ -244,7 +246,7 @@ def _telling_buckets(sample: DataFrame, n_rows: int, n_toxic: int, limit: int) -
 
 
 def _vectors(rows: DataFrame, features: _Features, bias: float) -> DataFrame:
-    """Give ``label, features``: those of ``text`` less those of ``other``, then ``bias``."""
+    """Give ``label, digest, features``: those of ``text`` less those of ``other``, and ``bias``."""
     width = features.width + 1
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -262,4 +264,5 @@ def _vectors(rows: DataFrame, features: _Features, bias: float) -> DataFrame:
     dense = map_batches(rows, vectorise, "label double, dense array<float>")
     sized = array_to_vector("dense").alias("dense", metadata={"ml_attr": {"num_attrs": width}})
     sparse = VectorAssembler(inputCols=["dense"], outputCol="features")
-    return sparse.transform(dense.select("label", sized)).drop("dense")
+    digest = F.xxhash64("dense").alias("digest")
+    return sparse.transform(dense.select("label", digest, sized)).drop("dense")

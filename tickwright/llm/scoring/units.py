@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,15 +65,18 @@ def sum_over_texts(
     have a unit. The sums do not depend on ``broadcast_units``.
     """
     is_frequent = _most_frequent(table, broadcast_units)
-    frequent = table.where(is_frequent).select("unit", *values).toArrow().combine_chunks()
-    shipped = rows.sparkSession.sparkContext.broadcast(frequent)
+    frequent = table.where(is_frequent).select("unit", *values).toArrow().to_pandas()
+    # A worker keeps a broadcast between tasks, and with it the hash table behind this index.
+    shipped = rows.sparkSession.sparkContext.broadcast(frequent.set_index("unit"))
 
     def sum_frequent(batch: pa.RecordBatch) -> Columns:
         """One row per text with its sums so far, and one row per rare unit."""
         units, known = split(batch["text"]), shipped.value
         lengths, flat = units.value_lengths().to_numpy(), units.flatten()
-        places = pc.index_in(flat, known["unit"].cast(flat.type)).fill_null(len(known)).to_numpy()
-        offsets, rare = offsets_of(lengths), np.flatnonzero(places == len(known))
+        coded = flat.dictionary_encode()
+        places = known.index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
+        places = places.take(coded.indices.to_numpy())
+        offsets, rare = offsets_of(lengths), np.flatnonzero(places < 0)
         holders = np.searchsorted(offsets, rare, "right") - 1
         columns = {
             "doc_id": pa.concat_arrays([batch["doc_id"], batch["doc_id"].take(holders)]),

@@ -45,7 +45,7 @@ from tickwright.llm.corpus import (
     transposed,
     tuples,
 )
-from tickwright.operators.joins import look_up
+from tickwright.operators.joins import broadcast_if_small
 
 MIN_LENGTH = 100
 MAX_OVERLAP = 32
@@ -288,7 +288,8 @@ def _copies(passages: DataFrame) -> DataFrame:
         "digest", "length(text) AS length", "struct(doc_id, passage_start) AS place"
     )
     firsts = places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    copies = look_up(places, firsts.where("n > 1"), ["digest"]).where("place != first")
+    copied = broadcast_if_small(settle(firsts.where("n > 1")))
+    copies = places.join(copied, "digest").where("place != first")
     return copies.selectExpr(
         "first.*", "length", "place.doc_id AS copy_doc_id", "place.passage_start AS copy_start"
     )

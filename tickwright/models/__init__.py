@@ -2,9 +2,11 @@
 
 from pyspark import cloudpickle
 
-from tickwright.models import moments, penalties
+from tickwright.models import ensembles, moments, nodes, penalties
 
-# Tasks call into these two modules. Sending them along by value spares the executors an
+# Tasks call into these modules. Sending them along by value spares the executors an
 # installation of this package.
+cloudpickle.register_pickle_by_value(ensembles)
 cloudpickle.register_pickle_by_value(moments)
+cloudpickle.register_pickle_by_value(nodes)
 cloudpickle.register_pickle_by_value(penalties)

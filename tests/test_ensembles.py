@@ -66,3 +66,8 @@ def test_a_deep_forest_equals_exhaustive_search(rows, monkeypatch, unshuffled_by
     expected = np.mean([searched(bins, y, weights, 10, 2) for weights in draws], axis=0)
     assert len(model.trees[0].left) > 300
     np.testing.assert_allclose(summed_values(model.trees, bins), expected, atol=1e-9)
+
+
+def test_boosting_starts_no_task_for_a_handful_of_rows(rows, monkeypatch):
+    monkeypatch.setattr(trees, "grow_boosted", lambda blocks, *_: [blocks.getNumPartitions()])
+    assert rows.fit(family_settings("gradient_boosting")).trees == [1]

@@ -28,3 +28,15 @@ def test_stored_rows_are_split_like_ordered_ones(spark, odd):
     expected = stated("time_split", odd).select([*features.ROW_KEY, "split_name"])
     stored = spark.createDataFrame(expected).drop("split_name")
     assert_same_table(splits.split_stored_in_time(stored), expected)
+
+
+def test_training_neither_shuffles_nor_copies_its_snapshot(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def note_plan(experiment, data, *_):
+        plans.append(physical_plan(data.matrix))
+        return []
+
+    monkeypatch.setattr(Experiment, "train_all", note_plan)
+    training.training_job(spark, land(tmp_path, "market_bars", random_walk(40)))
+    assert not re.search("hashpartitioning|InMemoryRelation", plans[0])

@@ -71,3 +71,10 @@ def test_a_deep_forest_equals_exhaustive_search(rows, monkeypatch, unshuffled_by
 def test_boosting_starts_no_task_for_a_handful_of_rows(rows, monkeypatch):
     monkeypatch.setattr(trees, "grow_boosted", lambda blocks, *_: [blocks.getNumPartitions()])
     assert rows.fit(family_settings("gradient_boosting")).trees == [1]
+
+
+def test_a_level_totals_at_most_half_of_the_rows(rows):
+    model = rows.fit(family_settings("random_forest", dict(n_trees=1, max_depth=4)))
+    (tree,) = model.trees
+    assert all(tree.weight[tree.counted(depth)].sum() <= tree.weight[0] / 2 for depth in (1, 2, 3))
+    assert model.importances()[0] > 0.9 and sum(model.importances()) == pytest.approx(1)

@@ -40,3 +40,11 @@ def test_training_neither_shuffles_nor_copies_its_snapshot(spark, tmp_path, monk
     monkeypatch.setattr(Experiment, "train_all", note_plan)
     training.training_job(spark, land(tmp_path, "market_bars", random_walk(40)))
     assert not re.search("hashpartitioning|InMemoryRelation", plans[0])
+
+
+def test_a_long_series_meets_its_ridge_model_in_blocks(spark, tmp_path):
+    data = land(tmp_path, "market_bars", random_walk(60))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = training.ridge_per_series(spark, data)
+        assert re.search(r"ShuffledHashJoin \[_block#\d+\]", physical_plan(result))
+        assert [(row["n_train"], row["n_test"]) for row in records(result)] == [(28, 7)]

@@ -78,3 +78,11 @@ def test_a_level_totals_at_most_half_of_the_rows(rows):
     (tree,) = model.trees
     assert all(tree.weight[tree.counted(depth)].sum() <= tree.weight[0] / 2 for depth in (1, 2, 3))
     assert model.importances()[0] > 0.9 and sum(model.importances()) == pytest.approx(1)
+
+
+def test_splits_sample_features_and_keep_large_leaves(rows):
+    chosen = dict(n_trees=1, feature_share=0.2)
+    (tree,) = rows.fit(family_settings("boosting_colsampled", chosen)).trees
+    sizes = np.bincount(tree.leaves(all_of(rows)[0]))[tree.left == 0]
+    assert sizes.min() >= 20 and list(sizes) == list(tree.weight[tree.left == 0])
+    assert len(set(tree.feature[tree.left > 0])) == 5

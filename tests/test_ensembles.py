@@ -86,3 +86,10 @@ def test_splits_sample_features_and_keep_large_leaves(rows):
     sizes = np.bincount(tree.leaves(all_of(rows)[0]))[tree.left == 0]
     assert sizes.min() >= 20 and list(sizes) == list(tree.weight[tree.left == 0])
     assert len(set(tree.feature[tree.left > 0])) == 5
+
+
+def test_a_forest_does_not_depend_on_the_layout(spark, rows):
+    chosen = family_settings("random_forest", dict(n_trees=2, max_depth=3, min_leaf_rows=1))
+    bins = all_of(rows)[0]
+    one, three = (r.fit(chosen).trees for r in (prepared(spark, 1_500, 5, 1)[1], rows))
+    np.testing.assert_allclose(summed_values(one, bins), summed_values(three, bins))

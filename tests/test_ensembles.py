@@ -93,3 +93,13 @@ def test_a_forest_does_not_depend_on_the_layout(spark, rows):
     bins = all_of(rows)[0]
     one, three = (r.fit(chosen).trees for r in (prepared(spark, 1_500, 5, 1)[1], rows))
     np.testing.assert_allclose(summed_values(one, bins), summed_values(three, bins))
+
+
+def test_each_tree_draws_its_own_share_of_the_rows():
+    hashes = np.random.default_rng(0).integers(2**32, size=200_000, dtype=np.uint32)
+    first, second = (Growth(6, 1, 0.8, 0.8, False, 42).weights(no, hashes) for no in range(2))
+    assert (first.max(), first.mean(), (first * second).mean()) == pytest.approx(
+        (1, 0.8, 0.64), abs=0.01
+    )
+    bootstrap = Growth(10, 2, 1.0, 1.0, True, 42).weights(0, hashes)
+    assert (bootstrap.mean(), bootstrap.var()) == pytest.approx((1, 1), abs=0.02)

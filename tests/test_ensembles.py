@@ -103,3 +103,12 @@ def test_each_tree_draws_its_own_share_of_the_rows():
     )
     bootstrap = Growth(10, 2, 1.0, 1.0, True, 42).weights(0, hashes)
     assert (bootstrap.mean(), bootstrap.var()) == pytest.approx((1, 1), abs=0.02)
+
+
+def test_boosting_equals_exhaustive_search(rows):
+    model = rows.fit(family_settings("gradient_boosting", dict(n_trees=12, max_depth=2)))
+    bins, y, _ = all_of(rows)
+    expected = searched(bins, y, np.ones(len(y)), 2, 2)
+    for _ in range(11):
+        expected += 0.1 * searched(bins, y - expected, np.ones(len(y)), 2, 2)
+    np.testing.assert_allclose(summed_values(model.trees, bins), expected, atol=1e-9)

@@ -112,3 +112,13 @@ def test_boosting_equals_exhaustive_search(rows):
     for _ in range(11):
         expected += 0.1 * searched(bins, y - expected, np.ones(len(y)), 2, 2)
     np.testing.assert_allclose(summed_values(model.trees, bins), expected, atol=1e-9)
+
+
+def test_a_saved_ensemble_is_one_file_and_predicts_the_same(spark, tmp_path):
+    matrix, few, x = prepared(spark, 300, 2)
+    model = few.fit(family_settings("boosting_subsampled", dict(n_trees=2, max_depth=2)))
+    model.save(str(tmp_path / "model"))
+    assert len(list(tmp_path.glob("model/*.parquet"))) == 1
+    scored = TreeModel.load(model.scaler, str(tmp_path / "model")).predict(matrix)
+    bins = binned((x - model.scaler.centers) / model.scaler.spreads, model.edges)
+    assert column(scored, "prediction", "row_no") == list(summed_values(model.trees, bins))

@@ -48,3 +48,15 @@ def test_a_long_series_meets_its_ridge_model_in_blocks(spark, tmp_path):
         result = training.ridge_per_series(spark, data)
         assert re.search(r"ShuffledHashJoin \[_block#\d+\]", physical_plan(result))
         assert [(row["n_train"], row["n_test"]) for row in records(result)] == [(28, 7)]
+
+
+def test_values_are_counted_in_more_tasks_as_rows_grow(spark, tmp_path):
+    n_tasks = spark.sparkContext.defaultParallelism + 29
+    stuck = [
+        bar | dict(price=round(bar["price"], -3), volume=-0.0 if i % 2 else 0.0)
+        for i, bar in enumerate(random_walk(n_tasks * 20))
+    ]
+    data = land(tmp_path, "market_bars", stuck + random_walk(4, coin="short"))
+    with settings(spark, {BLOCK_ROWS_SETTING: 5}):
+        assert f", {n_tasks})" in physical_plan(profiles.frequent_values(spark, data))
+        assert_as_stated(profiles.frequent_values, spark, data)

@@ -15,6 +15,7 @@ from tickwright.functions.numbers import is_finite, nan_to_null, sample_std
 from tickwright.functions.sql import array, double, named, quoted, struct, text, with_columns
 from tickwright.operators.features import as_vector
 from tickwright.operators.histograms import left_closed_bins, summarise_bins
+from tickwright.operators.joins import broadcast_if_small, look_up, tasks_for
 from tickwright.operators.quantiles import (
     SKETCH_ACCURACY,
     exact_quantile,
@@ -23,7 +24,8 @@ from tickwright.operators.quantiles import (
     with_ranks,
 )
 from tickwright.operators.ranking import top_rows
-from tickwright.operators.sequences import Sequences, has_hot_key
+from tickwright.operators.sequences import Sequences, configured_block_rows, has_hot_key
+from tickwright.session import checkpoint
 from tickwright.sources.local import local_rows
 from tickwright.sources.schemas import MEASURES, SERIES
 
@@ -227,8 +229,7 @@ def series_distributions(bars: DataFrame) -> DataFrame:
 
 def most_frequent_values(bars: DataFrame, limit: int) -> DataFrame:
     """Per series and measure, the commonest finite values with their share; lower ones first."""
-    values = _finite_measures(bars).groupBy(*_MEASURE_KEY, "cell_value")
-    counts = values.agg(*named(frequency="count(*)"))
+    counts = _value_counts(bars)
     top = top_rows(counts, _MEASURE_KEY, "frequency DESC, cell_value", limit, "value_rank")
     totals = _per_measure(bars, {"n_values": f"count_if({is_finite('{0}')})"})
     shown = ("value_rank", "cell_value", "frequency", "frequency / n_values AS share")
@@ -292,6 +293,38 @@ def _finite_measures(bars: DataFrame) -> DataFrame:
     return _cells(bars, MEASURES, SERIES).where(is_finite("cell_value"))
 
 
+def _value_counts(bars: DataFrame) -> DataFrame:
+    """The ``frequency`` of each finite value, with a bounded number of values in any task.
+
+    Measured values rarely repeat, so counting them during the scan would hold a whole file split
+    in memory. Bars are dealt out first instead. An ordinary series stays together and is counted
+    at once. A longer one is counted in parts, and those counts are dealt out again by value.
+    """
+    spark = bars.sparkSession
+    block_rows = configured_block_rows(spark)
+    sizes = bars.groupBy(*SERIES).count().where(f"count > {block_rows}")
+    sizes = checkpoint(with_columns(sizes, _n_parts=f"ceil(count / {block_rows})"))
+    n_long, n_long_rows = sizes.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    sized = look_up(bars, broadcast_if_small(sizes.drop("count"), n_long), SERIES, "left")
+
+    def counted(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+        cells = _cells(rows.select(*keys, *MEASURES).repartition(n_tasks, *keys), MEASURES, keys)
+        values = cells.where(is_finite("cell_value")).groupBy(*keys, "column_no", "cell_value")
+        return values.agg(*named(frequency="count(*)"))
+
+    n_tasks = tasks_for(spark, bars.count() - n_long_rows, block_rows)
+    ordinary = counted(sized.where("_n_parts IS NULL"), SERIES, n_tasks)
+    if not n_long:
+        return ordinary
+    n_tasks = tasks_for(spark, n_long_rows, block_rows)
+    parts = with_columns(sized.where("_n_parts IS NOT NULL"), _part="pmod(xxhash64(*), _n_parts)")
+    partial = counted(parts, [*SERIES, "_n_parts", "_part"], n_tasks)
+    by_value = with_columns(partial, _part="pmod(xxhash64(cell_value), _n_parts)")
+    key = [*_MEASURE_KEY, "_part"]
+    values = by_value.repartition(n_tasks, *key).groupBy(*key, "cell_value")
+    return ordinary.unionByName(values.agg(*named(frequency="sum(frequency)")).drop("_part"))
+
+
 def _measures_by_value(bars: DataFrame) -> Sequences:
     hot = has_hot_key(bars, SERIES)
     return Sequences.of(_finite_measures(bars), _MEASURE_KEY, ["cell_value"], hot)

@@ -60,3 +60,15 @@ def test_values_are_counted_in_more_tasks_as_rows_grow(spark, tmp_path):
     with settings(spark, {BLOCK_ROWS_SETTING: 5}):
         assert f", {n_tasks})" in physical_plan(profiles.frequent_values(spark, data))
         assert_as_stated(profiles.frequent_values, spark, data)
+
+
+def snapshot_codecs(spark, job, folder):
+    job(spark, land(folder, "market_bars", random_walk(120)), str(folder))
+    files = map(pq.read_metadata, folder.glob("feature_snapshots_parquet/*/*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_feature_snapshots_are_compact_unless_the_session_names_a_codec(spark, tmp_path):
+    assert snapshot_codecs(spark, features.feature_table, tmp_path / "default") == {"ZSTD"}
+    with settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
+        assert snapshot_codecs(spark, features.feature_table, tmp_path / "named") == {"GZIP"}

@@ -72,3 +72,7 @@ def test_feature_snapshots_are_compact_unless_the_session_names_a_codec(spark, t
     assert snapshot_codecs(spark, features.feature_table, tmp_path / "default") == {"ZSTD"}
     with settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
         assert snapshot_codecs(spark, features.feature_table, tmp_path / "named") == {"GZIP"}
+
+
+def test_gated_snapshots_are_compact(spark, tmp_path):
+    assert snapshot_codecs(spark, features.gated_feature_table, tmp_path) == {"ZSTD"}

@@ -76,3 +76,17 @@ def test_feature_snapshots_are_compact_unless_the_session_names_a_codec(spark, t
 
 def test_gated_snapshots_are_compact(spark, tmp_path):
     assert snapshot_codecs(spark, features.gated_feature_table, tmp_path) == {"ZSTD"}
+
+
+def test_quartiles_stay_exact_while_few_values_reach_the_sketch(spark):
+    n = 300_002
+    values = np.exp(np.random.default_rng(0).normal(0, 8, size=n))
+    sparse = pa.array(values, mask=np.arange(n) % 9 > 0)
+    columns = pa.table(dict(mixed=values, rising=np.sort(values), sparse=sparse))
+    table = spark.createDataFrame(columns).coalesce(2)
+    assert quantiles.rank_marks(table, ["mixed"], [n]).count() < n / 15
+    summary = profile.column_summary(table, table.columns)
+    found = column(summary.selectExpr("*", "array(p25, p50, p75) AS q"), "q", "column_name")
+    for quartiles, cells in zip(found, columns.columns, strict=True):
+        exact = np.quantile(cells.drop_null().to_numpy(), [0.25, 0.5, 0.75])
+        assert quartiles == pytest.approx(exact.tolist(), rel=1e-12)

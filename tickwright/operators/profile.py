@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from tickwright.functions.numbers import is_finite, nan_to_null, sample_std
 from tickwright.functions.sql import array, double, named, quoted, struct, text, with_columns
@@ -18,8 +18,8 @@ from tickwright.operators.histograms import left_closed_bins, summarise_bins
 from tickwright.operators.joins import broadcast_if_small, look_up, tasks_for
 from tickwright.operators.quantiles import (
     SKETCH_ACCURACY,
+    column_brackets,
     exact_quantile,
-    quantile_brackets,
     quantiles_within_brackets,
     with_ranks,
 )
@@ -145,13 +145,17 @@ def profile_totals(profiles: DataFrame, keys: Sequence[str], label: str) -> Data
 
 
 def column_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Moments and exact quartiles of each column over the whole table, which is read twice."""
+    """Moments and exact quartiles of each column over the whole table, in three passes."""
     cells = _cells(table, columns).where("cell_value IS NOT NULL")
-    brackets = quantile_brackets("cell_value", list(QUARTILES.values()))
-    first_pass = cells.groupBy("column_no").agg(*named(**_MOMENTS, brackets=brackets))
+    first_pass = cells.groupBy("column_no").agg(*named(**_MOMENTS))
     found = {row.column_no: row.asDict() for row in first_pass.collect()}
     per_column = [found.get(i, {"column_no": i, "n_values": 0}) for i in range(len(columns))]
-    sketches = local_rows(table.sparkSession, per_column, first_pass.schema)
+    sizes = [moments["n_values"] for moments in per_column]
+    bracketed = column_brackets(table, columns, sizes, list(QUARTILES.values()))
+    for column_no, brackets in bracketed.collect():
+        per_column[column_no]["brackets"] = brackets
+    schema = StructType([*first_pass.schema, bracketed.schema["brackets"]])
+    sketches = local_rows(table.sparkSession, per_column, schema)
     quartiles = quantiles_within_brackets(cells, sketches, "column_no", "cell_value", QUARTILES)
     summary = sketches.join(quartiles, "column_no", "left")
     return summary.selectExpr(_column_name(columns), *_SUMMARY)

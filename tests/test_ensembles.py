@@ -1,6 +1,7 @@
 """Tree ensembles against exhaustive search, and what they store and read. All rows are made up."""
 
 import pickle
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 
 from tests.support import column
 from tickwright.models import ensembles, trees
+from tickwright.models.experiment import Experiment, SplitData
 from tickwright.models.families import family_settings
 from tickwright.models.moments import Moments
 from tickwright.models.nodes import Growth, binned, summed_values
@@ -122,3 +124,41 @@ def test_a_saved_ensemble_is_one_file_and_predicts_the_same(spark, tmp_path):
     scored = TreeModel.load(model.scaler, str(tmp_path / "model")).predict(matrix)
     bins = binned((x - model.scaler.centers) / model.scaler.spreads, model.edges)
     assert column(scored, "prediction", "row_no") == list(summed_values(model.trees, bins))
+
+
+def calls_of(monkeypatch, owner, name):
+    """A list that receives the arguments of every call of a function."""
+    calls, function = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *args: calls.append(args) or function(*args))
+    return calls
+
+
+def test_a_forest_leaves_no_shuffle_files(spark, rows, monkeypatch):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr(ensembles, "_UNSHUFFLED_BYTES", 0)
+    before = files()
+    rows.fit(family_settings("random_forest", dict(n_trees=2, max_depth=2)))
+    assert files() <= before
+
+
+def test_boosted_families_share_one_copy_of_the_rows_and_keep_their_models(
+    spark, tmp_path, monkeypatch
+):
+    matrix = prepared(spark, 300, 3)[0].selectExpr("*", "'train' AS split_name")
+    data = SplitData(matrix, ["a", "b", "c"], ["row_no"], "made-up")
+    chosen = {
+        "gradient_boosting": dict(n_trees=6, max_depth=1),
+        "boosting_subsampled": dict(n_trees=7, max_depth=2),
+        "boosting_colsampled": dict(learning_rate=2),
+    }
+    copies = calls_of(monkeypatch, ensembles, "_residuals")
+    *runs, wrong = Experiment(spark, str(tmp_path), "shared").train_all(data, list(chosen), chosen)
+    assert len(copies) == 1 and "learning_rate" in wrong.error
+    for run in runs:
+        alone = SplitData(matrix, data.features, ["row_no"], "made-up").trainer
+        expected = alone.fit(run.family, family_settings(run.family, chosen[run.family]))
+        np.testing.assert_allclose(np.hstack(run.model.trees), np.hstack(expected.trees), atol=1e-9)

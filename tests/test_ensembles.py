@@ -162,3 +162,12 @@ def test_boosted_families_share_one_copy_of_the_rows_and_keep_their_models(
         alone = SplitData(matrix, data.features, ["row_no"], "made-up").trainer
         expected = alone.fit(run.family, family_settings(run.family, chosen[run.family]))
         np.testing.assert_allclose(np.hstack(run.model.trees), np.hstack(expected.trees), atol=1e-9)
+
+
+def test_a_level_works_out_residuals_only_for_the_rows_that_it_totals(rows, monkeypatch):
+    (tree,) = rows.fit(family_settings("boosting_colsampled", dict(n_trees=1, max_depth=2))).trees
+    goal = ensembles._Goal(Growth(6, 20, 1.0, 0.8, False, 42), 1, earlier=[tree])
+    block = all_of(rows)
+    routed = calls_of(monkeypatch, ensembles, "summed_values")
+    list(ensembles._Level([goal], (5, 7), 2, {0: tree}).histograms([block]))
+    assert sum(bins.shape[1] for _, bins in routed) == tree.weight[tree.counted(2)].sum() <= 750

@@ -12,7 +12,7 @@ from tickwright.models import ensembles, trees
 from tickwright.models.experiment import Experiment, SplitData
 from tickwright.models.families import family_settings
 from tickwright.models.moments import Moments
-from tickwright.models.nodes import Growth, binned, summed_values
+from tickwright.models.nodes import Growth, Tree, binned, summed_values
 from tickwright.models.scaling import Scaler
 from tickwright.models.trees import BinnedRows, TreeModel
 
@@ -171,3 +171,17 @@ def test_a_level_works_out_residuals_only_for_the_rows_that_it_totals(rows, monk
     routed = calls_of(monkeypatch, ensembles, "summed_values")
     list(ensembles._Level([goal], (5, 7), 2, {0: tree}).histograms([block]))
     assert sum(bins.shape[1] for _, bins in routed) == tree.weight[tree.counted(2)].sum() <= 750
+
+
+def test_splits_that_few_rows_pass_are_not_applied_to_all_rows(rows, monkeypatch):
+    (tree,) = rows.fit(family_settings("random_forest", dict(n_trees=1))).trees
+    bins, expected = all_of(rows)[0], []
+    for row in bins.T:
+        node = 0
+        while tree.left[node]:
+            node = tree.left[node] + (row[tree.feature[node]] > tree.threshold[node])
+        expected.append(node)
+    visits = calls_of(monkeypatch, Tree, "_descend")
+    assert list(tree.leaves(bins)) == expected
+    applied = np.isin(tree.left, [node for _, node, *_ in visits if node])
+    assert tree.weight[applied].min() >= tree.weight[0] / 50

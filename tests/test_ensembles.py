@@ -185,3 +185,21 @@ def test_splits_that_few_rows_pass_are_not_applied_to_all_rows(rows, monkeypatch
     assert list(tree.leaves(bins)) == expected
     applied = np.isin(tree.left, [node for _, node, *_ in visits if node])
     assert tree.weight[applied].min() >= tree.weight[0] / 50
+
+
+@pytest.mark.parametrize("unshuffled_bytes", [0, 10**9])
+def test_sampled_trees_carry_their_roots_on_and_equal_exhaustive_search(
+    rows, monkeypatch, unshuffled_bytes
+):
+    monkeypatch.setattr(ensembles, "_UNSHUFFLED_BYTES", unshuffled_bytes)
+    chosen = dict(n_trees=4, max_depth=1, feature_share=1.0)
+    model = rows.fit(family_settings("boosting_subsampled", chosen))
+    growth, block = Growth(1, 1, 0.8, 1.0, False, 42), all_of(rows)
+    bins, y, hashes = block
+    expected = np.zeros(len(y))
+    for no, rate in enumerate([1, 0.1, 0.1, 0.1]):
+        expected += rate * searched(bins, y - expected, growth.weights(no, hashes), 1, 1)
+    np.testing.assert_allclose(summed_values(model.trees, bins), expected, atol=1e-9)
+    roots = ensembles._Roots([ensembles._Goal(growth, 4)], (5, 7), {0: model.trees[-1]})
+    (sums,) = roots._changes([block])
+    assert sums[..., 0, :].real.sum() < growth.weights(4, hashes).sum()

@@ -203,3 +203,16 @@ def test_sampled_trees_carry_their_roots_on_and_equal_exhaustive_search(
     roots = ensembles._Roots([ensembles._Goal(growth, 4)], (5, 7), {0: model.trees[-1]})
     (sums,) = roots._changes([block])
     assert sums[..., 0, :].real.sum() < growth.weights(4, hashes).sum()
+
+
+def test_residuals_are_refreshed_with_only_the_newest_trees(rows, monkeypatch):
+    monkeypatch.setattr(ensembles, "_TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(ensembles, "_TREES_PER_RESTART", 6)
+    refreshes = calls_of(monkeypatch, ensembles, "_residuals")
+    model = rows.fit(family_settings("gradient_boosting", dict(n_trees=9, max_depth=2)))
+    assert [len(goal.earlier) for _, (goal,) in refreshes] == [2, 2, 6, 2]
+    bins, y, _ = all_of(rows)
+    expected = searched(bins, y, np.ones(len(y)), 2, 2)
+    for _ in range(8):
+        expected += 0.1 * searched(bins, y - expected, np.ones(len(y)), 2, 2)
+    np.testing.assert_allclose(summed_values(model.trees, bins), expected, atol=1e-9)

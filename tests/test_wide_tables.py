@@ -19,9 +19,10 @@ from tests.support import (
     stated,
 )
 from tickwright.models.experiment import Experiment
+from tickwright.models.trees import BinnedRows
 from tickwright.operators import profile, quantiles, splits
 from tickwright.operators.sequences import BLOCK_ROWS_SETTING
-from tickwright.plans import features, profiles, training
+from tickwright.plans import features, profiles, release, training
 
 
 def test_stored_rows_are_split_like_ordered_ones(spark, odd):
@@ -90,3 +91,17 @@ def test_quartiles_stay_exact_while_few_values_reach_the_sketch(spark):
     for quartiles, cells in zip(found, columns.columns, strict=True):
         exact = np.quantile(cells.drop_null().to_numpy(), [0.25, 0.5, 0.75])
         assert quartiles == pytest.approx(exact.tolist(), rel=1e-12)
+
+
+def test_a_release_grows_its_boosted_families_in_shared_passes(spark, sample, monkeypatch):
+    shared, fit_together = [], BinnedRows.fit_together
+
+    def note_models(rows, boosters):
+        shared.append(fit_together(rows, boosters))
+        return shared[-1]
+
+    monkeypatch.setattr(BinnedRows, "fit_together", note_models)
+    stump = dict(n_trees=1, max_depth=1)
+    chosen = dict(gradient_boosting=stump, boosting_colsampled=stump)
+    release.release_cycle_job(spark, sample, families=["ridge", *chosen], overrides=chosen)
+    assert list(map(len, shared)) == [2]

@@ -116,6 +116,7 @@ def _retrain(
             version = table.selectExpr(content_hash(table.columns)).first()[0]
             data = SplitData(split, features, [*SERIES, "split_pos"], version)
             experiment = Experiment(table.sparkSession, f"{folder}/pooled", FEATURE_SET)
+            experiment.announce(data, pooled, overrides)
             fits = [partial(_pooled_fit, experiment, data, f, overrides.get(f)) for f in pooled]
             for fit in concurrently(table.sparkSession, *fits) if data.n_train else []:
                 fitted = fitted.unionByName(fit.select(*fitted.columns))

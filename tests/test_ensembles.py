@@ -39,7 +39,9 @@ def searched(bins, y, weights, depth, min_leaf_rows):
     best, lowest = None, np.inf
     for low in (line <= cut for line in bins for cut in np.unique(line) if depth):
         if min(weights[low].sum(), weights[~low].sum()) >= min_leaf_rows:
-            means = np.where(low, *(np.average(y[s], weights=weights[s]) for s in (low, ~low)))
+            # Rows that were not drawn would change the rounding, and so decide exact ties.
+            drawn = (side & (weights > 0) for side in (low, ~low))
+            means = np.where(low, *(np.average(y[s], weights=weights[s]) for s in drawn))
             if (error := weights @ (y - means) ** 2) < lowest:
                 best, lowest = low, error
     predicted = np.full(len(y), np.average(y, weights=weights))
@@ -216,3 +218,12 @@ def test_residuals_are_refreshed_with_only_the_newest_trees(rows, monkeypatch):
     for _ in range(8):
         expected += 0.1 * searched(bins, y - expected, np.ones(len(y)), 2, 2)
     np.testing.assert_allclose(summed_values(model.trees, bins), expected, atol=1e-9)
+
+
+def test_few_edges_are_compared_without_a_search_and_give_the_same_bins(monkeypatch):
+    edges = [np.linspace(-1, 1, n) for n in (1, 31, 301)]
+    values = np.r_[np.linspace(-2, 2, 99), edges[1], np.nan, np.inf, -np.inf, -0.0]
+    expected = [np.searchsorted(cuts, values, "right") for cuts in edges]
+    searches = calls_of(monkeypatch, np, "searchsorted")
+    np.testing.assert_array_equal(binned(np.column_stack([values] * 3), edges), expected)
+    assert len(searches) == 1

@@ -105,3 +105,12 @@ def test_a_release_grows_its_boosted_families_in_shared_passes(spark, sample, mo
     chosen = dict(gradient_boosting=stump, boosting_colsampled=stump)
     release.release_cycle_job(spark, sample, families=["ridge", *chosen], overrides=chosen)
     assert list(map(len, shared)) == [2]
+
+
+def test_a_saved_gated_table_is_compact_in_a_session_started_elsewhere(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.parquet.compression.codec")
+    table = features.gated_feature_table(plain, land(tmp_path, "market_bars", random_walk(120)))
+    table.write.parquet(str(tmp_path / "saved"))
+    files = map(pq.read_metadata, tmp_path.glob("saved/*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}

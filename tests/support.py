@@ -6,6 +6,7 @@ import io
 import math
 import os
 import random
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickwright.sources import store
 from tickwright.sources.schemas import TABLE_SCHEMAS
 from tickwright.statements import statement
 
@@ -111,6 +113,27 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def scanned_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """List the table of every file scan that the actions within a ``with`` block plan."""
+    names = []
+
+    def noting(action: Callable) -> Callable:
+        def run(rows: DataFrame, *arguments, **options):
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            names.extend(re.findall(r"/(\w+)(?:\.parquet|/\d{6}-[\w.-]+)\]", plan))
+            return action(rows, *arguments, **options)
+
+        return run
+
+    frame_type, whole_paths = type(spark.range(0)), {"spark.sql.maxMetadataStringLength": 10_000}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, whole_paths):
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+        patch.setattr(store, "write_files", noting(store.write_files))
+        yield names
+
+
 @contextmanager
 def side_by_side(request: pytest.FixtureRequest, parameter: str, check: Callable) -> Iterator[dict]:
     """Start ``check`` for every value that the module's selected tests give to ``parameter``.

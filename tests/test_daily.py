@@ -1,14 +1,26 @@
 """The daily run: its stages, stopping and retrying, and retraining at its end."""
 
+import json
 import math
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_as_stated, assert_same_table, land, records, settings, stated
+from tests.support import (
+    assert_as_stated,
+    assert_same_table,
+    at,
+    land,
+    random_walk,
+    records,
+    scanned_tables,
+    settings,
+    stated,
+)
 from tickwright.models.experiment import Experiment
 from tickwright.models.families import Trainer
+from tickwright.operators.charts import CHART_ARRAYS
 from tickwright.operators.quality import QualityRules
 from tickwright.operators.sequences import BLOCK_ROWS_SETTING
 from tickwright.plans import daily
@@ -19,6 +31,58 @@ def stop(*_, **__):
     raise RuntimeError("stopped by the test")
 
 
+def chart_response(response_id, bars):
+    """A successful response, made up for the test, that carries these bars."""
+    chart = {
+        array: [[bar["ts"].timestamp() * 1000, bar[measure]] for bar in bars]
+        for measure, array in CHART_ARRAYS.items()
+    }
+    response = dict(response_id=response_id, endpoint="market_chart", fetched_at=at(days=7))
+    return bars[0] | response | dict(http_status=200, payload=json.dumps(chart))
+
+
+@pytest.fixture
+def awkward(spark, tmp_path):
+    """A run without an id, one that lands twice, one without features, and one on candles."""
+    walk = random_walk(120)
+    responses = [chart_response(response_id, walk) for response_id in (None, 1, 1)]
+    responses.append(chart_response(2, [bar | {"price": 1.0} for bar in walk]))
+    responses.append(chart_response(3, walk) | {"payload": None})
+    land(tmp_path, "candle_bars", [*walk, *walk, walk[0] | {"coin_id": None}, {"coin_id": "coin"}])
+    return land(tmp_path, "source_responses", responses)
+
+
+def test_no_table_is_scanned_again_for_figures_that_the_run_has(spark, odd, tmp_path):
+    with scanned_tables(spark) as scans:
+        assert_as_stated(daily.daily_etl_job, spark, odd, tmp_path)
+    assert [scans.count(name) for name in ("candle_bars", "raw_snapshots", "features")] == [2, 2, 5]
+    manifest = AppendTable(spark, tmp_path / "feature_manifest").read()
+    assert manifest.columns == ["response_id", "n_rows", "first_ts", "last_ts", "content_hash"]
+
+
+def test_null_and_repeated_ids_and_featureless_runs_keep_their_records(spark, awkward):
+    runs = records(daily.daily_etl_job(spark, awkward), "response_id")
+    assert [(r["response_id"], r["outcome"], r["raw_rows"], r["processed_rows"]) for r in runs] == [
+        *[(1, "completed", 240, 215)] * 4,
+        (2, "completed", 120, 0),
+        (3, "completed", 120, 95),
+        (None, "gate_failed", None, None),
+    ]
+    mean = np.mean([bar["price"] for bar in random_walk(120)[24:-1]])
+    assert [run["price_mean"] for run in runs[4:]] == [None, pytest.approx(mean), None]
+
+
+@pytest.mark.parametrize(("block_rows", "expected"), [(239, True), (240, False)])
+def test_a_run_longer_than_a_block_may_be_split(spark, awkward, monkeypatch, block_rows, expected):
+    def report(*_, may_be_hot):
+        raise RuntimeError(f"may_be_hot={may_be_hot}")
+
+    monkeypatch.setattr(daily, "build_features", report)
+    stopped = pytest.raises(RuntimeError, match=f"may_be_hot={expected}")
+    with settings(spark, {BLOCK_ROWS_SETTING: block_rows}), stopped:
+        daily.daily_etl_job(spark, awkward)
+
+
 def test_a_retry_finishes_the_stopped_batch_and_then_takes_new_responses(
     spark, odd, tmp_path, monkeypatch
 ):

@@ -99,15 +99,19 @@ def content_hash(columns: Sequence[str]) -> str:
 
 
 def manifest(
-    rows: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY, content: Sequence[str] = ("ts", *MEASURES)
+    rows: DataFrame,
+    keys: Sequence[str] = SNAPSHOT_KEY,
+    content: Sequence[str] = ("ts", *MEASURES),
+    **aggregates: str,
 ) -> DataFrame:
-    """Size, time range and content hash of every snapshot."""
+    """Size, time range and content hash of every snapshot, and any further ``aggregates``."""
     return rows.groupBy(*keys).agg(
         *named(
             n_rows="count(*)",
             first_ts="min(ts)",
             last_ts="max(ts)",
             content_hash=content_hash(content),
+            **aggregates,
         )
     )
 

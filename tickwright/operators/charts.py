@@ -15,7 +15,7 @@ from tickwright.functions.times import (
 )
 from tickwright.operators.candles import distinct_candles
 from tickwright.operators.joins import broadcast_if_small, look_up
-from tickwright.operators.sequences import Sequences, has_hot_key
+from tickwright.operators.sequences import Sequences, configured_block_rows, has_hot_key
 from tickwright.session import checkpoint
 from tickwright.sources.schemas import MEASURES, SERIES
 
@@ -111,9 +111,8 @@ def _substitute_bars(fetches: DataFrame, candles: DataFrame) -> DataFrame:
     )
     wanted = broadcast_if_small(asked.select(*SERIES).distinct(), n_asked)
     candles = look_up(candles, wanted, SERIES, "left_semi")
-    covered = candles.groupBy(*SERIES).agg(
-        *named(first_day=slot_of("min(ts)", DAY), last_day=slot_of("max(ts)", DAY))
-    )
+    extent = named(first_day=slot_of("min(ts)", DAY), last_day=slot_of("max(ts)", DAY))
+    covered = checkpoint(candles.groupBy(*SERIES).agg(*extent, *named(n_candles="count(*)")))
     asked = with_columns(
         look_up(asked, covered, SERIES),
         first_day=f"greatest(first_day, {slot_of_micros('start', DAY)})",
@@ -124,7 +123,8 @@ def _substitute_bars(fetches: DataFrame, candles: DataFrame) -> DataFrame:
     matched = asked.join(offered, [*SERIES, "day"]).where(
         "unix_micros(ts) >= start AND ts <= fetched_at"
     )
-    hot = has_hot_key(candles, SERIES)
+    long_series = covered.where(f"n_candles > {configured_block_rows(candles.sparkSession)}")
+    hot = not long_series.isEmpty() and has_hot_key(candles, SERIES)
     numbered = Sequences.of(matched, ["response_id"], ["ts"], hot, costly=True).rows("point_no")
     return numbered.selectExpr(
         "response_id",

@@ -115,11 +115,14 @@ def column_moments(table: DataFrame, columns: Sequence[str], keys: Sequence[str]
     return moments.selectExpr(*keys, _column_name(columns), *_MOMENTS)
 
 
-def group_profiles(table: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per key of ``groups`` and other column: ``missing_values``, moments and exact quartiles."""
+def group_profiles(table: DataFrame, groups: DataFrame, may_be_hot: bool = True) -> DataFrame:
+    """Per key of ``groups`` and other column: ``missing_values``, moments and exact quartiles.
+
+    A caller who knows that no key exceeds a block saves a count with ``may_be_hot=False``.
+    """
     keys = groups.columns
     columns = numeric_columns(table, exclude=keys)
-    summary = _ranked_summary if has_hot_key(table, keys) else _gathered_summary
+    summary = _ranked_summary if may_be_hot and has_hot_key(table, keys) else _gathered_summary
     numbers = summary(table, columns, keys).selectExpr(*keys, _column_name(columns), *_SUMMARY[1:])
     return missing_values(table, groups=groups).join(numbers, [*keys, "column_name"], "left")
 

@@ -10,13 +10,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.functions.numbers import sample_std
-from tickwright.functions.sql import named
+from tickwright.functions.sql import all_present, named
 from tickwright.models.experiment import Experiment, SplitData
 from tickwright.operators import bars, charts, profile, quality, splits
 from tickwright.operators.features import DEFAULT_SPEC, FeatureSpec, build_features
 from tickwright.operators.joins import look_up
 from tickwright.operators.quality import DEFAULT_RULES, QualityRules
 from tickwright.operators.ranking import top_rows
+from tickwright.operators.sequences import configured_block_rows
 from tickwright.plans.ingest import FETCH_KEY
 from tickwright.session import cached, checkpoint, concurrently, output_folder
 from tickwright.sources.local import local_rows
@@ -33,6 +34,13 @@ DAILY_OVERRIDES = {"random_forest": {"min_leaf_rows": 1}, "gradient_boosting": {
 
 SAMPLE_ROWS = 100
 
+_PRICE_SUMMARY = {
+    "price_mean": "avg(price)",
+    "price_std": sample_std("price"),
+    "price_min": "min(price)",
+    "price_max": "max(price)",
+}
+
 
 def daily_etl_job(
     spark: SparkSession,
@@ -164,16 +172,20 @@ class _DailyBatch:
         assessment = quality.assess(raw, "fetched_at", self.rules, FETCH_KEY, attempted)
         assessment = self._store("validation_reports", assessment)
         passing = quality.passing_rows(raw.select(*FETCH_KEY, *BAR_COLUMNS), assessment, FETCH_KEY)
-        features = self._store("features", build_features(passing, self.spec, FETCH_KEY))
+        completed = assessment.where("passed")
+        # The report has each run's size, so bars and features need no count unless a run is long.
+        may_be_hot = not completed.where(f"n_rows > {configured_block_rows(self.spark)}").isEmpty()
+        features = build_features(passing, self.spec, FETCH_KEY, may_be_hot=may_be_hot)
+        features = self._store("features", features)
 
         columns = [name for name in features.columns if name not in (*FETCH_KEY, "row_no")]
-        concurrently(
+        processed, _, _ = concurrently(
             self.spark,
-            partial(self._store, "feature_manifest", bars.manifest(features, FETCH_KEY, columns)),
-            partial(self._profile, features, assessment.where("passed").select(*FETCH_KEY)),
+            partial(self._summarise, features, columns),
+            partial(self._profile, features, completed.select(*FETCH_KEY), may_be_hot),
             partial(self._store, "samples", _sample(features), "csv"),
         )
-        self.records.append(self._run_records(fetches, assessment, features, columns), self.label)
+        self.records.append(self._run_records(fetches, assessment, processed, columns), self.label)
         return self.records.read()
 
     def _extract(self) -> tuple[DataFrame, DataFrame]:
@@ -181,21 +193,29 @@ class _DailyBatch:
         if self.records.commits():
             responses = responses.join(self.records.read(), list(FETCH_KEY), "left_anti")
         candles = read_table(self.spark, self.data_dir, "candle_bars")
+        is_retry = self.was_interrupted()
         with cached(charts.choose_sources(charts.parse_charts(responses))) as parsed:
             fetches = self._store("fetches", parsed.drop("document"))
-            extracted = charts.extract_bars(parsed.join(fetches, list(FETCH_KEY), "semi"), candles)
+            in_batch = parsed.where(all_present(FETCH_KEY))
+            if is_retry:
+                # Responses that have landed since the first attempt belong to the next batch.
+                in_batch = in_batch.join(fetches, list(FETCH_KEY), "semi")
+            extracted = charts.extract_bars(in_batch, candles)
             return fetches, self._store("raw_snapshots", bars.with_snapshot_name(extracted))
 
+    def _summarise(self, features: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Store the manifest, and return each run's size and prices from the same pass."""
+        summary = checkpoint(bars.manifest(features, FETCH_KEY, columns, **_PRICE_SUMMARY))
+        self._store("feature_manifest", summary.drop(*_PRICE_SUMMARY))
+        return summary.select(*FETCH_KEY, *named(n_processed="n_rows"), *_PRICE_SUMMARY)
+
     def _run_records(
-        self, fetches: DataFrame, assessment: DataFrame, features: DataFrame, columns: Sequence[str]
+        self,
+        fetches: DataFrame,
+        assessment: DataFrame,
+        processed: DataFrame,
+        columns: Sequence[str],
     ) -> DataFrame:
-        prices = {
-            "price_mean": "avg(price)",
-            "price_std": sample_std("price"),
-            "price_min": "min(price)",
-            "price_max": "max(price)",
-        }
-        processed = features.groupBy(*FETCH_KEY).agg(*named(n_processed="count(*)", **prices))
         summary = named(
             outcome="""CASE
                 WHEN data_source IS NULL THEN 'extract_failed'
@@ -210,16 +230,17 @@ class _DailyBatch:
         )
         key = list(FETCH_KEY)
         runs = fetches.join(assessment, key, "left").join(processed, key, "left")
-        return runs.select(*key, *SERIES, "data_source", *summary, *prices)
+        return runs.select(*key, *SERIES, "data_source", *summary, *_PRICE_SUMMARY)
 
     def _store(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         target = AppendTable(self.spark, f"{self.folder}/{table}", file_format=file_format)
         return target.append(rows, self.label)
 
-    def _profile(self, features: DataFrame, completed: DataFrame) -> None:
+    def _profile(self, features: DataFrame, completed: DataFrame, may_be_hot: bool) -> None:
         """No later stage needs the profile, so failing to write it is only worth a warning."""
         try:
-            self._store("profiles", profile.group_profiles(features.drop("row_no"), completed))
+            profiles = profile.group_profiles(features.drop("row_no"), completed, may_be_hot)
+            self._store("profiles", profiles)
         except Exception:
             logger.warning("could not write the profiles of %s", self.label, exc_info=True)
 

@@ -55,7 +55,7 @@ def awkward(spark, tmp_path):
 def test_no_table_is_scanned_again_for_figures_that_the_run_has(spark, odd, tmp_path):
     with scanned_tables(spark) as scans:
         assert_as_stated(daily.daily_etl_job, spark, odd, tmp_path)
-    assert [scans.count(name) for name in ("candle_bars", "raw_snapshots", "features")] == [2, 2, 5]
+    assert [scans.count(name) for name in ("candle_bars", "raw_snapshots", "features")] == [2, 2, 4]
     manifest = AppendTable(spark, tmp_path / "feature_manifest").read()
     assert manifest.columns == ["response_id", "n_rows", "first_ts", "last_ts", "content_hash"]
 
@@ -83,6 +83,33 @@ def test_a_run_longer_than_a_block_may_be_split(spark, awkward, monkeypatch, blo
         daily.daily_etl_job(spark, awkward)
 
 
+def test_the_totals_tell_which_runs_have_a_profile(spark, awkward):
+    with scanned_tables(spark) as scans:
+        profiles = records(daily.daily_profile_job(spark, awkward))
+    assert [scans.count(name) for name in ("features", "profiles")] == [4, 2]
+    sizes = {(row["response_id"], row["non_null_count"]) for row in profiles}
+    assert sizes == {(1, 215), (2, 0), (3, 95)}
+
+
+def test_profiles_of_null_repeated_and_empty_groups(spark):
+    cells = [(1, "a", 4.0, None), (1, None, None, None), (1, "a", 0.0, None), (None, "b", 9.0, 9)]
+    table = spark.createDataFrame(cells, "k int, word string, x double, blank int")
+    groups = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k int")
+    profiles = daily.profile.group_profiles(table, groups)
+    statistics = ["mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value"]
+    assert profiles.columns[-8:] == ["categories", *statistics]
+
+    shown = ["k", "column_name", "null_count", "total_missing", *statistics]
+    found = [[row[name] for name in shown] for row in records(profiles, "k", "column_no")]
+    unknown = [None] * len(statistics)
+    assert found == [
+        *[[1, "word", 1, 5, *unknown]] * 2,
+        *[[1, "x", 1, 5, 2.0, pytest.approx(math.sqrt(8)), 0.0, 1.0, 2.0, 3.0, 4.0]] * 2,
+        *[[1, "blank", 3, 5, *unknown]] * 2,
+        *([k, name, 0, 0, *unknown] for k in (2, None) for name in ("word", "x", "blank")),
+    ]
+
+
 def test_a_retry_finishes_the_stopped_batch_and_then_takes_new_responses(
     spark, odd, tmp_path, monkeypatch
 ):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tickwright.functions.sql import double, named, with_columns
 from tickwright.functions.times import MINUTE, mark_after, slot_start
-from tickwright.operators.joins import broadcast_if_small, look_up
+from tickwright.operators.joins import broadcast_if_small, look_up, tasks_for
 from tickwright.operators.sequences import (
     POSITION,
     Sequences,
@@ -71,6 +71,27 @@ def has_hot_model(requests: DataFrame, settings: DriftSettings = DEFAULT_DRIFT)
     return has_hot_key(requests, ["model_name"], settings.block_rows(requests))
 
 
+def split_by_load(
+    requests: DataFrame, settings: DriftSettings = DEFAULT_DRIFT
+) -> tuple[DataFrame, DataFrame]:
+    """The requests of quiet models, dealt out by model, and those of busy models.
+
+    A quiet model has at most a block of values. Its requests travel whole, to as many tasks as
+    the values call for, and its values then need no shuffle of their own. A busy model would
+    overload its task, so it is left to be spread by feature.
+    """
+    spark, key = requests.sparkSession, ["model_name"]
+    sizes = checkpoint(requests.groupBy(*key).agg(*named(n_values="sum(size(features))")))
+    is_busy = f"n_values > {settings.block_rows(requests)}"
+    n_busy, n_quiet_values = sizes.selectExpr(
+        f"count_if({is_busy})", f"coalesce(sum(IF({is_busy}, 0, n_values)), 0)"
+    ).first()
+    busy = broadcast_if_small(sizes.where(is_busy).select(*key), n_busy)
+    n_tasks = tasks_for(spark, n_quiet_values, configured_block_rows(spark))
+    quiet = look_up(requests, busy, key, "left_anti").repartition(n_tasks, *key)
+    return quiet, look_up(requests, busy, key, "left_semi")
+
+
 def feature_values(requests: DataFrame, keys: Sequence[str] = FEATURE_KEY) -> DataFrame:
     """One row per request and feature."""
     of_request = [name for name in keys if name != "feature"]

@@ -66,17 +66,20 @@ def numeric_columns(table: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 
 
 def missing_values(
-    table: DataFrame, flag_above_pct: float = 5.0, groups: DataFrame | None = None
+    table: DataFrame,
+    flag_above_pct: float = 5.0,
+    groups: DataFrame | None = None,
+    **per_column: str,
 ) -> DataFrame:
     """One row per column with its position, type, null counts and categories.
 
     With ``groups``, a table of keys, there is such a list for each key, even one without rows.
+    ``per_column`` are further aggregates for the same pass: arrays with one element per column.
     """
     keys = [] if groups is None else groups.columns
     described = table.drop(*keys).dtypes
-    counts = table.groupBy(*keys).agg(
-        *named(n_rows="count(*)", filled=array(f"count({quoted(c)})" for c, _ in described))
-    )
+    filled = array(f"count({quoted(c)})" for c, _ in described)
+    counts = table.groupBy(*keys).agg(*named(n_rows="count(*)", filled=filled, **per_column))
     if keys:
         counts = with_columns(
             groups.join(counts, keys, "left"),
@@ -95,7 +98,7 @@ def missing_values(
     total = "aggregate(filled, 0L, (total, n) -> total + n_rows - n) AS total_missing"
     null_count = "(n_rows - filled[column_no - 1])"
     null_pct = f"try_divide(100D * {null_count}, n_rows)"
-    return counts.selectExpr("*", total, f"inline({columns})").selectExpr(
+    return counts.selectExpr("*", total).selectExpr("*", f"inline({columns})").selectExpr(
         *keys,
         "column_name",
         "column_no",
@@ -106,6 +109,7 @@ def missing_values(
         f"coalesce({null_pct} > {double(flag_above_pct)}, false) AS flagged",
         "total_missing",
         "categories",
+        *(f"{name}[column_no - 1] AS {name}" for name in per_column),
     )
 
 
@@ -122,9 +126,17 @@ def group_profiles(table: DataFrame, groups: DataFrame, may_be_hot: bool = True)
     """
     keys = groups.columns
     columns = numeric_columns(table, exclude=keys)
-    summary = _ranked_summary if may_be_hot and has_hot_key(table, keys) else _gathered_summary
-    numbers = summary(table, columns, keys).selectExpr(*keys, _column_name(columns), *_SUMMARY[1:])
-    return missing_values(table, groups=groups).join(numbers, [*keys, "column_name"], "left")
+    if may_be_hot and has_hot_key(table, keys):
+        counts = missing_values(table, groups=groups)
+        ranked = _ranked_summary(table, columns, keys)
+        numbers = ranked.selectExpr(*keys, _column_name(columns), *_SUMMARY[1:])
+    else:
+        quartiles = _gathered_summary(table, columns, keys)
+        counts = missing_values(table, groups=groups, _quartiles=quartiles)
+        counts = counts.select("*", "_quartiles.*").drop("_quartiles")
+        numbers = column_moments(table, columns, keys)
+    profiles = counts.join(numbers, [*keys, "column_name"], "left")
+    return profiles.select(*profiles.drop(*_SUMMARY).columns, *_SUMMARY[1:])
 
 
 def profile_totals(profiles: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
@@ -254,20 +266,21 @@ def _cells(table: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -
     return table.selectExpr(*keys, f"posexplode({as_vector(columns)}) AS (column_no, cell_value)")
 
 
-def _gathered_summary(table: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """For keys of bounded size: each column's values are gathered and sorted as one array."""
-    gathered = table.groupBy(*keys).agg(
-        *named(lists=array(f"sort_array(collect_list(double({quoted(c)})))" for c in columns))
+def _gathered_summary(table: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> str:
+    """For keys of bounded size: each column's values are gathered and sorted as one array.
+
+    The aggregate lists the quartiles of every column but the keys, null outside ``columns``.
+    """
+    lists = array(
+        f"sort_array(collect_list(double({quoted(c)})))" if c in columns else "array(double(NULL))"
+        for c in table.drop(*keys).columns
     )
     quartiles = {}
     for name, share in QUARTILES.items():
         position = f"{double(share)} * (size(ordered) - 1)"
         lower, upper = (f"get(ordered, int({side}({position})))" for side in ("floor", "ceil"))
         quartiles[name] = f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))"
-    ordered = gathered.selectExpr(*keys, "posexplode(lists) AS (column_no, ordered)")
-    moments = _cells(table, columns, keys).groupBy(*keys, "column_no").agg(*named(**_MOMENTS))
-    key = [*keys, "column_no"]
-    return moments.join(ordered.select(*key, *named(**quartiles)), key)
+    return f"transform({lists}, ordered -> {struct(**quartiles)})"
 
 
 def _ranked_summary(table: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:

@@ -79,14 +79,15 @@ def daily_profile_job(
     folder, key = output_folder(spark, output_dir), list(FETCH_KEY)
     runs = daily_etl_job(spark, data_dir, folder, rules, spec)
     profiles = AppendTable(spark, f"{folder}/profiles")
+    totals = AppendTable(spark, f"{folder}/profile_totals")
     lacking = runs.where("outcome = 'completed'").select(*key)
     if profiles.commits():
-        lacking = lacking.join(profiles.read().where("column_no = 1"), key, "left_anti")
+        profiled = totals.append_new(profile.profile_totals(profiles.read(), key, spec.label), key)
+        lacking = lacking.join(profiled, key, "left_anti")
     if not profiles.commits() or not lacking.isEmpty():
         features = look_up(AppendTable(spark, f"{folder}/features").read(), lacking, key, "semi")
-        profiles.append(profile.group_profiles(features.drop("row_no"), lacking))
-    totals = profile.profile_totals(profiles.read(), key, spec.label)
-    AppendTable(spark, f"{folder}/profile_totals").append_new(totals, key)
+        added = profiles.append(profile.group_profiles(features.drop("row_no"), lacking))
+        totals.append_new(profile.profile_totals(added, key, spec.label), key)
     return profiles.read().join(runs.select(*key, *SERIES), key).select(
         *(*key, "column_name", *SERIES, "column_no", "data_type", "categories"),
         *("non_null_count", "null_count", "null_pct", "mean_value", "std_value"),

@@ -11,6 +11,7 @@ from tickwright.operators import drift
 from tickwright.operators.alerts import DRIFT_RULES, AlertRule, alert_episodes
 from tickwright.operators.drift import DEFAULT_DRIFT, DriftSettings
 from tickwright.operators.scoring import valid_requests
+from tickwright.session import checkpoint
 from tickwright.sources.tables import read_table
 
 
@@ -36,7 +37,7 @@ def ood_rate(
     spark: SparkSession, data_dir: str, settings: DriftSettings = DEFAULT_DRIFT
 ) -> DataFrame:
     """Each model's flagged values per second, over five-minute windows that end every minute."""
-    per_tick = drift.flags_per_tick(_FlaggedLog(spark, data_dir, settings).flags)
+    per_tick = _FlaggedLog(spark, data_dir, settings).per_tick()
     window_end = f"{slot_start('tick', drift.TICK_SECONDS)} AS window_end"
     windows = drift.sliding_ood_rate(per_tick)
     return windows.selectExpr("model_name", window_end, "n_values", "n_ood", "ood_per_second")
@@ -46,7 +47,7 @@ def feature_value_series(
     spark: SparkSession, data_dir: str, settings: DriftSettings = DEFAULT_DRIFT, n_ticks: int = 60
 ) -> DataFrame:
     """Each feature's latest value and outlier ratio in each of its model's last minutes."""
-    per_tick = drift.flags_per_tick(_FlaggedLog(spark, data_dir, settings).flags)
+    per_tick = _FlaggedLog(spark, data_dir, settings).per_tick()
     return drift.last_values_per_tick(per_tick, n_ticks)
 
 
@@ -57,7 +58,7 @@ def drift_alerts(
     alert_rules: Sequence[AlertRule] = DRIFT_RULES,
 ) -> DataFrame:
     """When each drift rule was pending, firing and resolved, judged every minute."""
-    per_tick = drift.flags_per_tick(_FlaggedLog(spark, data_dir, settings).flags)
+    per_tick = _FlaggedLog(spark, data_dir, settings).per_tick()
     readings = drift.drift_readings(per_tick)
     return alert_episodes(readings, alert_rules, drift.TICK_SECONDS, labels=["feature"])
 
@@ -69,9 +70,13 @@ class _FlaggedLog:
         logged = read_table(spark, data_dir, "scoring_requests")
         self.may_be_hot = drift.has_hot_model(logged, settings)
         self.requests = valid_requests(logged).dropDuplicates(["request_id"])
-        self.flags = drift.flag_values(
-            drift.feature_values(self.requests),
-            read_table(spark, data_dir, "feature_ranges"),
-            settings,
-            may_be_hot=self.may_be_hot,
-        )
+        self.requests = checkpoint(self.requests)
+        ranges = read_table(spark, data_dir, "feature_ranges")
+        quiet, busy = map(drift.feature_values, drift.split_by_load(self.requests, settings))
+        self._quiet = drift.flag_values(quiet, ranges, settings, may_be_hot=False)
+        self._busy = drift.flag_values(busy, ranges, settings, may_be_hot=self.may_be_hot)
+        self.flags = self._quiet.unionByName(self._busy)
+
+    def per_tick(self) -> DataFrame:
+        """``flags_per_tick`` of the flags. Taken after their union, it would cost a shuffle."""
+        return drift.flags_per_tick(self._quiet).unionByName(drift.flags_per_tick(self._busy))

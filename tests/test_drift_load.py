@@ -38,5 +38,17 @@ def test_odd_requests_count_alike_for_quiet_and_busy_models(spark, logged):
     assert counts == [("quiet", 1, 1)] * 5 + [(None, 6, 3)] * 5
 
 
+def test_rates_are_counted_per_model_without_a_group_per_feature(spark, logged):
+    busy = [asked(i, None, x=9.0, y=1.0) for i in range(3)]
+    quiet = [asked(3, "quiet", x=9.0, y=1.0), asked(4, "quiet", x=None), asked(5, "empty")]
+    with settings(spark, {BLOCK_ROWS_SETTING: 5}):
+        rates = ood_rate(spark, logged([*busy, *quiet, *quiet]))
+        plan, rows = physical_plan(rates), records(rates, "model_name")
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
+    assert groupings and not any("feature#" in keys for keys in groupings)
+    counts = [(row["model_name"], row["n_values"], row["n_ood"]) for row in rows]
+    assert counts == [("quiet", 2, 1)] * 5 + [(None, 6, 3)] * 5
+
+
 def test_an_empty_log_has_no_rates(spark, logged):
     assert len(assert_as_stated(ood_rate, spark, logged([]))) == 0

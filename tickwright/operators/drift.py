ood_rate: count flags per model and minute directly

Symptom: Once one model was busy, the minute counts of all models went through an extra shuffle.
Evidence: Flags were grouped per feature, then per model after the union; ten times the rows took shuffle from 8.69 to 92.58 MB.
Fix: Group by model and minute before the union, and build the five-minute windows from those counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 693 -> 561 s, shuffle 2.20 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 571 -> 211 MB; at 6 GB of input CPU 3032 -> 1876 s, shuffle 15.45 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 883 -> 615 s, shuffle 2.40 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 705 -> 235 MB.

@@ -223,8 +223,8 @@ def drift_per_request(
     )
 
 
-def flags_per_tick(flags: DataFrame) -> DataFrame:
-    """Per feature and ``tick``, the first whole minute after them: new values and last state."""
+def flags_per_tick(flags: DataFrame, keys: Sequence[str] = FEATURE_KEY) -> DataFrame:
+    """Per key and ``tick``, the first whole minute after them: new values and last state."""
     columns = {
         "n_values": "count(*)",
         "n_ood": "count_if(is_ood)",
@@ -234,15 +234,14 @@ def flags_per_tick(flags: DataFrame) -> DataFrame:
         "feature_value": "max_by(feature_value, total_count)",
     }
     ticks = named(tick=mark_after("ts", TICK_SECONDS))
-    return flags.groupBy(*FEATURE_KEY, *ticks).agg(*named(**columns))
+    return flags.groupBy(*keys, *ticks).agg(*named(**columns))
 
 
 def sliding_ood_rate(per_tick: DataFrame) -> DataFrame:
     """Per model and non-empty five-minute window, numbered by its closing ``tick``."""
     counts = named(n_values="sum(n_values)", n_ood="sum(n_ood)")
-    minutes = per_tick.groupBy("model_name", "tick").agg(*counts)
-    windows = with_columns(minutes, tick=f"explode(sequence(tick, tick + {RATE_WINDOW_TICKS - 1}))")
-    windows = windows.groupBy("model_name", "tick").agg(*counts)
+    closing_ticks = f"explode(sequence(tick, tick + {RATE_WINDOW_TICKS - 1}))"
+    windows = with_columns(per_tick, tick=closing_ticks).groupBy("model_name", "tick").agg(*counts)
     return with_columns(windows, ood_per_second=f"n_ood / {RATE_WINDOW_TICKS * TICK_SECONDS}")
 
 

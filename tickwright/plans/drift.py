@@ -37,7 +37,7 @@ def ood_rate(
     spark: SparkSession, data_dir: str, settings: DriftSettings = DEFAULT_DRIFT
 ) -> DataFrame:
     """Each model's flagged values per second, over five-minute windows that end every minute."""
-    per_tick = _FlaggedLog(spark, data_dir, settings).per_tick()
+    per_tick = _FlaggedLog(spark, data_dir, settings).per_tick(["model_name"])
     window_end = f"{slot_start('tick', drift.TICK_SECONDS)} AS window_end"
     windows = drift.sliding_ood_rate(per_tick)
     return windows.selectExpr("model_name", window_end, "n_values", "n_ood", "ood_per_second")
@@ -77,6 +77,7 @@ class _FlaggedLog:
         self._busy = drift.flag_values(busy, ranges, settings, may_be_hot=self.may_be_hot)
         self.flags = self._quiet.unionByName(self._busy)
 
-    def per_tick(self) -> DataFrame:
+    def per_tick(self, keys: Sequence[str] = drift.FEATURE_KEY) -> DataFrame:
         """``flags_per_tick`` of the flags. Taken after their union, it would cost a shuffle."""
-        return drift.flags_per_tick(self._quiet).unionByName(drift.flags_per_tick(self._busy))
+        quiet, busy = (drift.flags_per_tick(flags, keys) for flags in (self._quiet, self._busy))
+        return quiet.unionByName(busy)
